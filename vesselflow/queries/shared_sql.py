@@ -27,9 +27,11 @@ def decimal(text: str) -> str:
 
 
 GOOD_MMSI = "regexp_full_match(mmsi, '[0-9]{9}') AND mmsi <> '000000000'"
-ON_GLOBE = "abs(lat) <= 90 AND abs(lon) <= 180"
+# Parquet statistics leave NaN out, and DuckDB drops a range test that they seem to make needless.
+ON_GLOBE = "isfinite(lat) AND isfinite(lon) AND abs(lat) <= 90 AND abs(lon) <= 180"
 IS_VALID = f"""coalesce({GOOD_MMSI} AND event_time IS NOT NULL AND {ON_GLOBE}
-    AND NOT (lat = 0 AND lon = 0) AND sog BETWEEN 0 AND 60 AND cog >= 0 AND cog < 360, false)"""
+    AND NOT (lat = 0 AND lon = 0) AND isfinite(sog) AND isfinite(cog)
+    AND sog BETWEEN 0 AND 60 AND cog >= 0 AND cog < 360, false)"""
 CELL = "floor(128 * lat)::INT AS cell_row, floor(128 * lon)::INT AS cell_col"
 
 MESSAGES = f"""messages AS (
