@@ -1,5 +1,7 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def utc_day(instant: Column | str = "event_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def day_number(day: date) -> int:
+    """Days since 1970, as Spark's ``unix_date`` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
 def epoch_hour(instant: Column | str = "event_time") -> Column:
     """Whole hours since 1970, which name a clock hour of one particular day."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)

@@ -13,7 +13,7 @@ from vesselflow.functions.geo import haversine_km
 from vesselflow.functions.grid import ZONE, ZONES_PER_DEGREE
 from vesselflow.operators.components import connected_components
 from vesselflow.operators.ranking import ranked_percentile, with_rank
-from vesselflow.operators.tracks import MAX_PAUSE_HOURS, VESSEL_DAY, day_track, with_previous
+from vesselflow.operators.tracks import MAX_PAUSE_HOURS, VESSEL_DAY, day_track, steps_where
 from vesselflow.session import materialize
 
 RING = [(row, col) for row in (-1, 0, 1) for col in (-1, 0, 1)]
@@ -142,12 +142,11 @@ def flows(positions: DataFrame, sites: DataFrame) -> DataFrame:
     at_closest_port = (
         positions.withColumns(grid.zone())
         .join(site_zones(sites), list(ZONE))
-        .groupBy("event_time", *VESSEL_DAY)
+        .groupBy("mmsi", "event_day", "event_time")
         .agg(F.min(F.struct(distance, "port"))["port"].alias("port"))
     )
     return (
-        with_previous(at_closest_port, ["port"])
-        .where(F.col("prev_port") != F.col("port"))
+        steps_where(at_closest_port, ["port"], F.col("prev_port") != F.col("port"))
         .groupBy(
             F.col("prev_port.port_name").alias("from_port"),
             F.col("prev_port.country").alias("from_country"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vesselflow.functions import rules
 from vesselflow.functions.clock import utc_day
 from vesselflow.functions.numbers import without_nan
+from vesselflow.operators.skew import flooding
 
 # The instant comes first because it is nearly unique, which keeps sorting by this key cheap.
 KEY = ("event_time", "mmsi")
@@ -16,13 +17,14 @@ KEY = ("event_time", "mmsi")
 COPY_ORDER = ("batch_no", "lat", "lon", "sog", "cog")
 
 
-def first_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """One row per vessel and instant: the lowest in ``order``, nulls last.
+def first_copies(rows: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
+    """One row per ``key``: the lowest in ``order``, nulls last.
 
     Spark applies a rank-one filter on both sides of the shuffle, so a message that is repeated
-    without end crosses the network once per input task.
+    without end crosses the network once per input task. Rows that are already partitioned by a
+    part of the key are not shuffled again.
     """
-    copies = Window.partitionBy(*KEY).orderBy(*(F.asc_nulls_last(name) for name in order))
+    copies = Window.partitionBy(*key).orderBy(*(F.asc_nulls_last(name) for name in order))
     return rows.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1").drop("copy_no")
 
 
@@ -36,14 +38,24 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return messages.where(rules.is_rejected()).withColumn("reasons", rules.reasons())
 
 
+def candidates(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The valid messages, with those of flooding emitters already reduced to their first copies.
+
+    AIS stamps whole seconds, so that leaves a flooding emitter 86,400 rows a day at most. From
+    here on every vessel-day fits in a task, which is the bound on all windows over one.
+    """
+    valid, is_flooding = valid_messages(messages), flooding(messages)
+    return valid.where(~is_flooding).unionByName(first_copies(valid.where(is_flooding), order))
+
+
 def accepted_positions(messages: DataFrame) -> DataFrame:
     """The surviving valid copy of every vessel and instant, with its UTC day.
 
-    AIS stamps whole seconds, so from here on a vessel has at most 86,400 rows a day however much
-    it transmits. That is the bound on every window over a vessel-day.
+    The result is partitioned by vessel-day and in time order, so the track operators that follow
+    need neither a shuffle nor a sort of their own.
     """
-    survivors = first_copies(messages.where(rules.is_valid()), COPY_ORDER)
-    return survivors.withColumn("event_day", utc_day())
+    by_vessel_day = candidates(messages, COPY_ORDER).repartition("mmsi", "event_day")
+    return first_copies(by_vessel_day, COPY_ORDER, ("mmsi", "event_day", "event_time"))
 
 
 def leniently_cleaned(messages: DataFrame) -> DataFrame:

@@ -31,19 +31,17 @@ def top_per_group(
     return rows
 
 
-def in_range_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort the rows into slices of about equal size, numbered in ``slice_no`` in that order."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("slice_no", F.spark_partition_id())
-
-
 def with_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add each row's ``rank`` in its group, from 1, and the ``group_size``.
 
     The group is sorted across many tasks; only the sizes of its slices meet in one place.
     ``order`` must tell the rows of a group apart, or equal rows would crowd into one slice.
     """
-    sliced = in_range_slices(rows, [*by, *order]).withColumn("rank", F.monotonically_increasing_id())
+    sliced = (
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"slice_no": F.spark_partition_id(), "rank": F.monotonically_increasing_id()})
+    )
     # Slice borders come from a sample, so both readers below must see the same run of the sort.
     placed = materialize(sliced.withColumn("group_key", F.struct(*by)))
     group = Window.partitionBy("group_key")

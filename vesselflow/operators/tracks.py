@@ -13,7 +13,8 @@ from vesselflow.functions import rules
 from vesselflow.functions.clock import hours_between, utc_day
 from vesselflow.functions.geo import KM_PER_NAUTICAL_MILE, haversine_km, knots
 from vesselflow.functions.numbers import sum_if
-from vesselflow.operators.ranking import in_range_slices, top_rows
+from vesselflow.operators.ranking import top_rows
+from vesselflow.operators.skew import flooding
 
 VESSEL_DAY = ("event_day", "mmsi")
 
@@ -38,21 +39,39 @@ def _segment_knots() -> Column:
     return knots(F.col("segment_km"), hours_between("prev_time", "event_time"))
 
 
-def with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``prev_time`` and ``prev_<column>`` from the vessel's preceding row, on whatever day."""
-    in_day = rows.select(*VESSEL_DAY, "event_time", *columns).withColumns(
+def _with_day_edges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the preceding row of the same day, and whether a row opens or closes its day."""
+    return rows.select(*VESSEL_DAY, "event_time", *columns).withColumns(
         {
             **_lagged(columns, day_track()),
             "opens_day": F.lag("event_time").over(day_track()).isNull(),
             "closes_day": F.lead("event_time").over(day_track()).isNull(),
         }
     )
+
+
+def with_previous(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``prev_time`` and ``prev_<column>`` from the vessel's preceding row, on whatever day."""
+    in_day = _with_day_edges(rows, columns)
     edges = in_day.where(F.col("opens_day") | F.col("closes_day"))
     across_days = edges.withColumns(_lagged(columns, Window.partitionBy("mmsi").orderBy("event_time")))
     both = in_day.where(~F.col("opens_day")).unionByName(across_days.where("opens_day"))
     return both.drop("opens_day", "closes_day")
 
 
+def steps_where(rows: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+    """The rows of ``with_previous`` that meet a rare ``condition``, in one pass over the tracks."""
+    is_edge = F.col("opens_day") | F.col("closes_day")
+    # Only the edges of a vessel's days meet in one group; every other row stays with its day.
+    edges = Window.partitionBy("mmsi", F.when(~is_edge, F.col("event_day"))).orderBy("event_time")
+    across_days = {
+        name: F.when(F.col("opens_day"), previous).otherwise(F.col(name))
+        for name, previous in _lagged(columns, edges).items()
+    }
+    kept = _with_day_edges(rows, columns).where(is_edge | condition)
+    return kept.withColumns(across_days).where(condition).drop("opens_day", "closes_day")
+
+
 def day_segments(positions: DataFrame) -> DataFrame:
     """Add the ``segment_km`` from the preceding position of the same day; 0 for its first."""
     lagged = positions.withColumns(_lagged(["lat", "lon"], day_track()))
@@ -70,7 +89,7 @@ def segments(positions: DataFrame) -> DataFrame:
 
 
 def trajectories(positions: DataFrame) -> DataFrame:
-    """One row per vessel-day: endpoints, distance and mean reported speed. One shuffle, one sort."""
+    """One row per vessel-day: endpoints, distance and mean reported speed."""
     return (
         day_segments(positions)
         .groupBy(*VESSEL_DAY)
@@ -89,7 +108,7 @@ def trajectories(positions: DataFrame) -> DataFrame:
 
 
 def day_ends(positions: DataFrame) -> DataFrame:
-    """Where and when each vessel-day ends. Unlike a whole trajectory, this needs no sort."""
+    """Where and when each vessel-day ends."""
     return positions.groupBy(*VESSEL_DAY).agg(
         F.max("event_time").alias("last_time"),
         F.max_by("lat", "event_time").alias("last_lat"),
@@ -127,21 +146,25 @@ def period_distances(daily_trajectories: DataFrame) -> DataFrame:
 def longest_raw_tracks(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` emitters whose unvalidated messages trace the longest path.
 
-    A raw id can be in any number of places at once, so not even a day bounds its rows. Tracks are
-    therefore cut into slices of equal size, measured per slice and joined at the cuts.
+    Tracks are measured in pieces that are joined at the cuts. A piece is a day, except for a
+    flooding id, which can be in any number of places at once and is cut into equal ranges.
     """
     order = ["event_time", "lat", "lon"]
-    points = (
-        messages.where(rules.on_globe())
-        .dropna(subset=["mmsi", "event_time"])
+    points = messages.where(rules.on_globe()).dropna(subset=["mmsi", "event_time"]).select("mmsi", *order)
+    is_flooding = flooding(messages)
+    days = points.where(~is_flooding).withColumns({"n_copies": F.lit(1), "piece_no": F.unix_date(utc_day())})
+    ranges = (
+        points.where(is_flooding)
         .groupBy("mmsi", *order)
         .agg(F.count("*").alias("n_copies"))
+        .repartitionByRange("mmsi", *order)
+        .withColumn("piece_no", F.spark_partition_id())
     )
-    piece = Window.partitionBy("slice_no", "mmsi").orderBy(*order)
+    piece = Window.partitionBy("mmsi", "piece_no").orderBy(*order)
     pieces = (
-        in_range_slices(points, ["mmsi", *order])
+        days.unionByName(ranges)
         .withColumns({**_lagged(["lat", "lon"], piece), "step": F.row_number().over(piece)})
-        .groupBy("slice_no", "mmsi")
+        .groupBy("mmsi", "piece_no")
         .agg(
             F.sum("n_copies").alias("n_positions"),
             F.sum(_segment_km()).alias("distance_km"),
@@ -152,7 +175,7 @@ def longest_raw_tracks(messages: DataFrame, k: int = 10) -> DataFrame:
         )
     )
     tracks = (
-        _with_link_km(pieces, "slice_no")
+        _with_link_km(pieces, "piece_no")
         .groupBy("mmsi")
         .agg(
             F.sum(F.col("distance_km") + F.col("link_km")).alias("distance_km"),
@@ -223,16 +246,13 @@ def speed_gated_distances(positions: DataFrame) -> DataFrame:
 
 def signal_gaps(positions: DataFrame, messages: DataFrame) -> DataFrame:
     """Long pauses in each track, with the number of rejected ``messages`` that fell inside."""
-    gaps = (
-        with_previous(positions, ["lat", "lon"])
-        .select(
-            "mmsi",
-            F.col("prev_time").alias("gap_start"),
-            F.col("event_time").alias("gap_end"),
-            hours_between("prev_time", "event_time").alias("gap_hours"),
-            _segment_km().alias("moved_km"),
-        )
-        .where(F.col("gap_hours") > MAX_PAUSE_HOURS)
+    pause_hours = hours_between("prev_time", "event_time")
+    gaps = steps_where(positions, ["lat", "lon"], pause_hours > MAX_PAUSE_HOURS).select(
+        "mmsi",
+        F.col("prev_time").alias("gap_start"),
+        F.col("event_time").alias("gap_end"),
+        pause_hours.alias("gap_hours"),
+        _segment_km().alias("moved_km"),
     )
     rejected = (
         messages.where(rules.is_rejected() & rules.well_formed_mmsi())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions import grid, rules
-from vesselflow.functions.clock import epoch_hour, utc_day, utc_hour
+from vesselflow.functions.clock import utc_day, utc_hour
 from vesselflow.functions.grid import CELL, CELLS_PER_DEGREE, SQUARE
 from vesselflow.operators.components import connected_components
 from vesselflow.operators.proximity import sites_within
@@ -79,9 +79,9 @@ def equal_area_traffic(positions: DataFrame) -> DataFrame:
         .withColumn("n_cols", grid.equal_area_columns(F.col("cell_row")))
         .withColumn("cell_col", grid.equal_area_column(F.col("lon"), F.col("n_cols")))
     )
-    vessel_hours = cells.groupBy(*CELL, "n_cols", "mmsi", epoch_hour()).agg(F.count("*").alias("n"))
+    vessel_hours = cells.groupBy(*CELL, "n_cols", "mmsi", "event_day", utc_hour()).count()
     return vessel_hours.groupBy(*CELL, "n_cols").agg(
-        F.sum("n").alias("n_positions"),
+        F.sum("count").alias("n_positions"),
         F.count_distinct("mmsi").alias("n_vessels"),
         F.count("*").alias("n_vessel_hours"),
     )

@@ -14,7 +14,6 @@ from vesselflow.storage.definitions import (
     METRICS,
     PORT_PRESENCE,
     QUARANTINE,
-    RAW,
     TRAFFIC,
     TRAJECTORIES,
 )
@@ -29,12 +28,12 @@ def side_by_side(key: str, **amounts: tuple[DataFrame, Column | str]) -> DataFra
     return stacked.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in amounts))
 
 
-def reconciliation(lake: Lake) -> DataFrame:
-    """Per day, where every raw row went, and whether the products account for all positions."""
+def reconciliation(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Per day, where every ``raw`` row went, and whether the products account for all positions."""
     one, n_positions = F.lit(1), F.col("n_positions")
     counts = side_by_side(
         "event_day",
-        raw_rows=(lake[RAW].read().withColumn("event_day", utc_day()), one),
+        raw_rows=(raw.withColumn("event_day", utc_day()), one),
         quarantined_rows=(lake[QUARANTINE].read().withColumn("event_day", utc_day()), one),
         surplus_copies=(lake[GATE_LEDGER].read(), F.col("valid_rows") - F.col("keys_inserted")),
         accepted_rows=(lake[ACCEPTED].read(), one),

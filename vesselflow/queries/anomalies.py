@@ -17,7 +17,7 @@ from vesselflow.storage.lake import Lake
 
 def speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported speed, speed along the track and the gap between them, per vessel-day."""
-    return features.speed_features(trajectories(Recording(spark, data_dir).positions))
+    return features.speed_features(trajectories(Recording(spark, data_dir).positions()))
 
 
 def speed_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from vesselflow.plans.audit import gate_output
 from vesselflow.queries.replays import stream_messages
 from vesselflow.schemas import MESSAGE, RECEIVED_MESSAGE
 from vesselflow.sources.recording import Recording
-from vesselflow.sources.replay import append_to_raw, backlog_and_newest
+from vesselflow.sources.replay import growing_stream
 from vesselflow.storage.definitions import ACCEPTED, QUARANTINE
 from vesselflow.storage.lake import Lake
 from vesselflow.streaming.gate import QualityGate, batch_balances
 
 
 def _through_gate(spark: SparkSession, data_dir: str) -> Lake:
-    return stream_messages(Recording(spark, data_dir), lambda lake: QualityGate(lake).run())
+    return stream_messages(Recording(spark, data_dir), lambda lake, raw: QualityGate(lake).run(raw))
 
 
 def silver_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,22 +40,21 @@ def silver_batch_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 class _GateStoppedMidway(QualityGate):
     """Stops at the worst moment: its rows are stored, but nothing records them yet."""
 
-    def record(self, tally: DataFrame, run_no: int) -> None:
+    def record(self, ledger: DataFrame, run_no: int) -> None:
         raise InterruptedError("recovery drill: stopped before the metrics")
 
 
 def silver_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the gate between its writes, restart it, and count what it stored."""
     lake = Lake.scratch(spark)
-    backlog, newest = backlog_and_newest(Recording(spark, data_dir).messages)
-    append_to_raw(lake, backlog)
-    QualityGate(lake).run()
-    append_to_raw(lake, newest)
+    deliveries = growing_stream(Recording(spark, data_dir))
+    QualityGate(lake).run(next(deliveries))
+    raw = next(deliveries)
     with suppress(StreamingQueryException):
-        _GateStoppedMidway(lake).run()
+        _GateStoppedMidway(lake).run(raw)
     # The first restart replays the interrupted batch; the second finds nothing to do.
-    QualityGate(lake).run()
-    QualityGate(lake).run()
+    QualityGate(lake).run(raw)
+    QualityGate(lake).run(raw)
     return gate_output(lake)
 
 

@@ -32,14 +32,14 @@ def port_traffic_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of vessel use each port."""
     recording = Recording(spark, data_dir)
     groups = fleet.vessel_groups(recording.messages, recording.vessel_types)
-    return fleet.port_use_by_group(ports.presence(recording.positions, recording.port_sites), groups)
+    return fleet.port_use_by_group(ports.presence(recording.positions(), recording.port_sites), groups)
 
 
 def fleet_distance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distance and speed per kind of vessel."""
     recording = Recording(spark, data_dir)
     groups = fleet.vessel_groups(recording.messages, recording.vessel_types)
-    return fleet.daily_distance_by_group(tracks.trajectories(recording.positions), groups)
+    return fleet.daily_distance_by_group(tracks.trajectories(recording.positions()), groups)
 
 
 def draft_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Live views of the feed, as they stand once a recording has been streamed through them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vesselflow.queries.replays import stream_messages
@@ -29,8 +31,7 @@ def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels near each port in windows of three hours that start every hour."""
     recording = Recording(spark, data_dir)
-    sites = recording.port_sites
-    lake = stream_messages(recording, lambda lake: occupancy.track_port_occupancy(lake, sites))
+    lake = stream_messages(recording, partial(occupancy.track_port_occupancy, sites=recording.port_sites))
     return lake[occupancy.PORT_OCCUPANCY].read().drop("event_day")
 
 

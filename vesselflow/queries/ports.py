@@ -14,23 +14,23 @@ def port_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a vessel at a port, with its length."""
     recording = Recording(spark, data_dir)
-    calls = ports.calls(recording.positions, recording.port_sites)
+    calls = ports.calls(recording.positions(), recording.port_sites)
     return calls.select("mmsi", "port.*", "first_time", "last_time", "n_positions", "dwell_hours")
 
 
 def port_dwell_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per port, the number of calls and how long vessels typically stay."""
     recording = Recording(spark, data_dir)
-    return ports.dwell_summary(ports.calls(recording.positions, recording.port_sites))
+    return ports.dwell_summary(ports.calls(recording.positions(), recording.port_sites))
 
 
 def port_to_port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements from port to port, with their mean transit time."""
     recording = Recording(spark, data_dir)
-    return ports.flows(recording.positions, recording.port_sites)
+    return ports.flows(recording.positions(), recording.port_sites)
 
 
 def port_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports with overlapping neighbourhoods merged, so that a vessel counts once for them."""
     recording = Recording(spark, data_dir)
-    return ports.complexes(recording.positions, recording.port_sites)
+    return ports.complexes(recording.positions(), recording.port_sites)

@@ -10,7 +10,7 @@ from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Pub
 from vesselflow.plans.setup import load_ports
 from vesselflow.queries.replays import admit_in_two_runs, published
 from vesselflow.sources.recording import Recording
-from vesselflow.sources.replay import append_to_raw, backlog_and_newest, land_messages
+from vesselflow.sources.replay import backlog_and_newest, land_messages, stamped
 from vesselflow.storage.definitions import ACCEPTED, PORT_PRESENCE, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import TableSpec
@@ -86,16 +86,15 @@ def gold_backfill_day(spark: SparkSession, data_dir: str, day: date = BACKFILL_D
 def gold_changed_day_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every daily run, the days that it had to publish or reopen, and why."""
     recording = Recording(spark, data_dir)
-    return publishing.publication_history(recording.messages, recording.positions)
+    return publishing.publication_history(recording.messages, recording.positions())
 
 
 def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, raw rows against quarantine, accepted table and products, each as stored."""
-    lake = Lake.scratch(spark)
-    append_to_raw(lake, Recording(spark, data_dir).messages)
-    QualityGate(lake).run()
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    QualityGate(lake).admit(stamped(recording.messages), run_no=0)
     publishing.publish_days(lake, lake[ACCEPTED].days(), {**TRAJECTORY_PRODUCT, **TRAFFIC_PRODUCT})
-    return audit.reconciliation(lake)
+    return audit.reconciliation(lake, recording.messages)
 
 
 def gold_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:

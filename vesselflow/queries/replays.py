@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from vesselflow.plans import publishing, scoring
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT, Products
 from vesselflow.sources.recording import Recording
-from vesselflow.sources.replay import append_to_raw, backlog_and_newest, land_csv_batches, stamped
+from vesselflow.sources.replay import backlog_and_newest, growing_stream, land_csv_batches, stamped
 from vesselflow.storage.definitions import TRAJECTORIES
 from vesselflow.storage.lake import Lake
 from vesselflow.streaming.gate import QualityGate
 
 
-def stream_messages(recording: Recording, job: Callable[[Lake], None], order: str = "batch_no") -> Lake:
+def stream_messages(
+    recording: Recording, job: Callable[[Lake, DataFrame], None], order: str = "batch_no"
+) -> Lake:
     """Run a streaming job on the backlog of messages, then resume it for the newest delivery."""
     lake = Lake.scratch(recording.spark)
-    for messages in backlog_and_newest(recording.messages, order):
-        append_to_raw(lake, messages)
-        job(lake)
+    for messages in growing_stream(recording, order):
+        job(lake, messages)
     return lake
 
 
@@ -41,7 +42,7 @@ def admit_in_two_runs(lake: Lake, messages: DataFrame) -> Iterator[int]:
 def published(recording: Recording, products: Products) -> Lake:
     """A lake that holds ``products`` for all days of the recording."""
     lake = Lake.scratch(recording.spark)
-    publishing.publish_history(lake, recording.positions, products)
+    publishing.publish_history(lake, recording.positions(), products)
     return lake
 
 

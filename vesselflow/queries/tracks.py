@@ -9,7 +9,7 @@ from vesselflow.sources.recording import Recording
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with the distance, time and speed since the vessel's previous one."""
-    return tracks.segments(Recording(spark, data_dir).positions)
+    return tracks.segments(Recording(spark, data_dir).positions())
 
 
 def top_distance_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,28 +19,28 @@ def top_distance_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_vs_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance per vessel, split into what daily trajectories count and what they leave out."""
-    return tracks.period_distances(tracks.trajectories(Recording(spark, data_dir).positions))
+    return tracks.period_distances(tracks.trajectories(Recording(spark, data_dir).positions()))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessel-days with segments faster than 60 knots, the usual cause of a speed alert."""
-    return tracks.jumps(Recording(spark, data_dir).positions)
+    return tracks.jumps(Recording(spark, data_dir).positions())
 
 
 def track_speed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily distance without the positions that a vessel could not have reached."""
-    return tracks.speed_gated_distances(Recording(spark, data_dir).positions)
+    return tracks.speed_gated_distances(Recording(spark, data_dir).positions())
 
 
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silences of more than six hours, and how far the vessel moved unseen."""
     recording = Recording(spark, data_dir)
-    return tracks.signal_gaps(recording.positions, recording.messages)
+    return tracks.signal_gaps(recording.positions(), recording.messages)
 
 
 def trajectory_nearest_port(spark: SparkSession, data_dir: str) -> DataFrame:
     """The port nearest to where each daily trajectory ends."""
     recording = Recording(spark, data_dir)
-    ends = tracks.day_ends(recording.positions)
+    ends = tracks.day_ends(recording.positions())
     labelled = nearest_port(ends, "last_lat", "last_lon", recording.port_sites)
     return labelled.select(*tracks.VESSEL_DAY, "last_time", "port.*", "distance_km")

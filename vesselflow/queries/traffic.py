@@ -29,17 +29,17 @@ def sector_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per cell at three map zoom levels, per day and overall."""
-    return traffic.zoom_levels(Recording(spark, data_dir).positions)
+    return traffic.zoom_levels(Recording(spark, data_dir).positions())
 
 
 def equal_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic on cells of nearly equal area, so that latitudes compare fairly."""
-    return traffic.equal_area_traffic(Recording(spark, data_dir).positions)
+    return traffic.equal_area_traffic(Recording(spark, data_dir).positions())
 
 
 def traffic_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching busy cells joined into harbours, anchorages and lanes."""
-    return traffic.zones(Recording(spark, data_dir).positions)
+    return traffic.zones(Recording(spark, data_dir).positions())
 
 
 def busy_cells_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,18 +57,18 @@ def rolling_vessels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def hex_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic per H3 cell of resolution 8, with the port neighbourhoods that hold it."""
     recording = Recording(spark, data_dir)
-    return hexagons.hourly_traffic(recording.positions, recording.port_sites)
+    return hexagons.hourly_traffic(recording.positions(), recording.port_sites)
 
 
 def hex_port_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vessels per day in a port's H3 cell of resolution 7 or the ring around it."""
     recording = Recording(spark, data_dir)
-    return hexagons.presence(recording.positions, recording.port_sites)
+    return hexagons.presence(recording.positions(), recording.port_sites)
 
 
 def hex_intensity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 3,000 busiest H3 cells of resolution 8, with their centres."""
-    return hexagons.intensity_map(Recording(spark, data_dir).positions)
+    return hexagons.intensity_map(Recording(spark, data_dir).positions())
 
 
 def hex_top_cells_ports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from vesselflow import schemas
 from vesselflow.operators.positions import accepted_positions
 from vesselflow.sources.port_index import port_sites
+from vesselflow.storage.table import file_stream
 
 
 class Recording:
@@ -21,6 +22,12 @@ class Recording:
         return self._table("ais_messages", schemas.RECEIVED_MESSAGE)
 
     @property
+    def message_stream(self) -> DataFrame:
+        """The same messages as a stream."""
+        # A stream wants a folder or a pattern, and the table may be a single file.
+        pattern = f"{self.folder}/{{ais_messages.parquet}}"
+        return file_stream(self.spark, schemas.RECEIVED_MESSAGE).parquet(pattern)
+
     def positions(self) -> DataFrame:
         """The messages that the quality gate accepts."""
         return accepted_positions(self.messages)

@@ -1,29 +1,44 @@
 """Deliver a recorded feed again, to rebuild a lake or to rehearse a change on real traffic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.schemas import RECEIVED_MESSAGE
+from vesselflow.schemas import RECEIVED_MESSAGE, TIMESTAMP
+from vesselflow.session import scratch_folder
 from vesselflow.sources.csv_feed import HEADER
 from vesselflow.sources.landing import LandingWriter, batch_folder, stored_name
-from vesselflow.storage.definitions import RAW
+from vesselflow.sources.recording import Recording
 from vesselflow.storage.folders import Folder
-from vesselflow.storage.lake import Lake
+from vesselflow.storage.table import file_stream
 
 # A recorded file lands in parts of this many lines, so that no task has to hold a huge one.
 LINES_PER_PART = 250_000
 
 
-def backlog_and_newest(rows: DataFrame, order: str = "batch_no") -> tuple[DataFrame, DataFrame]:
-    """Split a recording into its newest delivery and everything before it.
+def backlog_and_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a recording into its newest batch and everything before it.
 
     Delivered one after the other, the two give a job a bulk catch-up and then a regular run.
     """
-    newest = F.lit(rows.agg(F.max(order)).first()[0])
-    return rows.where(F.col(order) < newest), rows.where(F.col(order) == newest)
+    is_backlog = _is_backlog(rows, "batch_no")
+    return rows.where(is_backlog), rows.where(~is_backlog)
+
+
+def growing_stream(recording: Recording, order: str = "batch_no") -> Iterator[DataFrame]:
+    """One stream of raw rows, yielded when it holds the backlog and again once the rest has come.
+
+    The backlog is streamed from where it lies, so only the newest delivery is copied.
+    """
+    spark, is_backlog = recording.spark, _is_backlog(recording.messages, order)
+    inbox = Folder(spark, scratch_folder(spark)).create()
+    arrivals = file_stream(spark, RECEIVED_MESSAGE).parquet(inbox.path)
+    stream = stamped(recording.message_stream.where(is_backlog).unionByName(arrivals))
+    yield stream
+    recording.messages.where(~is_backlog).hint("rebalance").write.mode("append").parquet(inbox.path)
+    yield stream
 
 
 def stamped(messages: DataFrame) -> DataFrame:
@@ -31,11 +46,6 @@ def stamped(messages: DataFrame) -> DataFrame:
     return messages.withColumn("ingested_at", F.current_timestamp())
 
 
-def append_to_raw(lake: Lake, messages: DataFrame) -> None:
-    """Put messages that were ingested elsewhere into the raw table, provenance included."""
-    lake[RAW].append(stamped(messages))
-
-
 def land_messages(messages: DataFrame, landing: str) -> None:
     """Land typed messages as Parquet files, each batch in its folder."""
     rows = messages.select(*RECEIVED_MESSAGE.names)
@@ -55,6 +65,13 @@ def restore_csv_folder(lines: DataFrame, folder: str) -> None:
     _write_files(lines.join(last_versions, ["file_name", "batch_no"], "semi"), lambda _: folder_uri)
 
 
+def _is_backlog(rows: DataFrame, order: str) -> Column:
+    # As a number, because Python would read a timestamp in the machine's own time zone.
+    is_time = rows.schema[order].dataType == TIMESTAMP
+    (newest,) = rows.agg(F.max(F.unix_micros(order) if is_time else order)).first()
+    return F.col(order) < (F.timestamp_micros(F.lit(newest)) if is_time else F.lit(newest))
+
+
 def _write_files(lines: DataFrame, folder_of: Callable[[int], str]) -> None:
     def write_part(key: tuple, part: pa.Table) -> pa.Table:
         file_name, batch_no, part_no = (value.as_py() for value in key)

@@ -81,6 +81,7 @@ GATE_LEDGER = TableSpec(
         column("valid_rows", LONG, "Rows that passed all rules, repeats included."),
         VALID_KEYS,
         KEYS_INSERTED,
+        column("landed_on", DATE, "UTC day on which the last of these rows landed."),
         RUN_NO,
     ),
     (RUN,),

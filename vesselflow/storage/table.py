@@ -20,9 +20,15 @@ RUN = "run_no"
 READY = ".ready"
 DONE = "done"
 
+# Decides which task writes which rows, and in what order.
 Layout = Callable[[DataFrame], DataFrame]
 
 
+def as_partitioned(rows: DataFrame) -> DataFrame:
+    """Layout for rows that are in the right tasks already."""
+    return rows
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Name, documentation, columns and partitioning of a table."""
@@ -92,9 +98,9 @@ class Table:
         writer = self._writer(rows, layout).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def write_run(self, rows: DataFrame, run_no: int) -> None:
+    def write_run(self, rows: DataFrame, run_no: int, layout: Layout | None = None) -> None:
         """Add what one stream run produced. A replayed run replaces its own partitions."""
-        self.upsert(rows.withColumn(RUN, F.lit(run_no).cast("long")))
+        self.upsert(rows.withColumn(RUN, F.lit(run_no).cast("long")), layout)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Make ``days`` hold exactly their ``rows``; a day without rows becomes empty."""

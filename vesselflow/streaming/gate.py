@@ -1,23 +1,27 @@
 """The quality gate: raw messages become accepted positions, quarantined rows and metrics."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
-from vesselflow.functions.clock import utc_day
-from vesselflow.operators.positions import COPY_ORDER, KEY, first_copies, rejected_messages
+from vesselflow.functions.clock import day_number, utc_day
+from vesselflow.operators.positions import COPY_ORDER, KEY, candidates, first_copies, rejected_messages
+from vesselflow.operators.skew import in_own_tasks
 from vesselflow.schemas import RECEIVED_MESSAGE
-from vesselflow.session import materialize, run_together
+from vesselflow.session import run_together
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, METRICS, QUARANTINE, RAW
 from vesselflow.storage.lake import Lake
+from vesselflow.storage.table import as_partitioned
 from vesselflow.streaming.runner import drain
 
 STAGE = "silver"
 
 # All columns break ties, so a replayed run keeps the very same copy.
-_SURVIVOR_ORDER = (*COPY_ORDER, *(name for name in RECEIVED_MESSAGE.names if name not in (*COPY_ORDER, *KEY)))
+_TIE_BREAKERS = tuple(name for name in RECEIVED_MESSAGE.names if name not in (*COPY_ORDER, *KEY))
+_SURVIVOR_ORDER = (*COPY_ORDER, *_TIE_BREAKERS)
 
 
 class QualityGate:
@@ -31,48 +35,61 @@ class QualityGate:
         self.lake = lake
         self.job_day = job_day
 
-    def run(self) -> None:
-        """Admit all that the raw table has gained since the last run."""
-        drain(self.lake, "quality_gate", self.lake[RAW].read_stream(), self.admit)
+    def run(self, raw: DataFrame | None = None) -> None:
+        """Admit what a stream of raw rows has gained since the last run; by default the lake's own."""
+        drain(self.lake, "quality_gate", self.lake[RAW].read_stream() if raw is None else raw, self.admit)
 
     def admit(self, messages: DataFrame, run_no: int) -> None:
         """Validate and store raw rows that consist of whole ingestion batches."""
-        tally, _ = run_together(
+        ledger, _ = run_together(
             self.lake.spark,
             lambda: self._accept(messages, run_no),
             lambda: self.lake[QUARANTINE].write_run(rejected_messages(messages), run_no),
         )
-        self.record(tally, run_no)
+        self.record(ledger, run_no)
 
-    def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
-        """Insert the keys that no earlier run has; only the days in ``messages`` are touched."""
-        tally = materialize(_tally(messages))
-        accepted = self.lake[ACCEPTED]
-        days = [row.event_day for row in tally.where("valid_keys > 0").select("event_day").collect()]
-        # Rows of this very run are left out, or its replay would find nothing new and erase them.
-        earlier = accepted.read(days).where(F.col("run_no") < run_no)
-        new = first_copies(messages.where(rules.is_valid()), _SURVIVOR_ORDER).join(earlier, list(KEY), "anti")
-        accepted.write_run(new.withColumn("event_day", utc_day()), run_no)
-        inserted = accepted.read(days).where(F.col("run_no") == run_no)
-        counts = inserted.groupBy("batch_no", "event_day").agg(F.count("*").alias("keys_inserted"))
-        return tally.join(counts, ["batch_no", "event_day"], "left").fillna(0, "keys_inserted")
-
-    def record(self, tally: DataFrame, run_no: int) -> None:
-        """Write the run's metrics, and last the ledger, which releases its rows for publishing."""
-        tally = materialize(tally.repartition(1))
-        day_before_landing = F.date_sub(utc_day(F.max("landed_at")), 1)
-        balance = tally.groupBy("batch_no").agg(
+    def record(self, ledger: DataFrame, run_no: int) -> None:
+        """Write the run's metrics, and last its ledger, which releases the rows for publishing."""
+        balance = ledger.groupBy("batch_no").agg(
             F.lit(STAGE).alias("stage"),
-            F.coalesce(F.lit(self.job_day), day_before_landing).alias("job_day"),
+            F.coalesce(F.lit(self.job_day), F.date_sub(F.max("landed_on"), 1)).alias("job_day"),
             F.current_timestamp().alias("run_at"),
             F.sum("rows_in").alias("rows_in"),
             F.sum("valid_keys").alias("valid_keys"),
             F.sum(F.col("rows_in") - F.col("valid_rows")).alias("rows_quarantined"),
             F.sum("keys_inserted").alias("keys_inserted"),
         )
-        blank = self.lake[METRICS].read([])
-        self.lake[METRICS].write_run(balance.unionByName(blank, allowMissingColumns=True), run_no)
-        self.lake[GATE_LEDGER].write_run(tally, run_no)
+        self.lake[METRICS].write_run(balance.to(METRICS.schema), run_no)
+        self.lake[GATE_LEDGER].write_run(ledger, run_no)
+
+    def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
+        """Insert the new positions and return the ledger rows, one per batch and event day."""
+        tallies = _tally(messages).collect()
+        day_sizes = Counter()
+        for tally in tallies:
+            if tally.valid_rows:
+                day_sizes[tally.event_day] += tally.valid_rows
+        self._insert(messages, day_sizes, run_no)
+        stored = self.lake[ACCEPTED].read(day_sizes).where(F.col("run_no") == run_no)
+        counts = stored.groupBy("batch_no", "event_day").count().collect()
+        inserted = Counter({(batch_no, day): n_rows for batch_no, day, n_rows in counts})
+        return self.lake[GATE_LEDGER].entries(
+            {**each.asDict(), "keys_inserted": inserted[each.batch_no, each.event_day]} for each in tallies
+        )
+
+    def _insert(self, messages: DataFrame, day_sizes: Counter[date], run_no: int) -> None:
+        """Store the keys that no earlier run has; only the days in ``messages`` are touched.
+
+        One shuffle both brings copies together and forms the files, each vessel's day in one.
+        """
+        accepted = self.lake[ACCEPTED]
+        # Rows of this very run are left out, or its replay would find nothing new and erase them.
+        earlier = accepted.read(day_sizes).where(F.col("run_no") < run_no)
+        new = candidates(messages, _SURVIVOR_ORDER).join(earlier, list(KEY), "anti")
+        sizes = {day_number(day): n_rows for day, n_rows in day_sizes.items()}
+        files = in_own_tasks(new, F.unix_date("event_day"), sizes, F.xxhash64("mmsi"))
+        survivors = first_copies(files, _SURVIVOR_ORDER, ("event_day", "mmsi", "event_time", "task"))
+        accepted.write_run(survivors, run_no, as_partitioned)
 
 
 def _tally(messages: DataFrame) -> DataFrame:
@@ -83,16 +100,16 @@ def _tally(messages: DataFrame) -> DataFrame:
         F.count("*").alias("rows_in"),
         F.count("mmsi").alias("valid_rows"),
         F.count_distinct(*KEY).alias("valid_keys"),
-        F.max("landed_at").alias("landed_at"),
+        utc_day(F.max("landed_at")).alias("landed_on"),
     )
 
 
 def batch_balances(lake: Lake) -> DataFrame:
     """The gate's metrics per batch, with the copies that it dropped within the batch."""
-    surplus = F.col("rows_in") - F.col("valid_keys") - F.col("rows_quarantined")
     return (
         lake[METRICS]
         .read()
         .where(F.col("stage") == STAGE)
-        .select("batch_no", "rows_in", "valid_keys", "rows_quarantined", surplus.alias("surplus_copies"), "keys_inserted")
+        .withColumn("surplus_copies", F.col("rows_in") - F.col("valid_keys") - F.col("rows_quarantined"))
+        .select("batch_no", "rows_in", "valid_keys", "rows_quarantined", "surplus_copies", "keys_inserted")
     )

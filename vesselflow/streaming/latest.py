@@ -1,11 +1,11 @@
-"""Each vessel's last known position, kept up to date from the raw table."""
+"""Each vessel's last known position, kept up to date from a stream of messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.operators.positions import COPY_ORDER, valid_messages
 from vesselflow.schemas import BATCH_NO, MESSAGE
-from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI, RAW
+from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import TableSpec
 from vesselflow.streaming.runner import drain
@@ -27,14 +27,14 @@ def latest_per_vessel(sightings: DataFrame) -> DataFrame:
     )
 
 
-def track_latest_positions(lake: Lake) -> None:
-    """Merge the raw table's new rows into the last known positions, however late they are."""
+def track_latest_positions(lake: Lake, messages: DataFrame) -> None:
+    """Merge the stream's new rows into the last known positions, however late they are."""
     table = lake[LATEST_POSITIONS]
 
     def merge(sightings: DataFrame, run_no: int) -> None:
         table.rewrite(f"run-{run_no}", lambda: latest_per_vessel(table.read().unionByName(sightings)))
 
-    sightings = valid_messages(lake[RAW].read_stream()).select(
+    sightings = valid_messages(messages).select(
         "mmsi", F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"), *COPY_ORDER
     )
     drain(lake, LATEST_POSITIONS.name, sightings, merge)

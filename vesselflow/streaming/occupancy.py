@@ -1,4 +1,4 @@
-"""Vessels near each port over sliding windows, kept up to date from the raw table.
+"""Vessels near each port over sliding windows, kept up to date from a stream of messages.
 
 No message is too late to count, so no watermark could ever close a window. The state is therefore
 a table of hourly sightings, and a run recounts only the days on which its windows start.
@@ -13,7 +13,7 @@ from vesselflow.functions.clock import epoch_hour, utc_day
 from vesselflow.operators.ports import near_ports
 from vesselflow.operators.positions import valid_messages
 from vesselflow.schemas import EVENT_DAY, TIMESTAMP, column
-from vesselflow.storage.definitions import COUNTRY, LAST_TIME, MMSI, N_VESSELS, PORT_NAME, RAW, RUN_NO
+from vesselflow.storage.definitions import COUNTRY, LAST_TIME, MMSI, N_VESSELS, PORT_NAME, RUN_NO
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import DAY, RUN, TableSpec
 from vesselflow.streaming.runner import drain
@@ -50,8 +50,8 @@ def occupancy(sightings: DataFrame) -> DataFrame:
     )
 
 
-def track_port_occupancy(lake: Lake, sites: DataFrame) -> None:
-    """Join the raw table's new rows with the ports and update the windows that they fall in."""
+def track_port_occupancy(lake: Lake, messages: DataFrame, sites: DataFrame) -> None:
+    """Join the stream's new rows with the ports and update the windows that they fall in."""
     sightings, one_day = lake[PORT_SIGHTINGS], timedelta(days=1)
 
     def update(rows: DataFrame, run_no: int) -> None:
@@ -60,5 +60,5 @@ def track_port_occupancy(lake: Lake, sites: DataFrame) -> None:
         days = touched | {day - one_day for day in touched}
         lake[PORT_OCCUPANCY].replace_days(occupancy(sightings.read(days | {day + one_day for day in days})), days)
 
-    rows = near_ports(valid_messages(lake[RAW].read_stream()), sites).select("port", "mmsi", "event_time")
+    rows = near_ports(valid_messages(messages), sites).select("port", "mmsi", "event_time")
     drain(lake, PORT_OCCUPANCY.name, rows, update)

@@ -1,4 +1,4 @@
-"""Sessions of continuous reception per vessel, kept up to date from the raw table.
+"""Sessions of continuous reception per vessel, kept up to date from a stream of messages.
 
 Spark's ``session_window`` needs a watermark and drops what comes after it. Here any late row may
 still extend a session or merge two, so sessions live in a table, filed under the day they end.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vesselflow.functions.clock import hours_between, utc_day
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.schemas import BOOLEAN, DOUBLE, EVENT_DAY, LONG, MESSAGE, column
-from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI, RAW, RUN_NO
+from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI, RUN_NO
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import DAY, RUN, TableSpec
 from vesselflow.streaming.runner import drain
@@ -77,8 +77,8 @@ def extend_sessions(sessions: DataFrame, instants: DataFrame) -> DataFrame:
     return merged.withColumn("event_day", utc_day("last_time"))
 
 
-def track_sessions(lake: Lake) -> None:
-    """Merge the raw table's new rows into the sessions that they can reach."""
+def track_sessions(lake: Lake, messages: DataFrame) -> None:
+    """Merge the stream's new rows into the sessions that they can reach."""
     instants, sessions = lake[SESSION_INSTANTS], lake[VESSEL_SESSIONS]
 
     def update(rows: DataFrame, run_no: int) -> None:
@@ -97,5 +97,5 @@ def track_sessions(lake: Lake) -> None:
         reachable = [day for day in sessions.days() if day >= min(days) - timedelta(days=1)]
         sessions.rewrite(f"run-{run_no}", lambda: extend_sessions(sessions.read(reachable), of_this_run), reachable)
 
-    rows = valid_messages(lake[RAW].read_stream()).select(*KEY, "event_day", "sog")
+    rows = valid_messages(messages).select(*KEY, "event_day", "sog")
     drain(lake, VESSEL_SESSIONS.name, rows, update)

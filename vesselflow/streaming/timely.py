@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from vesselflow.functions import grid
 from vesselflow.functions.clock import hour_start, hours_between, utc_day
@@ -10,7 +11,7 @@ from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.operators.traffic import traffic_by
 from vesselflow.schemas import EVENT_DAY, LANDED_AT, MESSAGE, RECEIVED_MESSAGE, TIMESTAMP, column
 from vesselflow.session import session_settings
-from vesselflow.storage.definitions import LAT_DEGREE, LON_DEGREE, N_POSITIONS, N_VESSELS, RAW, RUN_NO
+from vesselflow.storage.definitions import LAT_DEGREE, LON_DEGREE, N_POSITIONS, N_VESSELS, RUN_NO
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import DAY, RUN, TableSpec
 from vesselflow.streaming.runner import Handler, start, start_append
@@ -71,12 +72,12 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate(lake: Lake) -> None:
-    """Append the first timely copy of every new key in the raw table to the timely positions."""
-    _start_first_arrivals(lake, lake[TIMELY_POSITIONS].write_run).awaitTermination()
+def deduplicate(lake: Lake, messages: DataFrame) -> None:
+    """Append the first timely copy of every new key in the stream to the timely positions."""
+    _start_first_arrivals(lake, messages, lake[TIMELY_POSITIONS].write_run).awaitTermination()
 
 
-def count_hourly_traffic(lake: Lake) -> None:
+def count_hourly_traffic(lake: Lake, messages: DataFrame) -> None:
     """Deduplicate as above, recount the days that gained positions, and set late rows aside.
 
     A lake runs either this or ``deduplicate``: they are one stream with one checkpoint.
@@ -89,14 +90,14 @@ def count_hourly_traffic(lake: Lake) -> None:
         rows = positions.read(days).withColumns({"window_start": hour_start(), **grid.square()})
         lake[HOURLY_TRAFFIC].replace_days(traffic_by(rows, ["event_day", "window_start", *SQUARE]), days)
 
-    late = start_append(lake, valid_messages(lake[RAW].read_stream()).where(is_late()), LATE_MESSAGES)
+    late = start_append(lake, valid_messages(messages).where(is_late()), LATE_MESSAGES)
     try:
-        _start_first_arrivals(lake, update).awaitTermination()
+        _start_first_arrivals(lake, messages, update).awaitTermination()
     finally:
         late.awaitTermination()
 
 
-def _start_first_arrivals(lake: Lake, handle: Handler):
-    writer = first_arrivals(lake[RAW].read_stream()).writeStream.outputMode("update").foreachBatch(handle)
+def _start_first_arrivals(lake: Lake, messages: DataFrame, handle: Handler) -> StreamingQuery:
+    writer = first_arrivals(messages).writeStream.outputMode("update").foreachBatch(handle)
     with session_settings(lake.spark, _STATE_SETTINGS):
         return start(lake, TIMELY_POSITIONS.name, writer)
