@@ -1,5 +1,6 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -18,6 +19,12 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def on_days(days: Iterable[date], name: str = "event_day") -> Column:
+    """Whether the date column ``name`` is one of ``days``."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"{name} IN ({literals})" if literals else "false")
+
+
 def epoch_hour(instant: Column | str = "event_time") -> Column:
     """Whole hours since 1970, which name a clock hour of one particular day."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)

@@ -1,8 +1,5 @@
 """The quality rules that a message must pass to count as a position."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +16,22 @@ TYPE_UNAVAILABLE = 0
 STUDY_LAT = (0, 72)
 STUDY_LON = (-180, -60)
 
+# What a message must satisfy, under the reason code given when it does not, in report order.
+# NaN fails every range, and a null condition counts as failed. The pattern ends in \z because $
+# would let a trailing line break through.
+REQUIREMENTS = {
+    "mmsi_invalido": r"mmsi RLIKE r'\A[0-9]{9}\z' AND mmsi != '000000000'",
+    "sin_timestamp": "event_time IS NOT NULL",
+    "latitud_invalida": "lat >= -90 AND lat <= 90",
+    "longitud_invalida": "lon >= -180 AND lon <= 180",
+    "posicion_cero": "NOT (lat <=> 0 AND lon <=> 0)",
+    "sog_invalido": f"sog >= 0 AND sog <= {MAX_KNOTS}",
+    "cog_invalido": f"cog >= 0 AND cog < {COG_UNAVAILABLE}",
+}
+
 
 def well_formed_mmsi() -> Column:
-    # \z rather than $, which would let a trailing line break through.
-    return F.col("mmsi").rlike(r"\A[0-9]{9}\z") & (F.col("mmsi") != "000000000")
+    return F.expr(REQUIREMENTS["mmsi_invalido"])
 
 
 def zeros_only_mmsi() -> Column:
@@ -38,32 +47,16 @@ def in_study_area() -> Column:
 
 
 def plausible_sog() -> Column:
-    return F.col("sog").between(0, MAX_KNOTS)
+    return F.expr(REQUIREMENTS["sog_invalido"])
 
 
 def plausible_cog() -> Column:
-    return (F.col("cog") >= 0) & (F.col("cog") < COG_UNAVAILABLE)
-
-
-def requirements() -> dict[str, Column]:
-    """What a message must satisfy, under the reason code given when it does not, in report order.
-
-    NaN fails every range, and a null condition counts as failed.
-    """
-    return {
-        "mmsi_invalido": well_formed_mmsi(),
-        "sin_timestamp": F.col("event_time").isNotNull(),
-        "latitud_invalida": F.col("lat").between(-90, 90),
-        "longitud_invalida": F.col("lon").between(-180, 180),
-        "posicion_cero": ~(F.col("lat").eqNullSafe(0) & F.col("lon").eqNullSafe(0)),
-        "sog_invalido": plausible_sog(),
-        "cog_invalido": plausible_cog(),
-    }
+    return F.expr(REQUIREMENTS["cog_invalido"])
 
 
 def is_valid() -> Column:
     """Filter for valid messages, in a form that Spark pushes down to the scan."""
-    return reduce(operator.and_, requirements().values())
+    return F.expr(" AND ".join(f"({rule})" for rule in REQUIREMENTS.values()))
 
 
 def is_rejected() -> Column:
@@ -72,5 +65,5 @@ def is_rejected() -> Column:
 
 def reasons() -> Column:
     """Codes of all failed rules, joined by commas; empty for a valid message."""
-    failed = [F.when(~holds.eqNullSafe(True), code) for code, holds in requirements().items()]
+    failed = (F.expr(f"IF({rule}, NULL, '{code}')") for code, rule in REQUIREMENTS.items())
     return F.concat_ws(",", *failed)

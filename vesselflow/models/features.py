@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import hours_between, seconds_between
+from vesselflow.functions.clock import hours_between, on_days, seconds_between
 from vesselflow.functions.geo import knots
 from vesselflow.operators.ranking import ranked_percentile, top_per_group, with_rank
 from vesselflow.operators.tracks import VESSEL_DAY
@@ -52,12 +52,12 @@ def per_scored_day(rows: DataFrame, scored_days: DataFrame | Iterable[date]) ->
 
     Listing the 14 days that follow a row turns the range join into an equi-join.
     """
-    following = F.array(*(F.date_add("event_day", ahead) for ahead in range(1, WINDOW_DAYS + 1)))
-    spread = rows.withColumn("scored_day", F.explode(following))
+    following = ", ".join(f"event_day + {ahead}" for ahead in range(1, WINDOW_DAYS + 1))
+    spread = rows.withColumn("scored_day", F.expr(f"explode(array({following}))"))
     if isinstance(scored_days, DataFrame):
         wanted = scored_days.select(F.col("event_day").alias("scored_day")).distinct()
         return spread.join(wanted, "scored_day", "semi")
-    return spread.where(F.col("scored_day").isin(list(scored_days)))
+    return spread.where(on_days(scored_days, "scored_day"))
 
 
 def training_samples(

@@ -7,6 +7,7 @@ from vesselflow.functions import rules
 from vesselflow.functions.clock import utc_hour
 from vesselflow.functions.hexgrid import hex_parent, hex_text, with_hex_cell, with_hex_centre, with_hex_ring
 from vesselflow.operators.ports import daily_presence
+from vesselflow.operators.profile import single_day_visitors, visitors_per_cell
 from vesselflow.operators.ranking import top_per_group, top_rows
 
 # Cells of about 0.74 km² for traffic, and of about 5.2 km² around ports.
@@ -76,8 +77,18 @@ def intensity_map(positions: DataFrame, k: int = 3000) -> DataFrame:
 
 def busiest_cells_with_ports(messages: DataFrame, sites: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` fine cells with the most raw messages, each with the port sites in that cell."""
-    cells = with_hex_cell(messages.where(rules.on_globe()), "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")
-    counts = cells.groupBy("h3_cell").agg(F.count("*").alias("n_positions"))
+    counts = _located(messages).groupBy("h3_cell").agg(F.count("*").alias("n_positions"))
     top = top_rows(counts, [F.desc("n_positions"), "h3_cell"], k, "cell_rank")
     ports = with_hex_cell(sites, "port_lat", "port_lon", TRAFFIC_RESOLUTION, "h3_cell")
-    return top.join(ports, "h3_cell", "left").select("cell_rank", hex_text("h3_cell"), "n_positions", "port.*")
+    matched = top.join(ports, "h3_cell", "left")
+    return matched.select("cell_rank", hex_text("h3_cell"), "n_positions", "port.*")
+
+
+def single_day_visitor_cells(messages: DataFrame) -> DataFrame:
+    """The fine cells from which the emitters that were heard on one day only sent their messages."""
+    counts = visitors_per_cell(_located(messages), ["h3_cell"], single_day_visitors(messages))
+    return counts.withColumn("h3_cell", hex_text("h3_cell"))
+
+
+def _located(messages: DataFrame) -> DataFrame:
+    return with_hex_cell(messages.where(rules.on_globe()), "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")

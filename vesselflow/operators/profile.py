@@ -142,24 +142,33 @@ def activity_span(messages: DataFrame) -> DataFrame:
     )
 
 
-def single_day_visitor_cells(messages: DataFrame) -> DataFrame:
-    """Where the emitters that were heard on one day only sent their messages from."""
-    visitors = (
+def single_day_visitors(messages: DataFrame) -> DataFrame:
+    """The ``mmsi`` of the emitters that were heard on one day only."""
+    return (
         messages.groupBy("mmsi")
-        .agg(F.min(utc_day()).alias("first_day"), F.max(utc_day()).alias("last_day"))
-        .where(F.col("first_day") == F.col("last_day"))
+        .agg((utc_day(F.min("event_time")) == utc_day(F.max("event_time"))).alias("is_visitor"))
+        .where("is_visitor")
+        .select("mmsi")
     )
+
+
+def visitors_per_cell(rows: DataFrame, cell: Sequence[str], visitors: DataFrame) -> DataFrame:
+    """The rows that ``visitors`` sent from each cell, and how many of them did."""
     # Reduced per cell and emitter before the join, which a busy emitter would otherwise skew.
     return (
-        located(messages)
-        .groupBy(*CELL, "mmsi")
+        rows.groupBy(*cell, "mmsi")
         .agg(F.count("*").alias("n"))
         .join(visitors, "mmsi", "semi")
-        .groupBy(*CELL)
+        .groupBy(*cell)
         .agg(F.sum("n").alias("n_positions"), F.count("*").alias("n_visitors"))
     )
 
 
+def single_day_visitor_cells(messages: DataFrame) -> DataFrame:
+    """Where the emitters that were heard on one day only sent their messages from."""
+    return visitors_per_cell(located(messages), CELL, single_day_visitors(messages))
+
+
 def arrival_profile(valid_messages: DataFrame) -> DataFrame:
     """Per event day and days of lag: rows that landed, keys that were new, and the share so far."""
     rows = valid_messages.withColumn("lag_days", F.datediff(utc_day("landed_at"), "event_day"))

@@ -47,15 +47,22 @@ def land_new_archives(lake: Lake, archives: DataFrame) -> DataFrame:
     return land_archives(archives.join(ledger, is_ingested, "anti"), batch_folder(lake.landing, batch_no))
 
 
-def run_daily(lake: Lake, job_day: date | None = None, file_format: str = "csv") -> None:
+def run_daily(
+    lake: Lake, job_day: date | None = None, file_format: str = "csv", with_hexagons: bool = False
+) -> None:
     """Take what has landed through every stage. Without a job day, catch up to the latest one."""
     ingest(lake, file_format, job_day)
     QualityGate(lake, job_day).run()
-    job_day = job_day or publishing.latest_day(lake)
-    if job_day is None:
+    if job_day := job_day or publishing.latest_day(lake):
+        publish_and_score(lake, job_day, with_hexagons)
+    else:
         log.warning("no valid positions have arrived yet")
-        return
-    publishing.publish_job_day(lake, job_day, publishing.all_products(sites_of(lake[PORTS].read())))
+
+
+def publish_and_score(lake: Lake, job_day: date, with_hexagons: bool = False) -> None:
+    """The last two stages. On their own, with a past day, they are a backfill."""
+    products = publishing.all_products(sites_of(lake[PORTS].read()), with_hexagons)
+    publishing.publish_job_day(lake, job_day, products)
     scoring.score_changed_days(lake, job_day)
 
 

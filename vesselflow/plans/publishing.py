@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import utc_day
-from vesselflow.operators import ports, tracks, traffic
+from vesselflow.operators import hexagons, ports, tracks, traffic
 from vesselflow.session import run_together
 from vesselflow.storage.definitions import (
     ACCEPTED,
     GATE_LEDGER,
+    HEX_PRESENCE,
+    HEX_TRAFFIC,
     PORT_PRESENCE,
     PUBLISH_CONTROL,
     TRAFFIC,
@@ -44,8 +46,18 @@ def presence_product(sites: DataFrame) -> Products:
     return {PORT_PRESENCE: partial(ports.presence, sites=sites)}
 
 
-def all_products(sites: DataFrame) -> Products:
-    return {**TRAJECTORY_PRODUCT, **presence_product(sites), **TRAFFIC_PRODUCT}
+def hex_traffic_product(sites: DataFrame) -> Products:
+    return {HEX_TRAFFIC: partial(hexagons.hourly_traffic, sites=sites)}
+
+
+def hex_presence_product(sites: DataFrame) -> Products:
+    return {HEX_PRESENCE: partial(hexagons.presence, sites=sites)}
+
+
+def all_products(sites: DataFrame, with_hexagons: bool = False) -> Products:
+    """Trajectories, port presence and traffic; on request the last two on the H3 grid as well."""
+    on_hexagons = {**hex_presence_product(sites), **hex_traffic_product(sites)} if with_hexagons else {}
+    return {**TRAJECTORY_PRODUCT, **presence_product(sites), **TRAFFIC_PRODUCT, **on_hexagons}
 
 
 def publish_history(lake: Lake, positions: DataFrame, products: Products) -> None:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesselflow.functions.clock import on_days
 from vesselflow.models.features import is_eligible, per_scored_day, speed_features, window_before
 from vesselflow.models.registry import MODELS_PER_PASS, RECIPE, ModelRegistry, TrainingSet, version_of
 from vesselflow.session import materialize
@@ -53,7 +54,7 @@ def score_days(lake: Lake, days: Iterable[date]) -> None:
         if missing := sorted(set(some) - present):
             raise ValueError(f"no trajectories on {missing[0]}: publish that day first")
         sets = registry.train(features, some)
-        scores = _assessed(features.where(F.col("event_day").isin(list(some))), sets, registry)
+        scores = _assessed(features.where(on_days(some)), sets, registry)
         lake[SPEED_SCORES].replace_days(scores, some)
 
 
@@ -137,5 +138,5 @@ def score_with_champion(lake: Lake) -> DataFrame:
         return lake.spark.createDataFrame([], schema)
     rows = speed_features(lake[TRAJECTORIES].read()).where(is_eligible())
     scored = registry.score(rows.withColumn("model_version", F.lit(champion.model_version)), [champion.model_version])
-    in_training = F.col("event_day").isin(window_before(champion.cutoff_day))
+    in_training = on_days(window_before(champion.cutoff_day))
     return scored.select("event_day", "mmsi", in_training.alias("in_training"), "score", "is_anomaly")

@@ -45,13 +45,11 @@ FROM batches
 
 REJECTION_CAUSES = f"""
 WITH {_CHECKED}, failures AS (
-    SELECT source_file, reasons, unnest(string_split(reasons, ',')) AS reason,
-        count(*) OVER (PARTITION BY source_file) AS file_rows
-    FROM checked
-)
+    SELECT source_file, reasons, unnest(string_split(reasons, ',')) AS reason FROM checked
+), files AS (SELECT source_file, count(*) AS file_rows FROM ais_messages GROUP BY source_file)
 SELECT source_file, reason, count(*) AS n_rows, count(*) FILTER (reasons = reason) AS n_only,
     100 * count(*) / max(file_rows) AS pct_of_file
-FROM failures WHERE reason <> '' GROUP BY source_file, reason
+FROM failures JOIN files USING (source_file) GROUP BY source_file, reason HAVING min(reasons) <> ''
 """
 
 ARRIVAL_LAGS = f"""

@@ -8,35 +8,30 @@ from pyspark.sql import functions as F
 from vesselflow.plans import audit, daily, publishing
 from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Publication
 from vesselflow.plans.setup import load_ports
-from vesselflow.queries.replays import admit_in_two_runs, published
+from vesselflow.queries.replays import admit_in_two_runs, published, stored_product
 from vesselflow.sources.recording import Recording
 from vesselflow.sources.replay import backlog_and_newest, land_messages, stamped
-from vesselflow.storage.definitions import ACCEPTED, PORT_PRESENCE, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
+from vesselflow.storage.definitions import ACCEPTED, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
 from vesselflow.storage.lake import Lake
-from vesselflow.storage.table import TableSpec
 from vesselflow.streaming.gate import QualityGate
 
 BACKFILL_DAY = date(2023, 6, 10)
 
 
-def _product(lake: Lake, spec: TableSpec) -> DataFrame:
-    return lake[spec].read().select(*(field.name for field in spec.columns))
-
-
 def gold_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published trajectory per vessel and day."""
-    return _product(published(Recording(spark, data_dir), TRAJECTORY_PRODUCT), TRAJECTORIES)
+    return stored_product(Recording(spark, data_dir), TRAJECTORY_PRODUCT)
 
 
 def gold_port_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published list of which vessels were near which ports each day."""
     recording = Recording(spark, data_dir)
-    return _product(published(recording, publishing.presence_product(recording.port_sites)), PORT_PRESENCE)
+    return stored_product(recording, publishing.presence_product(recording.port_sites))
 
 
 def gold_cell_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published traffic matrix: positions and vessels per cell and hour."""
-    return _product(published(Recording(spark, data_dir), TRAFFIC_PRODUCT), TRAFFIC)
+    return stored_product(Recording(spark, data_dir), TRAFFIC_PRODUCT)
 
 
 def _publish_twice(recording: Recording, second_job_day: date | None) -> tuple[Lake, DataFrame]:

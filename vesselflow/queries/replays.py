@@ -46,6 +46,12 @@ def published(recording: Recording, products: Products) -> Lake:
     return lake
 
 
+def stored_product(recording: Recording, product: Products) -> DataFrame:
+    """A single product, published for all days and read back in its declared column order."""
+    (spec,) = product
+    return published(recording, product)[spec].read().select(*(field.name for field in spec.columns))
+
+
 def scored(recording: Recording, products: Products = TRAJECTORY_PRODUCT) -> Lake:
     """As ``published``, with every day's speed anomaly scores."""
     lake = published(recording, products)

@@ -1,8 +1,8 @@
-"""Traffic on the square grid and on the hexagon grid."""
+"""Traffic on the square grid."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vesselflow.operators import hexagons, traffic
+from vesselflow.operators import traffic
 from vesselflow.operators.positions import valid_messages
 from vesselflow.sources.recording import Recording
 from vesselflow.storage.definitions import VESSEL_SKETCHES
@@ -52,26 +52,3 @@ def rolling_vessels_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     sketches = Lake.scratch(spark)[VESSEL_SKETCHES]
     sketches.upsert(traffic.vessel_sketches(valid_messages(Recording(spark, data_dir).messages)))
     return traffic.weekly_vessels(sketches.read())
-
-
-def hex_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly traffic per H3 cell of resolution 8, with the port neighbourhoods that hold it."""
-    recording = Recording(spark, data_dir)
-    return hexagons.hourly_traffic(recording.positions(), recording.port_sites)
-
-
-def hex_port_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vessels per day in a port's H3 cell of resolution 7 or the ring around it."""
-    recording = Recording(spark, data_dir)
-    return hexagons.presence(recording.positions(), recording.port_sites)
-
-
-def hex_intensity_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 3,000 busiest H3 cells of resolution 8, with their centres."""
-    return hexagons.intensity_map(Recording(spark, data_dir).positions())
-
-
-def hex_top_cells_ports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest H3 cells of resolution 8, and the ports that lie in exactly those cells."""
-    recording = Recording(spark, data_dir)
-    return hexagons.busiest_cells_with_ports(recording.messages, recording.port_sites)

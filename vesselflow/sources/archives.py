@@ -79,14 +79,20 @@ def load_period(archives: DataFrame, folder: str) -> PeriodLoad:
     rows = read_csv_folder(archives.sparkSession, folder)
     archive_name = F.left("file_name", F.length("file_name") - len(CSV_SUFFIX))
     messages = rows.select(archive_name.alias("archive_name"), *MESSAGE.names)
-    unusable = manifest.where(~F.col("outcome").isin("landed", "empty"))
-    load = PeriodLoad(messages, messages.count(), unusable.select("archive_name", "outcome"))
-    for outcome, n_archives in unusable.groupBy("outcome").count().collect():
-        log.warning("%d archives are unusable: %s", n_archives, outcome)
+    load = PeriodLoad(messages, messages.count(), report_unusable(manifest))
     log.info("loaded %d messages", load.n_rows)
     return load
 
 
+def report_unusable(manifest: DataFrame) -> DataFrame:
+    """Log how many archives are damaged or hold no single CSV file, and return them."""
+    unusable = manifest.where(~F.col("outcome").isin("landed", "empty")).select("archive_name", "outcome")
+    summary = unusable.groupBy("outcome").agg(F.count("*"), F.min("archive_name"))
+    for outcome, n_archives, example in summary.collect():
+        log.warning("%d archives are unusable (%s), among them %s", n_archives, outcome, example)
+    return unusable
+
+
 def _land(archive_name: str, content: bytes | None, writer: LandingWriter) -> dict:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))

@@ -21,6 +21,7 @@ MMSI = MESSAGE["mmsi"]
 RUN_NO = column(RUN, LONG, "Run of the writing stream; a replayed run replaces its own rows.")
 JOB_DAY = column("job_day", DATE, "Day that the job was run for.")
 RUN_AT = column("run_at", TIMESTAMP, "When the row was written.")
+EVENT_HOUR = column("event_hour", INT, "UTC hour, 0 to 23.")
 N_POSITIONS = column("n_positions", LONG, "Accepted positions that the row covers.")
 N_VESSELS = column("n_vessels", LONG, "Distinct emitters; not additive across rows.")
 FIRST_TIME = column("first_time", TIMESTAMP, "Earliest signal.")
@@ -149,13 +150,30 @@ PORT_PRESENCE = TableSpec(
 TRAFFIC = TableSpec(
     "cell_hour_traffic",
     "Positions and vessels per grid cell and hour.",
+    (EVENT_DAY, EVENT_HOUR, CELL_ROW, CELL_COL, N_POSITIONS, N_VESSELS),
+    (DAY,),
+)
+
+HEX_PRESENCE = TableSpec(
+    "hex_port_presence",
+    "Vessels seen in a port's H3 cell of resolution 7 or in the ring around it, per day.",
+    PORT_PRESENCE.columns,
+    (DAY,),
+)
+
+HEX_TRAFFIC = TableSpec(
+    "hex_hour_traffic",
+    "Positions and vessels per H3 cell and hour, with the ports whose neighbourhood holds the cell.",
     (
         EVENT_DAY,
-        column("event_hour", INT, "UTC hour, 0 to 23."),
-        CELL_ROW,
-        CELL_COL,
+        EVENT_HOUR,
+        column("h3_cell", STRING, "H3 id at resolution 8."),
         N_POSITIONS,
         N_VESSELS,
+        column("h3_parent", STRING, "H3 id of the cell's parent, at resolution 7."),
+        column("n_ports", LONG, "Ports near the parent; the first of them by name is given."),
+        PORT_NAME,
+        COUNTRY,
     ),
     (DAY,),
 )
@@ -314,6 +332,8 @@ DAILY_JOB_TABLES = (
     TRAJECTORIES,
     PORT_PRESENCE,
     TRAFFIC,
+    HEX_PRESENCE,
+    HEX_TRAFFIC,
     PUBLISH_CONTROL,
     SPEED_SCORES,
     SPEED_TREES,

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system, so that any storage Spark can reach works."""
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,6 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
@@ -37,6 +37,11 @@ class Folder:
         """Children that Spark's readers do not treat as hidden."""
         return {name for name in self.names() if not name.startswith(("_", "."))}
 
+    def grandchildren(self, pattern: str) -> set[tuple[str, str]]:
+        """The (child, grandchild) names that match a two-level glob ``pattern``."""
+        matches = self._fs.globStatus((self / pattern)._location) or ()
+        return {tuple(status.getPath().toString().split("/")[-2:]) for status in matches}
+
     def mark(self, name: str) -> None:
         """Create an empty marker file."""
         self._fs.create((self / name)._location).close()
@@ -44,3 +49,11 @@ class Folder:
     def discard(self) -> None:
         """Delete the folder. Only for staging folders that the running job made itself."""
         self._fs.delete(self._location, True)
+
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,7 +1,7 @@
 """A Parquet table whose writes can be repeated after a failure without harm."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from vesselflow.functions.clock import on_days
 from vesselflow.session import small_frame
 from vesselflow.storage.folders import Folder
 
@@ -57,13 +58,11 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that have a partition, from the folder names alone."""
-        values = (name.partition("=")[2] for name in self.folder.data_names())
-        return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
+        return _days_named(self.folder.data_names())
 
     def days_of_run(self, run_no: int) -> list[date]:
         """The days to which one stream run added rows."""
-        partition = f"{RUN}={run_no}"
-        return [day for day in self.days() if (self._day_folder(day) / partition).exists()]
+        return _days_named(day for day, _ in self.folder.grandchildren(f"{DAY}=*/{RUN}={run_no}"))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The table, or only ``days`` of it, in which case no other folder is even listed."""
@@ -106,13 +105,13 @@ class Table:
         """Make ``days`` hold exactly their ``rows``; a day without rows becomes empty."""
         days = sorted(days)
         if days:
-            self._upsert_and_clear(rows.where(F.col(DAY).isin(days)), days)
+            self._upsert_and_clear(rows.where(on_days(days)), days)
 
     def rewrite(
         self,
         label: str,
         rows: Callable[[], DataFrame],
-        days: Iterable[date] = (),
+        days: Sequence[date] = (),
         layout: Layout | None = None,
     ) -> None:
         """Upsert rows that are computed from the table itself; ``days`` without rows become empty.
@@ -145,14 +144,18 @@ class Table:
         ]
 
     def _upsert_and_clear(
-        self, rows: DataFrame, days: Iterable[date], layout: Layout | None = None
+        self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None
     ) -> None:
-        before = {day: self._day_folder(day).data_names() for day in set(days) & set(self.days())}
+        before = self._files_of(days)
         self.upsert(rows, layout)
-        # Every write names its files afresh, so an unchanged listing means that no row came.
-        for day, files in before.items():
-            if self._day_folder(day).data_names() == files:
-                self._no_rows().drop(DAY).write.mode("overwrite").parquet(self._day_folder(day).path)
+        # Every write names its files afresh, so a file that is still there means that no row came.
+        left_over = before and before & self._files_of(days)
+        for day in _days_named(partition for partition, _ in left_over):
+            self._no_rows().drop(DAY).write.mode("overwrite").parquet(self._day_folder(day).path)
+
+    def _files_of(self, days: Sequence[date]) -> set[tuple[str, str]]:
+        choices = ",".join(day.isoformat() for day in days)
+        return self.folder.grandchildren(f"{DAY}={{{choices}}}/part-*") if days else set()
 
     def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
         rows = self._conform(rows)
@@ -165,7 +168,9 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         schema = self.spec.schema
-        return rows.select(*schema.names).to(schema)
+        if missing := set(schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.spec.name} lack the columns {sorted(missing)}")
+        return rows.to(schema)
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema]
@@ -178,6 +183,12 @@ class Table:
         return self.folder / f"{DAY}={day.isoformat()}"
 
 
+def _days_named(partitions: Iterable[str]) -> list[date]:
+    """The days behind partition folder names; the partition of undated rows has none."""
+    values = {name.partition("=")[2] for name in partitions}
+    return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
+
+
 def _staged_attempt(journal: Folder) -> str | None:
     ready = (name.removesuffix(READY) for name in journal.names() if name.endswith(READY))
     return next(ready, None)
