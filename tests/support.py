@@ -1,23 +1,39 @@
-"""Helpers for the tests: DuckDB over a recording, and comparison of results."""
+"""Helpers for the tests: a session, DuckDB over a recording, comparisons and injected failures."""
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-TABLES = (
-    "ais_messages",
-    "ais_messages_2025",
-    "ais_csv_lines",
-    "sector_requests",
-    "port_index",
-    "vessel_types",
-)
+from vesselflow.session import build_session
+from vesselflow.storage.table import Table, TableSpec
+
+
+def local_session(warehouse: Path) -> SparkSession:
+    """A small session in a time zone far from UTC, on which no result may depend."""
+    spark = build_session(
+        "vesselflow-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            # Tiny inputs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(warehouse),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def recorded_data(scale: str) -> str:
@@ -26,13 +42,45 @@ def recorded_data(scale: str) -> str:
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
+def records(rows: DataFrame | pa.Table) -> list[dict]:
+    """Rows as dictionaries, with instants that know their time zone."""
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
+
+
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The given columns of all rows, sorted, nulls first."""
+    picked = [tuple(row[name] for name in columns) for row in records(rows)]
+    return sorted(picked, key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def stopped_before_writing(spec: TableSpec) -> Iterator[None]:
+    """Expect the block to fail at the moment when it would change the table."""
+
+    def failing(write):
+        def guarded(table: Table, *args, **kwargs):
+            if table.spec == spec:
+                raise InterruptedError("injected stop")
+            return write(table, *args, **kwargs)
+
+        return guarded
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="injected stop"):
+        for name in ("append", "upsert"):
+            patch.setattr(Table, name, failing(getattr(Table, name)))
+        yield
+
+
+def data_files(table: Table) -> set[Path]:
+    return set(Path(table.path.removeprefix("file:")).rglob("part-*"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in the sixth decimal."""
     actual, expected = (_ordered(table) for table in (actual, expected))

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions.geo import unit_vector
-from vesselflow.functions.icosahedron import BASE_SPACING, DIGITS, UNIT_STEPS, base_cell_at, faces
+from vesselflow.functions.icosahedron import BASE_SPACING, base_cell_at, faces, grandchildren
 
-FINEST_RESOLUTION = 15
+FINEST_RESOLUTION = 14
+
+_DIGITS_PER_ID = 15
 
 # Odd resolutions are turned by this angle against even ones.
 _ODD_TURN = math.asin(math.sqrt(3 / 28))
@@ -32,17 +34,17 @@ _RING_PROBES = [(0.0, 0.0)] + [
 
 def with_hex_cell(rows: DataFrame, lat: str, lon: str, resolution: int, name: str) -> DataFrame:
     """Add the id of each point's cell as a long; ``hex_text`` gives the usual notation."""
-    located = _on_lattice(rows.withColumns(_point(lat, lon)), resolution)
-    return _finished(_with_id(located, resolution), rows.columns, F.col("hex_id").alias(name))
+    located = _on_lattice(rows.withColumns(_point(lat, lon)), rows.columns, resolution)
+    return _sealed(_with_id(located, resolution), rows.columns, F.col("hex_id").alias(name))
 
 
 def with_hex_ring(rows: DataFrame, lat: str, lon: str, resolution: int, name: str) -> DataFrame:
     """Each distinct row once for its point's cell and once for every cell that touches it."""
     probes = _array(f"named_struct('hex_dx', {dx!r}D, 'hex_dy', {dy!r}D)" for dx, dy in _RING_PROBES)
-    located = _on_lattice(rows.withColumns(_point(lat, lon)), resolution)
-    around = _off_lattice(located.selectExpr("*", f"inline({probes})"), "hex_dx", "hex_dy")
-    cells = _with_id(_on_lattice(around, resolution), resolution)
-    return _finished(cells, rows.columns, F.col("hex_id").alias(name)).distinct()
+    located = _on_lattice(rows.withColumns(_point(lat, lon)), rows.columns, resolution)
+    around = _off_lattice(located.selectExpr("*", f"inline({probes})"), resolution, "hex_dx", "hex_dy")
+    cells = _with_id(_on_lattice(around, rows.columns, resolution), resolution)
+    return _sealed(cells, rows.columns, F.col("hex_id").alias(name)).distinct()
 
 
 def with_hex_centre(rows: DataFrame, lat: str, lon: str, resolution: int) -> DataFrame:
@@ -52,9 +54,9 @@ def with_hex_centre(rows: DataFrame, lat: str, lon: str, resolution: int) -> Dat
     """
     if resolution % 2:
         raise ValueError("cell centres are available at even resolutions only")
-    centred = _off_lattice(_on_lattice(rows.withColumns(_point(lat, lon)), resolution), "0", "0")
-    return _finished(
-        centred,
+    located = _on_lattice(rows.withColumns(_point(lat, lon)), rows.columns, resolution)
+    return _sealed(
+        _off_lattice(located, resolution, "0", "0"),
         rows.columns,
         F.degrees(F.atan2("hex_z", F.hypot("hex_x", "hex_y"))).alias("centre_lat"),
         F.degrees(F.atan2("hex_y", "hex_x")).alias("centre_lon"),
@@ -63,7 +65,7 @@ def with_hex_centre(rows: DataFrame, lat: str, lon: str, resolution: int) -> Dat
 
 def hex_parent(name: str, resolution: int) -> Column:
     """The cell one resolution coarser: a lower resolution number, and the last digit unused."""
-    return (F.col(name) - (1 << 52)).bitwiseOR(7 << 3 * (FINEST_RESOLUTION - resolution))
+    return (F.col(name) - (1 << 52)).bitwiseOR(7 << _digit_shift(resolution))
 
 
 def hex_text(name: str) -> Column:
@@ -82,11 +84,12 @@ def _define(rows: DataFrame, *stages: dict[str, str]) -> DataFrame:
     return rows
 
 
-def _finished(staged: DataFrame, kept: list[str], *results: Column) -> DataFrame:
+def _sealed(staged: DataFrame, kept: list[str], *results: Column | str) -> DataFrame:
     """Drop the working columns and hand out ``results`` through a one-row generator.
 
     Spark would push a later filter or join condition on them down through all stages, expanding
     each into the one before until the expression is astronomically large. A generator stops that.
+    It also begins a new Java method, which keeps each short enough for the JIT compiler.
     """
     return staged.select(*kept, F.inline(F.array(F.struct(*results))))
 
@@ -95,6 +98,11 @@ def _array(items: Iterable) -> str:
     return f"array({', '.join(map(str, items))})"
 
 
+def _table(values: Iterable, sql_type: str) -> str:
+    """A constant array. As one text it is a single node for Spark to analyse, not hundreds."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS ARRAY<{sql_type}>)"
+
+
 def _doubles(values: Iterable[float]) -> list[str]:
     return [f"{float(value)!r}D" for value in values]
 
@@ -116,7 +124,7 @@ def _frames(resolution: int) -> str:
     for face in faces():
         x_axis = math.cos(turn) * face.x_axis + math.sin(turn) * face.y_axis
         y_axis = math.cos(turn) * face.y_axis - math.sin(turn) * face.x_axis
-        frames.append(_array(_doubles([*face.centre, *x_axis, *y_axis, spacing])))
+        frames.append(_table([*face.centre, *x_axis, *y_axis, spacing], "DOUBLE"))
     return _array(frames)
 
 
@@ -124,16 +132,14 @@ def _frames(resolution: int) -> str:
 def _base_table() -> str:
     """Per face and base lattice point: the base cell, and above it three bits per turn count."""
     cells = (base_cell_at(face, a, b) for face in range(20) for a in _BASE_RANGE for b in _BASE_RANGE)
-    return _array(
-        number + sum(turn << (7 + 3 * direction) for direction, turn in enumerate(turns))
-        for number, turns in cells
-    )
+    packed = (no + sum(turn << (7 + 3 * way) for way, turn in enumerate(turns)) for no, turns in cells)
+    return _table(packed, "INT")
 
 
-def _on_lattice(rows: DataFrame, resolution: int) -> DataFrame:
+def _on_lattice(rows: DataFrame, kept: list[str], resolution: int) -> DataFrame:
     """From a direction in space to its face and the nearest lattice point (hex_a, hex_b)."""
     centre, x_axis, y_axis = (_dot(_frame_vector(index)) for index in range(3))
-    return _define(
+    staged = _define(
         rows,
         {"hex_closeness": _array(_dot(_doubles(face.centre)) for face in faces())},
         {"hex_face": "int(array_position(hex_closeness, array_max(hex_closeness))) - 1"},
@@ -148,46 +154,66 @@ def _on_lattice(rows: DataFrame, resolution: int) -> DataFrame:
             "hex_b": "floor((floor(hex_v - hex_u) + floor(hex_u + hex_v) + 2) / 3)",
         },
     )
+    return _sealed(staged, kept, "hex_face", "hex_a", "hex_b")
 
 
-def _off_lattice(rows: DataFrame, dx: str, dy: str) -> DataFrame:
+def _off_lattice(rows: DataFrame, resolution: int, dx: str, dy: str) -> DataFrame:
     """Back from a lattice point, moved by (dx, dy) spacings, to a direction in space."""
-    x, y = f"(hex_a - hex_b / 2 + {dx})", f"(hex_b * sqrt(3) / 2 + {dy})"
     parts = zip("xyz", *(_frame_vector(index) for index in range(3)))
     return _define(
-        rows, {f"hex_{axis}": f"{c} + hex_frame[9] * ({x} * {u} + {y} * {v})" for axis, c, u, v in parts}
+        rows,
+        {
+            "hex_frame": f"{_frames(resolution)}[hex_face]",
+            "hex_u": f"hex_a - hex_b / 2 + {dx}",
+            "hex_v": f"hex_b * sqrt(3) / 2 + {dy}",
+        },
+        {f"hex_{axis}": f"{c} + hex_frame[9] * (hex_u * {u} + hex_v * {v})" for axis, c, u, v in parts},
     )
 
 
+@cache
+def _grandchild_tables() -> dict[str, str]:
+    """The facts about each of a cell's 49 grandchildren, as SQL arrays in the order of their slots."""
+    places = grandchildren()
+    return {
+        "a": _table((place.a for place in places), "BIGINT"),
+        "b": _table((place.b for place in places), "BIGINT"),
+        "leading": _array("NULL" if place.leading is None else place.leading for place in places),
+        "digits": _table((place.digits(turns) for place in places for turns in range(6)), "BIGINT"),
+    }
+
+
 def _with_id(rows: DataFrame, resolution: int) -> DataFrame:
+    """From a face and lattice point to ``hex_id``, climbing two resolutions at a time."""
     if not 1 <= resolution <= FINEST_RESOLUTION:
         raise ValueError(f"resolution must be from 1 to {FINEST_RESOLUTION}")
-    levels = range(1, resolution + 1)
+    if resolution % 2:
+        centre_child = _define(rows, {"hex_a": "3 * hex_a - hex_b", "hex_b": "hex_a + 2 * hex_b"})
+        child_ids = _with_id(centre_child, resolution + 1)
+        return child_ids.withColumn("hex_id", hex_parent("hex_id", resolution + 1))
+    tables, levels = _grandchild_tables(), range(2, resolution + 1, 2)
     for level in reversed(levels):
-        # The seven children of a cell differ in a + weight * b modulo 7; 0 is the centre child.
-        weight = 2 if level % 2 else 4
-        directions = {(a + weight * b) % 7: d for d, (a, b) in enumerate(UNIT_STEPS)}
-        lookup = _array(directions.get(residue, "NULL") for residue in range(7))
-        odd, even = ("3 * hex_a - hex_b", "hex_a + 2 * hex_b"), ("2 * hex_a + hex_b", "3 * hex_b - hex_a")
-        seven_a, seven_b = odd if level % 2 else even
-        parent = {
-            f"hex_step_{level}": f"{lookup}[int(pmod(hex_a + {weight} * hex_b, 7))]",
-            "hex_a": f"floor(({seven_a} + 3) / 7)",
-            "hex_b": f"floor(({seven_b} + 3) / 7)",
-        }
-        rows = _define(rows, parent)
+        rows = _define(
+            rows,
+            {f"hex_slot_{level}": "int(pmod(hex_a, 7) * 7 + pmod(hex_b, 7))"},
+            {f"hex_{axis}": f"(hex_{axis} - {tables[axis]}[hex_slot_{level}]) DIV 7" for axis in "ab"},
+        )
     side, low = len(_BASE_RANGE), _BASE_RANGE.start
-    leading = f"coalesce({', '.join(f'hex_step_{level}' for level in levels)}, 0)"
+    base_slot = f"int((hex_face * {side} + hex_a - {low}) * {side} + hex_b - {low})"
+    leading = ", ".join(f"{tables['leading']}[hex_slot_{level}]" for level in levels)
     digits = [
-        f"shiftleft(bigint(nvl(get({_array(DIGITS)}, (hex_step_{level} + hex_turns) % 6), 0)), "
-        f"{3 * (FINEST_RESOLUTION - level)})"
+        f"shiftleft({tables['digits']}[hex_slot_{level} * 6 + hex_turns], {_digit_shift(level)})"
         for level in levels
     ]
     # Cell mode and resolution in the high bits; unused digits are all ones.
-    fixed_bits = 1 << 59 | resolution << 52 | (1 << 3 * (FINEST_RESOLUTION - resolution)) - 1
+    fixed_bits = 1 << 59 | resolution << 52 | (1 << _digit_shift(resolution)) - 1
     return _define(
         rows,
-        {"hex_base": f"{_base_table()}[int((hex_face * {side} + hex_a - {low}) * {side} + hex_b - {low})]"},
-        {"hex_turns": f"shiftright(hex_base, 7 + 3 * {leading}) & 7"},
+        {"hex_base": f"{_base_table()}[{base_slot}]"},
+        {"hex_turns": f"shiftright(hex_base, 7 + 3 * coalesce({leading}, 0)) & 7"},
         {"hex_id": " | ".join([f"{fixed_bits}L", "shiftleft(bigint(hex_base & 127), 45)", *digits])},
     )
+
+
+def _digit_shift(resolution: int) -> int:
+    return 3 * (_DIGITS_PER_ID - resolution)

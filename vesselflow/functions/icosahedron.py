@@ -52,6 +52,42 @@ class BaseCell(NamedTuple):
     is_pentagon: bool
 
 
+class Grandchild(NamedTuple):
+    """A cell two resolutions finer: its offset from the centre, and the two directions that lead to it.
+
+    A direction of None stays in the centre.
+    """
+
+    a: int
+    b: int
+    first: int | None
+    second: int | None
+
+    @property
+    def leading(self) -> int | None:
+        return self.second if self.first is None else self.first
+
+    def digits(self, turns: int) -> int:
+        """Its two digits of three bits, after turning both directions by ``turns`` sixths."""
+        high, low = (0 if way is None else DIGITS[(way + turns) % 6] for way in (self.first, self.second))
+        return high << 3 | low
+
+
+def grandchildren() -> list[Grandchild]:
+    """The 49 grandchildren of a cell at an even resolution, in the order of their offsets modulo 7.
+
+    Two resolutions down, the lattice is the same one seven times finer, so those remainders tell
+    which grandchild a lattice point is.
+    """
+    steps = [(None, (0, 0)), *enumerate(UNIT_STEPS)]
+    places = [
+        Grandchild(3 * a - b + fine_a, a + 2 * b + fine_b, first, second)
+        for first, (a, b) in steps
+        for second, (fine_a, fine_b) in steps
+    ]
+    return sorted(places, key=lambda place: (place.a % 7, place.b % 7))
+
+
 @cache
 def faces() -> tuple[Face, ...]:
     """The 20 faces in their standard order: belt by belt around the northernmost corner."""

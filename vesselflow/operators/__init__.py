@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames; they know nothing of where data is stored.
 
-No operator sets a broadcast hint. Spark broadcasts a side when its size is under the session's
-threshold and otherwise shuffles, splitting skewed partitions.
+A side of a join is broadcast only when its size is known: by Spark under the session's threshold,
+or by ``skew.broadcast_if_few`` after a count. Otherwise Spark shuffles and splits skewed partitions.
 """

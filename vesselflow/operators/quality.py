@@ -8,6 +8,7 @@ from vesselflow.functions.clock import utc_day
 from vesselflow.functions.numbers import percent, sum_if, sum_or_zero, without_nan
 from vesselflow.operators.positions import KEY
 from vesselflow.operators.proximity import widest_spans
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.session import materialize
 
 # Messages that agree in these columns are copies of one transmission.
@@ -37,7 +38,7 @@ def flag_repeats(messages: DataFrame) -> DataFrame:
     repeated = transmissions(messages).where(F.col("n_copies") > 1).select(identity, "n_copies")
     return (
         messages.select("*", identity)
-        .join(repeated, "transmission", "left")
+        .join(broadcast_if_few(repeated), "transmission", "left")
         .drop("transmission")
         .fillna(1, "n_copies")
         .withColumn("is_repeated", F.col("n_copies") > 1)
@@ -142,7 +143,7 @@ def catalogue_anomalies(messages: DataFrame) -> DataFrame:
 def same_instant_conflicts(messages: DataFrame) -> DataFrame:
     """Instants at which one emitter reports several places, and how far apart those lie."""
     usable = messages.where(rules.on_globe()).dropna(subset=list(KEY))
-    conflicts = _instants(usable).where("has_two_places").select(*KEY)
+    conflicts = broadcast_if_few(_instants(usable).where("has_two_places").select(*KEY))
     copies = materialize(
         usable.join(conflicts, list(KEY), "semi").groupBy(*TRANSMISSION, "batch_no").count()
     )

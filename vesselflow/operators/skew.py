@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import utc_day
+from vesselflow.session import materialize
 
 # A day has 86,400 seconds, so an id with more rows than this on one day is mostly repeats.
 FLOOD_ROWS = 200_000
@@ -17,6 +18,9 @@ MAX_LISTED_FLOODS = 10_000
 
 ROWS_PER_TASK = 2_000_000
 
+# Some tens of megabytes, for rows of a few keys.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def flooding(messages: DataFrame) -> Column:
     """A condition that holds for every emitter with more than ``FLOOD_ROWS`` rows on one day.
@@ -31,6 +35,16 @@ def flooding(messages: DataFrame) -> Column:
     return F.col("mmsi").isin(sorted({row.mmsi for row in floods})) if floods else F.lit(False)
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join ahead, and broadcast it if it turns out small.
+
+    Spark would find that out only after shuffling the other side. Beyond the limit the join is
+    left to Spark, which shuffles both sides and splits skewed partitions.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def in_own_tasks(rows: DataFrame, group: Column, sizes: Mapping[int, int], scatter: Column) -> DataFrame:
     """Give each ``group`` as many tasks as its size calls for, and add the ``task`` number.
 

@@ -41,6 +41,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Counting the keys would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Expired keys are dropped along with the next data instead of in a run of their own.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
