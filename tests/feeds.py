@@ -67,7 +67,9 @@ def june(day: int) -> date:
     return at(day).date()
 
 
-def message(mmsi: str | None = ALPHA, event_time: datetime | None = at(1), batch_no: int = 1, **fields) -> dict:
+def message(
+    mmsi: str | None = ALPHA, event_time: datetime | None = at(1), batch_no: int = 1, **fields
+) -> dict:
     """A valid message off Aldmouth, unless ``fields`` say otherwise. Batch n lands on June n + 1."""
     return {
         **dict.fromkeys(RECEIVED_MESSAGE.names),
@@ -104,8 +106,26 @@ def port_index() -> pa.Table:
 
 
 def odd_messages() -> list[dict]:
-    """Tracks by a port, on the date line and at the pole, with every fault, repeats and late rows."""
+    """Sound tracks, and on top of them every fault, conflicting copies, antipodes and a flood."""
     draw = random.Random(7)
+    sound = _sound_tracks(draw)
+    rows = sound + [{**row, "lat": 0.0, "lon": 0.0} for row in draw.sample(sound, 3)]
+    for name, values in _FAULTS.items():
+        rows += [{**draw.choice(sound), name: value} for value in values for _ in range(3)]
+    for row in sound[::9]:
+        rows.append({**row, "cog": 360.0, "event_time": row["event_time"] - timedelta(hours=1)})
+    for row in sound[::40]:
+        rows.append(message(row["mmsi"], row["event_time"], row["batch_no"] + 1, lat=39.0))
+    for _ in range(40):
+        rows.append(message(CHARLIE, at(9), 9, lat=draw.uniform(-80, 80), lon=draw.uniform(-180, 180)))
+    rows += [message(BRAVO, at(9, 2 + side), 9, lat=10.0 * side, lon=90.0 * side) for side in (1, -1)]
+    rows += draw.sample(rows, 60) + [sound[100]] * 700
+    draw.shuffle(rows)
+    return rows
+
+
+def _sound_tracks(draw: random.Random) -> list[dict]:
+    """Tracks by a port, on the date line and at the pole; some rows land early and some late."""
     homes = [(40.04, -70.0, 0.08), (40.01, -69.9, 0.1), (52.0, 180.0, 0.02), (89.98, 10.0, 0.02)]
     rows = []
     for vessel in range(12):
@@ -114,30 +134,23 @@ def odd_messages() -> list[dict]:
         for _ in range(1 if vessel == 5 else 90):
             instant += timedelta(seconds=draw.choice([1, 60, 60, 600, 600, 7200, 7201, 21600, 21601]))
             batch_no = (instant - at(1)).days + 1 + draw.choice([0] * 10 + [-1, 1, 5])
-            north, east = (draw.uniform(-reach, reach) for _ in range(2))
-            place = {"lat": lat + north, "lon": (lon + east + 180) % 360 - 180}
-            rows.append(message(f"{vessel + 1:09d}", instant, batch_no, sog=draw.randrange(200) / 10, **place))
-    sound = list(rows)
-    for name, values in _FAULTS.items():
-        rows += [{**draw.choice(sound), name: value} for value in values for _ in range(3)]
-    rows += [{**row, "lat": 0.0, "lon": 0.0} for row in draw.sample(sound, 3)]
-    rows += [{**row, "cog": 360.0, "event_time": row["event_time"] - timedelta(hours=1)} for row in sound[::9]]
-    rows += [message(row["mmsi"], row["event_time"], row["batch_no"] + 1, lat=39.0) for row in sound[::40]]
-    rows += [message(CHARLIE, at(9), 9, lat=draw.uniform(-80, 80), lon=draw.uniform(-180, 180)) for _ in range(40)]
-    rows += [message(BRAVO, at(9, hour), 9, lat=10.0 * side, lon=90.0 * side) for hour, side in ((1, 1), (2, -1))]
-    rows += draw.sample(rows, 60) + [sound[100]] * 700
-    draw.shuffle(rows)
+            motion = {
+                "lat": lat + draw.uniform(-reach, reach),
+                "lon": (lon + draw.uniform(-reach, reach) + 180) % 360 - 180,
+                "sog": draw.randrange(200) / 10,
+            }
+            rows.append(message(f"{vessel + 1:09d}", instant, batch_no, **motion))
     return rows
 
 
 def write_recording(folder: Path, messages: Iterable[Mapping]) -> str:
     """A recording with the given messages and the made-up catalogues."""
     requests = [(june(9), 40.0, -70.0), (june(9), 39.0, -70.0), (None, 40.0, -70.0), (june(9), NAN, 0.0)]
-    types = {"type_code": [0, 31, 37], "type_name": ["none", "tow", "yacht"], "type_group": ["-", "tug", "leisure"]}
+    types = [[0, 31, 37], ["none", "tow", "yacht"], ["none", "tug", "leisure"]]
     tables = {
         "ais_messages": _message_table(messages),
         "port_index": port_index(),
-        "vessel_types": pa.table(types),
+        "vessel_types": pa.table(types, ["type_code", "type_name", "type_group"]),
         "sector_requests": pa.table(
             [range(2 * len(requests)), *zip(*requests * 2)], ["request_id", "wanted_day", "lat", "lon"]
         ),

@@ -40,7 +40,8 @@ def test_two_days_from_archives_to_dashboard(spark, lake, tmp_path):
     run("dashboard", "kpis", "--day", "2023-06-08", "--output", tmp_path / "kpis")
     assert tuples(pq.read_table(tmp_path / "kpis"), "n_positions", "n_vessels") == [(3, 2)]
     run("live", "latest")
-    assert tuples(lake[LATEST_POSITIONS].read(), "mmsi", "last_time") == [(BRAVO, at(8, 23)), (ALPHA, at(9, 1))]
+    last_heard = tuples(lake[LATEST_POSITIONS].read(), "mmsi", "last_time")
+    assert last_heard == [(BRAVO, at(8, 23)), (ALPHA, at(9, 1))]
 
     lake[TRAJECTORIES].replace_days(lake[TRAJECTORIES].read([]), [june(8)])
     assert run("audit") == 1

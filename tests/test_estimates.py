@@ -58,7 +58,8 @@ def test_busy_cells_hold_all_heavy_ones_and_no_light_one(spark, folder):
 
 
 def test_weekly_vessels_count_each_vessel_once(spark, folder):
-    visits = f"WITH {MESSAGES} SELECT DISTINCT event_day, floor(lat), floor(lon), mmsi FROM messages WHERE is_valid"
+    visits = f"""WITH {MESSAGES}
+        SELECT DISTINCT event_day, floor(lat), floor(lon), mmsi FROM messages WHERE is_valid"""
     seen = defaultdict(set)
     for day, lat, lon, mmsi in (row.values() for row in records(run_sql(visits, folder))):
         seen[day, lat, lon].add(mmsi)

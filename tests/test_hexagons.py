@@ -80,7 +80,8 @@ def test_hourly_traffic_counts_every_position_once(spark, odd_dir, positions):
     traffic = hexagons.hex_cell_traffic(spark, odd_dir).toArrow()
     found = tuples(traffic, "event_day", "event_hour", "h3_cell", "n_positions", "n_vessels")
     assert found == sorted((*key, len(ids), len(set(ids))) for key, ids in senders.items())
-    assert {(0, None), (1, "Polar Quay"), (2, "Dateline East")} <= set(tuples(traffic, "n_ports", "port_name"))
+    neighbourhoods = set(tuples(traffic, "n_ports", "port_name"))
+    assert {(0, None), (1, "Polar Quay"), (2, "Dateline East")} <= neighbourhoods
 
 
 def test_presence_counts_a_position_once_for_each_port_whose_ring_holds_it(spark, odd_dir, positions):

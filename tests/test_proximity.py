@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import great_circle_km, records
-from vesselflow.operators.proximity import nearest_port, sites_within, widest_spans
+from vesselflow.operators.proximity import nearest_port, sites_within
+from vesselflow.operators.spans import widest_spans
 
 AWKWARD = [(90.0, 0.0), (-90.0, 45.0), (0.0, 180.0), (0.0, -180.0), (45.0, 45.0), (0.0, 0.0)]
 
@@ -46,7 +47,7 @@ def sites(spark):
 
 def test_radius_search_finds_each_close_pair_once(points, sites):
     found = sites_within(points, "lat", "lon", sites, 5.0).select("point", "port").collect()
-    expected = [(point, port) for point, row in enumerate(DISTANCES) for port, km in enumerate(row) if km <= 5]
+    expected = [(no, port) for no, row in enumerate(DISTANCES) for port, km in enumerate(row) if km <= 5]
     assert sorted(found) == expected
     assert len(expected) > 100
 
@@ -75,6 +76,7 @@ def test_widest_span_of_small_and_large_groups(spark):
     rows = [(name, *place) for name, places in groups.items() for place in places]
     spans = widest_spans(spark.createDataFrame(rows, "name string, lat double, lon double"), ["name"])
     expected = {
-        name: max(great_circle_km(*a, *b) for a, b in combinations(places, 2)) for name, places in groups.items()
+        name: max(great_circle_km(*a, *b) for a, b in combinations(places, 2))
+        for name, places in groups.items()
     }
     assert dict(spans.collect()) == pytest.approx(expected, rel=1e-7, abs=1e-6)

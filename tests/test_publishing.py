@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.feeds import ALPHA, BRAVO, at, frame, june, message, sites
 from tests.support import data_files, stopped_before_writing, tuples
+from vesselflow.operators.positions import accepted_positions
 from vesselflow.plans import audit, publishing
 from vesselflow.plans.daily import resolve_job_day
 from vesselflow.plans.dashboard import Dashboard
-from vesselflow.plans.publishing import TRAJECTORY_PRODUCT
+from vesselflow.plans.publishing import TRAJECTORY_PRODUCT, Products
 from vesselflow.sources.replay import stamped
-from vesselflow.storage.definitions import PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
+from vesselflow.storage.definitions import PORT_PRESENCE, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
 from vesselflow.streaming.gate import QualityGate
 
 FOUR_DAYS = [message(ALPHA, at(day, hour), batch_no=day) for day in (1, 2, 3, 4) for hour in (1, 2)]
@@ -22,31 +23,40 @@ def admitted(spark, lake):
     return lake
 
 
-def test_late_positions_reopen_their_day_and_resent_copies_do_not(spark, admitted):
-    def publish(day: int) -> list[int]:
-        return [each.day for each in publishing.publish_job_day(admitted, june(day), TRAJECTORY_PRODUCT).days]
+def publish(lake, day: int, products: Products = TRAJECTORY_PRODUCT) -> list[int]:
+    publication = publishing.publish_job_day(lake, publishing.gate_positions(lake), june(day), products)
+    return [each.day for each in publication.days]
+
 
-    assert publish(3) == [1, 2, 3]
+def test_late_positions_reopen_their_day_and_resent_copies_do_not(spark, admitted):
+    assert publish(admitted, 3) == [1, 2, 3]
     untouched = {path for path in data_files(admitted[TRAJECTORIES]) if "06-02" in str(path)}
     late = [message(BRAVO, at(1), batch_no=5), message(ALPHA, at(2, 1), batch_no=5, lat=1.0)]
     QualityGate(admitted).admit(stamped(frame(spark, late)), run_no=1)
     with stopped_before_writing(PUBLISH_CONTROL):
-        publish(3)
-    assert publish(3) == [1, 3]
-    assert publish(3) == [3]
+        publish(admitted, 3)
+    assert publish(admitted, 3) == [1, 3]
+    assert publish(admitted, 3) == [3]
     assert untouched <= data_files(admitted[TRAJECTORIES])
     assert admitted[TRAJECTORIES].days() == [june(1), june(2), june(3)]
     marks = tuples(admitted[PUBLISH_CONTROL].read(), "event_day", "control_batch")
     assert marks == [(june(1), 5), (june(2), 2), (june(3), 3)]
 
 
+def test_republishing_clears_a_day_on_which_no_vessel_is_near_a_port_any_more(spark, lake):
+    product = publishing.presence_product(sites(spark))
+    for messages in (FOUR_DAYS, [message(ALPHA, at(2), lat=5.0)]):
+        publishing.publish_history(lake, accepted_positions(frame(spark, messages)), product)
+    assert tuples(lake[PORT_PRESENCE].read(), "event_day") == [(june(1),), (june(3),), (june(4),)]
+
+
 def test_a_job_day_without_positions_fails(lake):
     with pytest.raises(ValueError, match="no valid positions on 2023-06-09"):
-        publishing.publish_job_day(lake, june(9), TRAJECTORY_PRODUCT)
+        publish(lake, 9)
 
 
 def test_audits_find_missing_days_repeated_keys_and_broken_rows(spark, admitted):
-    publishing.publish_job_day(admitted, june(3), publishing.all_products(sites(spark)))
+    publish(admitted, 3, publishing.all_products(sites(spark)))
     traffic = admitted[TRAFFIC]
     traffic.append(traffic.read([june(2)]).where("event_hour = 1").withColumn("n_vessels", F.lit(9)))
     balances = tuples(audit.reconciliation(admitted, frame(spark, FOUR_DAYS)), "event_day", "balanced")
@@ -56,11 +66,12 @@ def test_audits_find_missing_days_repeated_keys_and_broken_rows(spark, admitted)
 
 
 def test_dashboard_shows_the_chosen_day_or_zeros(spark, admitted):
-    publishing.publish_job_day(admitted, june(4), publishing.all_products(sites(spark)))
+    publish(admitted, 4, publishing.all_products(sites(spark)))
     chosen, vacant = Dashboard(admitted, june(2)), Dashboard(admitted, june(20))
     assert chosen.kpis().collect() == [(june(2), 2, 1, 0, 0)]
     assert tuples(chosen.intensity_map(), "event_day", "n_positions") == [(june(2), 2)]
-    assert tuples(chosen.port_ranking(), "event_day", "display_label") == [(june(2), "01 · Aldmouth · Norland")]
+    ranking = tuples(chosen.port_ranking(), "event_day", "display_label")
+    assert ranking == [(june(2), "01 · Aldmouth · Norland")]
     assert tuples(chosen.vessels_in_port(), "first_time", "list_rank") == [(at(2, 1), 1)]
     assert vacant.kpis().collect() == [(june(20), 0, 0, 0, 0)]
     assert vacant.alerts().isEmpty()

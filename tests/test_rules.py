@@ -1,7 +1,6 @@
 """The quality rules at their borders."""
 
 from tests.feeds import INF, NAN, frame, message
-from tests.support import records
 from vesselflow.functions import rules
 
 CASES = [
@@ -29,5 +28,5 @@ CASES = [
 
 def test_every_failed_rule_is_listed_in_order_and_any_failure_rejects(spark):
     messages = frame(spark, [message(**fields) for fields, _ in CASES])
-    verdicts = records(messages.select(rules.reasons().alias("reasons"), rules.is_rejected().alias("rejected")))
-    assert verdicts == [{"reasons": reasons, "rejected": bool(reasons)} for _, reasons in CASES]
+    verdicts = messages.select(rules.reasons(), rules.is_rejected()).collect()
+    assert verdicts == [(reasons, bool(reasons)) for _, reasons in CASES]

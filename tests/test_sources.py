@@ -10,12 +10,13 @@ import re
 import zipfile
 import zlib
 from datetime import UTC, datetime
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.feeds import ALPHA, BRAVO, at, csv_file, csv_line, port_index, zipped
+from tests.feeds import ALPHA, BRAVO, csv_file, csv_line, port_index, zipped
 from tests.support import assert_same_rows, recorded_data, records, tuples
 from vesselflow import schemas
 from vesselflow.queries.ingestion import archive_batch_load
@@ -71,7 +72,8 @@ def parse_lines(lines: list[str]) -> list[dict]:
             return None
 
     rows = (next(csv.reader([line])) for line in lines[1:] if line.strip())
-    return [{field.name: parse(text, field.dataType) for field, text in zip(schemas.MESSAGE, row)} for row in rows]
+    kinds = [field.dataType for field in schemas.MESSAGE]
+    return [dict(zip(schemas.MESSAGE.names, map(parse, row, kinds))) for row in rows]
 
 
 def archive_table(spark):
@@ -99,7 +101,8 @@ def test_a_recorded_file_landed_in_parts_reads_back_whole(spark, tmp_path, monke
 
 
 def test_only_sound_archives_land_and_byte_for_byte(spark, tmp_path):
-    manifest = {row["archive_name"]: row for row in records(land_archives(archive_table(spark), str(tmp_path)))}
+    entries = records(land_archives(archive_table(spark), str(tmp_path)))
+    manifest = {row["archive_name"]: row for row in entries}
     assert {name: row["outcome"] for name, row in manifest.items()} == {
         name: outcome for name, (_, outcome) in ARCHIVES.items()
     }
@@ -122,7 +125,7 @@ def test_a_restart_keeps_landed_files_and_finishes_the_rest(spark, tmp_path):
 
 def test_a_period_load_names_each_rows_archive_and_reports_the_unusable(spark, tmp_path):
     load = load_period(archive_table(spark), str(tmp_path))
-    assert tuples(load.messages, "archive_name", "mmsi") == [(name, id_) for name in LANDED for id_ in (BRAVO, ALPHA)]
+    assert tuples(load.messages, "archive_name", "mmsi") == list(product(LANDED, [BRAVO, ALPHA]))
     assert load.n_rows == 2 * len(LANDED)
     assert {row.archive_name for row in load.unusable.collect()} == set(ARCHIVES) - {*LANDED, "empty.zip"}
 
@@ -135,9 +138,9 @@ def test_recorded_archives_load_as_plain_python_reads_them(spark):
             members = {name: archive.read(name) for name in archive.namelist()}
         except (zipfile.BadZipFile, zlib.error):
             continue
-        texts = [data for name, data in members.items() if name.lower().endswith(".csv") and "__MACOSX" not in name]
-        if len(texts) == 1:
-            lines = re.split(r"\r?\n", texts[0].decode())
+        names = [name for name in members if name.lower().endswith(".csv") and "__MACOSX" not in name]
+        if len(names) == 1:
+            lines = re.split(r"\r?\n", members[names[0]].decode())
             expected += [{"archive_name": entry["archive_name"], **row} for row in parse_lines(lines)]
     found = archive_batch_load(spark, folder).toArrow()
     assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.feeds import at, june, message, write_recording
 from tests.support import records, run_sql, stopped_before_writing, tuples
+from vesselflow.functions.clock import days_in
 from vesselflow.models.features import SPEEDS, training_samples
 from vesselflow.models.registry import ModelRegistry, training_sets
 from vesselflow.plans import scoring
@@ -35,7 +36,8 @@ def steady_traffic() -> list[dict]:
         for vessel in range(1, FLEET + 1):
             sog = round(min(draw.gammavariate(4, 2), 40), 1)
             north = sog * draw.uniform(0.8, 1.2) / 60
-            rows += [message(f"{vessel:09d}", at(day, hour), day, sog=sog, lat=40 + hour * north) for hour in (0, 1)]
+            for hour in (0, 1):
+                rows.append(message(f"{vessel:09d}", at(day, hour), day, sog=sog, lat=40 + hour * north))
         rows += [message(BRIEF, at(day, 0, seconds), day) for seconds in (0, 599)]
     return [*rows, message(TELEPORTER, at(3), 3), message(TELEPORTER, at(3, 0, 600), 3, lat=10.0)]
 
@@ -60,7 +62,8 @@ def eligible(scores: list[dict], *days: int) -> list[dict]:
 
 
 def inputs(rows: list[dict]) -> np.ndarray:
-    return np.array([[row["mean_sog"], math.log1p(row["track_knots"]), math.log1p(row["speed_gap"])] for row in rows])
+    speeds = np.array([[row[name] for name in SPEEDS] for row in rows])
+    return np.column_stack([speeds[:, 0], np.log1p(speeds[:, 1:])])
 
 
 def average_path(n: int) -> float:
@@ -83,7 +86,8 @@ def textbook_scores(training: np.ndarray, rows: np.ndarray) -> np.ndarray:
             lengths[chosen] = paths(sample[side(sample[:, axis], cut)], points[chosen], depth + 1)
         return lengths
 
-    mean_path = np.mean([paths(draw.choice(training, 256, replace=False), rows, 0) for _ in range(120)], axis=0)
+    samples = (draw.choice(training, 256, replace=False) for _ in range(120))
+    mean_path = np.mean([paths(sample, rows, 0) for sample in samples], axis=0)
     return 2 ** (-mean_path / average_path(256))
 
 
@@ -102,7 +106,8 @@ def test_sample_is_the_head_of_each_window_in_hash_order(spark, odd_dir):
     columns = ("scored_day", "event_day", "mmsi", "sample_rank")
     assert tuples(anomalies.speed_training_sample(spark, odd_dir), *columns) == expected
     features = anomalies.speed_features(spark, odd_dir)
-    assert tuples(training_samples(features, features, size=5), *columns) == [row for row in expected if row[3] <= 5]
+    smaller = training_samples(features, days_in(features), size=5)
+    assert tuples(smaller, *columns) == [row for row in expected if row[3] <= 5]
 
 
 def test_states_and_versions(scores):
@@ -170,7 +175,8 @@ def test_evaluation_compares_the_model_with_the_baseline(scored_lake, scores):
 
 
 def test_exported_trees_reproduce_the_scores(spark, steady_dir, scores):
-    nodes = {(node.tree_no, node.node_no): node for node in anomalies.speed_forest_model(spark, steady_dir).collect()}
+    exported = anomalies.speed_forest_model(spark, steady_dir).collect()
+    nodes = {(node.tree_no, node.node_no): node for node in exported}
     rows = eligible(scores, 17)[:20]
     for row, vector in zip(rows, inputs(rows)):
         values, lengths = dict(zip(["mean_sog", "log1p(track_knots)", "log1p(speed_gap)"], vector)), []
@@ -179,7 +185,8 @@ def test_exported_trees_reproduce_the_scores(spark, steady_dir, scores):
             while node.split_feature:
                 node = nodes[tree_no, 2 * node.node_no + int(values[node.split_feature] > node.split_value)]
             lengths.append(node.path_length)
-        assert 2 ** (-np.mean(lengths) / average_path(256)) - node.score_threshold == pytest.approx(row["score"])
+        score = 2 ** (-np.mean(lengths) / average_path(256)) - node.score_threshold
+        assert score == pytest.approx(row["score"])
 
 
 def test_champion_flags_its_share_of_the_training_rows(spark, steady_dir, scores):

@@ -2,7 +2,6 @@
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from tests.support import assert_same_rows, data_files, records, run_sql, stoppe
 from vesselflow.plans.setup import set_up
 from vesselflow.queries import storage
 from vesselflow.queries.shared_sql import CELL, MESSAGES, ON_GLOBE
-from vesselflow.schemas import EVENT_DAY, RECEIVED_MESSAGE
+from vesselflow.schemas import EVENT_DAY, INT, RECEIVED_MESSAGE, column
 from vesselflow.session import scratch_folder, session_settings, small_frame
 from vesselflow.storage import layout
 from vesselflow.storage.catalog import Catalog
@@ -113,10 +112,11 @@ def test_all_layouts_hold_the_same_rows_and_answer_the_lookup_alike(spark, odd_d
 
 def test_dictionary_describes_and_counts_every_stored_column(spark, odd_dir):
     found, messages = storage.table_dictionary(spark, odd_dir).collect(), odd_messages()
-    counted = [*RECEIVED_MESSAGE.names, "event_time"]
+    sources = [*RECEIVED_MESSAGE.names, "event_time"]
+    counted = [sum(row[name] is not None for row in messages) for name in sources]
     expected = [
-        (field.name, no, field.dataType.simpleString(), no == 21, sum(row[name] is not None for row in messages))
-        for no, (field, name) in enumerate(zip([*RECEIVED_MESSAGE, EVENT_DAY], counted), start=1)
+        (field.name, no, field.dataType.simpleString(), field == EVENT_DAY, n_values)
+        for no, (field, n_values) in enumerate(zip([*RECEIVED_MESSAGE, EVENT_DAY], counted), start=1)
     ]
     assert [row[:5] for row in found] == expected
     assert all(row.column_comment for row in found)
@@ -129,13 +129,24 @@ def test_setting_up_again_keeps_rows_and_documents_every_table(spark, lake):
     control.upsert(control.entries([{"event_day": june(1), "control_batch": 4}]))
     assert set_up(catalog, ports.where("port_name = 'Aldmouth'")) == 3
     assert spark.table(catalog.table_name(PORTS)).count() == 3
-    assert tuples(spark.table(catalog.table_name(PUBLISH_CONTROL)), "event_day", "control_batch") == [(june(1), 4)]
+    marks = spark.table(catalog.table_name(PUBLISH_CONTROL))
+    assert tuples(marks, "event_day", "control_batch") == [(june(1), 4)]
     described = {table.name: table.description for table in spark.catalog.listTables(catalog.database)}
     assert described == {spec.name: spec.comment for spec in DAILY_JOB_TABLES}
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {catalog.table_name(PORTS)}").collect())
     assert properties["vesselflow.owner"] == "harbour's office"
 
 
+def test_registering_again_renews_comments_and_keeps_rows(spark, lake):
+    lake[SPOTS].append(spots(spark, (1, 10)))
+    catalog = Catalog(lake)
+    catalog.register(SPOTS)
+    columns = (column("cell_row", INT, "The cell's row."), CELL_COL, EVENT_DAY)
+    catalog.register(TableSpec("spots", "Reworded.", columns, (DAY,)))
+    assert spark.catalog.getTable(catalog.table_name(SPOTS)).description == "Reworded."
+    assert catalog.dictionary(SPOTS).first() == ("cell_row", 1, "int", False, 1, "The cell's row.")
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     folder = scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -4,7 +4,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.feeds import ALPHA, BRAVO, CHARLIE, Inbox, at, csv_file, csv_line, june, message, odd_messages, sites
+from tests.feeds import (
+    ALPHA,
+    BRAVO,
+    CHARLIE,
+    Inbox,
+    at,
+    csv_file,
+    csv_line,
+    june,
+    message,
+    odd_messages,
+    sites,
+)
 from tests.support import assert_same_rows, data_files, run_sql, stopped_before_writing, tuples
 from vesselflow.operators import skew
 from vesselflow.queries import cleaning_sql, live_sql
@@ -49,7 +61,8 @@ def test_ingestion_reads_each_name_once_across_a_stop(lake):
     land(lake, 10, {"copy.csv": csv_file(csv_line(CHARLIE)), "header.csv": csv_file()})
     ingest(lake)
     ingest(lake)
-    assert tuples(lake[RAW].read(), "source_file", "mmsi") == [("a.csv", ALPHA)] * 2 + [("copy.csv", ALPHA)] * 2
+    stored = tuples(lake[RAW].read(), "source_file", "mmsi")
+    assert stored == [("a.csv", ALPHA)] * 2 + [("copy.csv", ALPHA)] * 2
     metrics = tuples(run_metrics(lake), "batch_no", "new_files", "ignored_files", "rows_before", "rows_after")
     assert metrics == [(1, 1, 0, 0, 2), (2, 1, 1, 2, 4), (10, 1, 1, 4, 4)]
 

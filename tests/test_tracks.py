@@ -25,7 +25,8 @@ def walk(track: list[dict]) -> list[float]:
         hours = (position["event_time"] - kept[-1]["event_time"]).total_seconds() / 3600
         if apart_km(kept[-1], position) <= 60 * 1.852 * hours:
             kept.append(position)
-    return [len(track), len(kept), *(sum(apart_km(*step) for step in pairwise(path)) for path in (track, kept))]
+    raw_km, gated_km = (sum(apart_km(*step) for step in pairwise(path)) for path in (track, kept))
+    return [len(track), len(kept), raw_km, gated_km]
 
 
 def test_speed_gate_equals_a_plain_walk(spark, odd_dir, data_dir):
@@ -50,7 +51,8 @@ def test_a_call_survives_midnight_and_six_hours_but_not_a_longer_pause_or_an_abs
 
 def test_a_gap_counts_only_the_rejected_messages_strictly_inside(spark):
     heard = [message(ALPHA, instant) for instant in (at(1, 0), at(1, 6), at(4, 6))]
-    rejected = [message(ALPHA, instant, cog=360.0) for instant in (at(1, 3), at(1, 6), at(2), at(2), at(4, 6))]
+    rejected_at = [at(1, 3), at(1, 6), at(2), at(2), at(4, 6)]
+    rejected = [message(ALPHA, instant, cog=360.0) for instant in rejected_at]
     messages = frame(spark, heard + rejected)
     gaps = tracks.signal_gaps(accepted_positions(messages), messages)
     assert tuples(gaps, "gap_start", "gap_hours", "n_rejected") == [(at(1, 6), 72.0, 2)]

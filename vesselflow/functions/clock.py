@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
@@ -19,6 +19,11 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
+def days_in(rows: DataFrame) -> list[date]:
+    """The distinct values of ``event_day``, in order."""
+    return sorted(row.event_day for row in rows.select("event_day").distinct().collect())
+
+
 def on_days(days: Iterable[date], name: str = "event_day") -> Column:
     """Whether the date column ``name`` is one of ``days``."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

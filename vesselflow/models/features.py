@@ -6,9 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import hours_between, on_days, seconds_between
+from vesselflow.functions.clock import days_in, hours_between, on_days, seconds_between
 from vesselflow.functions.geo import knots
 from vesselflow.operators.ranking import ranked_percentile, top_per_group, with_rank
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.operators.tracks import VESSEL_DAY
 
 MIN_TRACK_SECONDS = 600
@@ -47,21 +48,18 @@ def window_before(day: date) -> list[date]:
     return [day - timedelta(days=back) for back in range(WINDOW_DAYS, 0, -1)]
 
 
-def per_scored_day(rows: DataFrame, scored_days: DataFrame | Iterable[date]) -> DataFrame:
+def per_scored_day(rows: DataFrame, scored_days: Iterable[date]) -> DataFrame:
     """Each row once for every ``scored_day`` whose training window holds it.
 
-    Listing the 14 days that follow a row turns the range join into an equi-join.
+    Listing the 14 days that follow a row takes the place of a range join.
     """
     following = ", ".join(f"event_day + {ahead}" for ahead in range(1, WINDOW_DAYS + 1))
     spread = rows.withColumn("scored_day", F.expr(f"explode(array({following}))"))
-    if isinstance(scored_days, DataFrame):
-        wanted = scored_days.select(F.col("event_day").alias("scored_day")).distinct()
-        return spread.join(wanted, "scored_day", "semi")
     return spread.where(on_days(scored_days, "scored_day"))
 
 
 def training_samples(
-    features: DataFrame, scored_days: DataFrame | Iterable[date], size: int = MAX_SAMPLE_ROWS
+    features: DataFrame, scored_days: Iterable[date], size: int = MAX_SAMPLE_ROWS
 ) -> DataFrame:
     """A repeatable sample of each training window: its first ``size`` rows in hash order.
 
@@ -71,7 +69,8 @@ def training_samples(
     order = [F.xxhash64(*VESSEL_DAY), *VESSEL_DAY]
     daily = top_per_group(features.where(is_eligible()), ["event_day"], order, size, ["mmsi"], "sample_rank")
     place = F.row_number().over(Window.partitionBy("scored_day").orderBy(*order))
-    return per_scored_day(daily, scored_days).withColumn("sample_rank", place).where(F.col("sample_rank") <= size)
+    ranked = per_scored_day(daily, scored_days).withColumn("sample_rank", place)
+    return ranked.where(F.col("sample_rank") <= size)
 
 
 def window_percentiles(training: DataFrame, value: str, fraction: float, name: str) -> DataFrame:
@@ -83,7 +82,7 @@ def window_percentiles(training: DataFrame, value: str, fraction: float, name: s
     )
 
 
-def baseline_speeds(features: DataFrame, scored_days: DataFrame | Iterable[date]) -> DataFrame:
+def baseline_speeds(features: DataFrame, scored_days: Iterable[date]) -> DataFrame:
     """Per scored day, the mean speed that only 1 % of its training window exceeded."""
     training = per_scored_day(features.where(is_eligible()), scored_days)
     return window_percentiles(training, "mean_sog", BASELINE_FRACTION, "p99_sog")
@@ -91,10 +90,10 @@ def baseline_speeds(features: DataFrame, scored_days: DataFrame | Iterable[date]
 
 def baseline_alerts(features: DataFrame) -> DataFrame:
     """Vessel-days faster than the baseline speed of their day, where there is enough history."""
-    limits = baseline_speeds(features, features).where(F.col("history_rows") >= MIN_TRAINING_ROWS)
+    limits = baseline_speeds(features, days_in(features)).where(F.col("history_rows") >= MIN_TRAINING_ROWS)
     return (
         features.where(is_eligible())
-        .join(limits.withColumnRenamed("scored_day", "event_day"), "event_day")
+        .join(broadcast_if_few(limits.withColumnRenamed("scored_day", "event_day")), "event_day")
         .where(F.col("mean_sog") > F.col("p99_sog"))
         .select(*VESSEL_DAY, "mean_sog", "p99_sog", "history_rows")
     )

@@ -195,8 +195,9 @@ class ModelRegistry:
     def _promote(self, candidate: TrainingSet) -> None:
         """A backfill of an earlier day never displaces the model of a later one."""
         current = self.champion()
-        entry = {"model_version": candidate.model_version, "cutoff_day": candidate.cutoff_day}
-        if current and (current.cutoff_day > candidate.cutoff_day or entry.items() <= current.asDict().items()):
+        if current and current.cutoff_day > candidate.cutoff_day:
             return
-        promotion_no = current.promotion_no + 1 if current else 1
-        self.champions.append(self.champions.entries([{**entry, "promotion_no": promotion_no}]))
+        entry = {"model_version": candidate.model_version, "cutoff_day": candidate.cutoff_day}
+        if current is None or any(current[name] != value for name, value in entry.items()):
+            promotion_no = current.promotion_no + 1 if current else 1
+            self.champions.append(self.champions.entries([{**entry, "promotion_no": promotion_no}]))

@@ -1,7 +1,6 @@
-"""Exact distance searches as equi-joins on grids: within a radius, nearest, and farthest."""
+"""Exact distance searches as equi-joins on grids: the ports within a radius, and the nearest."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +11,6 @@ from vesselflow.session import materialize
 # Edge lengths in degrees of the nested tiles through which the nearest-site search descends.
 SEARCH_TILES = (45.0, 45.0 / 8, 45.0 / 64)
 
-# Groups of up to this many places are measured directly, inside one row.
-SMALL_GROUP = 16
-
-# Each pass of the farthest-pair search cuts a box into this many strips on both axes.
-BOX_SPLITS = 4
-
 # Allowance for floating-point error when a bound rules something out: one micrometre.
 SLACK_KM = 1e-9
 
@@ -87,92 +80,3 @@ def nearest_port(points: DataFrame, lat: str, lon: str, sites: DataFrame) -> Dat
         .agg(F.min(F.struct(distance.alias("distance_km"), "port")).alias("nearest"))
         .select(*points.columns, "nearest.port", "nearest.distance_km")
     )
-
-
-def widest_spans(places: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the greatest distance between two of its distinct (lat, lon), as ``max_apart_km``.
-
-    ``places`` is read several times and should be stored.
-    """
-    sizes = places.groupBy(*keys).agg(F.count("*").alias("n_places"))
-    large = sizes.where(F.col("n_places") > SMALL_GROUP).select(*keys)
-
-    def farthest_from(a: Column) -> Column:
-        return F.array_max(F.transform("spots", lambda b: haversine_km(a.lat, a.lon, b.lat, b.lon)))
-
-    spans = (
-        places.join(large, list(keys), "anti")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("lat", "lon")).alias("spots"))
-        .select(*keys, F.array_max(F.transform("spots", farthest_from)).alias("max_apart_km"))
-    )
-    if large.isEmpty():
-        return spans
-    return spans.unionByName(_searched_spans(places.join(large, list(keys)), list(keys)))
-
-
-def _searched_spans(places: DataFrame, keys: list[str]) -> DataFrame:
-    """Branch and bound: keep only the pairs of boxes that could still beat the best pair so far,
-    and split those boxes, until none is left."""
-    points = places.select(*keys, "lat", "lon", F.lit("").alias("box"))
-    boxes = _boxes(points.withColumn("parent", F.lit("")), keys)
-    open_pairs = boxes.select(*keys, F.col("box").alias("a"), F.col("box").alias("b"))
-    best = boxes.select(*keys, F.lit(0.0).alias("max_apart_km"))
-    while not open_pairs.isEmpty():
-        live = open_pairs.select(*keys, F.explode(F.array("a", "b")).alias("box")).distinct()
-        points = materialize(_split(points.join(boxes.join(live, [*keys, "box"]), [*keys, "box"]), keys))
-        boxes = materialize(_boxes(points, keys))
-        pairs = _child_pairs(open_pairs, boxes, keys)
-        found = pairs.select(*keys, F.col("at_least_km").alias("max_apart_km")).unionByName(best)
-        best = materialize(found.groupBy(*keys).agg(F.max("max_apart_km").alias("max_apart_km")))
-        promising = pairs.join(best, keys).where(F.col("at_most_km") > F.col("max_apart_km") + SLACK_KM)
-        open_pairs = materialize(promising.select(*keys, "a", "b"))
-        points, boxes = points.drop("parent"), boxes.drop("parent")
-    return best
-
-
-def _boxes(points: DataFrame, keys: list[str]) -> DataFrame:
-    """Bounding box of each box's points, and one of those points as its witness."""
-    return points.groupBy(*keys, "parent", "box").agg(
-        F.min("lat").alias("south"),
-        F.max("lat").alias("north"),
-        F.min("lon").alias("west"),
-        F.max("lon").alias("east"),
-        F.min_by("lon", "lat").alias("witness_lon"),
-    )
-
-
-def _split(boxed_points: DataFrame, keys: list[str]) -> DataFrame:
-    def strip(value: str, low: str, high: str) -> Column:
-        share = F.try_divide(F.col(value) - F.col(low), F.col(high) - F.col(low))
-        return F.least(F.floor(share * BOX_SPLITS), F.lit(BOX_SPLITS - 1))
-
-    child = F.concat("box", strip("lat", "south", "north"), strip("lon", "west", "east"))
-    return boxed_points.select(*keys, "lat", "lon", F.col("box").alias("parent"), child.alias("box"))
-
-
-def _child_pairs(open_pairs: DataFrame, boxes: DataFrame, keys: list[str]) -> DataFrame:
-    """The pairs of sub-boxes of each open pair, with bounds on their farthest points' distance."""
-    south, north, west, east = (F.col(name) for name in ("south", "north", "west", "east"))
-    nearest_to_equator = F.greatest(south, -north, F.lit(0.0))
-    width = (east - west) * F.cos(F.radians(nearest_to_equator))
-    shape = F.struct(
-        "box",
-        "south",
-        "witness_lon",
-        ((south + north) / 2).alias("lat"),
-        ((west + east) / 2).alias("lon"),
-        (F.hypot(north - south, width) / 2 * KM_PER_DEGREE).alias("radius_km"),
-    )
-    pairs = open_pairs
-    for side, child in (("a", "one"), ("b", "other")):
-        pairs = pairs.join(boxes.select(*keys, F.col("parent").alias(side), shape.alias(child)), [*keys, side])
-    between_centres = haversine_km("one.lat", "one.lon", "other.lat", "other.lon")
-    between_witnesses = haversine_km("one.south", "one.witness_lon", "other.south", "other.witness_lon")
-    return pairs.where(F.col("one.box") <= F.col("other.box")).select(
-        *keys,
-        F.col("one.box").alias("a"),
-        F.col("other.box").alias("b"),
-        between_witnesses.alias("at_least_km"),
-        (between_centres + F.col("one.radius_km") + F.col("other.radius_km")).alias("at_most_km"),
-    )

@@ -7,8 +7,8 @@ from vesselflow.functions import rules
 from vesselflow.functions.clock import utc_day
 from vesselflow.functions.numbers import percent, sum_if, sum_or_zero, without_nan
 from vesselflow.operators.positions import KEY
-from vesselflow.operators.proximity import widest_spans
 from vesselflow.operators.skew import broadcast_if_few
+from vesselflow.operators.spans import widest_spans
 from vesselflow.session import materialize
 
 # Messages that agree in these columns are copies of one transmission.
@@ -144,9 +144,8 @@ def same_instant_conflicts(messages: DataFrame) -> DataFrame:
     """Instants at which one emitter reports several places, and how far apart those lie."""
     usable = messages.where(rules.on_globe()).dropna(subset=list(KEY))
     conflicts = broadcast_if_few(_instants(usable).where("has_two_places").select(*KEY))
-    copies = materialize(
-        usable.join(conflicts, list(KEY), "semi").groupBy(*TRANSMISSION, "batch_no").count()
-    )
+    # Spark moves a broadcast semi-join below the count; any other meets the copies already reduced.
+    copies = materialize(usable.groupBy(*TRANSMISSION, "batch_no").count().join(conflicts, list(KEY), "semi"))
     counts = copies.groupBy(*KEY).agg(
         F.sum("count").alias("n_rows"),
         F.count_distinct("lat", "lon").alias("n_places"),

@@ -38,8 +38,8 @@ def flooding(messages: DataFrame) -> Column:
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Compute one side of a join ahead, and broadcast it if it turns out small.
 
-    Spark would find that out only after shuffling the other side. Beyond the limit the join is
-    left to Spark, which shuffles both sides and splits skewed partitions.
+    Spark would find that out only after shuffling the other side. Beyond the limit Spark shuffles
+    both sides and splits skewed partitions, which it cannot do beside an unstored aggregation.
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

@@ -16,6 +16,7 @@ from vesselflow.functions.grid import CELL, CELLS_PER_DEGREE, SQUARE
 from vesselflow.operators.components import connected_components
 from vesselflow.operators.proximity import sites_within
 from vesselflow.operators.ranking import top_rows
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.session import materialize
 
 ZOOM_LEVELS = (2, 16, 128)
@@ -42,8 +43,11 @@ def located(messages: DataFrame) -> DataFrame:
 
 def with_day_and_cell(messages: DataFrame) -> DataFrame:
     """All messages with their UTC day and cell, each null where it cannot be told."""
-    cell = {name: F.when(rules.on_globe(), index) for name, index in grid.cell().items()}
-    return messages.withColumns({**cell, "event_day": utc_day()})
+    return messages.withColumns({**_cell_or_null(), "event_day": utc_day()})
+
+
+def _cell_or_null() -> dict[str, Column]:
+    return {name: F.when(rules.on_globe(), index) for name, index in grid.cell().items()}
 
 
 def messages_per_cell(messages: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def zones(positions: DataFrame, min_vessels: int = 2) -> DataFrame:
         .groupBy("component")
         .agg(F.count_distinct("mmsi").alias("zone_vessels"))
     )
-    return cells.join(extent.join(vessels, "component"), "component").select(
+    return cells.join(broadcast_if_few(extent.join(vessels, "component")), "component").select(
         *CELL,
         "n_positions",
         *grid.place_of(F.col("lowest"), prefix="zone_"),
@@ -163,29 +167,23 @@ def zones(positions: DataFrame, min_vessels: int = 2) -> DataFrame:
 def answer_sector_requests(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For each request, the traffic of its day in the cell of its point."""
     sector = ["event_day", *CELL]
-    cell = {name: F.when(rules.on_globe(), index) for name, index in grid.cell().items()}
-    asked = requests.withColumns({**cell, "event_day": F.col("wanted_day")})
+    asked = requests.withColumns({**_cell_or_null(), "event_day": F.col("wanted_day")})
     # Spark moves the semi-join below this aggregation when the requests are few enough to
-    # broadcast; otherwise a crowded sector is already reduced when it reaches the join.
+    # broadcast; otherwise a crowded sector is already a single row when it reaches the join.
     answers = (
         located(messages)
-        .groupBy(utc_day().alias("event_day"), *CELL, "mmsi")
+        .withColumn("event_day", utc_day())
+        .groupBy(*sector)
         .agg(
-            F.count("*").alias("n"),
+            F.count("*").alias("n_positions"),
+            F.count_distinct("mmsi").alias("n_vessels"),
             F.min("event_time").alias("first_time"),
             F.max("event_time").alias("last_time"),
         )
         .join(asked.select(*sector).distinct(), sector, "semi")
-        .groupBy(*sector)
-        .agg(
-            F.sum("n").alias("n_positions"),
-            F.count("mmsi").alias("n_vessels"),
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-        )
     )
     return (
-        asked.join(answers, sector, "left")
+        asked.join(broadcast_if_few(answers), sector, "left")
         .select("request_id", *CELL, "n_positions", "n_vessels", "first_time", "last_time")
         .fillna(0, ["n_positions", "n_vessels"])
     )

@@ -53,7 +53,7 @@ def run_daily(
     """Take what has landed through every stage. Without a job day, catch up to the latest one."""
     ingest(lake, file_format, job_day)
     QualityGate(lake, job_day).run()
-    if job_day := job_day or publishing.latest_day(lake):
+    if job_day := job_day or publishing.latest_day(publishing.gate_positions(lake)):
         publish_and_score(lake, job_day, with_hexagons)
     else:
         log.warning("no valid positions have arrived yet")
@@ -62,7 +62,7 @@ def run_daily(
 def publish_and_score(lake: Lake, job_day: date, with_hexagons: bool = False) -> None:
     """The last two stages. On their own, with a past day, they are a backfill."""
     products = publishing.all_products(sites_of(lake[PORTS].read()), with_hexagons)
-    publishing.publish_job_day(lake, job_day, products)
+    publishing.publish_job_day(lake, publishing.gate_positions(lake), job_day, products)
     scoring.score_changed_days(lake, job_day)
 
 

@@ -47,7 +47,8 @@ class Dashboard:
         """The ``k`` cells with the most positions, with their centres."""
         cells = self._read(TRAFFIC).groupBy("event_day", *CELL).agg(F.sum("n_positions").alias("n_positions"))
         top = top_per_group(cells, ["event_day"], [F.desc("n_positions"), *CELL], k, CELL, "cell_rank")
-        return top.withColumns(grid.cell_centre()).select("event_day", *CELL, "centre_lat", "centre_lon", "n_positions")
+        centred = top.withColumns(grid.cell_centre())
+        return centred.select("event_day", *CELL, "centre_lat", "centre_lon", "n_positions")
 
     def port_ranking(self, k: int = RANKED_PORTS) -> DataFrame:
         """The ``k`` ports with the most vessels, with a label for the chart."""

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import utc_day
+from vesselflow.functions.clock import days_in, on_days, utc_day
 from vesselflow.operators import hexagons, ports, tracks, traffic
 from vesselflow.session import run_together
 from vesselflow.storage.definitions import (
@@ -42,6 +42,28 @@ class Publication(NamedTuple):
     days: list[date]
 
 
+class PositionSource(NamedTuple):
+    """Where publishing finds positions, and per ``event_day`` the highest ``batch_no`` among them."""
+
+    of_days: Callable[[Sequence[date]], DataFrame]
+    marks: DataFrame
+
+
+def gate_positions(lake: Lake) -> PositionSource:
+    """The accepted table. Its marks come from the gate's ledger, so unchanged days are not read."""
+    additions = lake[GATE_LEDGER].read().where(F.col("keys_inserted") > 0)
+    return PositionSource(lake[ACCEPTED].read, _highest_batches(additions))
+
+
+def given_positions(positions: DataFrame) -> PositionSource:
+    """Positions that were accepted elsewhere."""
+    return PositionSource(lambda days: positions.where(on_days(days)), _highest_batches(positions))
+
+
+def _highest_batches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_day").agg(F.max("batch_no").alias("batch_no"))
+
+
 def presence_product(sites: DataFrame) -> Products:
     return {PORT_PRESENCE: partial(ports.presence, sites=sites)}
 
@@ -60,27 +82,23 @@ def all_products(sites: DataFrame, with_hexagons: bool = False) -> Products:
     return {**TRAJECTORY_PRODUCT, **presence_product(sites), **TRAFFIC_PRODUCT, **on_hexagons}
 
 
-def publish_history(lake: Lake, positions: DataFrame, products: Products) -> None:
-    """Publish every day of ``positions`` straight from a batch, replacing those days only."""
-    writes = [partial(lake[spec].upsert, derive(positions)) for spec, derive in products.items()]
-    run_together(lake.spark, *writes)
-
-
-def publish_days(lake: Lake, days: Sequence[date], products: Products) -> None:
-    """Replace ``days`` in every product from the accepted table, all days in one pass."""
-    positions = lake[ACCEPTED].read(days)
-    writes = [partial(lake[spec].replace_days, derive(positions), days) for spec, derive in products.items()]
+def publish_days(lake: Lake, positions: DataFrame, days: Sequence[date], products: Products) -> None:
+    """Replace ``days`` in every product by what their ``positions`` give, even if that is nothing."""
+    writes = [
+        partial(lake[spec].upsert_and_clear, derive(positions), days) for spec, derive in products.items()
+    ]
     run_together(lake.spark, *writes)
 
 
-def day_marks(lake: Lake) -> DataFrame:
-    """Per day with positions, the highest batch that added one. Reads the gate's ledger only."""
-    additions = lake[GATE_LEDGER].read().where(F.col("keys_inserted") > 0)
-    return additions.groupBy("event_day").agg(F.max("batch_no").alias("batch_no"))
+def publish_history(lake: Lake, positions: DataFrame, products: Products) -> None:
+    """Publish every day of ``positions``, without control marks."""
+    # Listing the days takes a pass over the positions, and an empty table has none to clear.
+    is_first = not any(lake[spec].days() for spec in products)
+    publish_days(lake, positions, [] if is_first else days_in(positions), products)
 
 
-def latest_day(lake: Lake) -> date | None:
-    return max(lake[ACCEPTED].days(), default=None)
+def latest_day(source: PositionSource) -> date | None:
+    return max(days_in(source.marks), default=None)
 
 
 def changed_days(marks: DataFrame, control: DataFrame, job_day: date) -> DataFrame:
@@ -94,25 +112,27 @@ def changed_days(marks: DataFrame, control: DataFrame, job_day: date) -> DataFra
     )
 
 
-def publish_changed_days(lake: Lake, job_day: date, products: Products) -> Publication:
+def publish_changed_days(
+    lake: Lake, source: PositionSource, job_day: date, products: Products
+) -> Publication:
     """Publish what changed up to ``job_day``; later days stay as they are.
 
     The control marks are written last, so a run that stops earlier is simply done again.
     """
     control = lake[PUBLISH_CONTROL]
-    due = changed_days(day_marks(lake), control.read(), job_day).collect()
+    due = changed_days(source.marks, control.read(), job_day).collect()
     publication = Publication(uuid.uuid4().hex, sorted(row.event_day for row in due))
     if due:
-        publish_days(lake, publication.days, products)
+        publish_days(lake, source.of_days(publication.days), publication.days, products)
         run = {"publication_id": publication.publication_id, "job_day": job_day}
         control.upsert(control.entries({**row.asDict(), **run} for row in due))
     log.info("published %d days up to %s", len(due), job_day)
     return publication
 
 
-def publish_job_day(lake: Lake, job_day: date, products: Products) -> Publication:
+def publish_job_day(lake: Lake, source: PositionSource, job_day: date, products: Products) -> Publication:
     """As ``publish_changed_days``, but a job day without positions is an error."""
-    publication = publish_changed_days(lake, job_day, products)
+    publication = publish_changed_days(lake, source, job_day, products)
     if job_day not in publication.days:
         raise ValueError(f"no valid positions on {job_day}: check the landing folder and the metrics")
     return publication
@@ -137,7 +157,8 @@ def publication_history(messages: DataFrame, positions: DataFrame) -> DataFrame:
         positions.groupBy("event_day", "batch_no")
         .count()
         .withColumn("schedule", schedule)
-        .select("event_day", "batch_no", "count", F.get(F.filter("schedule", can_publish), 0).run_batch.alias("run_batch"))
+        .withColumn("run_batch", F.get(F.filter("schedule", can_publish), 0).run_batch)
+        .drop("schedule")
         .dropna(subset="run_batch")
     )
     job_days = runs.withColumnRenamed("job_day", "event_day")

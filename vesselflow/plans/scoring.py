@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import on_days
-from vesselflow.models.features import is_eligible, per_scored_day, speed_features, window_before
+from vesselflow.functions.clock import days_in, on_days
+from vesselflow.models.features import WINDOW_DAYS, is_eligible, speed_features, window_before
 from vesselflow.models.registry import MODELS_PER_PASS, RECIPE, ModelRegistry, TrainingSet, version_of
 from vesselflow.session import materialize
 from vesselflow.storage.definitions import (
@@ -50,8 +50,7 @@ def score_days(lake: Lake, days: Iterable[date]) -> None:
     registry = ModelRegistry(lake)
     for some in batched(sorted(days), MODELS_PER_PASS):
         features = features_for(lake, some)
-        present = {row.event_day for row in features.select("event_day").distinct().collect()}
-        if missing := sorted(set(some) - present):
+        if missing := sorted(set(some) - set(days_in(features))):
             raise ValueError(f"no trajectories on {missing[0]}: publish that day first")
         sets = registry.train(features, some)
         scores = _assessed(features.where(on_days(some)), sets, registry)
@@ -64,7 +63,8 @@ def _assessed(features: DataFrame, sets: Sequence[TrainingSet], registry: ModelR
         .when(F.col("model_version").isNull(), NO_HISTORY)
         .otherwise(EVALUATED)
     )
-    rows = features.withColumn("model_version", version_of("event_day", sets)).withColumn("eval_state", state)
+    versioned = features.withColumn("model_version", version_of("event_day", sets))
+    rows = versioned.withColumn("eval_state", state)
     unscored = rows.where(F.col("eval_state") != EVALUATED).withColumns(
         {"score": F.lit(None).cast("double"), "is_anomaly": F.lit(None).cast("boolean")}
     )
@@ -99,12 +99,17 @@ def evaluate_days(lake: Lake, days: Sequence[date]) -> None:
 
 def revisions(publish_control: DataFrame) -> DataFrame:
     """Per published day, a hash of all that its scores depend on: recipe, day and window."""
-    marks = publish_control.select("event_day", F.concat_ws("=", "event_day", "control_batch").alias("mark"))
-    in_windows = per_scored_day(marks, publish_control).select(F.col("scored_day").alias("event_day"), "mark")
+    mark = F.concat_ws("=", "event_day", "control_batch")
+    dependent_days = F.sequence("event_day", F.date_add("event_day", WINDOW_DAYS))
     return (
-        marks.unionByName(in_windows)
-        .groupBy("event_day")
-        .agg(F.concat_ws("|", F.sort_array(F.collect_list("mark"))).alias("window_marks"))
+        publish_control.withColumn("scored_day", F.explode(dependent_days))
+        .groupBy("scored_day")
+        .agg(
+            F.max("event_day").alias("event_day"),
+            F.concat_ws("|", F.sort_array(F.collect_list(mark))).alias("window_marks"),
+        )
+        .where(F.col("event_day") == F.col("scored_day"))
+        .drop("scored_day")
         .withColumn("revision", F.sha2(F.concat(F.lit(RECIPE), "window_marks"), 256))
     )
 
@@ -136,7 +141,7 @@ def score_with_champion(lake: Lake) -> DataFrame:
     if champion is None:
         schema = "event_day date, mmsi string, in_training boolean, score double, is_anomaly boolean"
         return lake.spark.createDataFrame([], schema)
-    rows = speed_features(lake[TRAJECTORIES].read()).where(is_eligible())
-    scored = registry.score(rows.withColumn("model_version", F.lit(champion.model_version)), [champion.model_version])
+    rows, version = speed_features(lake[TRAJECTORIES].read()).where(is_eligible()), champion.model_version
+    scored = registry.score(rows.withColumn("model_version", F.lit(version)), [version])
     in_training = on_days(window_before(champion.cutoff_day))
     return scored.select("event_day", "mmsi", in_training.alias("in_training"), "score", "is_anomaly")

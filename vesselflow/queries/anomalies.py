@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesselflow.functions.clock import days_in
 from vesselflow.models import features
 from vesselflow.models.registry import ModelRegistry, version_of
 from vesselflow.operators.tracks import VESSEL_DAY, trajectories
 from vesselflow.plans import publishing, scoring
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT
-from vesselflow.queries.replays import admit_in_two_runs, published, scored
+from vesselflow.queries.replays import before_and_after_newest, published, scored
 from vesselflow.session import materialize
 from vesselflow.sources.recording import Recording
 from vesselflow.storage.definitions import SCORE_CONTROL, SPEED_EVALUATIONS, SPEED_SCORES, TRAJECTORIES
@@ -23,7 +24,7 @@ def speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the repeatable sample of earlier vessel-days from which its trees draw."""
     rows = materialize(speed_features(spark, data_dir))
-    return features.training_samples(rows, rows).select("scored_day", *VESSEL_DAY, "sample_rank")
+    return features.training_samples(rows, days_in(rows)).select("scored_day", *VESSEL_DAY, "sample_rank")
 
 
 def speed_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,10 @@ def speed_anomaly_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_anomaly_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days had to be scored again after the newest batch, and at which revision."""
     lake, last = Lake.scratch(spark), scoring.Scoring("", [])
-    for _ in admit_in_two_runs(lake, Recording(spark, data_dir).messages):
-        if job_day := publishing.latest_day(lake):
-            publishing.publish_job_day(lake, job_day, TRAJECTORY_PRODUCT)
+    for positions in before_and_after_newest(Recording(spark, data_dir)):
+        source = publishing.given_positions(positions)
+        if job_day := publishing.latest_day(source):
+            publishing.publish_job_day(lake, source, job_day, TRAJECTORY_PRODUCT)
             last = scoring.score_changed_days(lake, job_day)
     stored = lake[SPEED_SCORES].read().groupBy("event_day").agg(F.count("*").alias("n_rows"))
     rescored = (F.col("scoring_id") == last.scoring_id).alias("rescored")

@@ -41,7 +41,8 @@ WITH {POSITIONS}, {SITES}, closest AS (
         ORDER BY {km("lat", "lon", "latitude", "longitude")}, port_name NULLS FIRST, country NULLS FIRST
     ) = 1
 ), steps AS (
-    SELECT mmsi, event_time, port_name AS to_port, country AS to_country, lag(event_time) OVER track AS left_at,
+    SELECT mmsi, event_time, port_name AS to_port, country AS to_country,
+        lag(event_time) OVER track AS left_at,
         lag(port_name) OVER track AS from_port, lag(country) OVER track AS from_country
     FROM closest WINDOW track AS (PARTITION BY mmsi ORDER BY event_time)
 )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.plans import audit, daily, publishing
-from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Publication
+from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Products, Publication
 from vesselflow.plans.setup import load_ports
-from vesselflow.queries.replays import admit_in_two_runs, published, stored_product
+from vesselflow.queries.replays import before_and_after_newest, published, stored_product
 from vesselflow.sources.recording import Recording
 from vesselflow.sources.replay import backlog_and_newest, land_messages, stamped
 from vesselflow.storage.definitions import ACCEPTED, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
@@ -34,25 +34,25 @@ def gold_cell_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_product(Recording(spark, data_dir), TRAFFIC_PRODUCT)
 
 
-def _publish_twice(recording: Recording, second_job_day: date | None) -> tuple[Lake, DataFrame]:
-    """Publish all days of the backlog, admit the newest batch, and publish again.
+def _publish_up_to_latest(lake: Lake, positions: DataFrame, products: Products) -> Publication | None:
+    source = publishing.given_positions(positions)
+    job_day = publishing.latest_day(source)
+    return publishing.publish_job_day(lake, source, job_day, products) if job_day else None
 
-    Returns the lake and, per published day, its mark and whether the second run wrote it.
-    """
-    lake, products = Lake.scratch(recording.spark), publishing.all_products(recording.port_sites)
-    last = Publication("", [])
-    for run_no in admit_in_two_runs(lake, recording.messages):
-        if run_no and second_job_day:
-            last = publishing.publish_changed_days(lake, second_job_day, products)
-        elif job_day := publishing.latest_day(lake):
-            last = publishing.publish_job_day(lake, job_day, products)
-    republished = (F.col("publication_id") == last.publication_id).alias("republished")
-    return lake, lake[PUBLISH_CONTROL].read().select("event_day", "control_batch", republished)
+
+def _control_marks(lake: Lake, last_run: Publication | None) -> DataFrame:
+    """Per published day, its stored mark and whether ``last_run`` wrote it."""
+    republished = F.col("publication_id") == (last_run.publication_id if last_run else None)
+    return lake[PUBLISH_CONTROL].read().select("event_day", "control_batch", republished.alias("republished"))
 
 
 def gold_publish_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days the newest batch reopened, and what the products hold afterwards."""
-    lake, marks = _publish_twice(Recording(spark, data_dir), None)
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    products = publishing.all_products(recording.port_sites)
+    before, after = before_and_after_newest(recording)
+    _publish_up_to_latest(lake, before, products)
+    marks = _control_marks(lake, _publish_up_to_latest(lake, after, products))
     stored = audit.side_by_side(
         "event_day",
         n_vessels=(lake[TRAJECTORIES].read(), F.lit(1)),
@@ -63,10 +63,15 @@ def gold_publish_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_backfill_day(spark: SparkSession, data_dir: str, day: date = BACKFILL_DAY) -> DataFrame:
     """Backfill a past day after the newest batch came in; later days are left, even if stale."""
-    lake, marks = _publish_twice(Recording(spark, data_dir), day)
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    products = publishing.all_products(recording.port_sites)
+    before, after = before_and_after_newest(recording)
+    _publish_up_to_latest(lake, before, products)
+    backfill = publishing.publish_changed_days(lake, publishing.given_positions(after), day, products)
+    marks = _control_marks(lake, backfill)
     stored = audit.side_by_side(
         "event_day",
-        accepted=(lake[ACCEPTED].read(), F.lit(1)),
+        accepted=(after, F.lit(1)),
         published_positions=(lake[TRAJECTORIES].read(), F.col("n_positions")),
     )
     return stored.join(marks, "event_day", "left").select(
@@ -88,7 +93,8 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, raw rows against quarantine, accepted table and products, each as stored."""
     recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
     QualityGate(lake).admit(stamped(recording.messages), run_no=0)
-    publishing.publish_days(lake, lake[ACCEPTED].days(), {**TRAJECTORY_PRODUCT, **TRAFFIC_PRODUCT})
+    products = {**TRAJECTORY_PRODUCT, **TRAFFIC_PRODUCT}
+    publishing.publish_history(lake, lake[ACCEPTED].read(), products)
     return audit.reconciliation(lake, recording.messages)
 
 

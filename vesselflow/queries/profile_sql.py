@@ -62,7 +62,8 @@ SELECT event_day, count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessels FRO
 GEOGRAPHIC_COVERAGE = """
 WITH flagged AS (
     SELECT *, isfinite(lat) AND isfinite(lon) AND lat <> 0 AND lon <> 0 AS is_place,
-        (NOT isnan(lat) AND (lat < 0 OR lat > 72)) OR (NOT isnan(lon) AND (lon < -180 OR lon > -60)) AS is_outside
+        (NOT isnan(lat) AND (lat < 0 OR lat > 72))
+        OR (NOT isnan(lon) AND (lon < -180 OR lon > -60)) AS is_outside
     FROM ais_messages
 )
 SELECT min(lat) FILTER (is_place) AS min_lat, max(lat) FILTER (is_place) AS max_lat,
@@ -145,4 +146,6 @@ STATIC_CONSISTENCY = f"WITH {_VARIETY} " + " UNION ALL ".join(
     for name, count in _STATIC.items()
 )
 
-TYPE_OFFENDERS = f"WITH {_VARIETY} SELECT * FROM variety WHERE n_types > 1 ORDER BY n_types DESC, mmsi LIMIT 10"
+TYPE_OFFENDERS = f"""
+WITH {_VARIETY} SELECT * FROM variety WHERE n_types > 1 ORDER BY n_types DESC, mmsi LIMIT 10
+"""

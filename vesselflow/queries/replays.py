@@ -1,16 +1,17 @@
 """Ways to bring a recording into a fresh lake, shared by the queries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from vesselflow.operators.positions import COPY_ORDER, KEY
 from vesselflow.plans import publishing, scoring
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT, Products
+from vesselflow.session import materialize
 from vesselflow.sources.recording import Recording
-from vesselflow.sources.replay import backlog_and_newest, growing_stream, land_csv_batches, stamped
+from vesselflow.sources.replay import backlog_and_newest, growing_stream, is_backlog, land_csv_batches
 from vesselflow.storage.definitions import TRAJECTORIES
 from vesselflow.storage.lake import Lake
-from vesselflow.streaming.gate import QualityGate
 
 
 def stream_messages(
@@ -32,11 +33,10 @@ def stream_csv_files(recording: Recording, job: Callable[[Lake], None]) -> Lake:
     return lake
 
 
-def admit_in_two_runs(lake: Lake, messages: DataFrame) -> Iterator[int]:
-    """Pass the backlog and then the newest batch through the gate, pausing after each."""
-    for run_no, delivery in enumerate(backlog_and_newest(messages)):
-        QualityGate(lake).admit(stamped(delivery), run_no)
-        yield run_no
+def before_and_after_newest(recording: Recording) -> tuple[DataFrame, DataFrame]:
+    """The recording's positions as publishing sees them before and after the newest batch."""
+    positions = materialize(recording.positions().select(*KEY, *COPY_ORDER, "event_day"))
+    return positions.where(is_backlog(recording.messages)), positions
 
 
 def published(recording: Recording, products: Products) -> Lake:

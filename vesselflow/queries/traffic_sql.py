@@ -39,10 +39,12 @@ GROUP BY ALL
 
 ZOOM_LEVELS = f"""
 WITH {POSITIONS}, zoomed AS (
-    SELECT k AS cells_per_degree, event_day, floor(k * lat)::INT AS cell_row, floor(k * lon)::INT AS cell_col, mmsi
+    SELECT k AS cells_per_degree, event_day, mmsi,
+        floor(k * lat)::INT AS cell_row, floor(k * lon)::INT AS cell_col
     FROM positions, (VALUES (2), (16), (128)) levels(k)
 )
-SELECT cells_per_degree, event_day, cell_row, cell_col, count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessels
+SELECT cells_per_degree, event_day, cell_row, cell_col,
+    count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessels
 FROM zoomed GROUP BY cells_per_degree, cell_row, cell_col, ROLLUP (event_day)
 """
 
@@ -61,7 +63,8 @@ FROM bands GROUP BY ALL
 TRAFFIC_ZONES = f"""
 WITH RECURSIVE {POSITIONS}, located AS (SELECT mmsi, {CELL} FROM positions),
 busy AS (
-    SELECT cell_row, cell_col, count(*) AS n_positions, row_number() OVER (ORDER BY cell_row, cell_col) AS cell
+    SELECT cell_row, cell_col, count(*) AS n_positions,
+        row_number() OVER (ORDER BY cell_row, cell_col) AS cell
     FROM located GROUP BY cell_row, cell_col HAVING count(DISTINCT mmsi) >= 2
 ), links AS (
     SELECT a.cell AS a, b.cell AS b FROM busy a JOIN busy b

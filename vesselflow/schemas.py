@@ -6,7 +6,6 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
-    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -16,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 BINARY, BOOLEAN, DATE, TIMESTAMP = BinaryType(), BooleanType(), DateType(), TimestampType()
-DOUBLE, FLOAT, INT, LONG, STRING = DoubleType(), FloatType(), IntegerType(), LongType(), StringType()
+DOUBLE, INT, LONG, STRING = DoubleType(), IntegerType(), LongType(), StringType()
 
 
 def column(name: str, data_type: DataType, comment: str) -> StructField:

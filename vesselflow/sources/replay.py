@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.schemas import RECEIVED_MESSAGE, TIMESTAMP
 from vesselflow.session import scratch_folder
 from vesselflow.sources.csv_feed import HEADER
@@ -18,13 +20,21 @@ from vesselflow.storage.table import file_stream
 LINES_PER_PART = 250_000
 
 
+def is_backlog(rows: DataFrame, order: str = "batch_no") -> Column:
+    """The condition for all that came before the newest delivery of ``rows``."""
+    # As a number, because Python would read a timestamp in the machine's own time zone.
+    is_time = rows.schema[order].dataType == TIMESTAMP
+    (newest,) = rows.agg(F.max(F.unix_micros(order) if is_time else order)).first()
+    return F.col(order) < (F.timestamp_micros(F.lit(newest)) if is_time else F.lit(newest))
+
+
 def backlog_and_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split a recording into its newest batch and everything before it.
 
     Delivered one after the other, the two give a job a bulk catch-up and then a regular run.
     """
-    is_backlog = _is_backlog(rows, "batch_no")
-    return rows.where(is_backlog), rows.where(~is_backlog)
+    in_backlog = is_backlog(rows)
+    return rows.where(in_backlog), rows.where(~in_backlog)
 
 
 def growing_stream(recording: Recording, order: str = "batch_no") -> Iterator[DataFrame]:
@@ -32,12 +42,12 @@ def growing_stream(recording: Recording, order: str = "batch_no") -> Iterator[Da
 
     The backlog is streamed from where it lies, so only the newest delivery is copied.
     """
-    spark, is_backlog = recording.spark, _is_backlog(recording.messages, order)
+    spark, in_backlog = recording.spark, is_backlog(recording.messages, order)
     inbox = Folder(spark, scratch_folder(spark)).create()
     arrivals = file_stream(spark, RECEIVED_MESSAGE).parquet(inbox.path)
-    stream = stamped(recording.message_stream.where(is_backlog).unionByName(arrivals))
+    stream = stamped(recording.message_stream.where(in_backlog).unionByName(arrivals))
     yield stream
-    recording.messages.where(~is_backlog).hint("rebalance").write.mode("append").parquet(inbox.path)
+    recording.messages.where(~in_backlog).write.mode("append").parquet(inbox.path)
     yield stream
 
 
@@ -61,26 +71,19 @@ def land_csv_batches(lines: DataFrame, landing: str) -> None:
 def restore_csv_folder(lines: DataFrame, folder: str) -> None:
     """Write the folder as it stood in the end: the last version of every file name."""
     folder_uri = Folder(lines.sparkSession, folder).create().uri
-    last_versions = lines.groupBy("file_name").agg(F.max("batch_no").alias("batch_no"))
+    last_versions = broadcast_if_few(lines.groupBy("file_name").agg(F.max("batch_no").alias("batch_no")))
     _write_files(lines.join(last_versions, ["file_name", "batch_no"], "semi"), lambda _: folder_uri)
 
 
-def _is_backlog(rows: DataFrame, order: str) -> Column:
-    # As a number, because Python would read a timestamp in the machine's own time zone.
-    is_time = rows.schema[order].dataType == TIMESTAMP
-    (newest,) = rows.agg(F.max(F.unix_micros(order) if is_time else order)).first()
-    return F.col(order) < (F.timestamp_micros(F.lit(newest)) if is_time else F.lit(newest))
-
-
 def _write_files(lines: DataFrame, folder_of: Callable[[int], str]) -> None:
-    def write_part(key: tuple, part: pa.Table) -> pa.Table:
+    def write_part(key: tuple, rows: pa.Table) -> pa.Table:
         file_name, batch_no, part_no = (value.as_py() for value in key)
-        numbered = part.sort_by("line_no").select(["line_no", "line_text"]).to_pydict()
-        body = [text for line_no, text in zip(*numbered.values()) if line_no != 1]
+        body = rows.filter(pc.field("line_no") != 1).sort_by("line_no")["line_text"].to_pylist()
         content = "\n".join([HEADER, *body, ""]).encode()
         LandingWriter(folder_of(batch_no)).publish(stored_name(file_name, part_no), [content])
         return pa.table({"n_lines": [len(body)]})
 
-    parts = lines.withColumn("part_no", F.floor((F.col("line_no") - 1) / LINES_PER_PART))
-    written = parts.groupBy("file_name", "batch_no", "part_no").applyInArrow(write_part, "n_lines long")
+    part = ["file_name", "batch_no", "part_no"]
+    numbered = lines.withColumn("part_no", F.floor((F.col("line_no") - 1) / LINES_PER_PART))
+    written = numbered.repartition(*part).groupBy(part).applyInArrow(write_part, "n_lines long")
     written.write.format("noop").mode("append").save()

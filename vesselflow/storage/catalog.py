@@ -42,30 +42,16 @@ class Catalog:
         return f"`{self.database}`.`{spec.name}`"
 
     def register(self, *specs: TableSpec) -> None:
-        """Create the missing tables, renew their properties and pick up new partitions."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.lake.root)}"
-        )
+        """Create the missing tables, renew the documentation of the others, and pick up new files."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.lake.root)}")
         for spec in specs:
-            self._register(spec)
-
-    def _register(self, spec: TableSpec) -> None:
-        name, folder = self.table_name(spec), self.lake[spec].folder.create()
-        columns = ", ".join(
-            f"`{field.name}` {field.dataType.simpleString()} "
-            f"COMMENT {_quoted(field.metadata['comment'])}"
-            for field in spec.schema
-        )
-        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
-            f"COMMENT {_quoted(spec.comment)} LOCATION {_quoted(folder.path)}"
-        )
-        properties = {**PROPERTIES, "vesselflow.owner": self.owner}
-        pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
-        if spec.partition_by and folder.data_names():
-            self.spark.catalog.recoverPartitions(name)
+            name = self.table_name(spec)
+            if self.spark.catalog.tableExists(name):
+                self._document(spec)
+            else:
+                self._create(spec)
+            if spec.partition_by and self.lake[spec].folder.data_names():
+                self.spark.catalog.recoverPartitions(name)
 
     def dictionary(self, spec: TableSpec) -> DataFrame:
         """One row per column as the catalog knows it, with the number of stored values."""
@@ -90,6 +76,29 @@ class Catalog:
             .orderBy("ordinal")
         )
 
+    def _create(self, spec: TableSpec) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.table_name(spec)} ({spec.schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_quoted(self.lake[spec].folder.create().path)} "
+            f"COMMENT {_quoted(spec.comment)} TBLPROPERTIES ({self._properties()})"
+        )
+
+    def _document(self, spec: TableSpec) -> None:
+        name = self.table_name(spec)
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({self._properties(comment=spec.comment)})")
+        stored = {field.name: field.metadata.get("comment") for field in self.spark.table(name).schema}
+        # Spark cannot alter a partition column of a Parquet table.
+        for field in spec.columns:
+            comment = field.metadata["comment"]
+            if field.name not in spec.partition_by and stored[field.name] != comment:
+                self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {field.name} COMMENT {_quoted(comment)}")
+        self.spark.catalog.refreshTable(name)
+
+    def _properties(self, **others: str) -> str:
+        properties = {**PROPERTIES, "vesselflow.owner": self.owner, **others}
+        return ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
+
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

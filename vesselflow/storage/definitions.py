@@ -22,6 +22,7 @@ RUN_NO = column(RUN, LONG, "Run of the writing stream; a replayed run replaces i
 JOB_DAY = column("job_day", DATE, "Day that the job was run for.")
 RUN_AT = column("run_at", TIMESTAMP, "When the row was written.")
 EVENT_HOUR = column("event_hour", INT, "UTC hour, 0 to 23.")
+WINDOW_START = column("window_start", TIMESTAMP, "Start of the time window.")
 N_POSITIONS = column("n_positions", LONG, "Accepted positions that the row covers.")
 N_VESSELS = column("n_vessels", LONG, "Distinct emitters; not additive across rows.")
 FIRST_TIME = column("first_time", TIMESTAMP, "Earliest signal.")

@@ -102,10 +102,18 @@ class Table:
         self.upsert(rows.withColumn(RUN, F.lit(run_no).cast("long")), layout)
 
     def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``days`` hold exactly their ``rows``; a day without rows becomes empty."""
-        days = sorted(days)
-        if days:
-            self._upsert_and_clear(rows.where(on_days(days)), days)
+        """Make ``days`` hold exactly their ``rows``, or nothing, and touch no other day."""
+        if days := sorted(days):
+            self.upsert_and_clear(rows.where(on_days(days)), days)
+
+    def upsert_and_clear(self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None) -> None:
+        """As ``upsert``, and those of ``days`` that get no row become empty."""
+        before = self._files_of(days)
+        self.upsert(rows, layout)
+        # Every write names its files afresh, so a file that is still there means that no row came.
+        left_over = before & self._files_of(days) if before else set()
+        for day in _days_named(partition for partition, _ in left_over):
+            self._no_rows().drop(DAY).write.mode("overwrite").parquet(self._day_folder(day).path)
 
     def rewrite(
         self,
@@ -129,7 +137,7 @@ class Table:
             self._conform(rows()).write.parquet(staged.path)
             journal.mark(attempt + READY)
         content = self.spark.read.schema(self.spec.schema).parquet(staged.path)
-        self._upsert_and_clear(content, days, layout)
+        self.upsert_and_clear(content, days, layout)
         journal.mark(DONE)
         if not earlier_attempt:
             staged.discard()
@@ -143,16 +151,6 @@ class Table:
             if DONE not in (journal / label).names() and _staged_attempt(journal / label)
         ]
 
-    def _upsert_and_clear(
-        self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None
-    ) -> None:
-        before = self._files_of(days)
-        self.upsert(rows, layout)
-        # Every write names its files afresh, so a file that is still there means that no row came.
-        left_over = before and before & self._files_of(days)
-        for day in _days_named(partition for partition, _ in left_over):
-            self._no_rows().drop(DAY).write.mode("overwrite").parquet(self._day_folder(day).path)
-
     def _files_of(self, days: Sequence[date]) -> set[tuple[str, str]]:
         choices = ",".join(day.isoformat() for day in days)
         return self.folder.grandchildren(f"{DAY}={{{choices}}}/part-*") if days else set()

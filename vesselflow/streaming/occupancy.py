@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from vesselflow.functions.clock import epoch_hour, utc_day
 from vesselflow.operators.ports import near_ports
 from vesselflow.operators.positions import valid_messages
-from vesselflow.schemas import EVENT_DAY, TIMESTAMP, column
-from vesselflow.storage.definitions import COUNTRY, LAST_TIME, MMSI, N_VESSELS, PORT_NAME, RUN_NO
+from vesselflow.schemas import EVENT_DAY
+from vesselflow.storage.definitions import (
+    COUNTRY,
+    LAST_TIME,
+    MMSI,
+    N_VESSELS,
+    PORT_NAME,
+    RUN_NO,
+    WINDOW_START,
+)
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import DAY, RUN, TableSpec
 from vesselflow.streaming.runner import drain
@@ -30,7 +38,7 @@ PORT_SIGHTINGS = TableSpec(
 PORT_OCCUPANCY = TableSpec(
     "port_occupancy",
     "Vessels near each port in windows of three hours that start every hour.",
-    (column("window_start", TIMESTAMP, "Start of the window."), PORT_NAME, COUNTRY, N_VESSELS, LAST_TIME, EVENT_DAY),
+    (WINDOW_START, PORT_NAME, COUNTRY, N_VESSELS, LAST_TIME, EVENT_DAY),
     (DAY,),
 )
 
@@ -58,7 +66,8 @@ def track_port_occupancy(lake: Lake, messages: DataFrame, sites: DataFrame) -> N
         sightings.write_run(hourly_sightings(rows), run_no)
         touched = set(sightings.days_of_run(run_no))
         days = touched | {day - one_day for day in touched}
-        lake[PORT_OCCUPANCY].replace_days(occupancy(sightings.read(days | {day + one_day for day in days})), days)
+        in_their_windows = sightings.read(days | {day + one_day for day in days})
+        lake[PORT_OCCUPANCY].replace_days(occupancy(in_their_windows), days)
 
     rows = near_ports(valid_messages(messages), sites).select("port", "mmsi", "event_time")
     drain(lake, PORT_OCCUPANCY.name, rows, update)

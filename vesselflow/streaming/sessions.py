@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import hours_between, utc_day
+from vesselflow.functions.clock import days_in, hours_between, utc_day
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.schemas import BOOLEAN, DOUBLE, EVENT_DAY, LONG, MESSAGE, column
 from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI, RUN_NO
@@ -82,7 +82,7 @@ def track_sessions(lake: Lake, messages: DataFrame) -> None:
     instants, sessions = lake[SESSION_INSTANTS], lake[VESSEL_SESSIONS]
 
     def update(rows: DataFrame, run_no: int) -> None:
-        days = [row.event_day for row in rows.select("event_day").distinct().collect()]
+        days = days_in(rows)
         if not days:
             return
         counted = instants.read(days).where((F.col("run_no") < run_no) & F.col("is_new"))
@@ -95,7 +95,9 @@ def track_sessions(lake: Lake, messages: DataFrame) -> None:
         instants.write_run(heard, run_no)
         of_this_run = instants.read(days).where(F.col("run_no") == run_no)
         reachable = [day for day in sessions.days() if day >= min(days) - timedelta(days=1)]
-        sessions.rewrite(f"run-{run_no}", lambda: extend_sessions(sessions.read(reachable), of_this_run), reachable)
+        sessions.rewrite(
+            f"run-{run_no}", lambda: extend_sessions(sessions.read(reachable), of_this_run), reachable
+        )
 
     rows = valid_messages(messages).select(*KEY, "event_day", "sog")
     drain(lake, VESSEL_SESSIONS.name, rows, update)

@@ -9,9 +9,16 @@ from vesselflow.functions.clock import hour_start, hours_between, utc_day
 from vesselflow.functions.grid import SQUARE
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.operators.traffic import traffic_by
-from vesselflow.schemas import EVENT_DAY, LANDED_AT, MESSAGE, RECEIVED_MESSAGE, TIMESTAMP, column
+from vesselflow.schemas import EVENT_DAY, LANDED_AT, MESSAGE, RECEIVED_MESSAGE
 from vesselflow.session import session_settings
-from vesselflow.storage.definitions import LAT_DEGREE, LON_DEGREE, N_POSITIONS, N_VESSELS, RUN_NO
+from vesselflow.storage.definitions import (
+    LAT_DEGREE,
+    LON_DEGREE,
+    N_POSITIONS,
+    N_VESSELS,
+    RUN_NO,
+    WINDOW_START,
+)
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import DAY, RUN, TableSpec
 from vesselflow.streaming.runner import Handler, start, start_append
@@ -32,7 +39,7 @@ LATE_MESSAGES = TableSpec(
 HOURLY_TRAFFIC = TableSpec(
     "hourly_traffic",
     "Timely positions and vessels per hour and one-degree square.",
-    (column("window_start", TIMESTAMP, "Start of the hour."), LAT_DEGREE, LON_DEGREE, N_POSITIONS, N_VESSELS, EVENT_DAY),
+    (WINDOW_START, LAT_DEGREE, LON_DEGREE, N_POSITIONS, N_VESSELS, EVENT_DAY),
     (DAY,),
 )
 
