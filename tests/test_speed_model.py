@@ -16,6 +16,7 @@ from tests.support import records, run_sql, stopped_before_writing, tuples
 from vesselflow.functions.clock import days_in
 from vesselflow.models.features import SPEEDS, training_samples
 from vesselflow.models.registry import ModelRegistry, training_sets
+from vesselflow.operators import ranking
 from vesselflow.plans import scoring
 from vesselflow.plans.dashboard import Dashboard
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT
@@ -141,7 +142,10 @@ def test_alerts_are_rare_ranked_and_include_the_teleporting_vessel(scored_lake,
     assert 0.005 <= np.mean([row["is_anomaly"] for row in eligible(scores, 2, 3, 17)]) <= 0.04
 
 
-def test_a_rerun_without_later_days_gives_the_same_scores(spark, tmp_path, scores):
+def test_scores_depend_neither_on_later_days_nor_on_how_windows_are_sorted(
+    spark, tmp_path, scores, monkeypatch
+):
+    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 10)
     folder = write_recording(tmp_path, [row for row in reversed(steady_traffic()) if row["batch_no"] < 3])
     columns = ("event_day", "mmsi", "score", "model_version")
     expected = {tuple(row[name] for name in columns) for row in scores if row["event_day"] < june(3)}

@@ -73,27 +73,22 @@ def training_samples(
     return ranked.where(F.col("sample_rank") <= size)
 
 
-def window_percentiles(training: DataFrame, value: str, fraction: float, name: str) -> DataFrame:
-    """Per ``scored_day``, the exact percentile of ``value`` over all its training rows."""
-    order = [value, *VESSEL_DAY]
-    ranked = with_rank(training.select("scored_day", *order), ["scored_day"], order)
-    return ranked.groupBy("scored_day").agg(
-        ranked_percentile(value, fraction).alias(name), F.count("*").alias("history_rows")
-    )
-
-
-def baseline_speeds(features: DataFrame, scored_days: Iterable[date]) -> DataFrame:
-    """Per scored day, the mean speed that only 1 % of its training window exceeded."""
-    training = per_scored_day(features.where(is_eligible()), scored_days)
-    return window_percentiles(training, "mean_sog", BASELINE_FRACTION, "p99_sog")
-
-
 def baseline_alerts(features: DataFrame) -> DataFrame:
-    """Vessel-days faster than the baseline speed of their day, where there is enough history."""
-    limits = baseline_speeds(features, days_in(features)).where(F.col("history_rows") >= MIN_TRAINING_ROWS)
+    """Vessel-days faster than all but 1 % of their day's training window, given enough history."""
+    order = ["mean_sog", *VESSEL_DAY]
+    history = per_scored_day(features.where(is_eligible()).select(*order), days_in(features))
+    limits = (
+        with_rank(history, ["scored_day"], order)
+        .groupBy(F.col("scored_day").alias("event_day"))
+        .agg(
+            ranked_percentile("mean_sog", BASELINE_FRACTION).alias("p99_sog"),
+            F.count("*").alias("history_rows"),
+        )
+        .where(F.col("history_rows") >= MIN_TRAINING_ROWS)
+    )
     return (
         features.where(is_eligible())
-        .join(broadcast_if_few(limits.withColumnRenamed("scored_day", "event_day")), "event_day")
+        .join(broadcast_if_few(limits), "event_day")
         .where(F.col("mean_sog") > F.col("p99_sog"))
         .select(*VESSEL_DAY, "mean_sog", "p99_sog", "history_rows")
     )

@@ -26,8 +26,11 @@ _NODE_COLUMNS = (
 )
 
 
-def grow_forests(samples: DataFrame) -> DataFrame:
-    """One forest per ``model_version`` of the training samples, as one row per node."""
+def grow_forests(samples: DataFrame, n_tasks: int) -> DataFrame:
+    """One forest per ``model_version`` of the training samples, as one row per node.
+
+    The samples are so small that Spark would put them all in one task, hence ``n_tasks``.
+    """
     inputs = [f"input_{no}" for no in range(len(MODEL_INPUTS))]
 
     def grow(key: tuple, sample: pa.Table) -> pa.Table:
@@ -39,6 +42,7 @@ def grow_forests(samples: DataFrame) -> DataFrame:
     columns = [F.expr(text).alias(name) for name, text in zip(inputs, MODEL_INPUTS)]
     return (
         samples.select("model_version", "sample_rank", *columns)
+        .repartition(n_tasks, "model_version")
         .groupBy("model_version")
         .applyInArrow(grow, f"{_NODE_COLUMNS}, model_version string")
     )

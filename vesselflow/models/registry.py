@@ -2,8 +2,9 @@
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 
 from vesselflow.models import features, forest
 from vesselflow.models.features import (
+    BASELINE_FRACTION,
     MIN_TRAINING_ROWS,
     SPEEDS,
-    baseline_speeds,
     is_eligible,
     per_scored_day,
     training_samples,
     window_before,
-    window_percentiles,
 )
 from vesselflow.models.forest import Forests, grow_forests
+from vesselflow.operators.ranking import ranked_percentile, with_counted_rank
 from vesselflow.operators.tracks import VESSEL_DAY
-from vesselflow.session import materialize, run_together
+from vesselflow.session import run_together
 from vesselflow.storage.definitions import SPEED_CHAMPIONS, SPEED_MODELS, SPEED_TREES
 from vesselflow.storage.lake import Lake
 
@@ -90,6 +91,16 @@ def version_of(day_column: str, sets: Sequence[TrainingSet]) -> Column:
     return F.expr(f"map({pairs})[{day_column}]" if sets else "CAST(NULL AS STRING)")
 
 
+def _percentiles(
+    training: DataFrame, sets: Sequence[TrainingSet], value: Column, fraction: float
+) -> dict[date, float]:
+    """Per cutoff day, the exact percentile of ``value`` over all its training rows."""
+    values = training.select("scored_day", value.alias("value"), *VESSEL_DAY)
+    largest = max(each.train_rows for each in sets)
+    ranked = with_counted_rank(values, ["scored_day"], ["value", *VESSEL_DAY], largest)
+    return dict(ranked.groupBy("scored_day").agg(ranked_percentile("value", fraction)).collect())
+
+
 class ModelRegistry:
     """The models of one lake."""
 
@@ -98,6 +109,7 @@ class ModelRegistry:
         self.models = lake[SPEED_MODELS]
         self.trees = lake[SPEED_TREES]
         self.champions = lake[SPEED_CHAMPIONS]
+        self._loaded: Forests | None = None
 
     def train(self, feature_rows: DataFrame, days: Iterable[date]) -> list[TrainingSet]:
         """See to it that each of ``days`` with enough history has a model, and update the champion.
@@ -155,38 +167,34 @@ class ModelRegistry:
         )
 
     def _load(self, versions: Iterable[str]) -> Forests:
+        """Read and broadcast stored forests, unless they are the ones that were loaded last."""
         versions = sorted(set(versions))
         if len(versions) > MODELS_PER_PASS:
             raise ValueError(f"at most {MODELS_PER_PASS} models can be applied in one pass")
-        return Forests(self.trees.read(), versions)
+        if self._loaded is None or self._loaded.versions != versions:
+            self._loaded = Forests(self.trees.read(), versions)
+        return self._loaded
 
     def _fit(self, feature_rows: DataFrame, sets: Sequence[TrainingSet]) -> None:
         """Trees come from each window's bounded sample; thresholds from all of its rows."""
-        cutoffs = [each.cutoff_day for each in sets]
-        version = version_of("scored_day", sets)
-
-        def score_thresholds() -> Mapping[date, float]:
-            samples = training_samples(feature_rows, cutoffs).withColumn("model_version", version)
-            self.trees.upsert(grow_forests(samples))
-            forests = self._load(each.model_version for each in sets)
-            training = per_scored_day(feature_rows.where(is_eligible()), cutoffs)
-            scored = training.withColumn("model_version", version).select(
-                "scored_day", *VESSEL_DAY, forests.anomaly_score().alias("score")
-            )
-            limits = window_percentiles(materialize(scored), "score", NORMAL_SHARE, "limit")
-            return {row.scored_day: row.limit for row in limits.collect()}
-
-        def baselines() -> Mapping[date, float]:
-            return {row.scored_day: row.p99_sog for row in baseline_speeds(feature_rows, cutoffs).collect()}
-
-        thresholds, speeds = run_together(self.spark, score_thresholds, baselines)
+        cutoffs, version = [each.cutoff_day for each in sets], version_of("scored_day", sets)
+        samples = training_samples(feature_rows, cutoffs).withColumn("model_version", version)
+        self.trees.upsert(grow_forests(samples, len(sets)))
+        score = self._load(each.model_version for each in sets).anomaly_score()
+        training = per_scored_day(feature_rows.where(is_eligible()), cutoffs)
+        percentiles = partial(_percentiles, training.withColumn("model_version", version), sets)
+        thresholds, baselines = run_together(
+            self.spark,
+            partial(percentiles, score, NORMAL_SHARE),
+            partial(percentiles, F.col("mean_sog"), BASELINE_FRACTION),
+        )
         entries = [
             {
                 **each._asdict(),
                 "model_version": each.model_version,
                 "parameters": RECIPE,
                 "score_threshold": thresholds[each.cutoff_day],
-                "baseline_sog": speeds[each.cutoff_day],
+                "baseline_sog": baselines[each.cutoff_day],
             }
             for each in sets
         ]
