@@ -18,7 +18,7 @@ DAILY_FILES = {
 }
 
 
-def test_two_days_from_archives_to_dashboard(spark, lake, tmp_path):
+def test_two_days_from_archives_to_dashboard(spark, lake, tmp_path, capsys):
     def run(command: str, *options) -> int:
         return main([command, lake.root, *map(str, options)], spark)
 
@@ -39,6 +39,8 @@ def test_two_days_from_archives_to_dashboard(spark, lake, tmp_path):
 
     run("dashboard", "kpis", "--day", "2023-06-08", "--output", tmp_path / "kpis")
     assert tuples(pq.read_table(tmp_path / "kpis"), "n_positions", "n_vessels") == [(3, 2)]
+    run("describe", "trajectories", "--database", "harbour")
+    assert TRAJECTORIES.comment in capsys.readouterr().out
     run("live", "latest")
     last_heard = tuples(lake[LATEST_POSITIONS].read(), "mmsi", "last_time")
     assert last_heard == [(BRAVO, at(8, 23)), (ALPHA, at(9, 1))]

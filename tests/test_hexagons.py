@@ -20,6 +20,11 @@ PUBLISHED_IDS = [
     (37.769377, -122.388903, 9, "89283082e73ffff"),
     (40.689167, -74.044444, 10, "8a2a1072b59ffff"),
     (45.0, 40.0, 2, "822d57fffffffff"),
+    (52.516262, 13.377704, 8, "881f1d4887fffff"),
+    (40.4168, -3.7038, 4, "84390cbffffffff"),
+    (-3.7038, 40.4168, 4, "847b59dffffffff"),
+    (67.150926864, -168.390888581, 5, "850dab63fffffff"),
+    (0.0, 0.0, 5, "85754e67fffffff"),
 ]
 PENTAGON_BASE_CELLS = [4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117]
 

@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, recorded_data, records, tuples
 from vesselflow import schemas
 from vesselflow.queries.ingestion import archive_batch_load
 from vesselflow.sources import replay
-from vesselflow.sources.archives import land_archives, load_period
+from vesselflow.sources.archives import CHUNK_BYTES, land_archives, load_period
 from vesselflow.sources.csv_feed import HEADER, read_csv_folder
 from vesselflow.sources.layouts import from_2025_layout
 from vesselflow.sources.port_index import typed_ports
@@ -107,6 +107,8 @@ def test_only_sound_archives_land_and_byte_for_byte(spark, tmp_path):
         name: outcome for name, (_, outcome) in ARCHIVES.items()
     }
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [CONTENT] * len(LANDED)
+    file_names = tuples(read_csv_folder(spark, str(tmp_path)).select("file_name").distinct(), "file_name")
+    assert file_names == [(f"{name}.csv",) for name in LANDED]
     assert manifest["mac.zip"]["member_name"] == "d/DAY.CSV"
     for name, row in manifest.items():
         expected = (len(CONTENT), hashlib.sha256(CONTENT).hexdigest()) if name in LANDED else (None, None)
@@ -123,13 +125,22 @@ def test_a_restart_keeps_landed_files_and_finishes_the_rest(spark, tmp_path):
     assert [path.read_bytes() for path in tmp_path.iterdir()] == [CONTENT] * len(LANDED)
 
 
-def test_a_period_load_names_each_rows_archive_and_reports_the_unusable(spark, tmp_path):
-    load = load_period(archive_table(spark), str(tmp_path))
+def test_a_period_load_names_each_rows_archive_and_reports_the_unusable(spark):
+    load = load_period(archive_table(spark))
     assert tuples(load.messages, "archive_name", "mmsi") == list(product(LANDED, [BRAVO, ALPHA]))
     assert load.n_rows == 2 * len(LANDED)
     assert {row.archive_name for row in load.unusable.collect()} == set(ARCHIVES) - {*LANDED, "empty.zip"}
 
 
+def test_an_archive_of_many_blocks_loses_no_line(spark):
+    lines = ["", *ODD_LINES * 120]
+    data = zipped({"long.csv": "\r\n".join(lines).encode()})
+    found = load_period(spark.createDataFrame([("long.zip", None, data)], schemas.ARCHIVE)).messages.toArrow()
+    expected = [{"archive_name": "long.zip", **row} for row in parse_lines(lines)]
+    assert len(data) > 2 * CHUNK_BYTES
+    assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
+
+
 def test_recorded_archives_load_as_plain_python_reads_them(spark):
     folder, expected = recorded_data("sf0.01"), []
     for entry in pq.read_table(f"{folder}/ais_archives.parquet").to_pylist():

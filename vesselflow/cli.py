@@ -21,6 +21,10 @@ from vesselflow.streaming import latest, occupancy, sessions, timely
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 100
+
+TABLES = {spec.name: spec for spec in DAILY_JOB_TABLES}
+
 DASHBOARD_VIEWS = {
     "kpis": Dashboard.kpis,
     "map": Dashboard.intensity_map,
@@ -88,6 +92,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(DASHBOARD_VIEWS[args.view](Dashboard(Lake(spark, args.lake), args.day)), args.output)
 
 
+def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table's columns, comments and properties from the catalog."""
+    catalog = Catalog(Lake(spark, args.lake), args.database)
+    catalog.register(TABLES[args.table])
+    catalog.describe(TABLES[args.table]).show(PREVIEW_ROWS, truncate=False)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a recorded feed."""
     _deliver(args.query(spark, args.recording), args.output)
@@ -97,7 +108,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=False)
+        rows.show(PREVIEW_ROWS, truncate=False)
 
 
 def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -138,11 +149,14 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("view", choices=DASHBOARD_VIEWS)
     dashboard.add_argument("--day", type=date.fromisoformat, help="one day instead of all")
 
+    describe = command("describe", _describe)
+    describe.add_argument("table", choices=TABLES)
+
     query = command("query", _query, on_lake=False)
     query.add_argument("query", type=_named_query, help="module and function, as in profile.null_audit")
     query.add_argument("recording", help="folder of the recorded tables")
 
-    for options in (setup, run):
+    for options in (setup, run, describe):
         options.add_argument("--database", help="catalog database in which the tables are declared")
     for options in (run, backfill):
         options.add_argument("--hexagons", action="store_true", help="also publish the H3 products")

@@ -45,6 +45,12 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread the rows of a scan by ``key``, for work that costs far more than their bytes suggest."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(n_cores, rows.rdd.getNumPartitions()), key)
+
+
 def in_own_tasks(rows: DataFrame, group: Column, sizes: Mapping[int, int], scatter: Column) -> DataFrame:
     """Give each ``group`` as many tasks as its size calls for, and add the ``task`` number.
 

@@ -1,31 +1,34 @@
-"""Downloaded zip archives: verify each one and land the single CSV file that it should hold."""
+"""Downloaded zip archives, each of which should hold a single CSV file: verify, land or load them."""
 
 import hashlib
 import io
 import logging
-import zipfile
 from collections.abc import Iterator
 from typing import NamedTuple
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from vesselflow.schemas import LONG, MESSAGE, STRING, StructType, column
+from vesselflow.schemas import LONG, STRING, column
 from vesselflow.session import materialize
-from vesselflow.sources.csv_feed import read_csv_folder
+from vesselflow.sources.csv_feed import parsed_line
 from vesselflow.sources.landing import LandingWriter, delivered_name, stored_name
 from vesselflow.storage.folders import Folder
 
 log = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 2**20
+
+_ARCHIVE_NAME = column("archive_name", STRING, "Name of the archive.")
 
 MANIFEST = StructType(
     [
-        column("archive_name", STRING, "Name of the archive."),
+        _ARCHIVE_NAME,
         column("outcome", STRING, "landed, or why not: corrupt, member_count or empty."),
         column("member_name", STRING, "Path of the CSV file inside the archive."),
         column("csv_bytes", LONG, "Size of the landed file."),
@@ -33,15 +36,27 @@ MANIFEST = StructType(
     ]
 )
 
+_UNPACKED = StructType(
+    [
+        _ARCHIVE_NAME,
+        column("outcome", STRING, "Why the archive is unusable; null if it is sound."),
+        column("text", STRING, "A block of whole lines from below the header."),
+    ]
+)
+
 
 class PeriodLoad(NamedTuple):
-    """The messages of a set of archives, their number, and the archives that gave none."""
+    """The messages of a set of archives, their number, and the archives that are unusable."""
 
     messages: DataFrame
     n_rows: int
     unusable: DataFrame
 
 
+class _UnusableArchive(Exception):
+    """Its text is the outcome for the manifest."""
+
+
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """The zip files under ``path`` as (archive_name, zip_bytes)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
@@ -60,52 +75,58 @@ def land_archives(archives: DataFrame, folder: str) -> DataFrame:
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = LandingWriter(folder_uri)
         for batch in batches:
-            entries = [
-                {"archive_name": name.as_py(), **_land(name.as_py(), content.as_py(), writer)}
-                for name, content in zip(*batch.columns)
-            ]
+            entries = [{"archive_name": name, **_land(name, data, writer)} for name, data in _each(batch)]
             yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
     return materialize(archives.select("archive_name", "zip_bytes").mapInArrow(land, MANIFEST))
 
 
-def load_period(archives: DataFrame, folder: str) -> PeriodLoad:
-    """Unpack all archives into ``folder`` and read their messages, unvalidated.
+def load_period(archives: DataFrame) -> PeriodLoad:
+    """Read the messages of all sound archives, unvalidated, without landing any file.
 
-    Parsing works on the unpacked files, which Spark splits, so one huge archive holds up a single
-    task only for as long as it takes to inflate.
+    Inflated text is spread over the cluster in blocks before it is parsed, so one huge archive
+    holds up a single task only for as long as it takes to inflate.
     """
-    manifest = land_archives(archives, folder)
-    rows = read_csv_folder(archives.sparkSession, folder)
-    archive_name = F.left("file_name", F.length("file_name") - len(CSV_SUFFIX))
-    messages = rows.select(archive_name.alias("archive_name"), *MESSAGE.names)
-    load = PeriodLoad(messages, messages.count(), report_unusable(manifest))
+    arrow_schema = to_arrow_schema(_UNPACKED)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, data in _each(batch):
+                for block in _text_blocks(data):
+                    yield pa.RecordBatch.from_pylist([{"archive_name": name, **block}], arrow_schema)
+
+    blocks = archives.select("archive_name", "zip_bytes").mapInArrow(unpack, _UNPACKED)
+    stored = materialize(blocks.hint("rebalance"))
+    messages = (
+        stored.withColumn("line", F.explode(F.split("text", r"\r?\n")))
+        .where(F.col("line").rlike(r"\S"))
+        .select("archive_name", parsed_line("line").alias("message"))
+        .select("archive_name", "message.*")
+    )
+    load = PeriodLoad(messages, messages.count(), report_unusable(stored))
     log.info("loaded %d messages", load.n_rows)
     return load
 
 
-def report_unusable(manifest: DataFrame) -> DataFrame:
+def report_unusable(outcomes: DataFrame) -> DataFrame:
     """Log how many archives are damaged or hold no single CSV file, and return them."""
-    unusable = manifest.where(~F.col("outcome").isin("landed", "empty")).select("archive_name", "outcome")
+    unusable = outcomes.where("outcome IN ('corrupt', 'member_count')").select("archive_name", "outcome")
     summary = unusable.groupBy("outcome").agg(F.count("*"), F.min("archive_name"))
     for outcome, n_archives, example in summary.collect():
         log.warning("%d archives are unusable (%s), among them %s", n_archives, outcome, example)
     return unusable
 
 
-def _land(archive_name: str, content: bytes | None, writer: LandingWriter) -> dict:
+def _each(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    for name, data in zip(*batch.columns):
+        yield name.as_py(), data.as_py() or b""
+
+
+def _land(archive_name: str, data: bytes, writer: LandingWriter) -> dict:
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        digests = {member: _verified_digest(archive, member) for member in archive.infolist()}
-    except MemoryError:
-        raise
-    except Exception:
-        # Damage shows up as many exception types, one or more for every compression method.
-        return {"outcome": "corrupt"}
-    members = [member for member in digests if _is_csv(member.filename)]
-    if len(members) != 1:
-        return {"outcome": "member_count"}
-    (member,) = members
+        archive, member, sha256 = _verified_csv(data)
+    except _UnusableArchive as outcome:
+        return {"outcome": str(outcome)}
     if member.file_size == 0:
         return {"outcome": "empty"}
     file_name = stored_name(archive_name + CSV_SUFFIX)
@@ -115,26 +136,54 @@ def _land(archive_name: str, content: bytes | None, writer: LandingWriter) -> di
         "outcome": "landed",
         "member_name": member.filename,
         "csv_bytes": member.file_size,
-        "csv_sha256": digests[member],
+        "csv_sha256": sha256,
     }
 
 
+def _text_blocks(data: bytes) -> Iterator[dict]:
+    try:
+        archive, member, _ = _verified_csv(data)
+    except _UnusableArchive as outcome:
+        yield {"outcome": str(outcome)}
+        return
+    with archive.open(member) as stream:
+        stream.readline()
+        while block := stream.read(CHUNK_BYTES) + stream.readline():
+            yield {"text": block.decode(errors="replace")}
+
+
+def _verified_csv(data: bytes) -> tuple[ZipFile, ZipInfo, str]:
+    """Check every member of an archive; return it with its single CSV file and that file's SHA-256."""
+    try:
+        archive = ZipFile(io.BytesIO(data))
+        digests = {member: _verified_digest(archive, member) for member in archive.infolist()}
+    except MemoryError:
+        raise
+    except Exception as damage:
+        # Damage shows up as many exception types, one or more for every compression method.
+        raise _UnusableArchive("corrupt") from damage
+    members = [member for member in digests if _is_csv(member.filename)]
+    if len(members) != 1:
+        raise _UnusableArchive("member_count")
+    return archive, members[0], digests[members[0]]
+
+
 def _is_csv(member_name: str) -> bool:
     return member_name.lower().endswith(CSV_SUFFIX) and "__MACOSX" not in member_name.split("/")
 
 
-def _chunks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
+def _chunks(archive: ZipFile, member: ZipInfo) -> Iterator[bytes]:
     with archive.open(member) as stream:
         while chunk := stream.read(CHUNK_BYTES):
             yield chunk
 
 
-def _verified_digest(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str:
+def _verified_digest(archive: ZipFile, member: ZipInfo) -> str:
     """SHA-256 of a member. Reading it to the end checks its CRC; its size is checked here."""
     digest, size = hashlib.sha256(), 0
     for chunk in _chunks(archive, member):
         digest.update(chunk)
         size += len(chunk)
     if size != member.file_size:
-        raise zipfile.BadZipFile(f"{member.filename} does not have its declared size")
+        raise BadZipFile(f"{member.filename} does not have its declared size")
     return digest.hexdigest()

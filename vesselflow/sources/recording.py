@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from vesselflow import schemas
 from vesselflow.operators.positions import accepted_positions
+from vesselflow.operators.skew import over_all_cores
 from vesselflow.sources.port_index import port_sites
 from vesselflow.storage.table import file_stream
 
@@ -43,7 +44,8 @@ class Recording:
 
     @property
     def archives(self) -> DataFrame:
-        return self._table("ais_archives", schemas.ARCHIVE)
+        """Downloaded zip archives, spread out so that all cores can unpack them."""
+        return over_all_cores(self._table("ais_archives", schemas.ARCHIVE), "archive_name")
 
     @property
     def sector_requests(self) -> DataFrame:

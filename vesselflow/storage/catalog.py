@@ -4,8 +4,9 @@ import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vesselflow.schemas import BOOLEAN, INT, STRING, StructType, column
+from vesselflow.schemas import BOOLEAN, INT, STRING, column
 from vesselflow.session import small_frame
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import TableSpec
@@ -53,6 +54,10 @@ class Catalog:
             if spec.partition_by and self.lake[spec].folder.data_names():
                 self.spark.catalog.recoverPartitions(name)
 
+    def describe(self, spec: TableSpec) -> DataFrame:
+        """All that the catalog knows of a table: columns, partitioning, location and properties."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(spec)}")
+
     def dictionary(self, spec: TableSpec) -> DataFrame:
         """One row per column as the catalog knows it, with the number of stored values."""
         name = self.table_name(spec)
