@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import days_in, on_days, utc_day
 from vesselflow.operators import hexagons, ports, tracks, traffic
-from vesselflow.session import run_together
+from vesselflow.session import materialize, run_together
 from vesselflow.storage.definitions import (
     ACCEPTED,
     GATE_LEDGER,
@@ -57,7 +57,8 @@ def gate_positions(lake: Lake) -> PositionSource:
 
 def given_positions(positions: DataFrame) -> PositionSource:
     """Positions that were accepted elsewhere."""
-    return PositionSource(lambda days: positions.where(on_days(days)), _highest_batches(positions))
+    marks = materialize(_highest_batches(positions))
+    return PositionSource(lambda days: positions.where(on_days(days)), marks)
 
 
 def _highest_batches(rows: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def publish_days(lake: Lake, positions: DataFrame, days: Sequence[date], product
 def publish_history(lake: Lake, positions: DataFrame, products: Products) -> None:
     """Publish every day of ``positions``, without control marks."""
     # Listing the days takes a pass over the positions, and an empty table has none to clear.
-    is_first = not any(lake[spec].days() for spec in products)
+    is_first = not any(lake[spec].folder.has_data() for spec in products)
     publish_days(lake, positions, [] if is_first else days_in(positions), products)
 
 

@@ -128,7 +128,7 @@ def score_changed_days(lake: Lake, job_day: date) -> Scoring:
         score_days(lake, days)
         evaluate_days(lake, days)
         control.upsert(control.entries({**row.asDict(), "scoring_id": scoring.scoring_id} for row in some))
-    if job_day not in control.days():
+    if not control.days([job_day]):
         raise ValueError(f"{job_day} was never published")
     log.info("scored %d days", len(pending))
     return scoring

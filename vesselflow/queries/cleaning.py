@@ -15,6 +15,7 @@ from vesselflow.sources.replay import growing_stream
 from vesselflow.storage.definitions import ACCEPTED, QUARANTINE
 from vesselflow.storage.lake import Lake
 from vesselflow.streaming.gate import QualityGate, batch_balances
+from vesselflow.streaming.runner import drain
 
 
 def _through_gate(spark: SparkSession, data_dir: str) -> Lake:
@@ -29,7 +30,12 @@ def silver_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every rejected message, unchanged, with all its reasons."""
-    return _through_gate(spark, data_dir)[QUARANTINE].read().select(*RECEIVED_MESSAGE.names, "reasons")
+
+    def screen(lake: Lake, raw: DataFrame) -> None:
+        drain(lake, QUARANTINE.name, raw, QualityGate(lake).quarantine)
+
+    lake = stream_messages(Recording(spark, data_dir), screen)
+    return lake[QUARANTINE].read().select(*RECEIVED_MESSAGE.names, "reasons")
 
 
 def silver_batch_balance(spark: SparkSession, data_dir: str) -> DataFrame:

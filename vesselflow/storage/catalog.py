@@ -51,7 +51,7 @@ class Catalog:
                 self._document(spec)
             else:
                 self._create(spec)
-            if spec.partition_by and self.lake[spec].folder.data_names():
+            if spec.partition_by and self.lake[spec].folder.has_data():
                 self.spark.catalog.recoverPartitions(name)
 
     def describe(self, spec: TableSpec) -> DataFrame:

@@ -27,20 +27,15 @@ class Folder:
         self._fs.mkdirs(self._location)
         return self
 
-    def names(self) -> set[str]:
-        """Names of the direct children; none if the folder does not exist."""
-        if not self.exists():
-            return set()
-        return {status.getPath().getName() for status in self._fs.listStatus(self._location)}
-
-    def data_names(self) -> set[str]:
-        """Children that Spark's readers do not treat as hidden."""
-        return {name for name in self.names() if not name.startswith(("_", "."))}
-
-    def grandchildren(self, pattern: str) -> set[tuple[str, str]]:
-        """The (child, grandchild) names that match a two-level glob ``pattern``."""
+    def names(self, pattern: str = "*") -> set[str]:
+        """Paths below the folder that match a glob ``pattern``; by default all direct children."""
+        depth = pattern.count("/") + 1
         matches = self._fs.globStatus((self / pattern)._location) or ()
-        return {tuple(status.getPath().toString().split("/")[-2:]) for status in matches}
+        return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in matches}
+
+    def has_data(self) -> bool:
+        """Whether there is a child that Spark's readers do not treat as hidden."""
+        return bool(self._fs.globStatus((self / "[^_.]*")._location))
 
     def mark(self, name: str) -> None:
         """Create an empty marker file."""

@@ -56,20 +56,20 @@ class Table:
         self.folder = Folder(spark, f"{root}/{spec.name}")
         self.path = self.folder.path
 
-    def days(self) -> list[date]:
+    def days(self, among: Iterable[date] | None = None) -> list[date]:
         """The days that have a partition, from the folder names alone."""
-        return _days_named(self.folder.data_names())
+        return _days_named(self.folder.names(_day_pattern(among)))
 
     def days_of_run(self, run_no: int) -> list[date]:
         """The days to which one stream run added rows."""
-        return _days_named(day for day, _ in self.folder.grandchildren(f"{DAY}=*/{RUN}={run_no}"))
+        return _days_named(self.folder.names(f"{DAY}=*/{RUN}={run_no}"))
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The table, or only ``days`` of it, in which case no other folder is even listed."""
         if days is None:
             paths = [self.path] if self.folder.exists() else []
         else:
-            paths = [self._day_folder(day).path for day in sorted(set(days) & set(self.days()))]
+            paths = [self._day_folder(day).path for day in self.days(days)]
         if not paths:
             return self._no_rows()
         return self.spark.read.schema(self.spec.schema).option("basePath", self.path).parquet(*paths)
@@ -108,11 +108,12 @@ class Table:
 
     def upsert_and_clear(self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None) -> None:
         """As ``upsert``, and those of ``days`` that get no row become empty."""
-        before = self._files_of(days)
+        files = f"{_day_pattern(days)}/part-*"
+        before = self.folder.names(files)
         self.upsert(rows, layout)
         # Every write names its files afresh, so a file that is still there means that no row came.
-        left_over = before & self._files_of(days) if before else set()
-        for day in _days_named(partition for partition, _ in left_over):
+        left_over = before & self.folder.names(files) if before else set()
+        for day in _days_named(left_over):
             self._no_rows().drop(DAY).write.mode("overwrite").parquet(self._day_folder(day).path)
 
     def rewrite(
@@ -151,10 +152,6 @@ class Table:
             if DONE not in (journal / label).names() and _staged_attempt(journal / label)
         ]
 
-    def _files_of(self, days: Sequence[date]) -> set[tuple[str, str]]:
-        choices = ",".join(day.isoformat() for day in days)
-        return self.folder.grandchildren(f"{DAY}={{{choices}}}/part-*") if days else set()
-
     def _writer(self, rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
         rows = self._conform(rows)
         if layout:
@@ -181,9 +178,14 @@ class Table:
         return self.folder / f"{DAY}={day.isoformat()}"
 
 
-def _days_named(partitions: Iterable[str]) -> list[date]:
-    """The days behind partition folder names; the partition of undated rows has none."""
-    values = {name.partition("=")[2] for name in partitions}
+def _day_pattern(days: Iterable[date] | None) -> str:
+    """Glob for the partition folders of ``days``, or of all days."""
+    return f"{DAY}=*" if days is None else f"{DAY}={{{','.join(day.isoformat() for day in days)}}}"
+
+
+def _days_named(paths: Iterable[str]) -> list[date]:
+    """The days of the partitions that ``paths`` lie in; the partition of undated rows has none."""
+    values = {path.split("/")[0].removeprefix(f"{DAY}=") for path in paths}
     return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
 
 

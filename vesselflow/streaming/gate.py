@@ -44,10 +44,14 @@ class QualityGate:
         ledger, _ = run_together(
             self.lake.spark,
             lambda: self._accept(messages, run_no),
-            lambda: self.lake[QUARANTINE].write_run(rejected_messages(messages), run_no),
+            lambda: self.quarantine(messages, run_no),
         )
         self.record(ledger, run_no)
 
+    def quarantine(self, messages: DataFrame, run_no: int) -> None:
+        """Store the rows that fail a rule, with their reasons."""
+        self.lake[QUARANTINE].write_run(rejected_messages(messages), run_no)
+
     def record(self, ledger: DataFrame, run_no: int) -> None:
         """Write the run's metrics, and last its ledger, which releases the rows for publishing."""
         balance = ledger.groupBy("batch_no").agg(
