@@ -15,6 +15,7 @@ from itertools import product
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from tests.feeds import ALPHA, BRAVO, csv_file, csv_line, port_index, zipped
 from tests.support import assert_same_rows, recorded_data, records, tuples
@@ -63,7 +64,7 @@ ODD_LINES = [
 def parse_lines(lines: list[str]) -> list[dict]:
     """The messages of a file's lines, header first, by Python's own parsers."""
 
-    def parse(text: str, kind: schemas.DataType):
+    def parse(text: str, kind: DataType):
         try:
             if kind == schemas.TIMESTAMP:
                 return datetime.strptime(text, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=UTC)
@@ -165,6 +166,6 @@ def test_ports_need_three_numbers_but_not_a_place_on_the_globe(spark):
 def test_a_numeric_mmsi_regains_its_zeros_and_is_never_cut(spark):
     ids = {0: "000000000", 1234: "000001234", 999999999: "999999999", 12345678901: "12345678901", -5: "-5"}
     rows = spark.range(1).select(F.explode(F.lit(list(ids))).alias("mmsi"))
-    converted = from_2025_layout(rows.to(schemas.StructType.fromDDL(schemas.MESSAGE_2025)))
+    converted = from_2025_layout(rows.to(StructType.fromDDL(schemas.MESSAGE_2025)))
     assert [row.mmsi for row in converted.collect()] == list(ids.values())
     assert converted.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.MESSAGE]

@@ -10,6 +10,7 @@ from vesselflow.functions import rules
 from vesselflow.functions.clock import utc_day
 from vesselflow.functions.grid import CELL
 from vesselflow.functions.numbers import finite, percent, sum_or_zero, without_nan
+from vesselflow.operators.skew import for_one_sketch
 from vesselflow.operators.traffic import located, traffic_by
 from vesselflow.schemas import MESSAGE
 
@@ -91,7 +92,8 @@ def size_percentiles(messages: DataFrame, percentiles: Sequence[int] = SIZE_PERC
         for name in SIZE_COLUMNS
     ]
     return (
-        messages.agg(*summaries)
+        for_one_sketch(messages)
+        .agg(*summaries)
         .unpivot([], list(SIZE_COLUMNS), "column_name", "summary")
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "pct"))
         .select(

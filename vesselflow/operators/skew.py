@@ -1,4 +1,4 @@
-"""Keep tasks even when one emitter or one day holds a large share of the rows."""
+"""Keep tasks balanced, also when one emitter or one day holds a large share of the rows."""
 
 import math
 from collections.abc import Mapping
@@ -16,8 +16,11 @@ FLOOD_ROWS = 200_000
 # With more flooded vessel-days than this, all emitters are treated as flooding.
 MAX_LISTED_FLOODS = 10_000
 
+# Makes files of about 50 MB from whole messages.
 ROWS_PER_TASK = 2_000_000
 
+MAX_PARTIAL_SKETCHES = 10_000
+
 # Some tens of megabytes, for rows of a few keys.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -45,10 +48,9 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
 
 
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread the rows of a scan by ``key``, for work that costs far more than their bytes suggest."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(n_cores, rows.rdd.getNumPartitions()), key)
+def for_one_sketch(rows: DataFrame) -> DataFrame:
+    """Limit the tasks of a scan, without a shuffle, because a single task merges all their sketches."""
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)
 
 
 def in_own_tasks(rows: DataFrame, group: Column, sizes: Mapping[int, int], scatter: Column) -> DataFrame:

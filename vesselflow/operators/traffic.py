@@ -16,7 +16,7 @@ from vesselflow.functions.grid import CELL, CELLS_PER_DEGREE, SQUARE
 from vesselflow.operators.components import connected_components
 from vesselflow.operators.proximity import sites_within
 from vesselflow.operators.ranking import top_rows
-from vesselflow.operators.skew import broadcast_if_few
+from vesselflow.operators.skew import broadcast_if_few, for_one_sketch
 from vesselflow.session import materialize
 
 ZOOM_LEVELS = (2, 16, 128)
@@ -117,7 +117,7 @@ def heavy_cells(messages: DataFrame, share: float = 0.004) -> DataFrame:
     """
     reported, tracked = math.ceil(2 / share), math.ceil(40 / share)
     sketch = F.call_function("approx_top_k", grid.place_key(*CELL), F.lit(reported), F.lit(tracked))
-    estimates = located(messages).agg(sketch.alias("top"), F.count("*").alias("n_total"))
+    estimates = for_one_sketch(located(messages)).agg(sketch.alias("top"), F.count("*").alias("n_total"))
     return (
         estimates.select(F.inline("top"), "n_total")
         .where(F.col("count") >= share * F.col("n_total"))

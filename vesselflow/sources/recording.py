@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from vesselflow import schemas
 from vesselflow.operators.positions import accepted_positions
-from vesselflow.operators.skew import over_all_cores
 from vesselflow.sources.port_index import port_sites
 from vesselflow.storage.table import file_stream
 
@@ -44,8 +43,9 @@ class Recording:
 
     @property
     def archives(self) -> DataFrame:
-        """Downloaded zip archives, spread out so that all cores can unpack them."""
-        return over_all_cores(self._table("ais_archives", schemas.ARCHIVE), "archive_name")
+        """Downloaded zip archives, spread out because unpacking costs more than their size suggests."""
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._table("ais_archives", schemas.ARCHIVE).repartition(n_tasks, "archive_name")
 
     @property
     def sector_requests(self) -> DataFrame:
