@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vesselflow.functions import grid
 from vesselflow.functions.grid import CELL
 from vesselflow.functions.numbers import sum_or_zero
+from vesselflow.models.features import SPEEDS
 from vesselflow.operators.ranking import top_per_group, with_rank
 from vesselflow.plans.scoring import EVALUATED
 from vesselflow.storage.definitions import PORT_PRESENCE, SPEED_SCORES, TRAFFIC, TRAJECTORIES
@@ -17,9 +18,11 @@ from vesselflow.storage.table import TableSpec
 MAP_CELLS = 3000
 RANKED_PORTS = 12
 
+_PORT = ("port_name", "country")
+
 
 class Dashboard:
-    """With a ``day``, only that day's partition of each product is listed and read."""
+    """With a ``day``, only that day's partitions are read, and rows come in display order."""
 
     def __init__(self, lake: Lake, day: date | None = None):
         self.lake = lake
@@ -47,27 +50,28 @@ class Dashboard:
         """The ``k`` cells with the most positions, with their centres."""
         cells = self._read(TRAFFIC).groupBy("event_day", *CELL).agg(F.sum("n_positions").alias("n_positions"))
         top = top_per_group(cells, ["event_day"], [F.desc("n_positions"), *CELL], k, CELL, "cell_rank")
-        centred = top.withColumns(grid.cell_centre())
+        centred = self._displayed(top, "cell_rank").withColumns(grid.cell_centre())
         return centred.select("event_day", *CELL, "centre_lat", "centre_lon", "n_positions")
 
     def port_ranking(self, k: int = RANKED_PORTS) -> DataFrame:
         """The ``k`` ports with the most vessels, with a label for the chart."""
-        port = ["port_name", "country"]
         # Presence holds one row per vessel and port, so counting rows counts distinct vessels.
-        visited = self._read(PORT_PRESENCE).groupBy("event_day", *port).agg(F.count("*").alias("n_vessels"))
-        top = top_per_group(visited, ["event_day"], [F.desc("n_vessels"), *port], k, port, "port_rank")
+        visited = self._read(PORT_PRESENCE).groupBy("event_day", *_PORT).agg(F.count("*").alias("n_vessels"))
+        top = top_per_group(visited, ["event_day"], [F.desc("n_vessels"), *_PORT], k, _PORT, "port_rank")
         dot = F.lit(" · ")
         label = F.concat(F.format_string("%02d", "port_rank"), dot, "port_name", dot, "country")
-        return top.select("event_day", "port_rank", *port, label.alias("display_label"), "n_vessels")
+        return self._displayed(top, "port_rank").select(
+            "event_day", "port_rank", *_PORT, label.alias("display_label"), "n_vessels"
+        )
 
     def vessels_in_port(self) -> DataFrame:
         """All vessels seen near ports, those with the most positions first."""
         order = [F.desc("n_positions"), "port_name", "mmsi", "country"]
-        return with_rank(self._read(PORT_PRESENCE), ["event_day"], order).select(
+        ranked = with_rank(self._read(PORT_PRESENCE), ["event_day"], order)
+        return self._displayed(ranked, "rank").select(
             "event_day",
             F.col("rank").cast("int").alias("list_rank"),
-            "port_name",
-            "country",
+            *_PORT,
             "mmsi",
             "first_time",
             "last_time",
@@ -77,14 +81,18 @@ class Dashboard:
     def alerts(self) -> DataFrame:
         """The speed alerts, worst first, rounded for display."""
         flagged = self._read(SPEED_SCORES).where("is_anomaly")
-        return with_rank(flagged, ["event_day"], [F.desc("score"), "mmsi"]).select(
+        ranked = with_rank(flagged, ["event_day"], [F.desc("score"), "mmsi"])
+        return self._displayed(ranked, "rank").select(
             "event_day",
             "mmsi",
             F.col("rank").cast("int").alias("alert_rank"),
-            *(F.round(speed, 2).alias(speed) for speed in ("mean_sog", "track_knots", "speed_gap")),
+            *(F.round(speed, 2).alias(speed) for speed in SPEEDS),
             F.round("score", 5).alias("score"),
             "model_version",
         )
 
     def _read(self, product: TableSpec) -> DataFrame:
         return self.lake[product].read([self.day] if self.day else None)
+
+    def _displayed(self, rows: DataFrame, rank: str) -> DataFrame:
+        return rows.orderBy(rank) if self.day else rows
