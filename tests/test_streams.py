@@ -21,6 +21,7 @@ from tests.support import assert_same_rows, data_files, run_sql, stopped_before_
 from vesselflow.operators import skew
 from vesselflow.queries import cleaning_sql, live_sql
 from vesselflow.sources.landing import batch_folder
+from vesselflow.storage.catalog import Catalog
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, METRICS, QUARANTINE, RAW
 from vesselflow.streaming import latest, occupancy, sessions, timely
 from vesselflow.streaming.gate import QualityGate, batch_balances
@@ -67,6 +68,15 @@ def test_ingestion_reads_each_name_once_across_a_stop(lake):
     assert metrics == [(1, 1, 0, 0, 2), (2, 1, 1, 2, 4), (10, 1, 1, 4, 4)]
 
 
+def test_the_raw_table_can_be_declared_after_the_stream_has_written_to_it(spark, lake):
+    land(lake, 7, {"a.csv": csv_file(csv_line(ALPHA))})
+    ingest(lake)
+    catalog = Catalog(lake)
+    catalog.register(RAW)
+    assert tuples(spark.table(catalog.table_name(RAW)), "mmsi", "batch_no") == [(ALPHA, 7)]
+    assert all(column.description for column in spark.catalog.listColumns(catalog.table_name(RAW)))
+
+
 def test_gate_recovers_from_a_stop_before_each_of_its_writes(lake, inbox, odd_dir, monkeypatch):
     monkeypatch.setattr(skew, "FLOOD_ROWS", 30)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 150)

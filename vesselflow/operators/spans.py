@@ -43,7 +43,7 @@ def _searched_spans(places: DataFrame, keys: list[str]) -> DataFrame:
     """Branch and bound over ever smaller boxes around the places.
 
     Two boxes stay paired only while they could hold places farther apart than the best pair found
-    so far. Places in no such box drop out, which after the first pass is nearly all of them.
+    so far. Places in no such box drop out, which for a compact group is soon nearly all of them.
     """
     points = materialize(places.select(*keys, "lat", "lon", F.lit("").alias("box")))
     boxes = materialize(_boxes(points, keys))
@@ -57,7 +57,8 @@ def _searched_spans(places: DataFrame, keys: list[str]) -> DataFrame:
         pairs = _child_pairs(open_pairs, boxes, keys)
         found = pairs.select(*keys, F.col("at_least_km").alias("max_apart_km")).unionByName(best)
         best = materialize(found.groupBy(keys).agg(F.max("max_apart_km").alias("max_apart_km")))
-        promising = pairs.join(best, keys).where(F.col("at_most_km") > F.col("max_apart_km") + SLACK_KM)
+        could_win = F.col("at_most_km") > F.col("max_apart_km") + SLACK_KM
+        promising = pairs.join(broadcast_if_few(best), keys).where(could_win)
         open_pairs = materialize(promising.select(*keys, "a", "b"))
     return best
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from vesselflow.schemas import BOOLEAN, INT, STRING, column
 from vesselflow.session import small_frame
+from vesselflow.storage.folders import Folder
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import TableSpec
 
@@ -82,12 +83,17 @@ class Catalog:
         )
 
     def _create(self, spec: TableSpec) -> None:
+        name, folder = self.table_name(spec), self.lake[spec].folder.create()
         partitioning = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        # Over the files of a streaming sink Spark would discard the declared columns, so the table
+        # is declared on an empty folder and then pointed at its own.
+        empty = Folder(self.spark, f"{self.lake.root}/empty").create()
         self.spark.sql(
-            f"CREATE TABLE {self.table_name(spec)} ({spec.schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(self.lake[spec].folder.create().path)} "
-            f"COMMENT {_quoted(spec.comment)} TBLPROPERTIES ({self._properties()})"
+            f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_quoted(empty.path)} COMMENT {_quoted(spec.comment)} "
+            f"TBLPROPERTIES ({self._properties()})"
         )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder.path)}")
 
     def _document(self, spec: TableSpec) -> None:
         name = self.table_name(spec)
