@@ -106,7 +106,7 @@ def port_index() -> pa.Table:
 
 
 def odd_messages() -> list[dict]:
-    """Sound tracks, and on top of them every fault, conflicting copies, antipodes and a flood."""
+    """Sound tracks, and on top of them every fault, conflicts, antipodes, odd clocks and a flood."""
     draw = random.Random(7)
     sound = _sound_tracks(draw)
     rows = sound + [{**row, "lat": 0.0, "lon": 0.0} for row in draw.sample(sound, 3)]
@@ -119,6 +119,8 @@ def odd_messages() -> list[dict]:
     for _ in range(40):
         rows.append(message(CHARLIE, at(9), 9, lat=draw.uniform(-80, 80), lon=draw.uniform(-180, 180)))
     rows += [message(BRAVO, at(9, 2 + side), 9, lat=10.0 * side, lon=90.0 * side) for side in (1, -1)]
+    rows += [message(ALPHA, at(10, 0, seconds), 10, lon=seconds) for seconds in (-0.5, -0.25, 0, 0.25, 600)]
+    rows.append(message(ALPHA, datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC), 10))
     rows += draw.sample(rows, 60) + [sound[100]] * 700
     draw.shuffle(rows)
     return rows

@@ -94,7 +94,8 @@ def textbook_scores(training: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def test_sample_is_the_head_of_each_window_in_hash_order(spark, odd_dir):
     def hash_order(key: tuple[date, str]) -> tuple:
-        seed = xxhash.xxh64_intdigest((key[0] - date(1970, 1, 1)).days.to_bytes(4, "little"), 42)
+        day_bytes = (key[0] - date(1970, 1, 1)).days.to_bytes(4, "little", signed=True)
+        seed = xxhash.xxh64_intdigest(day_bytes, 42)
         return int.from_bytes(xxhash.xxh64_digest(key[1].encode(), seed), signed=True), *key
 
     vessel_days = tuples(run_sql(anomalies_sql.SPEED_FEATURES, odd_dir), "event_day", "mmsi", "track_knots")

@@ -3,7 +3,6 @@
 import argparse
 import importlib
 import logging
-import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -59,7 +58,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land, ingest, validate, publish and score one day."""
     lake, job_day = Lake(spark, args.lake), daily.resolve_job_day(args.day, args.anchor, args.started_on)
     if args.archives:
-        archives = read_archive_folder(spark, *posixpath.split(job_day.strftime(args.archives)))
+        archives = read_archive_folder(spark, job_day.strftime(args.archives))
         report_unusable(daily.land_new_archives(lake, archives))
     daily.run_daily(lake, job_day, with_hexagons=args.hexagons)
     if args.database:
@@ -138,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("day", help=f"ISO date, or {daily.AUTO} to replay one archive day per day")
     run.add_argument("--anchor", type=date.fromisoformat, help="date on which the replay began")
     run.add_argument("--started-on", type=date.fromisoformat, help="date of this run's first attempt")
-    run.add_argument("--archives", help="folder/pattern of zip files to land; %%Y, %%m, %%d give the day")
+    run.add_argument("--archives", help="folder or glob of zip files to land; %%Y, %%m, %%d give the day")
 
     backfill = command("backfill", _backfill)
     backfill.add_argument("day", type=date.fromisoformat)

@@ -3,6 +3,15 @@
 A point is projected onto its icosahedron face and snapped to that face's lattice. Dividing the
 lattice point down to the coarsest level leaves one direction per resolution; those, turned into
 the frame of the base cell, are the digits of the id.
+
+The working columns, all dropped again:
+
+- ``hex_x``, ``hex_y``, ``hex_z``: the point as a direction in space
+- ``hex_face``, ``hex_frame``: its face, and that face's centre, axes and lattice spacing
+- ``hex_u``, ``hex_v``: the point on the plane of the face
+- ``hex_a``, ``hex_b``: its lattice point, at the resolution reached so far
+- ``hex_slot_<n>``: which of 49 grandchildren the lattice point at resolution n is
+- ``hex_base``, ``hex_turns``: the base cell, and the sixths of a turn into its frame
 """
 
 import math

@@ -1,13 +1,13 @@
 """Acceptance checks on the stored tables."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import utc_day
 from vesselflow.functions.grid import CELL
-from vesselflow.functions.numbers import sum_or_zero
+from vesselflow.operators.totals import side_by_side
 from vesselflow.storage.definitions import (
     ACCEPTED,
     GATE_LEDGER,
@@ -21,13 +21,6 @@ from vesselflow.storage.lake import Lake
 from vesselflow.streaming.gate import STAGE
 
 
-def side_by_side(key: str, **amounts: tuple[DataFrame, Column | str]) -> DataFrame:
-    """Sum one amount from each of several tables per ``key``; a table without the key gives 0."""
-    parts = [rows.select(key, F.lit(amount).alias(name)) for name, (rows, amount) in amounts.items()]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(key).agg(*(sum_or_zero(name).alias(name) for name in amounts))
-
-
 def reconciliation(lake: Lake, raw: DataFrame) -> DataFrame:
     """Per day, where every ``raw`` row went, and whether the products account for all positions."""
     one, n_positions = F.lit(1), F.col("n_positions")

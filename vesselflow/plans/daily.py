@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesselflow.operators.totals import side_by_side
 from vesselflow.plans import publishing, scoring
-from vesselflow.plans.audit import side_by_side
 from vesselflow.sources.archives import CSV_SUFFIX, land_archives
 from vesselflow.sources.landing import batch_folder
 from vesselflow.sources.port_index import sites_of

@@ -10,6 +10,7 @@ from vesselflow.functions.grid import CELL
 from vesselflow.functions.numbers import sum_or_zero
 from vesselflow.models.features import SPEEDS
 from vesselflow.operators.ranking import top_per_group, with_rank
+from vesselflow.operators.totals import stacked
 from vesselflow.plans.scoring import EVALUATED
 from vesselflow.storage.definitions import PORT_PRESENCE, SPEED_SCORES, TRAFFIC, TRAJECTORIES
 from vesselflow.storage.lake import Lake
@@ -30,12 +31,10 @@ class Dashboard:
 
     def kpis(self) -> DataFrame:
         """Positions, vessels, vessels evaluated and alerts; zeros for a chosen day without data."""
-        figures = (
-            self._read(TRAFFIC)
-            .select("event_day", "n_positions")
-            .unionByName(self._read(TRAJECTORIES).select("event_day", F.lit(1).alias("n_vessels")), True)
-            .unionByName(self._read(SPEED_SCORES).select("event_day", "eval_state", "is_anomaly"), True)
-        )
+        positions = self._read(TRAFFIC).select("event_day", "n_positions")
+        vessels = self._read(TRAJECTORIES).select("event_day", F.lit(1).alias("n_vessels"))
+        scores = self._read(SPEED_SCORES).select("event_day", "eval_state", "is_anomaly")
+        figures = stacked(positions, vessels, scores)
         totals = [
             sum_or_zero("n_positions").alias("n_positions"),
             sum_or_zero("n_vessels").alias("n_vessels"),

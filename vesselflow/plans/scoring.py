@@ -26,7 +26,7 @@ from vesselflow.storage.lake import Lake
 
 log = logging.getLogger(__name__)
 
-# States of a vessel-day: scored, no model for its day yet, or a track too short to judge.
+# States of a vessel-day: scored, no model for its day yet, or a track too short to score.
 EVALUATED = "evaluado"
 NO_HISTORY = "sin_historial"
 SHORT_TRACK = "traza_insuficiente"

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vesselflow.operators.totals import side_by_side
 from vesselflow.plans import audit, daily, publishing
 from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Products, Publication
 from vesselflow.plans.setup import load_ports
@@ -53,7 +54,7 @@ def gold_publish_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     before, after = before_and_after_newest(recording)
     _publish_up_to_latest(lake, before, products)
     marks = _control_marks(lake, _publish_up_to_latest(lake, after, products))
-    stored = audit.side_by_side(
+    stored = side_by_side(
         "event_day",
         n_vessels=(lake[TRAJECTORIES].read(), F.lit(1)),
         n_positions=(lake[TRAFFIC].read(), F.col("n_positions")),
@@ -69,7 +70,7 @@ def gold_backfill_day(spark: SparkSession, data_dir: str, day: date = BACKFILL_D
     _publish_up_to_latest(lake, before, products)
     backfill = publishing.publish_changed_days(lake, publishing.given_positions(after), day, products)
     marks = _control_marks(lake, backfill)
-    stored = audit.side_by_side(
+    stored = side_by_side(
         "event_day",
         accepted=(after, F.lit(1)),
         published_positions=(lake[TRAJECTORIES].read(), F.col("n_positions")),

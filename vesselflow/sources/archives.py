@@ -57,9 +57,9 @@ class _UnusableArchive(Exception):
     """Its text is the outcome for the manifest."""
 
 
-def read_archive_folder(spark: SparkSession, folder: str, pattern: str = "*.zip") -> DataFrame:
-    """The files in ``folder`` whose name matches ``pattern``, as (archive_name, zip_bytes)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The zip files in a folder, or those that match a glob, as (archive_name, zip_bytes)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
     return files.select(delivered_name().alias("archive_name"), F.col("content").alias("zip_bytes"))
 
 
