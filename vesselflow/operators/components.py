@@ -20,16 +20,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     their results into a much smaller graph, which is solved the same way. Splitting by ranges of
     node ids keeps neighbouring cells together, so even very long chains take few levels.
     """
+    return _label(edges, edges_per_task, max(2, edges.sparkSession.sparkContext.defaultParallelism))
+
+
+def _label(edges: DataFrame, edges_per_task: int, least_tasks: int) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges = materialize(ordered.distinct())
-    n_tasks = math.ceil(edges.count() / edges_per_task)
-    parts = edges.repartitionByRange(n_tasks, "a", "b") if n_tasks > 1 else edges.repartition(1)
+    n_tasks = max(least_tasks, math.ceil(edges.count() / edges_per_task))
+    parts = edges.repartitionByRange(n_tasks, "a", "b")
     roots = materialize(parts.mapInArrow(_contract, "node long, component long"))
-    if n_tasks <= 1:
+    if n_tasks == 1:
         return roots
     labels = roots.groupBy("node").agg(F.min("component").alias("lowest"))
     links = roots.join(labels, "node").where(F.col("component") != F.col("lowest"))
-    merged = connected_components(links.selectExpr("lowest AS a", "component AS b"), edges_per_task)
+    merged = _label(links.selectExpr("lowest AS a", "component AS b"), edges_per_task, least_tasks=1)
     return labels.join(merged.withColumnRenamed("node", "lowest"), "lowest", "left").select(
         "node", F.coalesce("component", "lowest").alias("component")
     )
