@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.feeds import ALPHA, BRAVO, at, frame, june, message, sites
 from tests.support import data_files, stopped_before_writing, tuples
+from vesselflow.functions.clock import day_number
 from vesselflow.operators.positions import accepted_positions
 from vesselflow.plans import audit, publishing
 from vesselflow.plans.daily import resolve_job_day
@@ -25,7 +26,7 @@ def admitted(spark, lake):
 
 def publish(lake, day: int, products: Products = TRAJECTORY_PRODUCT) -> list[int]:
     publication = publishing.publish_job_day(lake, publishing.gate_positions(lake), june(day), products)
-    return [each.day for each in publication.days]
+    return [each - day_number(june(0)) for each in publication.days]
 
 
 def test_late_positions_reopen_their_day_and_resent_copies_do_not(spark, admitted):
@@ -38,7 +39,7 @@ def test_late_positions_reopen_their_day_and_resent_copies_do_not(spark, admitte
     assert publish(admitted, 3) == [1, 3]
     assert publish(admitted, 3) == [3]
     assert untouched <= data_files(admitted[TRAJECTORIES])
-    assert admitted[TRAJECTORIES].days() == [june(1), june(2), june(3)]
+    assert admitted[TRAJECTORIES].days() == [day_number(june(day)) for day in (1, 2, 3)]
     marks = tuples(admitted[PUBLISH_CONTROL].read(), "event_day", "control_batch")
     assert marks == [(june(1), 5), (june(2), 2), (june(3), 3)]
 

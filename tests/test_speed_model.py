@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.feeds import at, june, message, write_recording
 from tests.support import records, run_sql, stopped_before_writing, tuples
-from vesselflow.functions.clock import days_in
+from vesselflow.functions.clock import day_number, days_in
 from vesselflow.models.features import SPEEDS, training_samples
 from vesselflow.models.registry import ModelRegistry, training_sets
 from vesselflow.operators import ranking
@@ -226,7 +226,7 @@ def test_a_backfill_reuses_its_version_and_leaves_the_champion(scored_lake):
     models = registry.models.read().collect()
     assert sorted(model.cutoff_day for model in models) == [june(2), june(3), june(17)]
     assert {json.loads(model.parameters)["seed"] for model in models} == {42}
-    assert registry.champion().cutoff_day == june(17)
+    assert registry.champion().cutoff_day == day_number(june(17))
 
 
 def test_fingerprint_follows_every_speed_but_not_the_order_of_rows(scored_lake):
@@ -259,7 +259,7 @@ def test_days_stay_pending_until_their_revision_is_written(spark, tmp_path):
     control.upsert(control.entries([{"event_day": june(1), "control_batch": 1}]))
     with stopped_before_writing(SCORE_CONTROL):
         scoring.score_changed_days(lake, june(1))
-    assert scoring.score_changed_days(lake, june(1)).days == [june(1)]
+    assert scoring.score_changed_days(lake, june(1)).days == [day_number(june(1))]
     assert scoring.score_changed_days(lake, june(1)).days == []
     assert lake[SPEED_SCORES].read().count() == 1
     with pytest.raises(ValueError, match="never published"):

@@ -1,11 +1,18 @@
-"""UTC calendar arithmetic that does not depend on the session's time zone."""
+"""UTC calendar arithmetic that does not depend on the session's time zone.
+
+Outside Spark a day is its number, because unset clocks send dates that Python's ``date`` cannot
+hold or count from. Functions that take a day accept a ``date`` as well.
+"""
 
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+Day = int | date
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -14,19 +21,35 @@ def utc_day(instant: Column | str = "event_time") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def day_number(day: date) -> int:
-    """Days since 1970, as Spark's ``unix_date`` counts them."""
-    return (day - date(1970, 1, 1)).days
+def day_number(day: Day | str) -> int:
+    """Days since 1970, as Spark's ``unix_date`` counts them; text is read as an ISO date."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
+def day_text(day: Day) -> str:
+    """The ISO date as Spark writes it: a year outside 0 to 9999 has a sign."""
+    year, month, day_of_month = map(int, str(np.datetime64(day, "D")).rsplit("-", 2))
+    return f"{year:{'04' if 0 <= year <= 9999 else '+05'}}-{month:02}-{day_of_month:02}"
+
+
+def day_literal(day: Day | None) -> Column:
+    return F.lit(None if day is None else day_text(day)).cast("date")
+
+
+def collect_with_day_numbers(rows: DataFrame) -> list[Row]:
+    """A few bookkeeping rows, with day numbers in place of their dates."""
+    dates = {name: F.unix_date(name) for name, kind in rows.dtypes if kind == "date"}
+    return rows.withColumns(dates).collect()
 
 
-def days_in(rows: DataFrame) -> list[date]:
+def days_in(rows: DataFrame) -> list[int]:
     """The distinct values of ``event_day``, in order."""
-    return sorted(row.event_day for row in rows.select("event_day").distinct().collect())
+    return sorted(day for (day,) in collect_with_day_numbers(rows.select("event_day").distinct()))
 
 
-def on_days(days: Iterable[date], name: str = "event_day") -> Column:
+def on_days(days: Iterable[Day], name: str = "event_day") -> Column:
     """Whether the date column ``name`` is one of ``days``."""
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    literals = ", ".join(f"DATE '{day_text(day)}'" for day in sorted(days))
     return F.expr(f"{name} IN ({literals})" if literals else "false")
 
 

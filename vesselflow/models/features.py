@@ -1,12 +1,11 @@
 """Inputs of the speed anomaly model, its training windows, and the plain rule it is held against."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import days_in, hours_between, on_days, seconds_between
+from vesselflow.functions.clock import Day, day_number, days_in, hours_between, on_days, seconds_between
 from vesselflow.functions.geo import knots
 from vesselflow.operators.ranking import ranked_percentile, top_per_group, with_rank
 from vesselflow.operators.skew import broadcast_if_few
@@ -43,12 +42,12 @@ def is_eligible() -> Column:
     return F.col("track_knots").isNotNull()
 
 
-def window_before(day: date) -> list[date]:
+def window_before(day: Day) -> range:
     """The days that a model for ``day`` learns from."""
-    return [day - timedelta(days=back) for back in range(WINDOW_DAYS, 0, -1)]
+    return range(day_number(day) - WINDOW_DAYS, day_number(day))
 
 
-def per_scored_day(rows: DataFrame, scored_days: Iterable[date]) -> DataFrame:
+def per_scored_day(rows: DataFrame, scored_days: Iterable[Day]) -> DataFrame:
     """Each row once for every ``scored_day`` whose training window holds it.
 
     Listing the 14 days that follow a row takes the place of a range join.
@@ -59,7 +58,7 @@ def per_scored_day(rows: DataFrame, scored_days: Iterable[date]) -> DataFrame:
 
 
 def training_samples(
-    features: DataFrame, scored_days: Iterable[date], size: int = MAX_SAMPLE_ROWS
+    features: DataFrame, scored_days: Iterable[Day], size: int = MAX_SAMPLE_ROWS
 ) -> DataFrame:
     """A repeatable sample of each training window: its first ``size`` rows in hash order.
 

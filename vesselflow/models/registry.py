@@ -3,7 +3,6 @@
 import hashlib
 import json
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -11,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from vesselflow.functions.clock import Day, collect_with_day_numbers, day_number
 from vesselflow.models import features, forest
 from vesselflow.models.features import (
     BASELINE_FRACTION,
@@ -54,10 +54,10 @@ RECIPE = json.dumps(
 class TrainingSet(NamedTuple):
     """The eligible vessel-days before one cutoff day."""
 
-    cutoff_day: date
+    cutoff_day: int
     train_rows: int
-    train_first_day: date
-    train_last_day: date
+    train_first_day: int
+    train_last_day: int
     fingerprint: str
 
     @property
@@ -65,7 +65,7 @@ class TrainingSet(NamedTuple):
         return f"forest-{self.fingerprint[:16]}"
 
 
-def training_sets(feature_rows: DataFrame, days: Iterable[date]) -> list[TrainingSet]:
+def training_sets(feature_rows: DataFrame, days: Iterable[Day]) -> list[TrainingSet]:
     """The training sets of those ``days`` that have enough history, in order.
 
     Each day's rows are folded into 256 bits that do not depend on their order, so fingerprinting
@@ -73,13 +73,13 @@ def training_sets(feature_rows: DataFrame, days: Iterable[date]) -> list[Trainin
     """
     lanes = [F.bit_xor(F.xxhash64(F.lit(lane), *VESSEL_DAY, *SPEEDS)) for lane in range(4)]
     per_day = feature_rows.where(is_eligible()).groupBy("event_day").agg(F.count("*").alias("n"), *lanes)
-    digests = {row.event_day: row for row in per_day.collect()}
+    digests = {row.event_day: row for row in collect_with_day_numbers(per_day)}
     sets = []
-    for day in sorted(days):
+    for day in sorted(map(day_number, days)):
         window = [digests[earlier] for earlier in window_before(day) if earlier in digests]
         n_rows = sum(row.n for row in window)
         if n_rows >= MIN_TRAINING_ROWS:
-            content = json.dumps([RECIPE, window], default=str)
+            content = json.dumps([RECIPE, window])
             fingerprint = hashlib.sha256(content.encode()).hexdigest()
             sets.append(TrainingSet(day, n_rows, window[0].event_day, window[-1].event_day, fingerprint))
     return sets
@@ -87,18 +87,18 @@ def training_sets(feature_rows: DataFrame, days: Iterable[date]) -> list[Trainin
 
 def version_of(day_column: str, sets: Sequence[TrainingSet]) -> Column:
     """The model version for the day in ``day_column``; null for a day without one."""
-    pairs = ", ".join(f"DATE '{each.cutoff_day}', '{each.model_version}'" for each in sets)
-    return F.expr(f"map({pairs})[{day_column}]" if sets else "CAST(NULL AS STRING)")
+    pairs = ", ".join(f"{each.cutoff_day}, '{each.model_version}'" for each in sets)
+    return F.expr(f"map({pairs})[unix_date({day_column})]" if sets else "CAST(NULL AS STRING)")
 
 
 def _percentiles(
     training: DataFrame, sets: Sequence[TrainingSet], value: Column, fraction: float
-) -> dict[date, float]:
+) -> dict[int, float]:
     """Per cutoff day, the exact percentile of ``value`` over all its training rows."""
     values = training.select("scored_day", value.alias("value"), *VESSEL_DAY)
     largest = max(each.train_rows for each in sets)
     ranked = with_counted_rank(values, ["scored_day"], ["value", *VESSEL_DAY], largest)
-    return dict(ranked.groupBy("scored_day").agg(ranked_percentile("value", fraction)).collect())
+    return dict(collect_with_day_numbers(ranked.groupBy("scored_day").agg(ranked_percentile("value", fraction))))
 
 
 class ModelRegistry:
@@ -111,7 +111,7 @@ class ModelRegistry:
         self.champions = lake[SPEED_CHAMPIONS]
         self._loaded: Forests | None = None
 
-    def train(self, feature_rows: DataFrame, days: Iterable[date]) -> list[TrainingSet]:
+    def train(self, feature_rows: DataFrame, days: Iterable[Day]) -> list[TrainingSet]:
         """See to it that each of ``days`` with enough history has a model, and update the champion.
 
         A training set whose fingerprint is known reuses its stored version.
@@ -129,7 +129,8 @@ class ModelRegistry:
 
     def champion(self) -> Row | None:
         """The promotion in force, with its ``model_version`` and ``cutoff_day``."""
-        return self.champions.read().orderBy(F.desc("promotion_no")).first()
+        latest = self.champions.read().orderBy(F.desc("promotion_no")).limit(1)
+        return next(iter(collect_with_day_numbers(latest)), None)
 
     def score(self, feature_rows: DataFrame, versions: Iterable[str]) -> DataFrame:
         """Score eligible rows with their stored ``model_version``, one of ``versions``.

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesselflow.functions.clock import Day
 from vesselflow.operators.totals import side_by_side
 from vesselflow.plans import publishing, scoring
 from vesselflow.sources.archives import CSV_SUFFIX, land_archives
@@ -53,13 +54,14 @@ def run_daily(
     """Take what has landed through every stage. Without a job day, catch up to the latest one."""
     ingest(lake, file_format, job_day)
     QualityGate(lake, job_day).run()
-    if job_day := job_day or publishing.latest_day(publishing.gate_positions(lake)):
-        publish_and_score(lake, job_day, with_hexagons)
-    else:
+    day = job_day or publishing.latest_day(publishing.gate_positions(lake))
+    if day is None:
         log.warning("no valid positions have arrived yet")
+    else:
+        publish_and_score(lake, day, with_hexagons)
 
 
-def publish_and_score(lake: Lake, job_day: date, with_hexagons: bool = False) -> None:
+def publish_and_score(lake: Lake, job_day: Day, with_hexagons: bool = False) -> None:
     """The last two stages. On their own, with a past day, they are a backfill."""
     products = publishing.all_products(sites_of(lake[PORTS].read()), with_hexagons)
     publishing.publish_job_day(lake, publishing.gate_positions(lake), job_day, products)

@@ -3,14 +3,22 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import days_in, on_days, utc_day
+from vesselflow.functions.clock import (
+    Day,
+    collect_with_day_numbers,
+    day_literal,
+    day_number,
+    day_text,
+    days_in,
+    on_days,
+    utc_day,
+)
 from vesselflow.operators import hexagons, ports, tracks, traffic
 from vesselflow.session import materialize, run_together
 from vesselflow.storage.definitions import (
@@ -39,13 +47,13 @@ class Publication(NamedTuple):
     """One publishing run and the days that it wrote."""
 
     publication_id: str
-    days: list[date]
+    days: list[int]
 
 
 class PositionSource(NamedTuple):
     """Where publishing finds positions, and per ``event_day`` the highest ``batch_no`` among them."""
 
-    of_days: Callable[[Sequence[date]], DataFrame]
+    of_days: Callable[[Sequence[Day]], DataFrame]
     marks: DataFrame
 
 
@@ -83,7 +91,7 @@ def all_products(sites: DataFrame, with_hexagons: bool = False) -> Products:
     return {**TRAJECTORY_PRODUCT, **presence_product(sites), **TRAFFIC_PRODUCT, **on_hexagons}
 
 
-def publish_days(lake: Lake, positions: DataFrame, days: Sequence[date], products: Products) -> None:
+def publish_days(lake: Lake, positions: DataFrame, days: Sequence[Day], products: Products) -> None:
     """Replace ``days`` in every product by what their ``positions`` give, even if that is nothing."""
     writes = [
         partial(lake[spec].upsert_and_clear, derive(positions), days) for spec, derive in products.items()
@@ -98,44 +106,44 @@ def publish_history(lake: Lake, positions: DataFrame, products: Products) -> Non
     publish_days(lake, positions, [] if is_first else days_in(positions), products)
 
 
-def latest_day(source: PositionSource) -> date | None:
+def latest_day(source: PositionSource) -> int | None:
     return max(days_in(source.marks), default=None)
 
 
-def changed_days(marks: DataFrame, control: DataFrame, job_day: date) -> DataFrame:
+def changed_days(marks: DataFrame, control: DataFrame, job_day: Day) -> DataFrame:
     """The days up to the job day that are unpublished, have late positions or are the job day."""
     is_due = F.col("control_batch").isNull() | (F.col("batch_no") > F.col("control_batch"))
     return (
-        marks.where(F.col("event_day") <= job_day)
+        marks.where(F.col("event_day") <= day_literal(job_day))
         .join(control.select("event_day", "control_batch"), "event_day", "left")
-        .where(is_due | (F.col("event_day") == job_day))
+        .where(is_due | (F.col("event_day") == day_literal(job_day)))
         .select("event_day", F.col("batch_no").alias("control_batch"))
     )
 
 
 def publish_changed_days(
-    lake: Lake, source: PositionSource, job_day: date, products: Products
+    lake: Lake, source: PositionSource, job_day: Day, products: Products
 ) -> Publication:
     """Publish what changed up to ``job_day``; later days stay as they are.
 
     The control marks are written last, so a run that stops earlier is simply done again.
     """
     control = lake[PUBLISH_CONTROL]
-    due = changed_days(source.marks, control.read(), job_day).collect()
+    due = collect_with_day_numbers(changed_days(source.marks, control.read(), job_day))
     publication = Publication(uuid.uuid4().hex, sorted(row.event_day for row in due))
     if due:
         publish_days(lake, source.of_days(publication.days), publication.days, products)
         run = {"publication_id": publication.publication_id, "job_day": job_day}
         control.upsert(control.entries({**row.asDict(), **run} for row in due))
-    log.info("published %d days up to %s", len(due), job_day)
+    log.info("published %d days up to %s", len(due), day_text(job_day))
     return publication
 
 
-def publish_job_day(lake: Lake, source: PositionSource, job_day: date, products: Products) -> Publication:
+def publish_job_day(lake: Lake, source: PositionSource, job_day: Day, products: Products) -> Publication:
     """As ``publish_changed_days``, but a job day without positions is an error."""
     publication = publish_changed_days(lake, source, job_day, products)
-    if job_day not in publication.days:
-        raise ValueError(f"no valid positions on {job_day}: check the landing folder and the metrics")
+    if day_number(job_day) not in publication.days:
+        raise ValueError(f"no valid positions on {day_text(job_day)}: check the landing folder and the metrics")
     return publication
 
 

@@ -3,14 +3,13 @@
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import days_in, on_days
+from vesselflow.functions.clock import Day, collect_with_day_numbers, day_number, day_text, days_in, on_days
 from vesselflow.models.features import WINDOW_DAYS, is_eligible, speed_features, window_before
 from vesselflow.models.registry import MODELS_PER_PASS, RECIPE, ModelRegistry, TrainingSet, version_of
 from vesselflow.session import materialize
@@ -36,22 +35,22 @@ class Scoring(NamedTuple):
     """One scoring run and the days that it wrote."""
 
     scoring_id: str
-    days: list[date]
+    days: list[int]
 
 
-def features_for(lake: Lake, days: Iterable[date]) -> DataFrame:
+def features_for(lake: Lake, days: Iterable[Day]) -> DataFrame:
     """Features of ``days`` and of their training windows, computed once for the steps ahead."""
-    needed = {each for day in days for each in (day, *window_before(day))}
+    needed = {each for day in days for each in (day_number(day), *window_before(day))}
     return materialize(speed_features(lake[TRAJECTORIES].read(needed)))
 
 
-def score_days(lake: Lake, days: Iterable[date]) -> None:
+def score_days(lake: Lake, days: Iterable[Day]) -> None:
     """Replace the scores of ``days``, each with a model learned from the days before it."""
     registry = ModelRegistry(lake)
-    for some in batched(sorted(days), MODELS_PER_PASS):
+    for some in batched(sorted(map(day_number, days)), MODELS_PER_PASS):
         features = features_for(lake, some)
         if missing := sorted(set(some) - set(days_in(features))):
-            raise ValueError(f"no trajectories on {missing[0]}: publish that day first")
+            raise ValueError(f"no trajectories on {day_text(missing[0])}: publish that day first")
         sets = registry.train(features, some)
         scores = _assessed(features.where(on_days(some)), sets, registry)
         lake[SPEED_SCORES].replace_days(scores, some)
@@ -74,7 +73,7 @@ def _assessed(features: DataFrame, sets: Sequence[TrainingSet], registry: ModelR
     return registry.score(rows.where(F.col("eval_state") == EVALUATED), versions).unionByName(unscored)
 
 
-def evaluate_days(lake: Lake, days: Sequence[date]) -> None:
+def evaluate_days(lake: Lake, days: Sequence[Day]) -> None:
     """Store coverage and alert counts of ``days`` beside those of the plain speed threshold."""
     baselines = lake[SPEED_MODELS].read().select("model_version", "baseline_sog")
     is_evaluated = F.col("eval_state") == EVALUATED
@@ -114,14 +113,14 @@ def revisions(publish_control: DataFrame) -> DataFrame:
     )
 
 
-def score_changed_days(lake: Lake, job_day: date) -> Scoring:
+def score_changed_days(lake: Lake, job_day: Day) -> Scoring:
     """Score every published day whose revision differs from the one it was last scored at.
 
     Revisions are written after their scores, so a restart picks up the days still pending.
     """
     control = lake[SCORE_CONTROL]
     current = revisions(lake[PUBLISH_CONTROL].read())
-    pending = current.join(control.read(), ["event_day", "revision"], "anti").collect()
+    pending = collect_with_day_numbers(current.join(control.read(), ["event_day", "revision"], "anti"))
     scoring = Scoring(uuid.uuid4().hex, sorted(row.event_day for row in pending))
     for some in batched(sorted(pending), MODELS_PER_PASS):
         days = [row.event_day for row in some]
@@ -129,7 +128,7 @@ def score_changed_days(lake: Lake, job_day: date) -> Scoring:
         evaluate_days(lake, days)
         control.upsert(control.entries({**row.asDict(), "scoring_id": scoring.scoring_id} for row in some))
     if not control.days([job_day]):
-        raise ValueError(f"{job_day} was never published")
+        raise ValueError(f"{day_text(job_day)} was never published")
     log.info("scored %d days", len(pending))
     return scoring
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselflow.functions.clock import days_in
+from vesselflow.functions.clock import day_literal, days_in
 from vesselflow.models import features
 from vesselflow.models.registry import ModelRegistry, version_of
 from vesselflow.operators.tracks import VESSEL_DAY, trajectories
@@ -22,7 +22,7 @@ def speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day, the repeatable sample of earlier vessel-days from which its trees draw."""
+    """For each day, a repeatable sample of at most 30,000 vessel-days from its training window."""
     rows = materialize(speed_features(spark, data_dir))
     return features.training_samples(rows, days_in(rows)).select("scored_day", *VESSEL_DAY, "sample_rank")
 
@@ -51,7 +51,7 @@ def speed_anomaly_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, last = Lake.scratch(spark), scoring.Scoring("", [])
     for positions in before_and_after_newest(Recording(spark, data_dir)):
         source = publishing.given_positions(positions)
-        if job_day := publishing.latest_day(source):
+        if (job_day := publishing.latest_day(source)) is not None:
             publishing.publish_job_day(lake, source, job_day, TRAJECTORY_PRODUCT)
             last = scoring.score_changed_days(lake, job_day)
     stored = lake[SPEED_SCORES].read().groupBy("event_day").agg(F.count("*").alias("n_rows"))
@@ -68,7 +68,7 @@ def speed_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = registry.train(rows, days)
     registry.train(rows, [each.cutoff_day for each in sets[:1]])
     champion = registry.champion()
-    is_champion = F.col("event_day") == F.lit(champion and champion.cutoff_day)
+    is_champion = F.col("event_day") == day_literal(champion and champion.cutoff_day)
     return (
         rows.select("event_day")
         .distinct()

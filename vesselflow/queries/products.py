@@ -38,7 +38,7 @@ def gold_cell_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_up_to_latest(lake: Lake, positions: DataFrame, products: Products) -> Publication | None:
     source = publishing.given_positions(positions)
     job_day = publishing.latest_day(source)
-    return publishing.publish_job_day(lake, source, job_day, products) if job_day else None
+    return None if job_day is None else publishing.publish_job_day(lake, source, job_day, products)
 
 
 def _control_marks(lake: Lake, last_run: Publication | None) -> DataFrame:

@@ -3,14 +3,13 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from vesselflow.functions.clock import on_days
+from vesselflow.functions.clock import Day, day_number, day_text, on_days
 from vesselflow.session import small_frame
 from vesselflow.storage.folders import Folder
 
@@ -56,15 +55,15 @@ class Table:
         self.folder = Folder(spark, f"{root}/{spec.name}")
         self.path = self.folder.path
 
-    def days(self, among: Iterable[date] | None = None) -> list[date]:
+    def days(self, among: Iterable[Day] | None = None) -> list[int]:
         """The days that have a partition, from the folder names alone."""
         return _days_named(self.folder.names(_day_pattern(among)))
 
-    def days_of_run(self, run_no: int) -> list[date]:
+    def days_of_run(self, run_no: int) -> list[int]:
         """The days to which one stream run added rows."""
         return _days_named(self.folder.names(f"{DAY}=*/{RUN}={run_no}"))
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """The table, or only ``days`` of it, in which case no other folder is even listed."""
         if days is None:
             paths = [self.path] if self.folder.exists() else []
@@ -101,12 +100,12 @@ class Table:
         """Add what one stream run produced. A replayed run replaces its own partitions."""
         self.upsert(rows.withColumn(RUN, F.lit(run_no).cast("long")), layout)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Make ``days`` hold exactly their ``rows``, or nothing, and touch no other day."""
         if days := sorted(days):
             self.upsert_and_clear(rows.where(on_days(days)), days)
 
-    def upsert_and_clear(self, rows: DataFrame, days: Sequence[date], layout: Layout | None = None) -> None:
+    def upsert_and_clear(self, rows: DataFrame, days: Sequence[Day], layout: Layout | None = None) -> None:
         """As ``upsert``, and those of ``days`` that get no row become empty."""
         files = f"{_day_pattern(days)}/part-*"
         before = self.folder.names(files)
@@ -120,7 +119,7 @@ class Table:
         self,
         label: str,
         rows: Callable[[], DataFrame],
-        days: Sequence[date] = (),
+        days: Sequence[Day] = (),
         layout: Layout | None = None,
     ) -> None:
         """Upsert rows that are computed from the table itself; ``days`` without rows become empty.
@@ -174,19 +173,19 @@ class Table:
     def _journal(self) -> Folder:
         return Folder(self.spark, f"{self.path}.rewrites")
 
-    def _day_folder(self, day: date) -> Folder:
-        return self.folder / f"{DAY}={day.isoformat()}"
+    def _day_folder(self, day: Day) -> Folder:
+        return self.folder / f"{DAY}={day_text(day)}"
 
 
-def _day_pattern(days: Iterable[date] | None) -> str:
+def _day_pattern(days: Iterable[Day] | None) -> str:
     """Glob for the partition folders of ``days``, or of all days."""
-    return f"{DAY}=*" if days is None else f"{DAY}={{{','.join(day.isoformat() for day in days)}}}"
+    return f"{DAY}=*" if days is None else f"{DAY}={{{','.join(map(day_text, days))}}}"
 
 
-def _days_named(paths: Iterable[str]) -> list[date]:
+def _days_named(paths: Iterable[str]) -> list[int]:
     """The days of the partitions that ``paths`` lie in; the partition of undated rows has none."""
     values = {path.split("/")[0].removeprefix(f"{DAY}=") for path in paths}
-    return sorted(date.fromisoformat(value) for value in values if value[:1].isdigit())
+    return sorted(day_number(value) for value in values if value[-1].isdigit())
 
 
 def _staged_attempt(journal: Folder) -> str | None:

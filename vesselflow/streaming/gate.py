@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
-from vesselflow.functions.clock import day_number, utc_day
+from vesselflow.functions.clock import collect_with_day_numbers, utc_day
 from vesselflow.operators.positions import COPY_ORDER, KEY, candidates, first_copies, rejected_messages
 from vesselflow.operators.skew import in_own_tasks
 from vesselflow.schemas import RECEIVED_MESSAGE
@@ -68,20 +68,20 @@ class QualityGate:
 
     def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
         """Insert the new positions and return the ledger rows, one per batch and event day."""
-        tallies = _tally(messages).collect()
+        tallies = collect_with_day_numbers(_tally(messages))
         day_sizes = Counter()
         for tally in tallies:
             if tally.valid_rows:
                 day_sizes[tally.event_day] += tally.valid_rows
         self._insert(messages, day_sizes, run_no)
         stored = self.lake[ACCEPTED].read(day_sizes).where(F.col("run_no") == run_no)
-        counts = stored.groupBy("batch_no", "event_day").count().collect()
+        counts = collect_with_day_numbers(stored.groupBy("batch_no", "event_day").count())
         inserted = Counter({(batch_no, day): n_rows for batch_no, day, n_rows in counts})
         return self.lake[GATE_LEDGER].entries(
             {**each.asDict(), "keys_inserted": inserted[each.batch_no, each.event_day]} for each in tallies
         )
 
-    def _insert(self, messages: DataFrame, day_sizes: Counter[date], run_no: int) -> None:
+    def _insert(self, messages: DataFrame, day_sizes: Counter[int], run_no: int) -> None:
         """Store the keys that no earlier run has; only the days in ``messages`` are touched.
 
         One shuffle both brings copies together and forms the files, each vessel's day in one.
@@ -90,8 +90,7 @@ class QualityGate:
         # Rows of this very run are left out, or its replay would find nothing new and erase them.
         earlier = accepted.read(day_sizes).where(F.col("run_no") < run_no)
         new = candidates(messages, _SURVIVOR_ORDER).join(earlier, list(KEY), "anti")
-        sizes = {day_number(day): n_rows for day, n_rows in day_sizes.items()}
-        files = in_own_tasks(new, F.unix_date("event_day"), sizes, F.xxhash64("mmsi"))
+        files = in_own_tasks(new, F.unix_date("event_day"), day_sizes, F.xxhash64("mmsi"))
         survivors = first_copies(files, _SURVIVOR_ORDER, ("event_day", "mmsi", "event_time", "task"))
         accepted.write_run(survivors, run_no, as_partitioned)
 

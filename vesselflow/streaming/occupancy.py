@@ -4,8 +4,6 @@ No message is too late to count, so no watermark could ever close a window. The
 a table of hourly sightings, and a run recounts only the days on which its windows start.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,13 +58,13 @@ def occupancy(sightings: DataFrame) -> DataFrame:
 
 def track_port_occupancy(lake: Lake, messages: DataFrame, sites: DataFrame) -> None:
     """Join the stream's new rows with the ports and update the windows that they fall in."""
-    sightings, one_day = lake[PORT_SIGHTINGS], timedelta(days=1)
+    sightings = lake[PORT_SIGHTINGS]
 
     def update(rows: DataFrame, run_no: int) -> None:
         sightings.write_run(hourly_sightings(rows), run_no)
         touched = set(sightings.days_of_run(run_no))
-        days = touched | {day - one_day for day in touched}
-        in_their_windows = sightings.read(days | {day + one_day for day in days})
+        days = touched | {day - 1 for day in touched}
+        in_their_windows = sightings.read(days | {day + 1 for day in days})
         lake[PORT_OCCUPANCY].replace_days(occupancy(in_their_windows), days)
 
     rows = near_ports(valid_messages(messages), sites).select("port", "mmsi", "event_time")

@@ -5,7 +5,6 @@ still extend a session or merge two, so sessions live in a table, filed under th
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,7 +93,7 @@ def track_sessions(lake: Lake, messages: DataFrame) -> None:
         )
         instants.write_run(heard, run_no)
         of_this_run = instants.read(days).where(F.col("run_no") == run_no)
-        reachable = [day for day in sessions.days() if day >= min(days) - timedelta(days=1)]
+        reachable = [day for day in sessions.days() if day >= min(days) - 1]
         sessions.rewrite(
             f"run-{run_no}", lambda: extend_sessions(sessions.read(reachable), of_this_run), reachable
         )
