@@ -16,14 +16,15 @@ from tests.support import records, run_sql, stopped_before_writing, tuples
 from vesselflow.functions.clock import day_number, days_in
 from vesselflow.models.features import SPEEDS, training_samples
 from vesselflow.models.registry import ModelRegistry, training_sets
-from vesselflow.operators import ranking
 from vesselflow.plans import scoring
 from vesselflow.plans.dashboard import Dashboard
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT
 from vesselflow.queries import anomalies, anomalies_sql, dashboard
 from vesselflow.queries.replays import published, scored
+from vesselflow.session import materialize
 from vesselflow.sources.recording import Recording
 from vesselflow.storage.definitions import PUBLISH_CONTROL, SCORE_CONTROL, SPEED_EVALUATIONS, SPEED_SCORES
+from vesselflow.storage.lake import Lake
 
 # Three days in a row, and one so late that only the third is still in its training window.
 DAYS, FLEET = (1, 2, 3, 17), 400
@@ -143,10 +144,28 @@ def test_alerts_are_rare_ranked_and_include_the_teleporting_vessel(scored_lake,
     assert 0.005 <= np.mean([row["is_anomaly"] for row in eligible(scores, 2, 3, 17)]) <= 0.04
 
 
-def test_scores_depend_neither_on_later_days_nor_on_how_windows_are_sorted(
-    spark, tmp_path, scores, monkeypatch
-):
-    monkeypatch.setattr(ranking, "SMALL_GROUP_ROWS", 10)
+def test_trees_draw_from_every_part_of_a_large_window(spark, tmp_path):
+    window = spark.range(100_000).select(
+        F.date_add(F.lit(june(1)), (F.col("id") % 5).cast("int")).alias("event_day"),
+        F.format_string("%09d", "id").alias("mmsi"),
+        *(F.lit(1.0).alias(speed) for speed in SPEEDS),
+    )
+    sample = training_samples(window, [june(6)]).select("mmsi", "sample_rank")
+    # The only difference between rows is that those outside the hash sample report another speed.
+    marked = window.join(sample, "mmsi", "left").withColumn("mean_sog", F.isnull("sample_rank").cast("double"))
+
+    def nodes(name: str, rows) -> list:
+        registry = ModelRegistry(Lake(spark, str(tmp_path / name)))
+        registry.train(materialize(rows), [june(6)])
+        return tuples(registry.trees.read(), "node_no", "n_samples", "tree_no", "split_value")
+
+    grown = nodes("first", marked)
+    assert np.mean([n_samples for node_no, n_samples, *_ in grown if node_no == 3]) == pytest.approx(179, abs=4)
+    assert nodes("again", marked.repartition(3)) == grown
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_scores_depend_neither_on_later_days_nor_on_how_windows_are_sorted(spark, tmp_path, scores):
     folder = write_recording(tmp_path, [row for row in reversed(steady_traffic()) if row["batch_no"] < 3])
     columns = ("event_day", "mmsi", "score", "model_version")
     expected = {tuple(row[name] for name in columns) for row in scores if row["event_day"] < june(3)}
@@ -154,12 +173,31 @@ def test_scores_depend_neither_on_later_days_nor_on_how_windows_are_sorted(
 
 
 def test_kpis_count_the_stored_scores(spark, steady_dir, scores):
-    for day, *figures in dashboard.dashboard_kpis(spark, steady_dir).collect():
+    kpis = sorted(dashboard.dashboard_kpis(spark, steady_dir).collect())
+    assert [row.event_day.day for row in kpis] == list(DAYS)
+    for day, *figures in kpis:
         rows = [row for row in scores if row["event_day"] == day]
         alerts = [row["is_anomaly"] for row in rows if row["is_anomaly"] is not None]
         assert figures == [2 * len(rows), len(rows), len(alerts), sum(alerts)]
 
 
+def test_listed_alerts_are_rounded_and_name_their_version(spark, steady_dir, scores):
+    flagged = {(row["event_day"], row["mmsi"]): row for row in scores if row["is_anomaly"]}
+    alerts = records(dashboard.dashboard_alerts(spark, steady_dir))
+    assert len(alerts) == len(flagged) > 0
+    for alert in alerts:
+        row = flagged[alert["event_day"], alert["mmsi"]]
+        assert alert["model_version"] == row["model_version"]
+        for name, decimals in {**dict.fromkeys(SPEEDS, 2), "score": 5}.items():
+            assert alert[name] == round(alert[name], decimals) == pytest.approx(row[name], abs=0.51 / 10**decimals)
+
+
+def test_evaluation_query_covers_each_day_with_a_model(spark, steady_dir, scores):
+    found = tuples(anomalies.speed_anomaly_evaluation(spark, steady_dir), "event_day", "n_evaluated", "model_alerts")
+    evaluated = {june(day): eligible(scores, day) for day in DAYS[1:]}
+    assert found == [(day, len(rows), sum(row["is_anomaly"] for row in rows)) for day, rows in evaluated.items()]
+
+
 def test_evaluation_compares_the_model_with_the_baseline(scored_lake, scores):
     scoring.evaluate_days(scored_lake, [june(1), june(3)])
     (found,) = records(scored_lake[SPEED_EVALUATIONS].read())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import Day, day_number, days_in, hours_between, on_days, seconds_between
 from vesselflow.functions.geo import knots
-from vesselflow.operators.ranking import ranked_percentile, top_per_group, with_rank
+from vesselflow.operators.ranking import ranked_percentile, with_rank
 from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.operators.tracks import VESSEL_DAY
 
@@ -62,13 +62,14 @@ def training_samples(
 ) -> DataFrame:
     """A repeatable sample of each training window: its first ``size`` rows in hash order.
 
+    It is for inspection and for outside tools; the forests draw from the whole window.
     A row can only make a window's sample if it is among the first of its own day, so days are cut
     down before they are spread over their windows.
     """
     order = [F.xxhash64(*VESSEL_DAY), *VESSEL_DAY]
-    daily = top_per_group(features.where(is_eligible()), ["event_day"], order, size, ["mmsi"], "sample_rank")
+    daily = with_rank(features.where(is_eligible()), ["event_day"], order).where(F.col("rank") <= size)
     place = F.row_number().over(Window.partitionBy("scored_day").orderBy(*order))
-    ranked = per_scored_day(daily, scored_days).withColumn("sample_rank", place)
+    ranked = per_scored_day(daily.select(*features.columns), scored_days).withColumn("sample_rank", place)
     return ranked.where(F.col("sample_rank") <= size)
 
 

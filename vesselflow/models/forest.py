@@ -5,7 +5,7 @@ whatever the data: at most 120 trees of 511 nodes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,23 +26,31 @@ _NODE_COLUMNS = (
 )
 
 
-def grow_forests(samples: DataFrame, n_tasks: int) -> DataFrame:
-    """One forest per ``model_version`` of the training samples, as one row per node.
+def drawn_rows(train_rows: int) -> np.ndarray:
+    """For each tree, the numbers of its rows, drawn without replacement from all training rows."""
+    random, size = np.random.default_rng([SEED, train_rows]), min(ROWS_PER_TREE, train_rows)
+    return np.stack([random.choice(train_rows, size, replace=False) for _ in range(N_TREES)])
 
-    The samples are so small that Spark would put them all in one task, hence ``n_tasks``.
+
+def grow_forests(drawn: DataFrame, train_rows: Mapping[str, int]) -> DataFrame:
+    """One forest per ``model_version``, as one row per node.
+
+    ``drawn`` holds the rows that ``drawn_rows`` names, under their ``row_no``, and ``train_rows``
+    the size of each version's training set.
     """
     inputs = [f"input_{no}" for no in range(len(MODEL_INPUTS))]
 
-    def grow(key: tuple, sample: pa.Table) -> pa.Table:
-        ordered = sample.sort_by("sample_rank")
+    def grow(key: tuple, rows: pa.Table) -> pa.Table:
+        ordered = rows.sort_by("row_no")
         pool = np.column_stack([ordered[name].to_numpy() for name in inputs])
-        nodes = pa.concat_tables(_grow_levels(pool))
+        places = np.searchsorted(ordered["row_no"].to_numpy(), drawn_rows(train_rows[key[0].as_py()]))
+        nodes = pa.concat_tables(_grow_levels(pool[places]))
         return nodes.append_column("model_version", pa.repeat(key[0], len(nodes)))
 
     columns = [F.expr(text).alias(name) for name, text in zip(inputs, MODEL_INPUTS)]
     return (
-        samples.select("model_version", "sample_rank", *columns)
-        .repartition(n_tasks, "model_version")
+        drawn.select("model_version", "row_no", *columns)
+        .repartition(len(train_rows), "model_version")
         .groupBy("model_version")
         .applyInArrow(grow, f"{_NODE_COLUMNS}, model_version string")
     )
@@ -70,6 +78,10 @@ class Forests:
 
         return F.pow(2.0, -relative_depth(self._model_no(), *map(F.expr, MODEL_INPUTS)))
 
+    def release(self) -> None:
+        """Free the executors' copies; a plan that still uses the forests fetches them again."""
+        self._arrays.unpersist()
+
     def _model_no(self) -> Column:
         return F.array_position(F.lit(self.versions), F.col("model_version")) - 1
 
@@ -91,11 +103,10 @@ def _typical_path(n_rows: np.ndarray) -> np.ndarray:
     return np.where(n_rows > 2, 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n, n_rows - 1.0)
 
 
-def _grow_levels(pool: np.ndarray) -> Iterator[pa.Table]:
-    """Grow all trees together, yielding their nodes one depth at a time."""
+def _grow_levels(samples: np.ndarray) -> Iterator[pa.Table]:
+    """Grow all trees together, each from its sample, yielding their nodes one depth at a time."""
     random = np.random.default_rng(SEED)
-    size = min(ROWS_PER_TREE, len(pool))
-    values = pool[np.concatenate([random.choice(len(pool), size, replace=False) for _ in range(N_TREES)])]
+    size, values = samples.shape[1], np.concatenate(samples)
     slot = np.repeat(np.arange(N_TREES) * _NODES_PER_TREE + 1, size)
     depth_limit = math.ceil(math.log2(size))
     for depth in range(depth_limit + 1):

@@ -3,12 +3,13 @@
 import hashlib
 import json
 from collections.abc import Iterable, Sequence
-from functools import partial
-from itertools import batched
+from itertools import accumulate, batched
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vesselflow.functions.clock import Day, collect_with_day_numbers, day_number
 from vesselflow.models import features, forest
@@ -18,13 +19,12 @@ from vesselflow.models.features import (
     SPEEDS,
     is_eligible,
     per_scored_day,
-    training_samples,
     window_before,
 )
-from vesselflow.models.forest import Forests, grow_forests
-from vesselflow.operators.ranking import ranked_percentile, with_counted_rank
+from vesselflow.models.forest import Forests, drawn_rows, grow_forests
+from vesselflow.operators.ranking import ranked_percentile, with_rank
 from vesselflow.operators.tracks import VESSEL_DAY
-from vesselflow.session import run_together
+from vesselflow.session import materialize, small_frame
 from vesselflow.storage.definitions import SPEED_CHAMPIONS, SPEED_MODELS, SPEED_TREES
 from vesselflow.storage.lake import Lake
 
@@ -45,21 +45,22 @@ RECIPE = json.dumps(
         "features": features.MODEL_INPUTS,
         "window_days": features.WINDOW_DAYS,
         "min_training_rows": MIN_TRAINING_ROWS,
-        "max_sample_rows": features.MAX_SAMPLE_ROWS,
     },
     sort_keys=True,
 )
 
 
 class TrainingSet(NamedTuple):
-    """The eligible vessel-days before one cutoff day."""
+    """The eligible vessel-days before one cutoff day; ``day_sizes`` counts them per day, in order."""
 
     cutoff_day: int
-    train_rows: int
-    train_first_day: int
-    train_last_day: int
+    day_sizes: dict[int, int]
     fingerprint: str
 
+    @property
+    def train_rows(self) -> int:
+        return sum(self.day_sizes.values())
+
     @property
     def model_version(self) -> str:
         return f"forest-{self.fingerprint[:16]}"
@@ -77,11 +78,9 @@ def training_sets(feature_rows: DataFrame, days: Iterable[Day]) -> list[Training
     sets = []
     for day in sorted(map(day_number, days)):
         window = [digests[earlier] for earlier in window_before(day) if earlier in digests]
-        n_rows = sum(row.n for row in window)
-        if n_rows >= MIN_TRAINING_ROWS:
-            content = json.dumps([RECIPE, window])
-            fingerprint = hashlib.sha256(content.encode()).hexdigest()
-            sets.append(TrainingSet(day, n_rows, window[0].event_day, window[-1].event_day, fingerprint))
+        if sum(row.n for row in window) >= MIN_TRAINING_ROWS:
+            fingerprint = hashlib.sha256(json.dumps([RECIPE, window]).encode()).hexdigest()
+            sets.append(TrainingSet(day, {row.event_day: row.n for row in window}, fingerprint))
     return sets
 
 
@@ -91,14 +90,35 @@ def version_of(day_column: str, sets: Sequence[TrainingSet]) -> Column:
     return F.expr(f"map({pairs})[unix_date({day_column})]" if sets else "CAST(NULL AS STRING)")
 
 
-def _percentiles(
-    training: DataFrame, sets: Sequence[TrainingSet], value: Column, fraction: float
-) -> dict[int, float]:
-    """Per cutoff day, the exact percentile of ``value`` over all its training rows."""
-    values = training.select("scored_day", value.alias("value"), *VESSEL_DAY)
-    largest = max(each.train_rows for each in sets)
-    ranked = with_counted_rank(values, ["scored_day"], ["value", *VESSEL_DAY], largest)
-    return dict(collect_with_day_numbers(ranked.groupBy("scored_day").agg(ranked_percentile("value", fraction))))
+def training_draws(eligible: DataFrame, sets: Sequence[TrainingSet]) -> DataFrame:
+    """The rows that the trees of each set draw, with ``model_version`` and their ``row_no`` in the set.
+
+    A set's size is known, so row numbers are drawn first and then looked up among the ranked rows
+    of each day. A set draws at most 120 times 256 of them, which bounds the broadcast.
+    """
+    wanted = []
+    for each in sets:
+        numbers = np.unique(drawn_rows(each.train_rows))
+        starts = list(accumulate(each.day_sizes.values(), initial=0))
+        for day, start, own in zip(each.day_sizes, starts, np.split(numbers, np.searchsorted(numbers, starts[1:]))):
+            wanted.append({"model_version": each.model_version, "event_day": day, "start": start, "row_no": own})
+    schema = StructType.fromDDL("model_version string, event_day date, start long, row_no array<long>")
+    places = small_frame(eligible.sparkSession, wanted, schema).withColumn("row_no", F.explode("row_no"))
+    places = places.withColumn("rank", F.col("row_no") - F.col("start") + 1)
+    return with_rank(eligible, ["event_day"], ["mmsi"]).join(F.broadcast(places), ["event_day", "rank"])
+
+
+def _limits(training: DataFrame, score: Column) -> dict[tuple[int, str], float]:
+    """By cutoff day and name, the exact percentiles of the score and of the speed over all training rows."""
+    measures = training.select("scored_day", *VESSEL_DAY, score.alias("score"), "mean_sog")
+    values = materialize(measures).unpivot(["scored_day", *VESSEL_DAY], None, "measure", "value")
+    of_score, of_speed = (ranked_percentile("value", share) for share in (NORMAL_SHARE, BASELINE_FRACTION))
+    limits = (
+        with_rank(values, ["scored_day", "measure"], ["value", *VESSEL_DAY])
+        .groupBy("scored_day", "measure")
+        .agg(F.when(F.col("measure") == "score", of_score).otherwise(of_speed))
+    )
+    return {(day, measure): limit for day, measure, limit in collect_with_day_numbers(limits)}
 
 
 class ModelRegistry:
@@ -173,29 +193,29 @@ class ModelRegistry:
         if len(versions) > MODELS_PER_PASS:
             raise ValueError(f"at most {MODELS_PER_PASS} models can be applied in one pass")
         if self._loaded is None or self._loaded.versions != versions:
+            if self._loaded:
+                self._loaded.release()
             self._loaded = Forests(self.trees.read(), versions)
         return self._loaded
 
     def _fit(self, feature_rows: DataFrame, sets: Sequence[TrainingSet]) -> None:
-        """Trees come from each window's bounded sample; thresholds from all of its rows."""
-        cutoffs, version = [each.cutoff_day for each in sets], version_of("scored_day", sets)
-        samples = training_samples(feature_rows, cutoffs).withColumn("model_version", version)
-        self.trees.upsert(grow_forests(samples, len(sets)))
-        score = self._load(each.model_version for each in sets).anomaly_score()
-        training = per_scored_day(feature_rows.where(is_eligible()), cutoffs)
-        percentiles = partial(_percentiles, training.withColumn("model_version", version), sets)
-        thresholds, baselines = run_together(
-            self.spark,
-            partial(percentiles, score, NORMAL_SHARE),
-            partial(percentiles, F.col("mean_sog"), BASELINE_FRACTION),
-        )
+        """Trees and thresholds both come from all rows of each window."""
+        eligible, sizes = feature_rows.where(is_eligible()), {each.model_version: each.train_rows for each in sets}
+        self.trees.upsert(grow_forests(training_draws(eligible, sets), sizes))
+        training = per_scored_day(eligible, [each.cutoff_day for each in sets])
+        versioned = training.withColumn("model_version", version_of("scored_day", sets))
+        limits = _limits(versioned, self._load(sizes).anomaly_score())
         entries = [
             {
-                **each._asdict(),
                 "model_version": each.model_version,
+                "fingerprint": each.fingerprint,
+                "cutoff_day": each.cutoff_day,
                 "parameters": RECIPE,
-                "score_threshold": thresholds[each.cutoff_day],
-                "baseline_sog": baselines[each.cutoff_day],
+                "train_rows": each.train_rows,
+                "train_first_day": min(each.day_sizes),
+                "train_last_day": max(each.day_sizes),
+                "score_threshold": limits[each.cutoff_day, "score"],
+                "baseline_sog": limits[each.cutoff_day, "mean_sog"],
             }
             for each in sets
         ]

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.session import materialize
 
 Order = Sequence[Column | str]
@@ -13,9 +14,6 @@ Order = Sequence[Column | str]
 # A top list is first drawn from this many random slices of its group, then from their winners.
 TOP_SLICES = 128
 
-# A group that is known to be no larger than this is sorted by a single task.
-SMALL_GROUP_ROWS = 500_000
-
 
 def top_rows(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 in a leading ``rank`` column."""
@@ -60,22 +58,12 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
         )
     )
     return (
-        placed.join(offsets, ["group_key", "slice_no"])
+        placed.join(broadcast_if_few(offsets), ["group_key", "slice_no"])
         .withColumn("rank", F.col("rank") + F.col("shift"))
         .drop("group_key", "slice_no", "shift")
     )
 
 
-def with_counted_rank(rows: DataFrame, by: Sequence[str], order: Order, largest_group: int) -> DataFrame:
-    """As ``with_rank`` for groups that have been counted: in a single shuffle if all are small."""
-    if largest_group > SMALL_GROUP_ROWS:
-        return with_rank(materialize(rows), by, order)
-    group = Window.partitionBy(*by)
-    return rows.withColumns(
-        {"rank": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)}
-    )
-
-
 def ranked_percentile(value: str, fraction: float) -> Column:
     """Aggregate over ``with_rank`` rows: the exact percentile, linearly interpolated.
 
