@@ -17,10 +17,10 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tests.feeds import ALPHA, BRAVO, csv_file, csv_line, port_index, zipped
+from tests.feeds import ALPHA, BRAVO, CHARLIE, csv_file, csv_line, port_index, zipped
 from tests.support import assert_same_rows, recorded_data, records, tuples
 from vesselflow import schemas
-from vesselflow.queries.ingestion import archive_batch_load
+from vesselflow.queries import ingestion
 from vesselflow.sources import replay
 from vesselflow.sources.archives import CHUNK_BYTES, land_archives, load_period
 from vesselflow.sources.csv_feed import HEADER, read_csv_folder
@@ -52,6 +52,8 @@ ODD_LINES = [
     csv_line().replace("2023-06-01T", "2023-06-31T"),
     csv_line().replace("T00", " 00"),
     csv_line() + ",surplus,fields",
+    csv_line(CHARLIE).replace("TERN", '"A,"",B"') + ",x" * 100_000,
+    csv_line(BRAVO, lat="40d", sog="12f").replace("511", "0x1p3"),
     "111111111,2023-06-01T00:00:00,1.5",
     "",
     "  \t",
@@ -90,6 +92,23 @@ def test_malformed_lines_keep_what_can_be_read(spark, tmp_path):
     assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
 
 
+def test_no_line_fails_or_blocks_a_query(spark, tmp_path):
+    lines = [("odd.csv", 1, no, text) for no, text in enumerate([HEADER, *ODD_LINES], start=1)]
+    lines += [("later.csv", 2, 1, HEADER), ("later.csv", 2, 2, csv_line("444444444"))]
+    archives = [("odd.zip", None, zipped({"day.csv": csv_file(*ODD_LINES, lines[-1][-1])}))]
+    spark.createDataFrame(lines, schemas.CSV_LINE).write.parquet(f"{tmp_path}/ais_csv_lines.parquet")
+    spark.createDataFrame(archives, schemas.ARCHIVE).write.parquet(f"{tmp_path}/ais_archives.parquet")
+    expected = parse_lines([HEADER, *ODD_LINES, lines[-1][-1]])
+    for query in (ingestion.csv_folder_read, ingestion.archive_batch_load, ingestion.bronze_stream_ingest):
+        found = query(spark, tmp_path).select(*schemas.MESSAGE.names).toArrow()
+        assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
+    assert tuples(ingestion.landing_to_silver(spark, tmp_path), "mmsi") == [(ALPHA,), (CHARLIE,), ("444444444",)]
+    sizes = tuples(ingestion.bronze_run_metrics(spark, tmp_path), "rows_before", "rows_after")
+    assert sizes == [(0, len(expected) - 1), (len(expected) - 1, len(expected))]
+    manifest = ingestion.archive_unpack_landing(spark, tmp_path)
+    assert tuples(manifest, "archive_name", "outcome", "member_name") == [("odd.zip", "landed", "day.csv")]
+
+
 def test_a_recorded_file_landed_in_parts_reads_back_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "LINES_PER_PART", 5)
     lines = [("a b.csv", 2, no, text) for no, text in enumerate([HEADER, *ODD_LINES], start=1)]
@@ -154,7 +173,7 @@ def test_recorded_archives_load_as_plain_python_reads_them(spark):
         if len(names) == 1:
             lines = re.split(r"\r?\n", members[names[0]].decode())
             expected += [{"archive_name": entry["archive_name"], **row} for row in parse_lines(lines)]
-    found = archive_batch_load(spark, folder).toArrow()
+    found = ingestion.archive_batch_load(spark, folder).toArrow()
     assert_same_rows(found, pa.Table.from_pylist(expected, found.schema))
 
 

@@ -1,8 +1,21 @@
-"""Handling of NaN, infinities and ratios."""
+"""Reading numbers from text, and handling NaN, infinities and ratios."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns keep out what Java would also parse, such as '12d' or hexadecimal.
+_DOUBLE_TEXT = r"\A\s*+(?:[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN)\s*+\z"
+_INT_TEXT = r"\A\s*+[+-]?+[0-9]++\s*+\z"
+
+
+def parsed_double(name: str) -> Column:
+    """The decimal number or NaN in a text column; null for any other text."""
+    return F.when(F.col(name).rlike(_DOUBLE_TEXT), F.col(name).try_cast("double"))
+
+
+def parsed_int(name: str) -> Column:
+    return F.when(F.col(name).rlike(_INT_TEXT), F.col(name).try_cast("int"))
+
 
 def without_nan(name: str) -> Column:
     """NaN as null. Spark orders NaN above every number, so ``NaN > 60`` would otherwise hold."""

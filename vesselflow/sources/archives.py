@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from vesselflow.schemas import LONG, STRING, column
 from vesselflow.session import materialize
-from vesselflow.sources.csv_feed import parsed_line
+from vesselflow.sources.csv_feed import parse_lines
 from vesselflow.sources.landing import LandingWriter, delivered_name, stored_name
 from vesselflow.storage.folders import Folder
 
@@ -97,12 +97,8 @@ def load_period(archives: DataFrame) -> PeriodLoad:
 
     blocks = archives.select("archive_name", "zip_bytes").mapInArrow(unpack, _UNPACKED)
     stored = materialize(blocks.hint("rebalance"))
-    messages = (
-        stored.withColumn("line", F.explode(F.split("text", r"\r?\n")))
-        .where(F.col("line").rlike(r"\S"))
-        .select("archive_name", parsed_line("line").alias("message"))
-        .select("archive_name", "message.*")
-    )
+    lines = stored.select("archive_name", F.explode(F.split("text", r"\r?\n")).alias("line"))
+    messages = parse_lines(lines.where(F.col("line").rlike(r"\S")))
     load = PeriodLoad(messages, messages.count(), report_unusable(stored))
     log.info("loaded %d messages", load.n_rows)
     return load

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselflow.functions.numbers import finite
+from vesselflow.functions.numbers import finite, parsed_double
 from vesselflow.functions.rules import on_globe
 
 # Column titles in the published World Port Index file.
@@ -15,8 +15,6 @@ CSV_TITLES = {
     "longitude": "Longitude",
 }
 
-_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-
 
 def read_port_index_csv(spark: SparkSession, path: str) -> DataFrame:
     """The published catalogue file, every column still text."""
@@ -50,11 +48,5 @@ def sites_of(ports: DataFrame) -> DataFrame:
 
 def _parsed(port_index: DataFrame) -> DataFrame:
     numeric = ["port_number", "latitude", "longitude"]
-    rows = port_index.select(*CSV_TITLES).withColumns({name: _decimal(name) for name in numeric})
+    rows = port_index.select(*CSV_TITLES).withColumns({name: finite(parsed_double(name)) for name in numeric})
     return rows.dropna(subset=numeric)
-
-
-def _decimal(name: str) -> Column:
-    # The pattern keeps out what Java would also parse, such as '12d' or hexadecimal.
-    text = F.trim(name)
-    return finite(F.when(text.rlike(_DECIMAL), text.try_cast("double")))
