@@ -16,13 +16,16 @@ from tests.feeds import (
     message,
     odd_messages,
     sites,
+    write_recording,
 )
 from tests.support import assert_same_rows, data_files, run_sql, stopped_before_writing, tuples
 from vesselflow.operators import skew
-from vesselflow.queries import cleaning_sql, live_sql
+from vesselflow.queries import cleaning_sql, ingestion, live, live_sql
+from vesselflow.schemas import CSV_LINE
 from vesselflow.sources.landing import batch_folder
 from vesselflow.storage.catalog import Catalog
-from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, METRICS, QUARANTINE, RAW
+from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, LANDED_FILES, METRICS, QUARANTINE, RAW
+from vesselflow.storage.lake import Lake
 from vesselflow.streaming import latest, occupancy, sessions, timely
 from vesselflow.streaming.gate import QualityGate, batch_balances
 from vesselflow.streaming.ingest import ingest, run_metrics
@@ -68,6 +71,24 @@ def test_ingestion_reads_each_name_once_across_a_stop(lake):
     assert metrics == [(1, 1, 0, 0, 2), (2, 1, 1, 2, 4), (10, 1, 1, 4, 4)]
 
 
+def test_finished_batch_folders_are_not_listed_again(lake):
+    land(lake, 1, {"a.csv": csv_file(csv_line(ALPHA))})
+    ingest(lake)
+    (Path(batch_folder(lake.landing, 1).removeprefix("file:")) / "stray.csv").write_bytes(csv_file())
+    land(lake, 2, {"b.csv": csv_file(csv_line(BRAVO))})
+    ingest(lake)
+    assert tuples(lake[LANDED_FILES].read(), "file_name") == [("a.csv",), ("b.csv",)]
+
+
+def test_run_metrics_come_from_one_run_per_batch(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    lines = [(name, batch_no, 2, csv_line()) for name, batch_no in (("a.csv", 1), ("a.csv", 4), ("b.csv", 9))]
+    spark.createDataFrame(lines, CSV_LINE).write.parquet(f"{tmp_path}/ais_csv_lines.parquet")
+    found = ingestion.bronze_run_metrics(spark, tmp_path)
+    assert tuples(found, *found.columns) == [(1, 1, 0, 0, 1), (4, 0, 1, 1, 1), (9, 1, 0, 1, 2)]
+    assert [run_no for _, run_no in tuples(run_metrics(lake), "run_at", "run_no")] == [0, 1, 2]
+
+
 def test_the_raw_table_can_be_declared_after_the_stream_has_written_to_it(spark, lake):
     land(lake, 7, {"a.csv": csv_file(csv_line(ALPHA))})
     ingest(lake)
@@ -150,3 +171,14 @@ def test_lateness_limit_sets_rows_aside_and_bounds_the_state(spark, lake, inbox)
     assert tuples(lake[timely.LATE_MESSAGES].read(), "mmsi", "event_time") == [(CHARLIE, at(1))]
     state = spark.read.format("statestore").load(lake.checkpoint(timely.TIMELY_POSITIONS.name))
     assert tuples(state.select("key.event_time"), "event_time") == [(at(9),), (at(10),), (at(300),)]
+
+
+def test_peak_state_follows_the_lateness_limit_not_the_length_of_the_feed(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    one_a_day = [message(ALPHA, at(day), batch_no=day) for day in range(1, 19)]
+    assert live.stream_dedup_within_lateness(spark, write_recording(tmp_path, one_a_day)).count() == 18
+    checkpoint = lake.checkpoint(timely.TIMELY_POSITIONS.name)
+    runs = {run_no for (run_no,) in tuples(lake[timely.TIMELY_POSITIONS].read(), "run_no")}
+    held = [spark.read.format("statestore").option("batchId", no).load(checkpoint).count() for no in runs]
+    assert len(runs) >= 6
+    assert max(held) <= 7

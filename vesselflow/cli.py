@@ -34,10 +34,10 @@ DASHBOARD_VIEWS = {
 }
 
 LIVE_VIEWS = {
-    "hourly": timely.count_hourly_traffic,
-    "latest": latest.track_latest_positions,
-    "occupancy": lambda lake, raw: occupancy.track_port_occupancy(lake, raw, sites_of(lake[PORTS].read())),
-    "sessions": sessions.track_sessions,
+    "hourly": lambda lake: timely.catch_up(lake, lake[RAW].read(), timely.count_hourly_traffic),
+    "latest": lambda lake: latest.track_latest_positions(lake, lake[RAW].read_stream()),
+    "occupancy": lambda lake: occupancy.track_port_occupancy(lake, lake[RAW].read_stream(), _sites(lake)),
+    "sessions": lambda lake: sessions.track_sessions(lake, lake[RAW].read_stream()),
 }
 
 
@@ -72,8 +72,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live view up to date with the raw table."""
-    lake = Lake(spark, args.lake)
-    LIVE_VIEWS[args.view](lake, lake[RAW].read_stream())
+    LIVE_VIEWS[args.view](Lake(spark, args.lake))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -104,6 +103,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(args.query(spark, args.recording), args.output)
 
 
+def _sites(lake: Lake) -> DataFrame:
+    return sites_of(lake[PORTS].read())
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

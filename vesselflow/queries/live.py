@@ -1,24 +1,32 @@
 """Live views of the feed, as they stand once a recording has been streamed through them."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vesselflow.queries.replays import stream_messages
 from vesselflow.sources.recording import Recording
+from vesselflow.storage.lake import Lake
 from vesselflow.streaming import latest, occupancy, sessions, timely
 
 
+def _caught_up(recording: Recording, job: Callable[[Lake, DataFrame], None]) -> Lake:
+    lake = Lake.scratch(recording.spark)
+    timely.catch_up(lake, recording.messages, job)
+    return lake
+
+
 def stream_dedup_within_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel and instant once, among the messages that landed within 72 hours."""
-    lake = stream_messages(Recording(spark, data_dir), timely.deduplicate, "landed_at")
+    lake = _caught_up(Recording(spark, data_dir), timely.deduplicate)
     positions = lake[timely.TIMELY_POSITIONS].read()
     return positions.select("mmsi", "event_time", "landed_at", "lat", "lon", "sog")
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely positions and vessels per hour and one-degree square."""
-    lake = stream_messages(Recording(spark, data_dir), timely.count_hourly_traffic, "landed_at")
+    lake = _caught_up(Recording(spark, data_dir), timely.count_hourly_traffic)
     return lake[timely.HOURLY_TRAFFIC].read().drop("event_day")
 
 

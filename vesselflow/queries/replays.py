@@ -1,6 +1,6 @@
 """Ways to bring a recording into a fresh lake, shared by the queries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -14,20 +14,22 @@ from vesselflow.storage.definitions import TRAJECTORIES
 from vesselflow.storage.lake import Lake
 
 
-def stream_messages(
-    recording: Recording, job: Callable[[Lake, DataFrame], None], order: str = "batch_no"
-) -> Lake:
+def stream_messages(recording: Recording, job: Callable[[Lake, DataFrame], None]) -> Lake:
     """Run a streaming job on the backlog of messages, then resume it for the newest delivery."""
     lake = Lake.scratch(recording.spark)
-    for messages in growing_stream(recording, order):
+    for messages in growing_stream(recording):
         job(lake, messages)
     return lake
 
 
-def stream_csv_files(recording: Recording, job: Callable[[Lake], None]) -> Lake:
-    """Run a streaming job on the backlog of CSV files, then resume it for the newest batch."""
+def stream_csv_files(
+    recording: Recording,
+    job: Callable[[Lake], None],
+    deliveries: Callable[[DataFrame], Iterable[DataFrame]] = backlog_and_newest,
+) -> Lake:
+    """Land the CSV files in ``deliveries``, and run a streaming job after each."""
     lake = Lake.scratch(recording.spark)
-    for lines in backlog_and_newest(recording.csv_lines):
+    for lines in deliveries(recording.csv_lines):
         land_csv_batches(lines, lake.landing)
         job(lake)
     return lake

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.operators.skew import broadcast_if_few
-from vesselflow.schemas import RECEIVED_MESSAGE, TIMESTAMP
+from vesselflow.schemas import RECEIVED_MESSAGE
 from vesselflow.session import scratch_folder
 from vesselflow.sources.csv_feed import HEADER
 from vesselflow.sources.landing import LandingWriter, batch_folder, stored_name
@@ -20,12 +20,10 @@ from vesselflow.storage.table import file_stream
 LINES_PER_PART = 250_000
 
 
-def is_backlog(rows: DataFrame, order: str = "batch_no") -> Column:
-    """The condition for all that came before the newest delivery of ``rows``."""
-    # As a number, because Python would read a timestamp in the machine's own time zone.
-    is_time = rows.schema[order].dataType == TIMESTAMP
-    (newest,) = rows.agg(F.max(F.unix_micros(order) if is_time else order)).first()
-    return F.col(order) < (F.timestamp_micros(F.lit(newest)) if is_time else F.lit(newest))
+def is_backlog(rows: DataFrame) -> Column:
+    """The condition for all that came before the newest batch of ``rows``."""
+    (newest,) = rows.agg(F.max("batch_no")).first()
+    return F.col("batch_no") < F.lit(newest)
 
 
 def backlog_and_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,12 +35,18 @@ def backlog_and_newest(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(in_backlog), rows.where(~in_backlog)
 
 
-def growing_stream(recording: Recording, order: str = "batch_no") -> Iterator[DataFrame]:
+def batch_by_batch(rows: DataFrame) -> list[DataFrame]:
+    """Split a recording into its batches, in order."""
+    numbers = sorted(rows.select("batch_no").distinct().collect())
+    return [rows.where(F.col("batch_no") == number) for (number,) in numbers]
+
+
+def growing_stream(recording: Recording) -> Iterator[DataFrame]:
     """One stream of raw rows, yielded when it holds the backlog and again once the rest has come.
 
     The backlog is streamed from where it lies, so only the newest delivery is copied.
     """
-    spark, in_backlog = recording.spark, is_backlog(recording.messages, order)
+    spark, in_backlog = recording.spark, is_backlog(recording.messages)
     inbox = Folder(spark, scratch_folder(spark)).create()
     arrivals = file_stream(spark, RECEIVED_MESSAGE).parquet(inbox.path)
     stream = stamped(recording.message_stream.where(in_backlog).unionByName(arrivals))

@@ -1,15 +1,17 @@
 """The live view of the feed: each position once, within a limit on lateness, and hourly traffic."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vesselflow.functions import grid
-from vesselflow.functions.clock import hour_start, hours_between, utc_day
+from vesselflow.functions.clock import epoch_hour, hour_start, hours_between, utc_day
 from vesselflow.functions.grid import SQUARE
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.operators.traffic import traffic_by
-from vesselflow.schemas import EVENT_DAY, LANDED_AT, MESSAGE, RECEIVED_MESSAGE
+from vesselflow.schemas import EVENT_DAY, LANDED_AT, LONG, MESSAGE, RECEIVED_MESSAGE, column
 from vesselflow.session import session_settings
 from vesselflow.storage.definitions import (
     LAT_DEGREE,
@@ -25,6 +27,13 @@ from vesselflow.streaming.runner import Handler, start, start_append
 
 LATENESS_HOURS = 72
 
+LIVE_INBOX = TableSpec(
+    "live_inbox",
+    "Valid messages as they were admitted to the live stream, in whole deliveries and in landing order.",
+    (*RECEIVED_MESSAGE, column("admitted_until", LONG, "Newest landing of the admission, in epoch microseconds.")),
+    ("admitted_until",),
+)
+
 TIMELY_POSITIONS = TableSpec(
     "timely_positions",
     "The first copy of every position that landed within the limit on lateness.",
@@ -81,6 +90,27 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     )
 
 
+def catch_up(lake: Lake, messages: DataFrame, job: Callable[[Lake, DataFrame], None]) -> None:
+    """Stream the stored ``messages`` that landed since the last call through a job of this module.
+
+    A watermark evicts only between micro-batches, so a backlog taken at once would be held whole.
+    Limits on files or bytes would cut through deliveries. Each micro-batch therefore gets the
+    landings of one 72-hour period, which bounds the state however long the backlog is.
+    """
+    inbox, landed = lake[LIVE_INBOX], F.unix_micros("landed_at")
+    admitted = [int(name.partition("=")[2]) for name in inbox.folder.names("admitted_until=*")]
+    valid, since = valid_messages(messages), max(admitted, default=-(2**63))
+    periods = valid.where(landed > since).groupBy(F.floor(epoch_hour("landed_at") / LATENESS_HOURS))
+    due = sorted(periods.agg(F.min(landed), F.max(landed)).collect())
+    for _, first, last in due:
+        in_period = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        inbox.upsert(valid.where(in_period).withColumn("admitted_until", F.lit(last)))
+        job(lake, inbox.read_stream())
+    if admitted and not due:
+        # The last call may have stopped between an admission and its run.
+        job(lake, inbox.read_stream())
+
+
 def deduplicate(lake: Lake, messages: DataFrame) -> None:
     """Append the first timely copy of every new key in the stream to the timely positions."""
     _start_first_arrivals(lake, messages, lake[TIMELY_POSITIONS].write_run).awaitTermination()
