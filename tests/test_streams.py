@@ -147,6 +147,22 @@ def test_live_view_equals_the_batch_result_despite_a_stop(lake, inbox, odd_dir,
     assert_holds(lake[view].read(), statement, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "view", "changed_day"),
+    [
+        (sessions.track_sessions, sessions.VESSEL_SESSIONS, june(1)),
+        (latest.track_latest_positions, latest.LATEST_POSITIONS, june(4)),
+    ],
+    ids=["sessions", "latest"],
+)
+def test_one_late_row_leaves_the_files_of_other_days_alone(lake, inbox, job, view, changed_day):
+    heard = {ALPHA: (1, 2, 4), BRAVO: (1, 2), CHARLIE: (3,)}
+    job(lake, inbox.deliver([message(mmsi, at(day, 5)) for mmsi, days in heard.items() for day in days]))
+    files = data_files(lake[view])
+    job(lake, inbox.deliver([message(ALPHA, at(1, 4), batch_no=9)]))
+    assert {path.parent.name for path in files ^ data_files(lake[view])} == {f"event_day={changed_day}"}
+
+
 def test_lateness_limit_sets_rows_aside_and_bounds_the_state(spark, lake, inbox):
     from_the_future = message(CHARLIE, at(300), landed_at=at(2))
     runs = [

@@ -33,7 +33,7 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's last known position."""
     lake = stream_messages(Recording(spark, data_dir), latest.track_latest_positions)
-    return lake[latest.LATEST_POSITIONS].read()
+    return lake[latest.LATEST_POSITIONS].read().drop("event_day")
 
 
 def stream_port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from vesselflow.functions.clock import Day, day_number, day_text, on_days
-from vesselflow.session import small_frame
+from vesselflow.functions.clock import Day, day_number, day_text, days_in, on_days
+from vesselflow.session import materialize, small_frame
 from vesselflow.storage.folders import Folder
 
 DAY = "event_day"
@@ -135,13 +136,32 @@ class Table:
         staged = journal / attempt
         if not earlier_attempt:
             self._conform(rows()).write.parquet(staged.path)
+            for day in days:
+                (journal / f"{attempt}.days").mark(f"{DAY}={day_text(day)}")
             journal.mark(attempt + READY)
         content = self.spark.read.schema(self.spec.schema).parquet(staged.path)
-        self.upsert_and_clear(content, days, layout)
+        self.upsert_and_clear(content, _days_named((journal / f"{attempt}.days").names()), layout)
         journal.mark(DONE)
         if not earlier_attempt:
             staged.discard()
 
+    def exchange(self, label: str, old: DataFrame, new: DataFrame) -> None:
+        """Put ``new`` in place of the stored rows ``old`` by a ``rewrite`` of the days on which they differ.
+
+        The table must hold no row twice.
+        """
+
+        def balance(*parts: DataFrame) -> DataFrame:
+            rows = reduce(DataFrame.unionByName, parts)
+            return rows.groupBy(*self.spec.schema.names).agg(F.sum("change").alias("change"))
+
+        def signed(rows: DataFrame, change: int) -> DataFrame:
+            return self._conform(rows).withColumn("change", F.lit(change))
+
+        changes = materialize(balance(signed(old, -1), signed(new, 1)).where("change != 0"))
+        days = days_in(changes)
+        self.rewrite(label, lambda: balance(signed(self.read(days), 1), changes).where("change > 0"), days)
+
     def interrupted_rewrites(self) -> list[str]:
         """Labels of the rewrites that had staged their rows and did not finish."""
         journal = self._journal()

@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vesselflow.functions.clock import utc_day
 from vesselflow.operators.positions import COPY_ORDER, valid_messages
-from vesselflow.schemas import BATCH_NO, MESSAGE
+from vesselflow.operators.skew import broadcast_if_few
+from vesselflow.schemas import BATCH_NO, EVENT_DAY, MESSAGE
+from vesselflow.session import materialize
 from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI
 from vesselflow.storage.lake import Lake
-from vesselflow.storage.table import TableSpec
+from vesselflow.storage.table import DAY, TableSpec
 from vesselflow.streaming.runner import drain
 
 LATEST_POSITIONS = TableSpec(
     "latest_positions",
-    "One row per vessel: when it was first heard, and its most recent position.",
-    (MMSI, FIRST_TIME, LAST_TIME, *(MESSAGE[name] for name in ("lat", "lon", "sog", "cog")), BATCH_NO),
+    "One row per vessel: when it was first heard, and its most recent position, filed under that day.",
+    (MMSI, FIRST_TIME, LAST_TIME, *(MESSAGE[name] for name in COPY_ORDER[1:]), BATCH_NO, EVENT_DAY),
+    (DAY,),
 )
 
 
@@ -32,7 +36,10 @@ def track_latest_positions(lake: Lake, messages: DataFrame) -> None:
     table = lake[LATEST_POSITIONS]
 
     def merge(sightings: DataFrame, run_no: int) -> None:
-        table.rewrite(f"run-{run_no}", lambda: latest_per_vessel(table.read().unionByName(sightings)))
+        heard = materialize(latest_per_vessel(sightings))
+        known = table.read().join(broadcast_if_few(heard.select("mmsi")), "mmsi", "semi")
+        merged = latest_per_vessel(known.drop("event_day").unionByName(heard))
+        table.exchange(f"run-{run_no}", known, merged.withColumn("event_day", utc_day("last_time")))
 
     sightings = valid_messages(messages).select(
         "mmsi", F.col("event_time").alias("first_time"), F.col("event_time").alias("last_time"), *COPY_ORDER

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import days_in, hours_between, utc_day
 from vesselflow.operators.positions import KEY, valid_messages
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.schemas import BOOLEAN, DOUBLE, EVENT_DAY, LONG, MESSAGE, column
 from vesselflow.storage.definitions import FIRST_TIME, LAST_TIME, MMSI, RUN_NO
 from vesselflow.storage.lake import Lake
@@ -77,7 +78,7 @@ def extend_sessions(sessions: DataFrame, instants: DataFrame) -> DataFrame:
 
 
 def track_sessions(lake: Lake, messages: DataFrame) -> None:
-    """Merge the stream's new rows into the sessions that they can reach."""
+    """Merge the stream's new rows into their vessels' sessions, and replace the days that change."""
     instants, sessions = lake[SESSION_INSTANTS], lake[VESSEL_SESSIONS]
 
     def update(rows: DataFrame, run_no: int) -> None:
@@ -93,10 +94,9 @@ def track_sessions(lake: Lake, messages: DataFrame) -> None:
         )
         instants.write_run(heard, run_no)
         of_this_run = instants.read(days).where(F.col("run_no") == run_no)
-        reachable = [day for day in sessions.days() if day >= min(days) - 1]
-        sessions.rewrite(
-            f"run-{run_no}", lambda: extend_sessions(sessions.read(reachable), of_this_run), reachable
-        )
+        reachable = sessions.read(day for day in sessions.days() if day >= min(days) - 1)
+        touched = reachable.join(broadcast_if_few(of_this_run.select("mmsi").distinct()), "mmsi", "semi")
+        sessions.exchange(f"run-{run_no}", touched, extend_sessions(touched, of_this_run))
 
     rows = valid_messages(messages).select(*KEY, "event_day", "sog")
     drain(lake, VESSEL_SESSIONS.name, rows, update)
