@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE, haversine_km, unit_vector
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.session import materialize
 
 # Edge lengths in degrees of the nested tiles through which the nearest-site search descends.
@@ -40,7 +41,7 @@ def sites_within(points: DataFrame, lat: str, lon: str, sites: DataFrame, km: fl
 
 
 def nearest_port(points: DataFrame, lat: str, lon: str, sites: DataFrame) -> DataFrame:
-    """Add the nearest ``port`` and its ``distance_km`` to distinct points, however far it is.
+    """Add the nearest ``port`` and its ``distance_km`` to every point, however far it is.
 
     A site can be nearest to some point of a tile only if it is within the tile's diameter of being
     nearest to its centre. Applied to ever smaller occupied tiles, that leaves a handful of
@@ -73,10 +74,14 @@ def nearest_port(points: DataFrame, lat: str, lon: str, sites: DataFrame) -> Dat
             .where(F.col("km") <= F.col("least_km") + diameter_km)
             .select("tile", *sites.columns)
         )
-    distance = haversine_km(lat, lon, "port_lat", "port_lon")
+    per_tile = candidates.groupBy("tile").agg(F.collect_list(F.struct(*sites.columns)).alias("sites"))
+
+    def measured(site: Column) -> Column:
+        km = haversine_km(lat, lon, site["port_lat"], site["port_lon"])
+        return F.struct(km.alias("distance_km"), site["port"].alias("port"))
+
     return (
-        tiled.join(candidates, "tile", "left")
-        .groupBy(*points.columns)
-        .agg(F.min(F.struct(distance.alias("distance_km"), "port")).alias("nearest"))
+        tiled.join(broadcast_if_few(per_tile), "tile", "left")
+        .withColumn("nearest", F.array_min(F.transform("sites", measured)))
         .select(*points.columns, "nearest.port", "nearest.distance_km")
     )

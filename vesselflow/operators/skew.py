@@ -25,6 +25,11 @@ MAX_PARTIAL_SKETCHES = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_flood(n_rows: str) -> Column:
+    """Whether a vessel-day of this many rows has to be reduced before it meets in one task."""
+    return F.col(n_rows) > FLOOD_ROWS
+
+
 def flooding(messages: DataFrame) -> Column:
     """A condition that holds for every emitter with more than ``FLOOD_ROWS`` rows on one day.
 
@@ -32,7 +37,7 @@ def flooding(messages: DataFrame) -> Column:
     single shuffle, and only the floods need a slower route that spreads them out first.
     """
     sizes = messages.dropna(subset=["mmsi", "event_time"]).groupBy("mmsi", utc_day()).count()
-    floods = sizes.where(F.col("count") > FLOOD_ROWS).orderBy("mmsi").take(MAX_LISTED_FLOODS + 1)
+    floods = sizes.where(is_flood("count")).orderBy("mmsi").take(MAX_LISTED_FLOODS + 1)
     if len(floods) > MAX_LISTED_FLOODS:
         return F.lit(True)
     return F.col("mmsi").isin(sorted({row.mmsi for row in floods})) if floods else F.lit(False)
@@ -57,7 +62,7 @@ def in_own_tasks(rows: DataFrame, group: Column, sizes: Mapping[int, int], scatt
     """Give each ``group`` as many tasks as its size calls for, and add the ``task`` number.
 
     Rows with an equal ``scatter`` value stay together. Written out, a small group makes one file
-    and a large one many of about equal size.
+    and a large one many of about equal size. Groups that ``sizes`` lacks are dealt over all tasks.
     """
     if not sizes:
         return rows.withColumn("task", F.lit(0))
@@ -65,5 +70,5 @@ def in_own_tasks(rows: DataFrame, group: Column, sizes: Mapping[int, int], scatt
     shares = zip(sizes, accumulate(n_tasks, initial=0), n_tasks)
     entries = ", ".join(f"{key}L, named_struct('first', {first}, 'n', {n})" for key, first, n in shares)
     share = F.expr(f"map({entries})")[group.cast("long")]
-    task = share["first"] + F.pmod(scatter, share["n"])
+    task = F.coalesce(share["first"] + F.pmod(scatter, share["n"]), F.pmod(group, F.lit(sum(n_tasks))))
     return rows.withColumn("task", task.cast("int")).repartitionById(sum(n_tasks), "task")

@@ -222,19 +222,20 @@ def speed_gated_distances(positions: DataFrame) -> DataFrame:
         return F.when(in_reach, state(point, walked["n_kept"] + 1, walked["km"] + km)).otherwise(walked)
 
     out_of_reach = F.col("segment_km") > km_per_hour * hours_between("prev_time", "event_time")
+    point = F.when(F.col("needs_walk"), F.struct("event_time", "lat", "lon"))
     days = (
         day_segments(positions)
+        .withColumn("needs_walk", F.bool_or(out_of_reach).over(Window.partitionBy("mmsi", "event_day")))
         .groupBy(*VESSEL_DAY)
         .agg(
             F.count("*").alias("n_positions"),
             F.sum("segment_km").alias("raw_km"),
-            F.bool_or(out_of_reach).alias("needs_walk"),
-            F.sort_array(F.collect_list(F.struct("event_time", "lat", "lon"))).alias("track"),
+            F.sort_array(F.collect_list(point)).alias("track"),
         )
     )
     # The walk meets the first position again, at no distance, and counts it then.
     start = state(F.col("track")[0], F.lit(0).cast("long"), F.lit(0.0))
-    walked = days.withColumn("walk", F.when(F.col("needs_walk"), F.aggregate("track", start, step)))
+    walked = days.withColumn("walk", F.when(F.size("track") > 0, F.aggregate("track", start, step)))
     return walked.select(
         *VESSEL_DAY,
         "n_positions",

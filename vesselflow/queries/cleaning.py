@@ -1,7 +1,5 @@
 """The quality gate at work, and what it tells about the deliveries."""
 
-from contextlib import suppress
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,18 +44,30 @@ def silver_batch_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 class _GateStoppedMidway(QualityGate):
     """Stops at the worst moment: its rows are stored, but nothing records them yet."""
 
+    STOP = "recovery drill: stopped before the metrics"
+
     def record(self, ledger: DataFrame, run_no: int) -> None:
-        raise InterruptedError("recovery drill: stopped before the metrics")
+        raise InterruptedError(self.STOP)
+
+    def stops_on(self, raw: DataFrame) -> bool:
+        """Run, and tell whether the planned stop came; any other failure is raised."""
+        try:
+            self.run(raw)
+        except StreamingQueryException as failure:
+            if self.STOP not in str(failure):
+                raise
+            return True
+        return False
 
 
 def silver_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: stop the gate between its writes, restart it, and count what it stored."""
-    lake = Lake.scratch(spark)
-    deliveries = growing_stream(Recording(spark, data_dir))
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    deliveries = growing_stream(recording)
     QualityGate(lake).run(next(deliveries))
     raw = next(deliveries)
-    with suppress(StreamingQueryException):
-        _GateStoppedMidway(lake).run(raw)
+    if not _GateStoppedMidway(lake).stops_on(raw) and not recording.messages.isEmpty():
+        raise RuntimeError("the recovery drill never reached its planned stop")
     # The first restart replays the interrupted batch; the second finds nothing to do.
     QualityGate(lake).run(raw)
     QualityGate(lake).run(raw)

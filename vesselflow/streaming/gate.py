@@ -3,13 +3,15 @@
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
 from vesselflow.functions.clock import collect_with_day_numbers, utc_day
-from vesselflow.operators.positions import COPY_ORDER, KEY, candidates, first_copies, rejected_messages
-from vesselflow.operators.skew import in_own_tasks
+from vesselflow.functions.numbers import sum_if
+from vesselflow.operators.positions import COPY_ORDER, KEY, first_copies, rejected_messages, valid_messages
+from vesselflow.operators.skew import in_own_tasks, is_flood
+from vesselflow.operators.totals import stacked
 from vesselflow.schemas import RECEIVED_MESSAGE
 from vesselflow.session import run_together
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, METRICS, QUARANTINE, RAW
@@ -19,6 +21,9 @@ from vesselflow.streaming.runner import drain
 
 STAGE = "silver"
 
+# This many of a run's largest days get tasks of their own. Stray days from junk clocks share them.
+LISTED_DAYS = 400
+
 # All columns break ties, so a replayed run keeps the very same copy.
 _TIE_BREAKERS = tuple(name for name in RECEIVED_MESSAGE.names if name not in (*COPY_ORDER, *KEY))
 _SURVIVOR_ORDER = (*COPY_ORDER, *_TIE_BREAKERS)
@@ -68,41 +73,57 @@ class QualityGate:
 
     def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
         """Insert the new positions and return the ledger rows, one per batch and event day."""
-        tallies = collect_with_day_numbers(_tally(messages))
-        day_sizes = Counter()
-        for tally in tallies:
-            if tally.valid_rows:
-                day_sizes[tally.event_day] += tally.valid_rows
-        self._insert(messages, day_sizes, run_no)
-        stored = self.lake[ACCEPTED].read(day_sizes).where(F.col("run_no") == run_no)
-        counts = collect_with_day_numbers(stored.groupBy("batch_no", "event_day").count())
-        inserted = Counter({(batch_no, day): n_rows for batch_no, day, n_rows in counts})
-        return self.lake[GATE_LEDGER].entries(
-            {**each.asDict(), "keys_inserted": inserted[each.batch_no, each.event_day]} for each in tallies
-        )
+        census = collect_with_day_numbers(_census(messages))
+        keys = self._insert(messages, census, run_no) if any(row.valid_rows for row in census) else Counter()
+
+        def key_counts(row: Row) -> dict:
+            inserted, repeated = (keys[f"{row.batch_no} {row.event_day} {new}"] for new in ("true", "false"))
+            return {"valid_keys": inserted + repeated, "keys_inserted": inserted}
 
-    def _insert(self, messages: DataFrame, day_sizes: Counter[int], run_no: int) -> None:
+        return self.lake[GATE_LEDGER].entries(row.asDict() | key_counts(row) for row in census)
+
+    def _insert(self, messages: DataFrame, census: list[Row], run_no: int) -> Counter[str]:
         """Store the keys that no earlier run has; only the days in ``messages`` are touched.
 
-        One shuffle both brings copies together and forms the files, each vessel's day in one.
+        One shuffle brings together a key's copies and its stored row, and forms the files. On the
+        way, each batch's keys are counted under the label "batch day is_new".
         """
-        accepted = self.lake[ACCEPTED]
+        accepted, sizes = self.lake[ACCEPTED], Counter()
+        for row in census:
+            sizes[row.event_day] += row.valid_rows
         # Rows of this very run are left out, or its replay would find nothing new and erase them.
-        earlier = accepted.read(day_sizes).where(F.col("run_no") < run_no)
-        new = candidates(messages, _SURVIVOR_ORDER).join(earlier, list(KEY), "anti")
-        files = in_own_tasks(new, F.unix_date("event_day"), day_sizes, F.xxhash64("mmsi"))
-        survivors = first_copies(files, _SURVIVOR_ORDER, ("event_day", "mmsi", "event_time", "task"))
-        accepted.write_run(survivors, run_no, as_partitioned)
-
-
-def _tally(messages: DataFrame) -> DataFrame:
-    """Rows and valid keys per batch and event day."""
-    valid_key = {name: F.when(F.col("is_valid"), F.col(name)) for name in KEY}
-    rows = messages.withColumns({"is_valid": rules.is_valid(), "event_day": utc_day()}).withColumns(valid_key)
-    return rows.groupBy("batch_no", "event_day").agg(
-        F.count("*").alias("rows_in"),
-        F.count("mmsi").alias("valid_rows"),
-        F.count_distinct(*KEY).alias("valid_keys"),
+        earlier = accepted.read(+sizes).where(F.col("run_no") < run_no).select("event_day", *KEY)
+        sizes += dict(collect_with_day_numbers(earlier.groupBy("event_day").count()))
+
+        valid = valid_messages(messages)
+        is_flooding = F.col("mmsi").isin([mmsi for row in census for mmsi in row.flooding])
+        reduced = first_copies(valid.where(is_flooding), _SURVIVOR_ORDER, (*KEY, "batch_no"))
+        rows = stacked(valid.where(~is_flooding), reduced, earlier)
+        files = in_own_tasks(rows, F.unix_date("event_day"), dict(sizes.most_common(LISTED_DAYS)), F.xxhash64("mmsi"))
+
+        # A stored key has no batch here, and so comes before all its copies.
+        order = [F.asc_nulls_first("batch_no"), *map(F.asc_nulls_last, _SURVIVOR_ORDER[1:])]
+        copies = Window.partitionBy("event_day", "mmsi", "event_time", "task").orderBy(*order)
+        ranked = files.withColumns({"is_new": F.row_number().over(copies) == 1, "prior": F.lag("batch_no").over(copies)})
+        first_of_batch = ranked.where(~F.col("batch_no").eqNullSafe(F.col("prior")))
+
+        # The sketch has room for every label that can occur, so its counts are exact.
+        counts, n_labels = Observation(), 2 * len(census)
+        tally = F.expr(f"approx_top_k(concat_ws(' ', batch_no, unix_date(event_day), is_new), {n_labels}, {2 * n_labels})")
+        accepted.write_run(first_of_batch.observe(counts, tally.alias("keys")).where("is_new"), run_no, as_partitioned)
+        return Counter(dict(counts.get["keys"]))
+
+
+def _census(messages: DataFrame) -> DataFrame:
+    """Per batch and event day: rows, valid rows and flooding emitters. Only counts are shuffled."""
+    sender = F.when(rules.is_valid(), F.col("mmsi")).alias("mmsi")
+    per_sender = messages.groupBy("batch_no", utc_day().alias("event_day"), sender).agg(
+        F.count("*").alias("n"), F.max("landed_at").alias("landed_at")
+    )
+    return per_sender.groupBy("batch_no", "event_day").agg(
+        F.sum("n").alias("rows_in"),
+        sum_if(F.col("mmsi").isNotNull(), "n").alias("valid_rows"),
+        F.collect_list(F.when(is_flood("n"), F.col("mmsi"))).alias("flooding"),
         utc_day(F.max("landed_at")).alias("landed_on"),
     )
 
