@@ -8,6 +8,7 @@ import pytest
 from tests.feeds import ALPHA, BRAVO, PORT_ROWS, at, csv_file, csv_line, june, zipped
 from tests.support import tuples
 from vesselflow.cli import main
+from vesselflow.plans.evolution import IN_MILES
 from vesselflow.sources.port_index import CSV_TITLES
 from vesselflow.storage.definitions import QUARANTINE, RAW, TRAJECTORIES
 from vesselflow.streaming.latest import LATEST_POSITIONS
@@ -45,10 +46,19 @@ def test_two_days_from_archives_to_dashboard(spark, lake, tmp_path, capsys):
     last_heard = tuples(lake[LATEST_POSITIONS].read(), "mmsi", "last_time")
     assert last_heard == [(BRAVO, at(8, 23)), (ALPHA, at(9, 1))]
 
+    run("dashboard", "map", "--hexagons", "--day", "2023-06-08", "--output", tmp_path / "map")
+    ((cell, n_positions),) = tuples(pq.read_table(tmp_path / "map"), "h3_cell", "n_positions")
+    run("compact", "--day", "2023-06-08")
+    run("lookup", "2023-06-08", cell, "--output", tmp_path / "sector")
+    assert pq.read_table(tmp_path / "sector").num_rows == n_positions == 3
+
     lake[TRAJECTORIES].replace_days(lake[TRAJECTORIES].read([]), [june(8)])
     assert run("audit") == 1
-    run("backfill", "2023-06-08")
+    run("readmit")
+    run("migrate", "3.0")
+    run("backfill", "2023-06-08", "--hexagons")
     assert run("audit") == 0
+    assert lake[TRAJECTORIES].read().count() == lake[IN_MILES].read().count() == 4
 
 
 def test_query_by_name(spark, odd_dir, capsys):

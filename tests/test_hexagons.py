@@ -5,10 +5,13 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.feeds import BRAVO, at, frame, june, message, odd_messages, write_recording
 from tests.support import great_circle_km, records, tuples
 from vesselflow.functions import rules
 from vesselflow.functions.hexgrid import hex_parent, hex_text, with_hex_cell, with_hex_centre, with_hex_ring
 from vesselflow.functions.icosahedron import base_cells
+from vesselflow.operators.positions import accepted_positions
+from vesselflow.plans.sectors import SectorIndex
 from vesselflow.queries import hexagons
 from vesselflow.sources.recording import Recording
 
@@ -78,35 +81,123 @@ def located_messages(spark, odd_dir):
     return records(with_id(Recording(spark, odd_dir).messages.where(rules.on_globe()), 8))
 
 
-def test_hourly_traffic_counts_every_position_once(spark, odd_dir, positions):
-    senders = defaultdict(list)
-    for row in positions:
-        senders[row["event_day"], row["event_time"].utctimetuple().tm_hour, row["cell"]].append(row["mmsi"])
-    traffic = hexagons.hex_cell_traffic(spark, odd_dir).toArrow()
-    found = tuples(traffic, "event_day", "event_hour", "h3_cell", "n_positions", "n_vessels")
-    assert found == sorted((*key, len(ids), len(set(ids))) for key, ids in senders.items())
-    neighbourhoods = set(tuples(traffic, "n_ports", "port_name"))
-    assert {(0, None), (1, "Polar Quay"), (2, "Dateline East")} <= neighbourhoods
+@pytest.fixture(scope="module")
+def ports_of(spark, odd_dir):
+    """The ports around each coarse cell."""
+    rings = with_hex_ring(Recording(spark, odd_dir).port_sites, "port_lat", "port_lon", 7, "near")
+    ports = defaultdict(set)
+    for name, country, cell in rings.select("port.*", hex_text("near")).collect():
+        ports[cell].add((name, country))
+    return ports
 
 
-def test_presence_counts_a_position_once_for_each_port_whose_ring_holds_it(spark, odd_dir, positions):
-    rings = with_hex_ring(Recording(spark, odd_dir).port_sites, "port_lat", "port_lon", 7, "near")
-    port_cells = set(rings.select("port.*", hex_text("near")).collect())
-    expected = Counter(
-        (row["event_day"], row["mmsi"], name, country)
-        for row in positions
-        for name, country, cell in port_cells
-        if cell == row["coarse"]
+def hour_cell(row: dict) -> tuple:
+    return row["event_day"], row["event_time"].utctimetuple().tm_hour, row["cell"]
+
+
+def visits(positions: list[dict], ports_of: dict) -> Counter:
+    return Counter((row["event_day"], row["mmsi"], *port) for row in positions for port in ports_of[row["coarse"]])
+
+
+def nulls_first(values) -> list:
+    return [(value is not None, value) for value in values]
+
+
+def test_hourly_traffic_counts_every_position_once_and_names_all_its_ports(spark, odd_dir, positions, ports_of):
+    senders, ports = defaultdict(list), defaultdict(set)
+    for row in positions:
+        senders[hour_cell(row)].append(row["mmsi"])
+        ports[hour_cell(row)] |= ports_of[row["coarse"]]
+    traffic = hexagons.hex_cell_traffic(spark, odd_dir).collect()
+    assert sorted((*row[:3], row.n_positions, row.n_vessels) for row in traffic) == sorted(
+        (*key, len(ids), len(set(ids))) for key, ids in senders.items()
     )
+    assert all(row.ports == sorted(ports[row[:3]], key=nulls_first) for row in traffic)
+    assert {len(row.ports) for row in traffic} >= {0, 1, 2}
+
+
+def test_a_fine_cell_straddles_at_most_two_coarse_ones(spark):
+    cells = with_id(with_id(globe(spark, 300_000), 2), 1, "coarse")
+    assert cells.groupBy("cell").agg(F.count_distinct("coarse").alias("n")).agg(F.max("n")).first() == (2,)
+
+
+def test_presence_counts_a_position_once_for_each_port_whose_ring_holds_it(spark, odd_dir, positions, ports_of):
     presence = hexagons.hex_port_presence(spark, odd_dir).collect()
-    assert {row[:4]: row.n_positions for row in presence} == expected
+    assert {row[:4]: row.n_positions for row in presence} == visits(positions, ports_of)
 
 
-def test_intensity_map_ranks_each_days_cells(spark, odd_dir, positions):
+def test_intensity_map_ranks_and_centres_each_days_cells(spark, odd_dir, positions):
     counts = Counter((row["event_day"], row["cell"]) for row in positions)
     expected = sorted((day, -n_positions, cell) for (day, cell), n_positions in counts.items())
-    cells = hexagons.hex_intensity_map(spark, odd_dir).orderBy("event_day", "cell_rank").collect()
-    assert [(row.event_day, -row.n_positions, row.h3_cell) for row in cells] == expected
+    whole = hexagons.hex_intensity_map(spark, odd_dir)
+    cells = with_id(whole, 8, "centre_cell", "centre_lat", "centre_lon").orderBy("event_day", "cell_rank")
+    assert [(row.event_day, -row.n_positions, row.h3_cell) for row in cells.collect()] == expected
+    assert cells.where("centre_cell != h3_cell").isEmpty()
+
+
+def test_intensity_map_of_a_chosen_day_ends_at_3000_cells(spark, tmp_path):
+    scattered = [message(event_time=at(2, seconds=step), lat=step / 50) for step in range(1, 3100)]
+    folder = write_recording(tmp_path, [message(), message(BRAVO, at(2), lat=1.0), *scattered])
+    cells = hexagons.hex_intensity_map(spark, folder, june(2)).collect()
+    assert [(row.cell_rank, row.n_positions) for row in cells] == list(enumerate([2] + [1] * 2999, start=1))
+
+
+def test_port_page_ranks_vessels_and_ports_per_day(spark, odd_dir, positions, ports_of):
+    seen, expected = visits(positions, ports_of), []
+    for day in {key[0] for key in seen}:
+        listed = sorted(((-n, k[2], k[1], k[3]) for k, n in seen.items() if k[0] == day), key=nulls_first)
+        vessels = Counter((name, country) for _, name, _, country in listed)
+        ranking = sorted(vessels, key=lambda port: nulls_first([-vessels[port], *port]))
+        for list_rank, (minus, name, mmsi, country) in enumerate(listed, start=1):
+            rank = ranking.index((name, country)) + 1
+            label = f"{rank:02} · {name} · {country}" if name and country else None
+            expected.append((day, list_rank, name, country, mmsi, -minus, vessels[name, country], rank, label))
+    page = hexagons.hex_port_dashboard(spark, odd_dir).drop("first_time", "last_time")
+    assert tuples(page, *page.columns) == sorted(expected)
+
+
+def test_audit_shows_the_stale_days_until_they_are_republished(spark, odd_dir, positions, ports_of):
+    newest = max(row["batch_no"] for row in odd_messages())
+    earlier = [row for row in positions if row["batch_no"] < newest]
+    products = {"traffic": lambda rows: Counter(map(hour_cell, rows)), "port_presence": lambda rows: visits(rows, ports_of)}
+    expected = []
+    for phase, published in (("before", earlier), ("after", positions)):
+        for product, derive in products.items():
+            for day in {row["event_day"] for row in positions}:
+                stored, due = ([n for key, n in derive(rows).items() if key[0] == day] for rows in (published, positions))
+                expected.append((phase, product, day, len(stored), sum(stored), sum(due), sum(stored) == sum(due)))
+    found = hexagons.hex_product_audit(spark, odd_dir)
+    assert tuples(found, *found.columns) == sorted(expected)
+    assert {(row[0], row[-1]) for row in expected} == {("before", False), ("before", True), ("after", True)}
+
+
+def test_every_sector_request_is_answered(spark, data_dir):
+    recording, sectors = Recording(spark, data_dir), defaultdict(list)
+    for row in records(with_id(recording.positions(), 8)):
+        sectors[row["event_day"], row["cell"]].append(row)
+    cell_of = dict(tuples(with_id(recording.sector_requests.where(rules.on_globe()), 8), "request_id", "cell"))
+    expected = []
+    for request_id, day in tuples(recording.sector_requests, "request_id", "wanted_day"):
+        rows = sectors[day, cell_of.get(request_id)]
+        times = sorted(row["event_time"] for row in rows) or [None]
+        n_vessels = len({row["mmsi"] for row in rows})
+        expected.append((request_id, cell_of.get(request_id), len(rows), n_vessels, times[0], times[-1]))
+    found = hexagons.hex_sector_lookup(spark, data_dir).toArrow()
+    assert tuples(found, *found.column_names[:-1]) == expected
+    assert all(min(n, 1) <= files <= n for n, files in tuples(found, "n_positions", "files_hit"))
+    assert any(row[2] for row in expected)
+
+
+def test_sector_index_compacts_what_is_added_and_reads_one_day(spark, lake):
+    rows = [message(event_time=at(day, hour), batch_no=hour) for day in (1, 2) for hour in (1, 2, 3)]
+    index = SectorIndex(lake)
+    before, after = index.add(accepted_positions(frame(spark, rows[:-1])))
+    assert before == 5 > after
+    index.add(accepted_positions(frame(spark, rows)))
+    (cell,) = {row.h3_cell for row in index.table.read().collect()}
+    found = index.positions(june(2), cell.upper())
+    assert tuples(found, "event_time") == [(at(2, hour),) for hour in (1, 2, 3)]
+    assert all("2023-06-02" in path for path in found.inputFiles())
 
 
 def test_busiest_cells(spark, odd_dir, located_messages):

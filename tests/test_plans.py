@@ -12,6 +12,10 @@ from vesselflow.queries import tracks as track_queries
 from vesselflow.queries import traffic as traffic_queries
 from vesselflow.session import session_settings
 from vesselflow.sources.recording import Recording
+from vesselflow.sources.replay import backlog_and_newest, stamped
+from vesselflow.storage.definitions import ACCEPTED
+from vesselflow.storage.table import Table
+from vesselflow.streaming.gate import QualityGate
 
 # HotSpot leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8000
@@ -55,9 +59,29 @@ def test_positions_are_not_shuffled_again_for_presence_or_to_count_vessels(recor
         assert len(re.findall(r"Exchange hashpartitioning\(.*mmsi", explained(product))) == 1
 
 
+def test_nearest_ports_are_chosen_without_shuffling_the_points(spark, data_dir, explained):
+    plan = explained(track_queries.trajectory_nearest_port(spark, data_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan
+
+
+def test_the_gate_merges_with_one_scan_of_each_side_one_shuffle_and_no_join(spark, lake, explained, monkeypatch):
+    raw, plans, write_run = stamped(Recording(spark, recorded_data("sf0.001")).messages), [], Table.write_run
+
+    def watched(table, rows, *args):
+        if table.spec == ACCEPTED:
+            plans.append(explained(rows))
+        write_run(table, rows, *args)
+
+    monkeypatch.setattr(Table, "write_run", watched)
+    for run_no, messages in enumerate(backlog_and_newest(raw)):
+        QualityGate(lake).admit(messages, run_no)
+    assert [plans[1].count(step) for step in ("FileScan", "Exchange", "Join")] == [2, 1, 0]
+
+
 def test_hexagon_ids_compile_to_methods_that_the_jit_accepts(spark, recording, explained):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        code = explained(hexagons.intensity_map(recording.positions()), "codegen")
+        code = explained(hexagons.hourly_traffic(recording.positions(), recording.port_sites), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
 
 

@@ -7,12 +7,22 @@ from tests.feeds import ALPHA, BRAVO, at, frame, june, message, sites
 from tests.support import data_files, stopped_before_writing, tuples
 from vesselflow.functions.clock import day_number
 from vesselflow.operators.positions import accepted_positions
-from vesselflow.plans import audit, publishing
+from vesselflow.plans import audit, publishing, scoring
 from vesselflow.plans.daily import resolve_job_day
 from vesselflow.plans.dashboard import Dashboard
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT, Products
+from vesselflow.plans.readmission import readmit
 from vesselflow.sources.replay import stamped
-from vesselflow.storage.definitions import PORT_PRESENCE, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
+from vesselflow.storage.definitions import (
+    ACCEPTED,
+    PORT_PRESENCE,
+    PUBLISH_CONTROL,
+    READMISSIONS,
+    SPEED_MODELS,
+    SPEED_SCORES,
+    TRAFFIC,
+    TRAJECTORIES,
+)
 from vesselflow.streaming.gate import QualityGate
 
 FOUR_DAYS = [message(ALPHA, at(day, hour), batch_no=day) for day in (1, 2, 3, 4) for hour in (1, 2)]
@@ -40,10 +50,63 @@ def test_late_positions_reopen_their_day_and_resent_copies_do_not(spark, admitte
     assert publish(admitted, 3) == [3]
     assert untouched <= data_files(admitted[TRAJECTORIES])
     assert admitted[TRAJECTORIES].days() == [day_number(june(day)) for day in (1, 2, 3)]
-    marks = tuples(admitted[PUBLISH_CONTROL].read(), "event_day", "control_batch")
+    marks = tuples(publishing.trajectory_marks(admitted), "event_day", "control_batch")
     assert marks == [(june(1), 5), (june(2), 2), (june(3), 3)]
 
 
+def test_a_product_that_a_run_left_out_fails_its_audit_and_then_catches_up(spark, admitted):
+    everything = publishing.all_products(sites(spark), with_hexagons=True)
+    publish(admitted, 4, everything)
+    QualityGate(admitted).admit(stamped(frame(spark, [message(BRAVO, at(1), batch_no=5)])), run_no=1)
+    assert publish(admitted, 4, publishing.all_products(sites(spark))) == [1, 4]
+    stale = audit.hex_product_checks(admitted, sites(spark)).where("NOT passed")
+    assert tuples(stale, "product", "event_day") == [("port_presence", june(1)), ("traffic", june(1))]
+    assert publish(admitted, 4, everything) == [1, 4]
+    assert audit.hex_product_checks(admitted, sites(spark)).where("NOT passed").isEmpty()
+
+
+def test_readmission_inserts_once_despite_a_stop_and_reopens_its_day(spark, admitted):
+    coded = [message(BRAVO, at(3, hour), batch_no=2, sog=102.3, cog=360.0) for hour in (1, 1, 2)]
+    hopeless = [message(ALPHA, at(1, 1), cog=360.0), message(BRAVO, at(2), sog=61.0, cog=360.0)]
+    valid_copy = [message(BRAVO, at(3, 1), batch_no=9)]
+    QualityGate(admitted).admit(stamped(frame(spark, coded + hopeless)), run_no=1)
+    products = publishing.all_products(sites(spark))
+    publish(admitted, 4, products)
+    scoring.score_changed_days(admitted, june(4))
+
+    with stopped_before_writing(READMISSIONS):
+        readmit(admitted)
+    QualityGate(admitted).admit(stamped(frame(spark, valid_copy)), run_no=2)
+    readmit(admitted)
+    readmit(admitted)
+    assert tuples(admitted[ACCEPTED].read().where(F.col("mmsi") == BRAVO), "batch_no", "sog") == [(2, None)] * 2
+    assert publish(admitted, 4, products) == [3, 4]
+    assert scoring.score_changed_days(admitted, june(4)).days == [day_number(june(day)) for day in (3, 4)]
+    raw = frame(spark, FOUR_DAYS + coded + hopeless + valid_copy)
+    assert tuples(audit.reconciliation(admitted, raw), "balanced") == [(True,)] * 4
+
+
+def test_score_audit_finds_every_kind_of_faulty_row(admitted):
+    sound = {"mmsi": ALPHA, "n_positions": 2, "eval_state": "evaluado", "model_version": "v", "score": 0.1, "is_anomaly": True}
+    faults = [
+        {"mmsi": None},
+        {"eval_state": "unknown", "score": None, "is_anomaly": None},
+        {"eval_state": "sin_historial"},
+        {"model_version": "unregistered"},
+        {"model_version": None},
+        {"score": None},
+        {"is_anomaly": None},
+        {"is_anomaly": False},
+    ]
+    rows = [sound | {"event_day": june(day)} for day in (1, 2, 2)]
+    rows += [sound | {"event_day": june(3), "mmsi": str(no)} | fault for no, fault in enumerate(faults)]
+    rows += [sound | {"event_day": june(4), "n_positions": 1}]
+    admitted[SPEED_SCORES].append(admitted[SPEED_SCORES].entries(rows))
+    admitted[SPEED_MODELS].append(admitted[SPEED_MODELS].entries([{"model_version": "v", "train_rows": 7}]))
+    found = audit.score_checks(admitted).orderBy("event_day").collect()
+    assert [row[4:] for row in found] == [(7, 0, 0, 0, True), (7, 0, 0, 2, False), (7, 1, 0, 8, False), (7, 0, 1, 0, False)]
+
+
 def test_republishing_clears_a_day_on_which_no_vessel_is_near_a_port_any_more(spark, lake):
     product = publishing.presence_product(sites(spark))
     for messages in (FOUR_DAYS, [message(ALPHA, at(2), lat=5.0)]):
@@ -63,7 +126,7 @@ def test_audits_find_missing_days_repeated_keys_and_broken_rows(spark, admitted)
     balances = tuples(audit.reconciliation(admitted, frame(spark, FOUR_DAYS)), "event_day", "balanced")
     assert balances == [(june(1), True), (june(2), False), (june(3), True), (june(4), False)]
     findings = audit.product_checks(admitted).where("repeated_keys + broken_rows > 0")
-    assert findings.collect() == [("traffic", june(2), 3, 1, 1)]
+    assert findings.collect() == [("traffic", june(2), 3, 1, 1, 3)]
 
 
 def test_dashboard_shows_the_chosen_day_or_zeros(spark, admitted):

@@ -294,7 +294,7 @@ def test_a_late_row_rescores_its_day_and_the_windows_that_hold_it(spark, tmp_pat
 def test_days_stay_pending_until_their_revision_is_written(spark, tmp_path):
     lake = published(Recording(spark, write_recording(tmp_path, [message()])), TRAJECTORY_PRODUCT)
     control = lake[PUBLISH_CONTROL]
-    control.upsert(control.entries([{"event_day": june(1), "control_batch": 1}]))
+    control.upsert(control.entries([{"event_day": june(1), "product": "trajectories", "control_batch": 1}]))
     with stopped_before_writing(SCORE_CONTROL):
         scoring.score_changed_days(lake, june(1))
     assert scoring.score_changed_days(lake, june(1)).days == [day_number(june(1))]

@@ -5,17 +5,19 @@ import importlib
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vesselflow.plans import audit, daily
-from vesselflow.plans.dashboard import Dashboard
+from vesselflow.plans import audit, daily, evolution, publishing, readmission
+from vesselflow.plans.dashboard import Dashboard, HexDashboard
+from vesselflow.plans.sectors import SectorIndex
 from vesselflow.plans.setup import set_up
 from vesselflow.session import build_session
 from vesselflow.sources.archives import read_archive_folder, report_unusable
 from vesselflow.sources.port_index import read_port_index_csv, sites_of
 from vesselflow.storage.catalog import Catalog
-from vesselflow.storage.definitions import DAILY_JOB_TABLES, PORTS, RAW
+from vesselflow.storage.definitions import ACCEPTED, DAILY_JOB_TABLES, HEX_TRAFFIC, PORTS, RAW
 from vesselflow.storage.lake import Lake
 from vesselflow.streaming import latest, occupancy, sessions, timely
 
@@ -26,13 +28,16 @@ PREVIEW_ROWS = 100
 TABLES = {spec.name: spec for spec in DAILY_JOB_TABLES}
 
 DASHBOARD_VIEWS = {
-    "kpis": Dashboard.kpis,
-    "map": Dashboard.intensity_map,
-    "ports": Dashboard.port_ranking,
-    "vessels": Dashboard.vessels_in_port,
-    "alerts": Dashboard.alerts,
+    "kpis": methodcaller("kpis"),
+    "map": methodcaller("intensity_map"),
+    "ports": methodcaller("port_ranking"),
+    "vessels": methodcaller("vessels_in_port"),
+    "port-page": methodcaller("port_page"),
+    "alerts": methodcaller("alerts"),
 }
 
+TRAJECTORY_VERSIONS = {spec.version: spec for spec in evolution.TRAJECTORY_VERSIONS}
+
 LIVE_VIEWS = {
     "hourly": lambda lake: timely.catch_up(lake, lake[RAW].read(), timely.count_hourly_traffic),
     "latest": lambda lake: latest.track_latest_positions(lake, lake[RAW].read_stream()),
@@ -75,20 +80,48 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     LIVE_VIEWS[args.view](Lake(spark, args.lake))
 
 
+def _readmit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Accept quarantined messages that only lack a course or speed; the next daily run republishes their days."""
+    readmission.readmit(Lake(spark, args.lake))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the trajectories under a newer version of their data contract."""
+    lake = Lake(spark, args.lake)
+    evolution.migrate_trajectories(lake, publishing.gate_positions(lake), TRAJECTORY_VERSIONS[args.version])
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the accepted positions of one day, or of all, into the table that is clustered by H3 cell."""
+    lake = Lake(spark, args.lake)
+    SectorIndex(lake).add(lake[ACCEPTED].read([args.day] if args.day else None))
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or export the compacted positions of one day in one H3 cell."""
+    _deliver(SectorIndex(Lake(spark, args.lake)).positions(args.day, args.cell), args.output)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Reconcile the stored tables and check the products; exit with 1 on a finding."""
+    """Reconcile the stored tables and check the products and scores; exit with 1 on a finding."""
     lake = Lake(spark, args.lake)
-    unbalanced = audit.reconciliation(lake, lake[RAW].read()).where("NOT balanced")
-    broken = audit.product_checks(lake).where("repeated_keys > 0 OR broken_rows > 0")
-    findings = [*unbalanced.collect(), *broken.collect()]
+    checks = [
+        audit.reconciliation(lake, lake[RAW].read()).where("NOT balanced"),
+        audit.product_checks(lake).where("repeated_keys > 0 OR broken_rows > 0"),
+        audit.score_checks(lake).where("NOT passed"),
+    ]
+    if lake[HEX_TRAFFIC].folder.has_data():
+        checks.append(audit.hex_product_checks(lake, _sites(lake)).where("NOT passed"))
+    findings = [text for failed in checks for (text,) in failed.selectExpr("to_json(struct(*))").collect()]
     for finding in findings:
-        log.error("%s", finding.asDict())
+        log.error("%s", finding)
     return 1 if findings else 0
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show or export one dataset of the dashboard."""
-    _deliver(DASHBOARD_VIEWS[args.view](Dashboard(Lake(spark, args.lake), args.day)), args.output)
+    dashboard = (HexDashboard if args.hexagons else Dashboard)(Lake(spark, args.lake), args.day)
+    _deliver(DASHBOARD_VIEWS[args.view](dashboard), args.output)
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,10 +180,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("live", _live).add_argument("view", choices=LIVE_VIEWS)
     command("audit", _audit)
+    command("readmit", _readmit)
+    command("migrate", _migrate).add_argument("version", choices=TRAJECTORY_VERSIONS)
+    compact = command("compact", _compact)
+
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("day", type=date.fromisoformat)
+    lookup.add_argument("cell", help="H3 id at resolution 8")
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("view", choices=DASHBOARD_VIEWS)
-    dashboard.add_argument("--day", type=date.fromisoformat, help="one day instead of all")
+    dashboard.add_argument("--hexagons", action="store_true", help="read the H3 products")
 
     describe = command("describe", _describe)
     describe.add_argument("table", choices=TABLES)
@@ -163,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--database", help="catalog database in which the tables are declared")
     for options in (run, backfill):
         options.add_argument("--hexagons", action="store_true", help="also publish the H3 products")
-    for options in (dashboard, query):
+    for options in (dashboard, compact):
+        options.add_argument("--day", type=date.fromisoformat, help="one day instead of all")
+    for options in (dashboard, lookup, query):
         options.add_argument("--output", help="new folder for all rows as Parquet, instead of a preview")
     return parser

@@ -38,8 +38,8 @@ def speed_features(trajectories: DataFrame) -> DataFrame:
 
 
 def is_eligible() -> Column:
-    """Whether the track of a feature row is long enough to learn from and to be scored."""
-    return F.col("track_knots").isNotNull()
+    """Whether a feature row has a reported speed, and a track long enough to learn from and to be scored."""
+    return F.col("speed_gap").isNotNull()
 
 
 def window_before(day: Day) -> range:

@@ -5,15 +5,24 @@ from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
 from vesselflow.functions.clock import utc_hour
-from vesselflow.functions.hexgrid import hex_parent, hex_text, with_hex_cell, with_hex_centre, with_hex_ring
+from vesselflow.functions.hexgrid import hex_text, with_hex_cell, with_hex_centre, with_hex_ring
 from vesselflow.operators.ports import daily_presence
 from vesselflow.operators.profile import single_day_visitors, visitors_per_cell
-from vesselflow.operators.ranking import top_per_group, top_rows
+from vesselflow.operators.ranking import top_rows
+from vesselflow.session import materialize
 
 # Cells of about 0.74 km² for traffic, and of about 5.2 km² around ports.
 TRAFFIC_RESOLUTION = 8
 PORT_RESOLUTION = 7
 
+# About a centimetre.
+CENTRE_DECIMALS = 7
+
+
+def with_traffic_cell(rows: DataFrame) -> DataFrame:
+    """Add the fine ``h3_cell`` of each row's ``lat`` and ``lon``, which must lie on the globe."""
+    return with_hex_cell(rows, "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")
+
 
 def port_rings(sites: DataFrame) -> DataFrame:
     """Every port once for each coarse cell that holds or touches one of its sites."""
@@ -21,57 +30,44 @@ def port_rings(sites: DataFrame) -> DataFrame:
     return rings.select("port", "port_cell").distinct()
 
 
-def presence(positions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Which vessels were seen in a port's coarse cell or the ring around it, per day."""
+def near_ports(positions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each position once for every ``port`` whose coarse cell, or the ring around it, holds it."""
     cells = with_hex_cell(positions, "lat", "lon", PORT_RESOLUTION, "port_cell")
-    return daily_presence(cells.join(port_rings(sites), "port_cell"))
+    return cells.join(port_rings(sites), "port_cell")
+
+
+def presence(positions: DataFrame, sites: DataFrame) -> DataFrame:
+    """Which vessels were seen near which ports, per day."""
+    return daily_presence(near_ports(positions, sites))
 
 
 def hourly_traffic(positions: DataFrame, sites: DataFrame) -> DataFrame:
-    """Positions and vessels per hour and fine cell, with the ports whose neighbourhood holds it.
+    """Positions and vessels per hour and fine cell, with its centre and all ports near those positions.
 
-    A fine cell belongs to the neighbourhoods of its parent, the coarse cell around its centre.
+    As in ``presence``, each position's own coarse cell decides. A fine cell straddles at most two
+    coarse ones, so the lowest and the highest among its positions are all there are.
     """
-    cells = with_hex_cell(positions, "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")
+    cells = with_hex_cell(with_traffic_cell(positions), "lat", "lon", PORT_RESOLUTION, "port_cell")
     traffic = cells.groupBy("event_day", utc_hour().alias("event_hour"), "h3_cell").agg(
-        F.count("*").alias("n_positions"), F.count_distinct("mmsi").alias("n_vessels")
-    )
-    ports = port_rings(sites).groupBy("port_cell").agg(
-        F.count("*").alias("n_ports"), F.min("port").alias("port")
-    )
-    return (
-        traffic.withColumn("port_cell", hex_parent("h3_cell", TRAFFIC_RESOLUTION))
-        .join(ports, "port_cell", "left")
-        .select(
-            "event_day",
-            "event_hour",
-            hex_text("h3_cell"),
-            "n_positions",
-            "n_vessels",
-            hex_text("port_cell").alias("h3_parent"),
-            F.coalesce("n_ports", F.lit(0)).alias("n_ports"),
-            "port.*",
-        )
-    )
-
-
-def intensity_map(positions: DataFrame, k: int = 3000) -> DataFrame:
-    """Each day's ``k`` busiest fine cells with their centres."""
-    cells = with_hex_cell(positions, "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")
-    counts = cells.groupBy("event_day", "h3_cell").agg(
         F.count("*").alias("n_positions"),
-        F.min_by("lat", "lat").alias("lat"),
+        F.count_distinct("mmsi").alias("n_vessels"),
+        F.min("port_cell").alias("low"),
+        F.max("port_cell").alias("high"),
+        F.min("lat").alias("lat"),
         F.min_by("lon", "lat").alias("lon"),
     )
-    order = [F.desc("n_positions"), "h3_cell"]
-    top = top_per_group(counts, ["event_day"], order, k, ["h3_cell"], "cell_rank")
-    return with_hex_centre(top, "lat", "lon", TRAFFIC_RESOLUTION).select(
+    near = materialize(port_rings(sites).groupBy("port_cell").agg(F.collect_list("port").alias("ports")))
+    for side in ("low", "high"):
+        traffic = traffic.join(near.toDF(side, f"{side}_ports"), side, "left")
+    both = F.flatten(F.array_compact(F.array("low_ports", "high_ports")))
+    return with_hex_centre(traffic, "lat", "lon", TRAFFIC_RESOLUTION).select(
         "event_day",
-        "cell_rank",
+        "event_hour",
         hex_text("h3_cell"),
-        F.round("centre_lat", 7).alias("centre_lat"),
-        F.round("centre_lon", 7).alias("centre_lon"),
+        *(F.round(name, CENTRE_DECIMALS).alias(name) for name in ("centre_lat", "centre_lon")),
         "n_positions",
+        "n_vessels",
+        F.sort_array(F.array_distinct(both)).alias("ports"),
     )
 
 
@@ -91,4 +87,4 @@ def single_day_visitor_cells(messages: DataFrame) -> DataFrame:
 
 
 def _located(messages: DataFrame) -> DataFrame:
-    return with_hex_cell(messages.where(rules.on_globe()), "lat", "lon", TRAFFIC_RESOLUTION, "h3_cell")
+    return with_traffic_cell(messages.where(rules.on_globe()))

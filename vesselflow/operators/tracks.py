@@ -88,8 +88,8 @@ def segments(positions: DataFrame) -> DataFrame:
     )
 
 
-def trajectories(positions: DataFrame) -> DataFrame:
-    """One row per vessel-day: endpoints, distance and mean reported speed."""
+def trajectories(positions: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per vessel-day: endpoints, distance, mean reported speed and any further ``aggregates``."""
     return (
         day_segments(positions)
         .groupBy(*VESSEL_DAY)
@@ -103,6 +103,7 @@ def trajectories(positions: DataFrame) -> DataFrame:
             F.max_by("lon", "event_time").alias("last_lon"),
             F.sum("segment_km").alias("distance_km"),
             F.avg("sog").alias("mean_sog"),
+            *aggregates,
         )
     )
 

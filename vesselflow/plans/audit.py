@@ -1,25 +1,49 @@
 """Acceptance checks on the stored tables."""
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import utc_day
-from vesselflow.functions.grid import CELL
-from vesselflow.operators.totals import side_by_side
+from vesselflow.functions.numbers import sum_if, sum_or_zero
+from vesselflow.operators import hexagons
+from vesselflow.operators.skew import broadcast_if_few
+from vesselflow.operators.totals import side_by_side, stacked
+from vesselflow.operators.tracks import VESSEL_DAY
+from vesselflow.plans.scoring import EVALUATED, NO_HISTORY, SHORT_TRACK
 from vesselflow.storage.definitions import (
     ACCEPTED,
     GATE_LEDGER,
+    HEX_PRESENCE,
+    HEX_TRAFFIC,
     METRICS,
     PORT_PRESENCE,
     QUARANTINE,
+    READMISSIONS,
+    SPEED_MODELS,
+    SPEED_SCORES,
     TRAFFIC,
     TRAJECTORIES,
 )
 from vesselflow.storage.lake import Lake
+from vesselflow.storage.table import Table, TableSpec
 from vesselflow.streaming.gate import STAGE
 
+SQUARE_PRODUCTS = {"trajectories": TRAJECTORIES, "port_presence": PORT_PRESENCE, "traffic": TRAFFIC}
+HEX_PRODUCTS = {"port_presence": HEX_PRESENCE, "traffic": HEX_TRAFFIC}
+
+# What every row of a product must satisfy if the product has the column.
+_INVARIANTS = {
+    "event_day": "event_day IS NOT NULL",
+    "event_hour": "event_hour BETWEEN 0 AND 23",
+    "h3_cell": "h3_cell IS NOT NULL",
+    "mmsi": "mmsi IS NOT NULL",
+    "n_positions": "n_positions >= 1",
+    "n_vessels": "n_vessels BETWEEN 1 AND n_positions",
+    "first_time": "first_time <= last_time",
+}
+
 
 def reconciliation(lake: Lake, raw: DataFrame) -> DataFrame:
     """Per day, where every ``raw`` row went, and whether the products account for all positions."""
@@ -30,14 +54,15 @@ def reconciliation(lake: Lake, raw: DataFrame) -> DataFrame:
         quarantined_rows=(lake[QUARANTINE].read().withColumn("event_day", utc_day()), one),
         surplus_copies=(lake[GATE_LEDGER].read(), F.col("valid_rows") - F.col("keys_inserted")),
         accepted_rows=(lake[ACCEPTED].read(), one),
+        readmitted_rows=(lake[READMISSIONS].read(), F.col("readmitted_rows")),
         trajectory_positions=(lake[TRAJECTORIES].read(), n_positions),
         traffic_positions=(lake[TRAFFIC].read(), n_positions),
     )
     balanced = F.expr(
         "accepted_rows = trajectory_positions AND accepted_rows = traffic_positions "
-        "AND raw_rows = quarantined_rows + surplus_copies + accepted_rows"
+        "AND raw_rows = quarantined_rows + surplus_copies + accepted_rows - readmitted_rows"
     )
-    return counts.dropna(subset="event_day").withColumn("balanced", balanced)
+    return counts.dropna(subset="event_day").withColumn("balanced", balanced).drop("readmitted_rows")
 
 
 def gate_output(lake: Lake) -> DataFrame:
@@ -51,25 +76,73 @@ def gate_output(lake: Lake) -> DataFrame:
     )
 
 
-def product_checks(lake: Lake) -> DataFrame:
-    """Per product and day: its rows, keys that occur twice, and rows that break an invariant."""
-    has_positions = F.col("event_day").isNotNull() & (F.col("n_positions") >= 1)
-    is_observation = has_positions & F.col("mmsi").isNotNull() & (F.col("first_time") <= F.col("last_time"))
-    is_count = has_positions & F.col("n_vessels").between(1, F.col("n_positions"))
-    checks = [
-        _check("trajectories", lake[TRAJECTORIES].read(), ["mmsi"], is_observation),
-        _check("port_presence", lake[PORT_PRESENCE].read(), ["mmsi", "port_name", "country"], is_observation),
-        _check("traffic", lake[TRAFFIC].read(), ["event_hour", *CELL], is_count),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+def product_checks(lake: Lake, products: Mapping[str, TableSpec] = SQUARE_PRODUCTS) -> DataFrame:
+    """Per product and day: its rows and positions, keys that occur twice, and rows that break an invariant."""
+    return stacked(*(_check(name, lake[spec]) for name, spec in products.items()))
+
+
+def hex_product_checks(lake: Lake, sites: DataFrame) -> DataFrame:
+    """Per H3 product and day: whether it is faultless and covers the positions that are accepted by now."""
+    accepted = lake[ACCEPTED].read()
+    afresh = {"traffic": accepted, "port_presence": hexagons.near_ports(accepted, sites)}
+    days = accepted.select("event_day", F.explode(F.lit(list(afresh))).alias("product"))
+    due = (rows.selectExpr("event_day", f"'{name}' AS product", "1 AS due") for name, rows in afresh.items())
+    totals = stacked(days, *due, product_checks(lake, HEX_PRODUCTS)).groupBy("product", "event_day")
+    stored, n_faults = sum_or_zero("n_positions"), sum_or_zero(F.col("repeated_keys") + F.col("broken_rows"))
+    return totals.agg(
+        sum_or_zero("n_rows").alias("n_rows"),
+        stored.alias("stored_positions"),
+        F.count("due").alias("due_positions"),
+        ((stored == F.count("due")) & (n_faults == 0)).alias("passed"),
+    )
+
+
+def score_checks(lake: Lake) -> DataFrame:
+    """Per day: score rows by state, their model's size, and rows that are missing, outdated or faulty."""
+    state, is_scored = F.col("eval_state"), F.col("eval_state") == EVALUATED
+    agrees = F.col("model_version").isNotNull() & (F.col("is_anomaly") == (F.col("score") > 0))
+    is_sound = (
+        state.isin(EVALUATED, NO_HISTORY, SHORT_TRACK)
+        & (F.col("model_version").isNull() | F.col("train_rows").isNotNull())
+        & F.when(is_scored, agrees).otherwise(F.col("score").isNull() & F.col("is_anomaly").isNull())
+    )
+    models = lake[SPEED_MODELS].read().groupBy("model_version").agg(F.max("train_rows").alias("train_rows"))
+    scores = lake[SPEED_SCORES].read().join(broadcast_if_few(models), "model_version", "left")
+    positions = lake[ACCEPTED].read().select(*VESSEL_DAY, F.lit(True).alias("is_position"))
+    states = {"n_short": SHORT_TRACK, "n_evaluated": EVALUATED, "n_no_history": NO_HISTORY}
+    per_key = (
+        stacked(scores, positions)
+        .groupBy(*VESSEL_DAY)
+        .agg(
+            *(F.count_if(state == value).alias(name) for name, value in states.items()),
+            F.max("train_rows").alias("train_rows"),
+            F.count("is_position").alias("n_accepted"),
+            F.min("n_positions").alias("n_when_scored"),
+            F.count_if(F.col("is_position").isNull()).alias("n_scores"),
+            F.count_if(is_sound).alias("n_sound"),
+        )
+    )
+    has_own_key = F.expr("n_scores = 1 AND event_day IS NOT NULL AND mmsi IS NOT NULL")
+    per_day = per_key.groupBy("event_day").agg(
+        *(F.sum(name).alias(name) for name in states),
+        F.max("train_rows").alias("train_rows"),
+        F.count_if(F.col("n_scores") == 0).alias("missing_rows"),
+        sum_if(F.col("n_accepted") > F.col("n_when_scored"), "n_scores").alias("outdated_rows"),
+        (F.sum("n_scores") - sum_if(has_own_key, "n_sound")).alias("faulty_rows"),
+    )
+    return per_day.withColumn("passed", F.expr("missing_rows + outdated_rows + faulty_rows = 0"))
 
 
-def _check(product: str, rows: DataFrame, key: list[str], is_sound: Column) -> DataFrame:
-    per_key = rows.groupBy("event_day", *key).agg(
-        F.count("*").alias("n"), F.count_if(~is_sound.eqNullSafe(True)).alias("n_broken")
+def _check(product: str, table: Table) -> DataFrame:
+    invariants = [f"({rule})" for name, rule in _INVARIANTS.items() if name in table.spec.schema.names]
+    per_key = table.read().groupBy(*table.spec.key).agg(
+        F.count("*").alias("n"),
+        F.count_if(~F.expr(" AND ".join(invariants)).eqNullSafe(True)).alias("n_broken"),
+        F.sum("n_positions").alias("n_positions"),
     )
     return per_key.groupBy(F.lit(product).alias("product"), "event_day").agg(
         F.sum("n").alias("n_rows"),
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
         F.sum("n_broken").alias("broken_rows"),
+        F.sum("n_positions").alias("n_positions"),
     )

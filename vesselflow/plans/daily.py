@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.functions.clock import Day
 from vesselflow.operators.totals import side_by_side
-from vesselflow.plans import publishing, scoring
+from vesselflow.plans import evolution, publishing, scoring
 from vesselflow.sources.archives import CSV_SUFFIX, land_archives
 from vesselflow.sources.landing import batch_folder
 from vesselflow.sources.port_index import sites_of
@@ -63,7 +63,7 @@ def run_daily(
 
 def publish_and_score(lake: Lake, job_day: Day, with_hexagons: bool = False) -> None:
     """The last two stages. On their own, with a past day, they are a backfill."""
-    products = publishing.all_products(sites_of(lake[PORTS].read()), with_hexagons)
+    products = evolution.as_declared(lake, publishing.all_products(sites_of(lake[PORTS].read()), with_hexagons))
     publishing.publish_job_day(lake, publishing.gate_positions(lake), job_day, products)
     scoring.score_changed_days(lake, job_day)
 

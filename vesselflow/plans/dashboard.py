@@ -1,8 +1,9 @@
 """The datasets behind the operations dashboard, for one day or for all, from published products."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions import grid
@@ -10,9 +11,17 @@ from vesselflow.functions.grid import CELL
 from vesselflow.functions.numbers import sum_or_zero
 from vesselflow.models.features import SPEEDS
 from vesselflow.operators.ranking import top_per_group, with_rank
+from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.operators.totals import stacked
 from vesselflow.plans.scoring import EVALUATED
-from vesselflow.storage.definitions import PORT_PRESENCE, SPEED_SCORES, TRAFFIC, TRAJECTORIES
+from vesselflow.storage.definitions import (
+    HEX_PRESENCE,
+    HEX_TRAFFIC,
+    PORT_PRESENCE,
+    SPEED_SCORES,
+    TRAFFIC,
+    TRAJECTORIES,
+)
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import TableSpec
 
@@ -25,13 +34,15 @@ _PORT = ("port_name", "country")
 class Dashboard:
     """With a ``day``, only that day's partitions are read, and rows come in display order."""
 
+    traffic, presence = TRAFFIC, PORT_PRESENCE
+
     def __init__(self, lake: Lake, day: date | None = None):
         self.lake = lake
         self.day = day
 
     def kpis(self) -> DataFrame:
         """Positions, vessels, vessels evaluated and alerts; zeros for a chosen day without data."""
-        positions = self._read(TRAFFIC).select("event_day", "n_positions")
+        positions = self._read(self.traffic).select("event_day", "n_positions")
         vessels = self._read(TRAJECTORIES).select("event_day", F.lit(1).alias("n_vessels"))
         scores = self._read(SPEED_SCORES).select("event_day", "eval_state", "is_anomaly")
         figures = stacked(positions, vessels, scores)
@@ -48,25 +59,25 @@ class Dashboard:
     def intensity_map(self, k: int = MAP_CELLS) -> DataFrame:
         """The ``k`` cells with the most positions, with their centres."""
         cells = self._read(TRAFFIC).groupBy("event_day", *CELL).agg(F.sum("n_positions").alias("n_positions"))
-        top = top_per_group(cells, ["event_day"], [F.desc("n_positions"), *CELL], k, CELL, "cell_rank")
-        centred = self._displayed(top, "cell_rank").withColumns(grid.cell_centre())
+        centred = self._busiest(cells, CELL, k).withColumns(grid.cell_centre())
         return centred.select("event_day", *CELL, "centre_lat", "centre_lon", "n_positions")
 
     def port_ranking(self, k: int = RANKED_PORTS) -> DataFrame:
         """The ``k`` ports with the most vessels, with a label for the chart."""
-        # Presence holds one row per vessel and port, so counting rows counts distinct vessels.
-        visited = self._read(PORT_PRESENCE).groupBy("event_day", *_PORT).agg(F.count("*").alias("n_vessels"))
-        top = top_per_group(visited, ["event_day"], [F.desc("n_vessels"), *_PORT], k, _PORT, "port_rank")
-        dot = F.lit(" · ")
-        label = F.concat(F.format_string("%02d", "port_rank"), dot, "port_name", dot, "country")
-        return self._displayed(top, "port_rank").select(
-            "event_day", "port_rank", *_PORT, label.alias("display_label"), "n_vessels"
-        )
+        return self._displayed(self._ranked_ports(k).where(F.col("port_rank") <= k), "port_rank")
+
+    def port_page(self) -> DataFrame:
+        """``vessels_in_port``, each row with its port's vessels, rank and, for the top ports, label."""
+        ports = self._ranked_ports(RANKED_PORTS).withColumnRenamed("n_vessels", "port_vessels")
+        vessels, port = self.vessels_in_port(), F.struct(*_PORT)
+        by_port = broadcast_if_few(ports.withColumn("port", port).drop(*_PORT))
+        page = vessels.withColumn("port", port).join(by_port, ["event_day", "port"])
+        return self._displayed(page, "list_rank").select(*vessels.columns, "port_vessels", "port_rank", "display_label")
 
     def vessels_in_port(self) -> DataFrame:
         """All vessels seen near ports, those with the most positions first."""
         order = [F.desc("n_positions"), "port_name", "mmsi", "country"]
-        ranked = with_rank(self._read(PORT_PRESENCE), ["event_day"], order)
+        ranked = with_rank(self._read(self.presence), ["event_day"], order)
         return self._displayed(ranked, "rank").select(
             "event_day",
             F.col("rank").cast("int").alias("list_rank"),
@@ -90,8 +101,34 @@ class Dashboard:
             "model_version",
         )
 
+    def _busiest(self, cells: DataFrame, cell: Sequence[str], k: int) -> DataFrame:
+        top = top_per_group(cells, ["event_day"], [F.desc("n_positions"), *cell], k, cell, "cell_rank")
+        return self._displayed(top, "cell_rank")
+
+    def _ranked_ports(self, n_labelled: int) -> DataFrame:
+        """All visited ports in order; a day has no more of them than the catalogue."""
+        # Presence holds one row per vessel and port, so counting rows counts distinct vessels.
+        visited = self._read(self.presence).groupBy("event_day", *_PORT).agg(F.count("*").alias("n_vessels"))
+        rank = F.row_number().over(Window.partitionBy("event_day").orderBy(F.desc("n_vessels"), *_PORT))
+        dot = F.lit(" · ")
+        label = F.concat(F.format_string("%02d", "port_rank"), dot, "port_name", dot, "country")
+        shown = F.when(F.col("port_rank") <= n_labelled, label).alias("display_label")
+        return visited.withColumn("port_rank", rank).select("event_day", "port_rank", *_PORT, shown, "n_vessels")
+
     def _read(self, product: TableSpec) -> DataFrame:
         return self.lake[product].read([self.day] if self.day else None)
 
     def _displayed(self, rows: DataFrame, rank: str) -> DataFrame:
         return rows.orderBy(rank) if self.day else rows
+
+
+class HexDashboard(Dashboard):
+    """The same datasets from the products on the H3 grid."""
+
+    traffic, presence = HEX_TRAFFIC, HEX_PRESENCE
+
+    def intensity_map(self, k: int = MAP_CELLS) -> DataFrame:
+        centre = [F.min(name).alias(name) for name in ("centre_lat", "centre_lon")]
+        hours = self._read(HEX_TRAFFIC).groupBy("event_day", "h3_cell")
+        top = self._busiest(hours.agg(*centre, F.sum("n_positions").alias("n_positions")), ["h3_cell"], k)
+        return top.select("event_day", "cell_rank", "h3_cell", "centre_lat", "centre_lon", "n_positions")

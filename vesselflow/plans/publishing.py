@@ -19,7 +19,9 @@ from vesselflow.functions.clock import (
     on_days,
     utc_day,
 )
+from vesselflow.functions.numbers import sum_or_zero
 from vesselflow.operators import hexagons, ports, tracks, traffic
+from vesselflow.operators.totals import stacked
 from vesselflow.session import materialize, run_together
 from vesselflow.storage.definitions import (
     ACCEPTED,
@@ -28,6 +30,7 @@ from vesselflow.storage.definitions import (
     HEX_TRAFFIC,
     PORT_PRESENCE,
     PUBLISH_CONTROL,
+    READMISSIONS,
     TRAFFIC,
     TRAJECTORIES,
 )
@@ -39,6 +42,9 @@ log = logging.getLogger(__name__)
 # Each product table with the function that derives it from positions.
 Products = Mapping[TableSpec, Callable[[DataFrame], DataFrame]]
 
+# A day's positions only ever grow: by a higher batch, or by rows readmitted from an old one.
+MARKS = ("control_batch", "readmitted_rows")
+
 TRAJECTORY_PRODUCT: Products = {TRAJECTORIES: tracks.trajectories}
 TRAFFIC_PRODUCT: Products = {TRAFFIC: traffic.cell_hour_traffic}
 
@@ -51,26 +57,28 @@ class Publication(NamedTuple):
 
 
 class PositionSource(NamedTuple):
-    """Where publishing finds positions, and per ``event_day`` the highest ``batch_no`` among them."""
+    """Where publishing finds positions, and per ``event_day`` the ``MARKS`` that change with them."""
 
     of_days: Callable[[Sequence[Day]], DataFrame]
     marks: DataFrame
 
 
 def gate_positions(lake: Lake) -> PositionSource:
-    """The accepted table. Its marks come from the gate's ledger, so unchanged days are not read."""
+    """The accepted table. Its marks come from two small ledgers, so unchanged days are not read."""
     additions = lake[GATE_LEDGER].read().where(F.col("keys_inserted") > 0)
-    return PositionSource(lake[ACCEPTED].read, _highest_batches(additions))
+    return PositionSource(lake[ACCEPTED].read, _marks(stacked(additions, lake[READMISSIONS].read())))
 
 
 def given_positions(positions: DataFrame) -> PositionSource:
     """Positions that were accepted elsewhere."""
-    marks = materialize(_highest_batches(positions))
+    marks = materialize(_marks(positions.withColumn("readmitted_rows", F.lit(0))))
     return PositionSource(lambda days: positions.where(on_days(days)), marks)
 
 
-def _highest_batches(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("event_day").agg(F.max("batch_no").alias("batch_no"))
+def _marks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("event_day").agg(
+        F.max("batch_no").alias("control_batch"), sum_or_zero("readmitted_rows").alias("readmitted_rows")
+    )
 
 
 def presence_product(sites: DataFrame) -> Products:
@@ -91,51 +99,59 @@ def all_products(sites: DataFrame, with_hexagons: bool = False) -> Products:
     return {**TRAJECTORY_PRODUCT, **presence_product(sites), **TRAFFIC_PRODUCT, **on_hexagons}
 
 
-def publish_days(lake: Lake, positions: DataFrame, days: Sequence[Day], products: Products) -> None:
-    """Replace ``days`` in every product by what their ``positions`` give, even if that is nothing."""
-    writes = [
-        partial(lake[spec].upsert_and_clear, derive(positions), days) for spec, derive in products.items()
-    ]
-    run_together(lake.spark, *writes)
-
-
 def publish_history(lake: Lake, positions: DataFrame, products: Products) -> None:
-    """Publish every day of ``positions``, without control marks."""
+    """Replace every day of ``positions`` in every product, even by nothing, without control marks."""
     # Listing the days takes a pass over the positions, and an empty table has none to clear.
     is_first = not any(lake[spec].folder.has_data() for spec in products)
-    publish_days(lake, positions, [] if is_first else days_in(positions), products)
+    days = [] if is_first else days_in(positions)
+    writes = [partial(lake[spec].upsert_and_clear, derive(positions), days) for spec, derive in products.items()]
+    run_together(lake.spark, *writes)
+
+
+def trajectory_marks(lake: Lake) -> DataFrame:
+    """The control rows of the published trajectories, one per day."""
+    return lake[PUBLISH_CONTROL].read().where(F.col("product") == TRAJECTORIES.name)
 
 
 def latest_day(source: PositionSource) -> int | None:
     return max(days_in(source.marks), default=None)
 
 
-def changed_days(marks: DataFrame, control: DataFrame, job_day: Day) -> DataFrame:
-    """The days up to the job day that are unpublished, have late positions or are the job day."""
-    is_due = F.col("control_batch").isNull() | (F.col("batch_no") > F.col("control_batch"))
-    return (
-        marks.where(F.col("event_day") <= day_literal(job_day))
-        .join(control.select("event_day", "control_batch"), "event_day", "left")
-        .where(is_due | (F.col("event_day") == day_literal(job_day)))
-        .select("event_day", F.col("batch_no").alias("control_batch"))
-    )
+def changed_days(marks: DataFrame, control: DataFrame, job_day: Day | None, products: Products) -> DataFrame:
+    """Each ``product``'s days that are unpublished or whose marks have changed, with their new marks.
+
+    A job day is always among them, and later days never are.
+    """
+    wanted = marks.withColumn("product", F.explode(F.lit([spec.name for spec in products])))
+    published = control.select("event_day", "product", F.struct(*MARKS).alias("published"))
+    is_due = ~F.struct(*MARKS).eqNullSafe(F.col("published"))
+    if job_day is not None:
+        day = day_literal(job_day)
+        is_due = (is_due & (F.col("event_day") < day)) | (F.col("event_day") == day)
+    return wanted.join(published, ["event_day", "product"], "left").where(is_due).drop("published")
 
 
 def publish_changed_days(
-    lake: Lake, source: PositionSource, job_day: Day, products: Products
+    lake: Lake, source: PositionSource, job_day: Day | None, products: Products
 ) -> Publication:
-    """Publish what changed up to ``job_day``; later days stay as they are.
+    """Publish what changed up to ``job_day``, or without one exactly the days that changed.
 
-    The control marks are written last, so a run that stops earlier is simply done again.
+    Every product has marks of its own, so one that a run leaves out catches up in a later run.
+    They are written last, so a run that stops earlier is simply done again.
     """
     control = lake[PUBLISH_CONTROL]
-    due = collect_with_day_numbers(changed_days(source.marks, control.read(), job_day))
-    publication = Publication(uuid.uuid4().hex, sorted(row.event_day for row in due))
+    due = collect_with_day_numbers(changed_days(source.marks, control.read(), job_day, products))
+    publication = Publication(uuid.uuid4().hex, sorted({row.event_day for row in due}))
+
+    def publish(spec: TableSpec) -> None:
+        if days := [row.event_day for row in due if row.product == spec.name]:
+            lake[spec].upsert_and_clear(products[spec](source.of_days(days)), days)
+
     if due:
-        publish_days(lake, source.of_days(publication.days), publication.days, products)
+        run_together(lake.spark, *(partial(publish, spec) for spec in products))
         run = {"publication_id": publication.publication_id, "job_day": job_day}
         control.upsert(control.entries({**row.asDict(), **run} for row in due))
-    log.info("published %d days up to %s", len(due), day_text(job_day))
+    log.info("published %d days", len(publication.days))
     return publication
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from vesselflow.functions.clock import Day, collect_with_day_numbers, day_number, day_text, days_in, on_days
 from vesselflow.models.features import WINDOW_DAYS, is_eligible, speed_features, window_before
 from vesselflow.models.registry import MODELS_PER_PASS, RECIPE, ModelRegistry, TrainingSet, version_of
+from vesselflow.plans.publishing import trajectory_marks
 from vesselflow.session import materialize
 from vesselflow.storage.definitions import (
-    PUBLISH_CONTROL,
     SCORE_CONTROL,
     SPEED_EVALUATIONS,
     SPEED_MODELS,
@@ -98,7 +98,8 @@ def evaluate_days(lake: Lake, days: Sequence[Day]) -> None:
 
 def revisions(publish_control: DataFrame) -> DataFrame:
     """Per published day, a hash of all that its scores depend on: recipe, day and window."""
-    mark = F.concat_ws("=", "event_day", "control_batch")
+    state = F.concat_ws("+", "control_batch", F.nullif("readmitted_rows", F.lit(0)))
+    mark = F.concat_ws("=", "event_day", state)
     dependent_days = F.sequence("event_day", F.date_add("event_day", WINDOW_DAYS))
     return (
         publish_control.withColumn("scored_day", F.explode(dependent_days))
@@ -119,7 +120,7 @@ def score_changed_days(lake: Lake, job_day: Day) -> Scoring:
     Revisions are written after their scores, so a restart picks up the days still pending.
     """
     control = lake[SCORE_CONTROL]
-    current = revisions(lake[PUBLISH_CONTROL].read())
+    current = revisions(trajectory_marks(lake))
     pending = collect_with_day_numbers(current.join(control.read(), ["event_day", "revision"], "anti"))
     scoring = Scoring(uuid.uuid4().hex, sorted(row.event_day for row in pending))
     for some in batched(sorted(pending), MODELS_PER_PASS):

@@ -7,13 +7,21 @@ from vesselflow.functions.clock import day_literal, days_in
 from vesselflow.models import features
 from vesselflow.models.registry import ModelRegistry, version_of
 from vesselflow.operators.tracks import VESSEL_DAY, trajectories
-from vesselflow.plans import publishing, scoring
+from vesselflow.plans import audit, publishing, scoring
 from vesselflow.plans.publishing import TRAJECTORY_PRODUCT
 from vesselflow.queries.replays import before_and_after_newest, published, scored
 from vesselflow.session import materialize
 from vesselflow.sources.recording import Recording
-from vesselflow.storage.definitions import SCORE_CONTROL, SPEED_EVALUATIONS, SPEED_SCORES, TRAJECTORIES
+from vesselflow.sources.replay import backlog_and_newest, stamped
+from vesselflow.storage.definitions import (
+    ACCEPTED,
+    SCORE_CONTROL,
+    SPEED_EVALUATIONS,
+    SPEED_SCORES,
+    TRAJECTORIES,
+)
 from vesselflow.storage.lake import Lake
+from vesselflow.streaming.gate import QualityGate
 
 
 def speed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +68,16 @@ def speed_anomaly_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.join(stored, "event_day")
 
 
+def speed_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the stored scores once the newest batch has been accepted but not yet scored."""
+    lake, (backlog, newest) = Lake.scratch(spark), backlog_and_newest(stamped(Recording(spark, data_dir).messages))
+    QualityGate(lake).admit(backlog, run_no=0)
+    publishing.publish_history(lake, lake[ACCEPTED].read(), TRAJECTORY_PRODUCT)
+    scoring.score_days(lake, lake[TRAJECTORIES].days())
+    QualityGate(lake).admit(newest, run_no=1)
+    return audit.score_checks(lake)
+
+
 def speed_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's model, after training all days and then backfilling the earliest once more."""
     lake = published(Recording(spark, data_dir), TRAJECTORY_PRODUCT)

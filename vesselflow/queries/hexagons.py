@@ -1,15 +1,25 @@
 """Traffic and port presence on the H3 hexagon grid."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vesselflow.operators import hexagons
+from vesselflow.plans import audit, publishing
+from vesselflow.plans.dashboard import HexDashboard
 from vesselflow.plans.publishing import hex_presence_product, hex_traffic_product
-from vesselflow.queries.replays import stored_product
+from vesselflow.plans.sectors import SectorIndex
+from vesselflow.queries.replays import published, stored_product
+from vesselflow.session import materialize
 from vesselflow.sources.recording import Recording
+from vesselflow.sources.replay import backlog_and_newest, stamped
+from vesselflow.storage.lake import Lake
+from vesselflow.streaming.gate import QualityGate
 
 
 def hex_cell_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published hourly traffic per cell of resolution 8, with the port neighbourhoods that hold it."""
+    """Published hourly traffic per cell of resolution 8, with its centre and all ports near it."""
     recording = Recording(spark, data_dir)
     return stored_product(recording, hex_traffic_product(recording.port_sites))
 
@@ -20,9 +30,40 @@ def hex_port_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_product(recording, hex_presence_product(recording.port_sites))
 
 
-def hex_intensity_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 3,000 busiest cells of resolution 8, with their centres."""
-    return hexagons.intensity_map(Recording(spark, data_dir).positions())
+def hex_intensity_map(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """A day's 3,000 busiest cells of resolution 8 with their centres, from the published traffic."""
+    recording = Recording(spark, data_dir)
+    return HexDashboard(published(recording, hex_traffic_product(recording.port_sites)), day).intensity_map()
+
+
+def hex_port_dashboard(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The dashboard's port page from the published presence: a day's vessels with their ports' ranks."""
+    recording = Recording(spark, data_dir)
+    return HexDashboard(published(recording, hex_presence_product(recording.port_sites)), day).port_page()
+
+
+def hex_product_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit both products once the newest batch has left days stale, and again after republishing those."""
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    sites, (backlog, newest) = recording.port_sites, backlog_and_newest(stamped(recording.messages))
+    products = {**hex_traffic_product(sites), **hex_presence_product(sites)}
+
+    def audited(phase: str) -> DataFrame:
+        return audit.hex_product_checks(lake, sites).select(F.lit(phase).alias("phase"), "*")
+
+    QualityGate(lake).admit(backlog, run_no=0)
+    publishing.publish_changed_days(lake, publishing.gate_positions(lake), None, products)
+    QualityGate(lake).admit(newest, run_no=1)
+    before = materialize(audited("before"))
+    publishing.publish_changed_days(lake, publishing.gate_positions(lake), None, products)
+    return before.unionByName(audited("after"))
+
+
+def hex_sector_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request for one day in one cell from the positions, stored and compacted by cell."""
+    recording, index = Recording(spark, data_dir), SectorIndex(Lake.scratch(spark))
+    index.add(recording.positions())
+    return index.answer(recording.sector_requests)
 
 
 def hex_top_cells_ports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vesselflow.operators.totals import side_by_side
-from vesselflow.plans import audit, daily, publishing
+from vesselflow.plans import audit, daily, evolution, publishing, readmission
 from vesselflow.plans.publishing import TRAFFIC_PRODUCT, TRAJECTORY_PRODUCT, Products, Publication
 from vesselflow.plans.setup import load_ports
 from vesselflow.queries.replays import before_and_after_newest, published, stored_product
 from vesselflow.sources.recording import Recording
 from vesselflow.sources.replay import backlog_and_newest, land_messages, stamped
-from vesselflow.storage.definitions import ACCEPTED, PUBLISH_CONTROL, TRAFFIC, TRAJECTORIES
+from vesselflow.storage.definitions import ACCEPTED, QUARANTINE, READMISSIONS, TRAFFIC, TRAJECTORIES
 from vesselflow.storage.lake import Lake
+from vesselflow.storage.table import TableSpec
 from vesselflow.streaming.gate import QualityGate
 
 BACKFILL_DAY = date(2023, 6, 10)
@@ -44,7 +45,7 @@ def _publish_up_to_latest(lake: Lake, positions: DataFrame, products: Products)
 def _control_marks(lake: Lake, last_run: Publication | None) -> DataFrame:
     """Per published day, its stored mark and whether ``last_run`` wrote it."""
     republished = F.col("publication_id") == (last_run.publication_id if last_run else None)
-    return lake[PUBLISH_CONTROL].read().select("event_day", "control_batch", republished.alias("republished"))
+    return publishing.trajectory_marks(lake).select("event_day", "control_batch", republished.alias("republished"))
 
 
 def gold_publish_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,46 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the three stored products for repeated keys and broken invariants."""
     recording = Recording(spark, data_dir)
-    return audit.product_checks(published(recording, publishing.all_products(recording.port_sites)))
+    lake = published(recording, publishing.all_products(recording.port_sites))
+    return audit.product_checks(lake).drop("n_positions")
+
+
+def gold_contract_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trajectories after an optional column was added in place, and reprocessed in nautical miles."""
+    lake, (before, after) = Lake.scratch(spark), before_and_after_newest(Recording(spark, data_dir))
+    earlier, current = publishing.given_positions(before), publishing.given_positions(after)
+    for spec, source in zip(evolution.TRAJECTORY_VERSIONS, (earlier, current, current), strict=True):
+        evolution.migrate_trajectories(lake, source, spec)
+
+    def stored(spec: TableSpec, distance: str) -> DataFrame:
+        version = F.lit(evolution.stored_contract(lake, spec.name).version).alias("contract_version")
+        columns = ["event_day", "mmsi", "n_positions", F.col(distance).alias("distance"), "max_sog"]
+        return lake[spec].read().select(version, *columns)
+
+    return stored(evolution.WITH_TOP_SPEED, "distance_km").union(stored(evolution.IN_MILES, "distance_nm"))
+
+
+def quarantine_readmit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what readmitting messages without a course or speed added, and what is published after."""
+    recording, lake = Recording(spark, data_dir), Lake.scratch(spark)
+    products = publishing.all_products(recording.port_sites)
+    QualityGate(lake).admit(stamped(recording.messages), run_no=0)
+    publishing.publish_changed_days(lake, publishing.gate_positions(lake), None, products)
+    readmission.readmit(lake)
+    reopened = publishing.publish_changed_days(lake, publishing.gate_positions(lake), None, products)
+    one, accepted, trajectories = F.lit(1), lake[ACCEPTED].read(), lake[TRAJECTORIES].read()
+    stored = side_by_side(
+        "event_day",
+        recoverable_rows=(readmission.recoverable(lake[QUARANTINE].read()), one),
+        inserted_rows=(lake[READMISSIONS].read(), F.col("readmitted_rows")),
+        null_sog_rows=(accepted.where("sog IS NULL"), one),
+        null_cog_rows=(accepted.where("cog IS NULL"), one),
+        n_vessels=(trajectories, one),
+        n_positions=(trajectories, F.col("n_positions")),
+        distance_km=(trajectories, F.col("distance_km")),
+    )
+    marked = stored.join(_control_marks(lake, reopened), "event_day")
+    return marked.select(*stored.columns[:5], "republished", *stored.columns[5:])
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """The results of the product queries, in DuckDB SQL."""
 
-from vesselflow.queries.shared_sql import FEATURES, POSITIONS, PRESENCE, TRAFFIC, TRAJECTORIES, day_of
+from vesselflow.queries.shared_sql import (
+    FEATURES,
+    IS_VALID,
+    POSITIONS,
+    PRESENCE,
+    SEGMENTS,
+    TRAFFIC,
+    TRAJECTORIES,
+    day_of,
+    km,
+)
 
 _DAYS = f"""{POSITIONS}, days AS (
     SELECT event_day, max(batch_no) AS mark, count(*) AS n_positions, count(DISTINCT mmsi) AS n_vessels,
@@ -83,3 +93,40 @@ JOIN history USING (event_day)
 JOIN (SELECT event_day, count(*) AS n_cell_hours FROM traffic GROUP BY event_day) USING (event_day)
 GROUP BY event_day
 """
+
+MIGRATED_TRAJECTORIES = f"""
+WITH {SEGMENTS}, tracks AS (
+    SELECT event_day, mmsi, count(*) AS n_positions, sum(if(in_day, km, 0)) AS km, max(sog) AS top_speed
+    FROM segments GROUP BY ALL
+), renewed AS (SELECT event_day FROM positions WHERE batch_no = (SELECT max(batch_no) FROM messages))
+SELECT '2.2' AS contract_version, event_day, mmsi, n_positions, km AS distance,
+    if(event_day IN (SELECT event_day FROM renewed), top_speed, NULL) AS max_sog
+FROM tracks
+UNION ALL
+SELECT '3.0', event_day, mmsi, n_positions, km / 1.852, top_speed FROM tracks
+"""
+
+READMITTED_DAYS = f"""
+WITH {POSITIONS}, relaxed AS (
+    SELECT * REPLACE (if(sog = 102.3, 0, sog) AS sog, if(cog = 360, 0, cog) AS cog),
+        sog AS sent_sog, cog AS sent_cog
+    FROM messages WHERE NOT is_valid
+), recoverable AS (SELECT * FROM relaxed WHERE {IS_VALID}), inserted AS (
+    SELECT * FROM recoverable ANTI JOIN positions USING (mmsi, event_time)
+    QUALIFY row_number() OVER (PARTITION BY mmsi, event_time ORDER BY batch_no, lat, lon, sent_sog, sent_cog) = 1
+), accepted AS (
+    SELECT event_day, mmsi, event_time, lat, lon, sog, cog, false AS is_new FROM positions
+    UNION ALL
+    SELECT event_day, mmsi, event_time, lat, lon, sent_sog, sent_cog, true FROM inserted
+), steps AS (
+    SELECT *, lag(lat) OVER track AS prev_lat, lag(lon) OVER track AS prev_lon
+    FROM accepted WINDOW track AS (PARTITION BY event_day, mmsi ORDER BY event_time)
+)
+SELECT event_day,
+    (SELECT count(*) FROM recoverable WHERE recoverable.event_day = steps.event_day) AS recoverable_rows,
+    count(*) FILTER (is_new) AS inserted_rows,
+    count(*) FILTER (sog = 102.3) AS null_sog_rows, count(*) FILTER (cog = 360) AS null_cog_rows,
+    bool_or(is_new) AS republished, count(DISTINCT mmsi) AS n_vessels, count(*) AS n_positions,
+    coalesce(sum({km("prev_lat", "prev_lon", "lat", "lon")}), 0) AS distance_km
+FROM steps GROUP BY event_day
+"""

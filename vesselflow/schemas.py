@@ -18,9 +18,9 @@ BINARY, BOOLEAN, DATE, TIMESTAMP = BinaryType(), BooleanType(), DateType(), Time
 DOUBLE, INT, LONG, STRING = DoubleType(), IntegerType(), LongType(), StringType()
 
 
-def column(name: str, data_type: DataType, comment: str) -> StructField:
-    """A nullable column with the comment that the catalog shows for it."""
-    return StructField(name, data_type, True, {"comment": comment})
+def column(name: str, data_type: DataType, comment: str, unit: str = "") -> StructField:
+    """A nullable column with the comment that the catalog shows for it, and the unit of a measure."""
+    return StructField(name, data_type, True, {"comment": comment, "unit": unit})
 
 
 MESSAGE = StructType(

@@ -15,7 +15,6 @@ from vesselflow.storage.table import TableSpec
 DEFAULT_OWNER = "vessel-data-team"
 
 PROPERTIES = {
-    "vesselflow.contract_version": "1.0",
     "vesselflow.frequency": "daily",
     "vesselflow.time_zone": "UTC",
 }
@@ -91,23 +90,26 @@ class Catalog:
         self.spark.sql(
             f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet {partitioning} "
             f"LOCATION {_quoted(empty.path)} COMMENT {_quoted(spec.comment)} "
-            f"TBLPROPERTIES ({self._properties()})"
+            f"TBLPROPERTIES ({self._properties(spec)})"
         )
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder.path)}")
 
     def _document(self, spec: TableSpec) -> None:
-        name = self.table_name(spec)
-        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({self._properties(comment=spec.comment)})")
+        name, properties = self.table_name(spec), self._properties(spec, comment=spec.comment)
+        self.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
         stored = {field.name: field.metadata.get("comment") for field in self.spark.table(name).schema}
         # Spark cannot alter a partition column of a Parquet table.
         for field in spec.columns:
             comment = field.metadata["comment"]
-            if field.name not in spec.partition_by and stored[field.name] != comment:
+            if field.name not in stored:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType([field]).toDDL()})")
+            elif field.name not in spec.partition_by and stored[field.name] != comment:
                 self.spark.sql(f"ALTER TABLE {name} ALTER COLUMN {field.name} COMMENT {_quoted(comment)}")
         self.spark.catalog.refreshTable(name)
 
-    def _properties(self, **others: str) -> str:
-        properties = {**PROPERTIES, "vesselflow.owner": self.owner, **others}
+    def _properties(self, spec: TableSpec, **others: str) -> str:
+        own = {"vesselflow.contract_version": spec.version, "vesselflow.owner": self.owner}
+        properties = {**PROPERTIES, **own, **others}
         return ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in properties.items())
 
 

@@ -1,5 +1,7 @@
 """The tables of the daily job, with the comments that make up their data dictionary."""
 
+from pyspark.sql.types import ArrayType, StructType
+
 from vesselflow.schemas import (
     BATCH_NO,
     BINARY,
@@ -31,14 +33,16 @@ PORT_NAME = column("port_name", STRING, "Port name as the catalogue writes it.")
 COUNTRY = column("country", STRING, "Country as the catalogue writes it.")
 CELL_ROW = column("cell_row", INT, "floor(128 * latitude).")
 CELL_COL = column("cell_col", INT, "floor(128 * longitude).")
+H3_CELL = column("h3_cell", STRING, "H3 id at resolution 8.")
 LAT_DEGREE = column("lat_degree", INT, "floor(latitude).")
 LON_DEGREE = column("lon_degree", INT, "floor(longitude).")
-MEAN_SOG = column("mean_sog", DOUBLE, "Plain mean of the reported speeds, in knots.")
+MEAN_SOG = column("mean_sog", DOUBLE, "Plain mean of the reported speeds, in knots.", "knots")
 MODEL_VERSION = column("model_version", STRING, "Version of the speed anomaly model.")
 CUTOFF_DAY = column("cutoff_day", DATE, "The model learned from the days before this one.")
 ROWS_IN = column("rows_in", LONG, "Rows that reached the quality gate.")
 VALID_KEYS = column("valid_keys", LONG, "Distinct vessel instants among the valid rows.")
 KEYS_INSERTED = column("keys_inserted", LONG, "Valid keys that no earlier batch had brought.")
+READMITTED_ROWS = column("readmitted_rows", LONG, "Positions of the day taken back from the quarantine.")
 
 RAW_COLUMNS = (*RECEIVED_MESSAGE, column("ingested_at", TIMESTAMP, "When the row was ingested."))
 
@@ -89,6 +93,13 @@ GATE_LEDGER = TableSpec(
     (RUN,),
 )
 
+READMISSIONS = TableSpec(
+    "readmissions",
+    "What each pass over the quarantine added to each day; tells publishing to reopen those days.",
+    (EVENT_DAY, READMITTED_ROWS, RUN_NO),
+    (RUN,),
+)
+
 METRICS = TableSpec(
     "metrics",
     "Counts per batch of the ingestion stage (bronze) and of the quality gate (silver).",
@@ -135,10 +146,12 @@ TRAJECTORIES = TableSpec(
         column("first_lon", DOUBLE, "Longitude of the earliest signal."),
         column("last_lat", DOUBLE, "Latitude of the latest signal."),
         column("last_lon", DOUBLE, "Longitude of the latest signal."),
-        column("distance_km", DOUBLE, "Summed great-circle distance between the day's positions."),
+        column("distance_km", DOUBLE, "Summed great-circle distance between the day's positions.", "km"),
         MEAN_SOG,
     ),
     (DAY,),
+    key=(DAY, "mmsi"),
+    version="2.1",
 )
 
 PORT_PRESENCE = TableSpec(
@@ -146,6 +159,7 @@ PORT_PRESENCE = TableSpec(
     "Vessels seen near a port, per day. Seen near does not mean berthed.",
     (EVENT_DAY, MMSI, PORT_NAME, COUNTRY, N_POSITIONS, FIRST_TIME, LAST_TIME),
     (DAY,),
+    key=(DAY, "mmsi", "port_name", "country"),
 )
 
 TRAFFIC = TableSpec(
@@ -153,6 +167,7 @@ TRAFFIC = TableSpec(
     "Positions and vessels per grid cell and hour.",
     (EVENT_DAY, EVENT_HOUR, CELL_ROW, CELL_COL, N_POSITIONS, N_VESSELS),
     (DAY,),
+    key=(DAY, "event_hour", "cell_row", "cell_col"),
 )
 
 HEX_PRESENCE = TableSpec(
@@ -160,36 +175,46 @@ HEX_PRESENCE = TableSpec(
     "Vessels seen in a port's H3 cell of resolution 7 or in the ring around it, per day.",
     PORT_PRESENCE.columns,
     (DAY,),
+    key=PORT_PRESENCE.key,
 )
 
 HEX_TRAFFIC = TableSpec(
     "hex_hour_traffic",
-    "Positions and vessels per H3 cell and hour, with the ports whose neighbourhood holds the cell.",
+    "Positions and vessels per H3 cell and hour, with the ports that those positions were near.",
     (
         EVENT_DAY,
         EVENT_HOUR,
-        column("h3_cell", STRING, "H3 id at resolution 8."),
+        H3_CELL,
+        column("centre_lat", DOUBLE, "Latitude of the cell's centre."),
+        column("centre_lon", DOUBLE, "Longitude of the cell's centre."),
         N_POSITIONS,
         N_VESSELS,
-        column("h3_parent", STRING, "H3 id of the cell's parent, at resolution 7."),
-        column("n_ports", LONG, "Ports near the parent; the first of them by name is given."),
-        PORT_NAME,
-        COUNTRY,
+        column("ports", ArrayType(StructType([PORT_NAME, COUNTRY])), "All those ports, in order."),
     ),
     (DAY,),
+    key=(DAY, "event_hour", "h3_cell"),
+)
+
+HEX_POSITIONS = TableSpec(
+    "accepted_by_cell",
+    "The accepted positions with their H3 cell, compacted so that each file covers a range of cells.",
+    (*RECEIVED_MESSAGE, H3_CELL, EVENT_DAY),
+    (DAY,),
 )
 
 PUBLISH_CONTROL = TableSpec(
     "publish_control",
-    "The state in which each day was last published; written after its products.",
+    "The state in which each day of each product was last published; written after the product.",
     (
         EVENT_DAY,
+        column("product", STRING, "Name of the product's table."),
         column("control_batch", LONG, "Highest batch among the published positions."),
+        READMITTED_ROWS,
         column("publication_id", STRING, "Identifies the run that published the day."),
         JOB_DAY,
         RUN_AT,
     ),
-    (DAY,),
+    (DAY, "product"),
 )
 
 SPEED_SCORES = TableSpec(
@@ -328,6 +353,7 @@ DAILY_JOB_TABLES = (
     ACCEPTED,
     QUARANTINE,
     GATE_LEDGER,
+    READMISSIONS,
     METRICS,
     PORTS,
     TRAJECTORIES,
@@ -335,6 +361,7 @@ DAILY_JOB_TABLES = (
     TRAFFIC,
     HEX_PRESENCE,
     HEX_TRAFFIC,
+    HEX_POSITIONS,
     PUBLISH_CONTROL,
     SPEED_SCORES,
     SPEED_TREES,

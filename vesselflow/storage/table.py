@@ -32,12 +32,14 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Name, documentation, columns and partitioning of a table."""
+    """Name, documentation, columns and partitioning of a table; for a product also its key and version."""
 
     name: str
     comment: str
     columns: tuple[StructField, ...]
     partition_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    version: str = "1.0"
 
     @property
     def schema(self) -> StructType:

@@ -26,7 +26,7 @@ LISTED_DAYS = 400
 
 # All columns break ties, so a replayed run keeps the very same copy.
 _TIE_BREAKERS = tuple(name for name in RECEIVED_MESSAGE.names if name not in (*COPY_ORDER, *KEY))
-_SURVIVOR_ORDER = (*COPY_ORDER, *_TIE_BREAKERS)
+SURVIVOR_ORDER = (*COPY_ORDER, *_TIE_BREAKERS)
 
 
 class QualityGate:
@@ -97,12 +97,12 @@ class QualityGate:
 
         valid = valid_messages(messages)
         is_flooding = F.col("mmsi").isin([mmsi for row in census for mmsi in row.flooding])
-        reduced = first_copies(valid.where(is_flooding), _SURVIVOR_ORDER, (*KEY, "batch_no"))
+        reduced = first_copies(valid.where(is_flooding), SURVIVOR_ORDER, (*KEY, "batch_no"))
         rows = stacked(valid.where(~is_flooding), reduced, earlier)
         files = in_own_tasks(rows, F.unix_date("event_day"), dict(sizes.most_common(LISTED_DAYS)), F.xxhash64("mmsi"))
 
         # A stored key has no batch here, and so comes before all its copies.
-        order = [F.asc_nulls_first("batch_no"), *map(F.asc_nulls_last, _SURVIVOR_ORDER[1:])]
+        order = [F.asc_nulls_first("batch_no"), *map(F.asc_nulls_last, SURVIVOR_ORDER[1:])]
         copies = Window.partitionBy("event_day", "mmsi", "event_time", "task").orderBy(*order)
         ranked = files.withColumns({"is_new": F.row_number().over(copies) == 1, "prior": F.lag("batch_no").over(copies)})
         first_of_batch = ranked.where(~F.col("batch_no").eqNullSafe(F.col("prior")))
