@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from vesselflow.functions.clock import Day, day_number, day_text, days_in, on_days
-from vesselflow.session import materialize, small_frame
+from vesselflow.session import small_frame
 from vesselflow.storage.folders import Folder
+from vesselflow.storage.working import working_tables
 
 DAY = "event_day"
 RUN = "run_no"
@@ -160,9 +161,10 @@ class Table:
         def signed(rows: DataFrame, change: int) -> DataFrame:
             return self._conform(rows).withColumn("change", F.lit(change))
 
-        changes = materialize(balance(signed(old, -1), signed(new, 1)).where("change != 0"))
-        days = days_in(changes)
-        self.rewrite(label, lambda: balance(signed(self.read(days), 1), changes).where("change > 0"), days)
+        with working_tables(self.spark) as store:
+            changes = store(balance(signed(old, -1), signed(new, 1)).where("change != 0"))
+            days = days_in(changes)
+            self.rewrite(label, lambda: balance(signed(self.read(days), 1), changes).where("change > 0"), days)
 
     def interrupted_rewrites(self) -> list[str]:
         """Labels of the rewrites that had staged their rows and did not finish."""
