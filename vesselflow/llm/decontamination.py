@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import Store, doc_key, lookup, stored, text, without_documents, working_tables
+from vesselflow.llm.frames import doc_key, lookup, text, without_documents
 from vesselflow.llm.tiling import greedy_tiles
 from vesselflow.llm.words import ALPHANUMERIC, Words, mix, per_text, run_starts, sliced, utf8, window_hashes
+from vesselflow.storage.working import Store, stored, working_tables
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5

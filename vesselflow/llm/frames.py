@@ -1,15 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.session import scratch_folder, session_settings
-from vesselflow.storage.folders import Folder
-
-Store = Callable[[DataFrame], DataFrame]
+from vesselflow.storage.working import stored
 
 # The rows of one join key are spread over up to this many tasks.
 SALTS = 1024
@@ -34,29 +28,6 @@ def other_columns(rows: DataFrame, *replaced: str) -> list[Column]:
     return [F.col(_quoted(name)) for name in rows.columns if name.lower() not in replaced]
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, which cuts their lineage.
-
-    The table survives the loss of executors, and Spark knows its size when it plans a join.
-    Shuffle files behind it are never needed again, so they are released at once.
-    """
-    spark = rows.sparkSession
-    path = path or scratch_folder(spark)
-    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """Provide a ``stored`` whose tables are deleted when the block ends."""
-    folder = Folder(spark, scratch_folder(spark)).create()
-    try:
-        yield lambda rows: stored(rows, (folder / f"table-{len(folder.names())}").path)
-    finally:
-        folder.discard()
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join stored ``rows`` to ``table``, where one ``key`` may be shared by any number of rows.
 

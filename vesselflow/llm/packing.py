@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import other_columns, stored
+from vesselflow.llm.frames import other_columns
+from vesselflow.storage.working import stored
 
 CAPACITY = 2048
 NEARLY_FULL = 0.99

@@ -20,8 +20,9 @@ from vesselflow.llm import (
     tokens,
     toxicity,
 )
-from vesselflow.llm.frames import stored, text
+from vesselflow.llm.frames import text
 from vesselflow.session import scratch_folder
+from vesselflow.storage.working import stored
 
 N_SHARDS = 16
 TOXIC_FROM = 0.7

@@ -13,8 +13,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import lookup, stored, text
+from vesselflow.llm.frames import lookup, text
 from vesselflow.storage.folders import Folder
+from vesselflow.storage.working import stored
 
 LEDGER_SCHEMA = """
     blob_id binary,

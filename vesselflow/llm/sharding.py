@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import Store, doc_id, other_columns, text, working_tables
+from vesselflow.llm.frames import doc_id, other_columns, text
+from vesselflow.storage.working import Store, working_tables
 
 BUCKET_BYTES = 16 << 20
 

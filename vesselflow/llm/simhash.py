@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import doc_key, lookup, stored, working_tables
+from vesselflow.llm.frames import doc_key, lookup
 from vesselflow.llm.words import Words, per_text, ragged, utf8
 from vesselflow.operators.components import connected_components
+from vesselflow.storage.working import stored, working_tables
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

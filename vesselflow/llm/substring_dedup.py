@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.llm.fm_index import FMIndex
-from vesselflow.llm.frames import Store, doc_key, lookup, stored, text, working_tables
+from vesselflow.llm.frames import doc_key, lookup, text
 from vesselflow.llm.words import (
     Words,
     covered,
@@ -30,6 +30,7 @@ from vesselflow.llm.words import (
     utf8,
     window_hashes,
 )
+from vesselflow.storage.working import Store, stored, working_tables
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 8

@@ -13,13 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.llm.boosting import sigmoid
-from vesselflow.llm.frames import doc_id, labelled_sample, working_tables
+from vesselflow.llm.frames import doc_id, labelled_sample
 from vesselflow.llm.string_kernel import KernelMachine, fit_machine
 from vesselflow.llm.words import Words, offsets_of, per_text, run_starts, slices, strings_at, utf8
+from vesselflow.storage.working import working_tables
 
 # The model learns from at most this many documents, and bytes of them, of each class.
 TRAINING_ROWS = 4_000
@@ -35,6 +36,9 @@ HARD_NEGATIVES = 1_500
 # Word beginnings of these lengths are the cues that say which sentences earned a document its label.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 12)
 
+# A stem needs so many toxic texts that chance alone would give it them less often than this.
+CUE_BY_CHANCE = 0.005
+
 # Distinct words are scored once per slice, so slices are large.
 SCORING_SLICE_BYTES = 8 << 20
 
@@ -74,15 +78,17 @@ def train(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from a sample of whole texts, bounded per class in rows and in bytes.
 
-    The texts may be single sentences or documents. Without examples of both classes the model
-    gives every text the smoothed share of toxic ones, which is 0.5 if there are no labels at all.
+    The texts may be single sentences or documents; copies count once. Without examples of both
+    classes the model gives every text the smoothed share of toxic ones, which is 0.5 if there are no labels at all.
     """
     with working_tables(docs.sparkSession) as store:
-        sample = store(labelled_sample(docs, labels, "toxic", training_rows))
-        so_far = F.expr("sum(octet_length(text)) OVER (PARTITION BY label ORDER BY xxhash64(doc_id))")
-        small = sample.where(F.octet_length("text") <= training_bytes)
-        fitting = small.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= training_bytes)
-        table = sample.join(F.broadcast(fitting), "doc_id").toArrow().sort_by("doc_id")
+        copies = labelled_sample(docs, labels, "toxic", training_rows).groupBy("text", "label")
+        sample = store(copies.agg(F.min("doc_id").alias("doc_id"), F.sum("weight").alias("weight")))
+        sizes = sample.select("doc_id", "label", F.octet_length("text").alias("size"))
+        so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
+        running = sizes.where(F.col("size") <= training_bytes).withColumn("size", so_far)
+        fitting = F.broadcast(running.where(F.col("size") <= training_bytes))
+        table = sample.join(fitting, "doc_id", "left_semi").toArrow().sort_by("doc_id")
         drawn = dict(sample.groupBy("label").agg(F.sum("weight")).collect())
     texts, toxic = table["text"].combine_chunks(), table["label"].to_numpy()
     machine = KernelMachine(np.zeros(0, np.int32), np.zeros(0, np.float32), bias=-1.0)
@@ -151,8 +157,8 @@ def _labelled_sentences(texts: pa.Array, toxic: np.ndarray) -> tuple[Bags, np.nd
 def _suspicion(vocabulary: pa.Array, codes: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each word, the share of toxic texts among those with its stem, if that stem is a cue.
 
-    Cues are picked greedily, each for the toxic texts that no earlier one explains. A word that
-    merely stands near insults therefore stays innocent.
+    Cues are picked greedily, and a toxic text counts the less the more cues explain it already.
+    A word that merely stands near insults, or in many copies of one text, so stays innocent.
     """
     ended = pc.binary_join_element_wise(vocabulary, "", " ")
     stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, n) for n in STEM_LENGTHS]).dictionary_encode()
@@ -172,15 +178,17 @@ def _suspicion(vocabulary: pa.Array, codes: np.ndarray, owner: np.ndarray, toxic
     precision = n_toxic / (n_toxic + against + 0.5)
     text, stem = text[precision[stem] > 0.5], stem[precision[stem] > 0.5]
     candidates, stem = np.unique(stem, return_inverse=True)
-    unexplained, is_cue = np.ones(len(toxic)), np.zeros(n_stems, bool)
+    n_cues, is_cue = np.zeros(len(toxic)), np.zeros(n_stems, bool)
+    least_gain = min(np.log(CUE_BY_CHANCE) / np.log(toxic.mean()), toxic.sum() / 10)
     while stem.size:
-        gain = np.bincount(stem, unexplained[text], len(candidates)) - against[candidates] / 4
-        if gain[best := np.argmax(gain)] < min(2, toxic.sum() / 8):
+        gain = np.bincount(stem, (1 + n_cues[text]) ** -0.5, len(candidates)) - against[candidates]
+        if gain[best := np.argmax(gain)] < least_gain:
             break
         is_cue[candidates[best]] = True
-        unexplained[text[stem == best]] /= 4
-        text, stem = text[stem != best], stem[stem != best]
-    return (precision * is_cue)[stem_of].max(axis=0)
+        n_cues[text[stem == best]] += 1
+        still_open = (stem != best) & (gain[stem] >= least_gain)
+        text, stem = text[still_open], stem[still_open]
+    return np.minimum((precision * is_cue)[stem_of].max(axis=0), precision[stem_of[-1]])
 
 
 def _fit_sentences(sentences: Bags, signs: np.ndarray, margins: np.ndarray) -> KernelMachine | None:
