@@ -159,12 +159,16 @@ def test_port_page_ranks_vessels_and_ports_per_day(spark, odd_dir, positions, po
 def test_audit_shows_the_stale_days_until_they_are_republished(spark, odd_dir, positions, ports_of):
     newest = max(row["batch_no"] for row in odd_messages())
     earlier = [row for row in positions if row["batch_no"] < newest]
-    products = {"traffic": lambda rows: Counter(map(hour_cell, rows)), "port_presence": lambda rows: visits(rows, ports_of)}
+    products = {
+        "traffic": lambda rows: Counter(map(hour_cell, rows)),
+        "port_presence": lambda rows: visits(rows, ports_of),
+    }
     expected = []
     for phase, published in (("before", earlier), ("after", positions)):
         for product, derive in products.items():
+            tables = derive(published), derive(positions)
             for day in {row["event_day"] for row in positions}:
-                stored, due = ([n for key, n in derive(rows).items() if key[0] == day] for rows in (published, positions))
+                stored, due = ([n for key, n in table.items() if key[0] == day] for table in tables)
                 expected.append((phase, product, day, len(stored), sum(stored), sum(due), sum(stored) == sum(due)))
     found = hexagons.hex_product_audit(spark, odd_dir)
     assert tuples(found, *found.columns) == sorted(expected)

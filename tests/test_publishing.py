@@ -87,7 +87,8 @@ def test_readmission_inserts_once_despite_a_stop_and_reopens_its_day(spark, admi
 
 
 def test_score_audit_finds_every_kind_of_faulty_row(admitted):
-    sound = {"mmsi": ALPHA, "n_positions": 2, "eval_state": "evaluado", "model_version": "v", "score": 0.1, "is_anomaly": True}
+    sound = {"mmsi": ALPHA, "n_positions": 2, "eval_state": "evaluado"}
+    sound |= {"model_version": "v", "score": 0.1, "is_anomaly": True}
     faults = [
         {"mmsi": None},
         {"eval_state": "unknown", "score": None, "is_anomaly": None},
@@ -104,7 +105,12 @@ def test_score_audit_finds_every_kind_of_faulty_row(admitted):
     admitted[SPEED_SCORES].append(admitted[SPEED_SCORES].entries(rows))
     admitted[SPEED_MODELS].append(admitted[SPEED_MODELS].entries([{"model_version": "v", "train_rows": 7}]))
     found = audit.score_checks(admitted).orderBy("event_day").collect()
-    assert [row[4:] for row in found] == [(7, 0, 0, 0, True), (7, 0, 0, 2, False), (7, 1, 0, 8, False), (7, 0, 1, 0, False)]
+    assert [row[4:] for row in found] == [
+        (7, 0, 0, 0, True),
+        (7, 0, 0, 2, False),
+        (7, 1, 0, 8, False),
+        (7, 0, 1, 0, False),
+    ]
 
 
 def test_republishing_clears_a_day_on_which_no_vessel_is_near_a_port_any_more(spark, lake):

@@ -104,13 +104,13 @@ class QualityGate:
         # A stored key has no batch here, and so comes before all its copies.
         order = [F.asc_nulls_first("batch_no"), *map(F.asc_nulls_last, SURVIVOR_ORDER[1:])]
         copies = Window.partitionBy("event_day", "mmsi", "event_time", "task").orderBy(*order)
-        ranked = files.withColumns({"is_new": F.row_number().over(copies) == 1, "prior": F.lag("batch_no").over(copies)})
-        first_of_batch = ranked.where(~F.col("batch_no").eqNullSafe(F.col("prior")))
+        marks = {"is_new": F.row_number().over(copies) == 1, "prior_batch": F.lag("batch_no").over(copies)}
+        first_of_batch = files.withColumns(marks).where("NOT batch_no <=> prior_batch")
 
         # The sketch has room for every label that can occur, so its counts are exact.
-        counts, n_labels = Observation(), 2 * len(census)
-        tally = F.expr(f"approx_top_k(concat_ws(' ', batch_no, unix_date(event_day), is_new), {n_labels}, {2 * n_labels})")
-        accepted.write_run(first_of_batch.observe(counts, tally.alias("keys")).where("is_new"), run_no, as_partitioned)
+        label, n_labels = "concat_ws(' ', batch_no, unix_date(event_day), is_new)", 2 * len(census)
+        counts, tally = Observation(), F.expr(f"approx_top_k({label}, {n_labels}, {2 * n_labels}) AS keys")
+        accepted.write_run(first_of_batch.observe(counts, tally).where("is_new"), run_no, as_partitioned)
         return Counter(dict(counts.get["keys"]))
 
 
