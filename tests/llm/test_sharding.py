@@ -26,6 +26,7 @@ def test_odd_rows_come_back_unchanged(spark, tmp_path):
 
 def test_order_is_mixed_and_depends_only_on_the_seed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKETS_PER_BLOCK", 4)
+    monkeypatch.setattr(sharding, "COPIES_PER_RUN", 300)
     docs = frame(spark, [(i, "text") for i in range(2000)] + [(-1, "copy")] * 1000)
 
     def order(name: str, rows, seed: int) -> np.ndarray:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import doc_id, other_columns, text
-from vesselflow.storage.working import Store, working_tables
+from vesselflow.operators.totals import stacked
+from vesselflow.storage.working import working_tables
 
 BUCKET_BYTES = 16 << 20
 
@@ -23,6 +24,9 @@ RECORD_BYTES = 128
 # Running totals of bucket sizes are formed within blocks of this many buckets, then across blocks.
 BUCKETS_PER_BLOCK = 4096
 
+# The copies of a repeated row are counted, and made again this many at a time.
+COPIES_PER_RUN = 100_000
+
 
 def write_shards(
     docs: DataFrame, path: str, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
@@ -30,7 +34,7 @@ def write_shards(
     """Shuffle ``docs`` into the new Parquet folders ``path/shard=N``, and return what was written.
 
     Every row is kept as it is, nulls and repeats included, and gains its ``shard`` and its ``slot``
-    there, gapless from 0. The order depends only on the ids, the texts and the parameters.
+    there, gapless from 0. The order depends only on the rows and the parameters.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
@@ -45,11 +49,12 @@ def write_shards(
         n_records, n_bytes = (total or 0 for total in draws.agg(F.sum("n"), F.sum("size")).first())
         bucket = F.pmod("draw", F.lit(max(1, math.ceil(n_bytes / bucket_bytes)))).alias("bucket")
 
-        repeated = store(draws.where(F.col("n") > 1).select("draw"))
+        repeated = store(draws.where(F.col("n") > 1))
         if not repeated.isEmpty():
             copies = records.join(repeated, "draw", "left_semi").groupBy("draw", "record")
-            singles = records.join(repeated, "draw", "left_anti").drop("size")
-            records = singles.unionByName(_one_draw_per_copy(copies.agg(F.count("*").alias("n"))))
+            singles = records.join(repeated, "draw", "left_anti")
+            records = stacked(singles, _one_draw_per_copy(copies.agg(F.count("*").alias("n"))))
+            draws = store(records.select("draw"))
 
         def shuffle(rows: pa.Table, start: pa.Table) -> pa.Table:
             first = start["first"][0].as_py()
@@ -59,7 +64,7 @@ def write_shards(
             slot = position - (shard * n_records + n_shards - 1) // n_shards
             return pa.table({"record": rows["record"].take(order), "slot": slot, "shard": np.int32(shard)})
 
-        starts = store(_bucket_starts(_one_draw_per_copy(draws).groupBy(bucket).count()))
+        starts = store(_bucket_starts(draws.groupBy(bucket).count()))
         schema = records.select("record").schema.add("slot", "long").add("shard", "integer")
         scattered = records.select(bucket, "draw", "record").groupBy("bucket")
         shuffled = scattered.cogroup(starts.groupBy("bucket")).applyInArrow(shuffle, schema)
@@ -70,9 +75,10 @@ def write_shards(
 
 def _one_draw_per_copy(counted: DataFrame) -> DataFrame:
     """Repeat each row ``n`` times with different draws, so that copies do not pile up in a bucket."""
-    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
-    draw = F.when(F.col("copy") == 1, F.col("draw")).otherwise(F.xxhash64("draw", "copy"))
-    return copies.withColumn("draw", draw).drop("n", "copy")
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(COPIES_PER_RUN))))
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_RUN - 1, "n"))
+    copies = runs.repartition("draw", "first").withColumn("copy", F.explode(numbers))
+    return copies.select(F.xxhash64("draw", "copy", F.to_json("record")).alias("draw"), "record")
 
 
 def _bucket_starts(sizes: DataFrame) -> DataFrame:
