@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import other_columns
-from vesselflow.llm.markup import Element, Line, strip_markup
+from vesselflow.llm.markup import HEADING_TAGS, Element, Line, strip_markup
 from vesselflow.llm.words import per_text
 
 WINDOW_LINES = 3
@@ -26,7 +26,6 @@ HINT_WEIGHT = 8
 
 # Elements that lay out a page, as opposed to lists, quotes and tables in the flow of its text.
 BOX_TAGS = frozenset("#page article body center div main section td".split())
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 def extract(pages: DataFrame, window: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:

@@ -1,7 +1,6 @@
 """Strip a page's markup in one linear pass, leaving one line of text for every block."""
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -10,6 +9,7 @@ INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
     "small source span strike strong sub sup time tt u var wbr".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist dialog object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
@@ -80,7 +80,7 @@ class Line:
 def strip_markup(html: str) -> tuple[list[Line], list[Element]]:
     """The page's visible lines, with references decoded, and its elements, both in page order."""
     reader = _Reader()
-    for _, slash, tag, attributes, text in _tokens(html):
+    for _, slash, tag, attributes, text in map(re.Match.groups, _TOKEN.finditer(html)):
         if text:
             reader.add_text(text)
         elif slash:
@@ -92,10 +92,6 @@ def strip_markup(html: str) -> tuple[list[Line], list[Element]]:
     return reader.lines, reader.elements
 
 
-def _tokens(html: str) -> Iterator[tuple]:
-    return (match.groups() for match in _TOKEN.finditer(html))
-
-
 class _Reader:
     """Follows the open elements, forgiving end tags that are missing or stray."""
 
@@ -157,7 +153,9 @@ class _Reader:
 def _describe(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
-    names = {part.lower() for part in _NAME_PART.findall(f"{classes} {values.get('id', '')}")}
+    # A heading's id is mostly made from its words, and says nothing about the layout.
+    label = classes if tag in HEADING_TAGS else f"{classes} {values.get('id', '')}"
+    names = {part.lower() for part in _NAME_PART.findall(label)}
     signs = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
     if parent.article or names & {"article", "entry", "post"}:
         signs.discard("header")
