@@ -72,7 +72,7 @@ def test_residual_bins_merge_up_the_tree(spark):
 
 
 def test_sequences_give_the_pieces_back(spark):
-    packed = packing.pack(tokens.token_pieces(frame(spark, ODD_ROWS), tokens.default_tokenizer(), 2048))
+    packed = packing.pack_documents(frame(spark, ODD_ROWS), tokens.default_tokenizer())
     joined = {row["sequence_id"]: row for row in records(packing.sequences(packed))}
     for sequence_id, pieces in gapless_sequences(records(packed), 2048).items():
         assert joined[sequence_id]["ids"] == b"".join(piece["ids"] for piece in pieces)
@@ -80,4 +80,4 @@ def test_sequences_give_the_pieces_back(spark):
 
 
 def test_empty_table(spark):
-    assert queries.packing_plan(frame(spark, [])).count() == 0
+    assert packing.pack_documents(frame(spark, []), tokens.default_tokenizer()).count() == 0

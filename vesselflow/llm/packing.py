@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import other_columns
-from vesselflow.storage.working import stored
+from vesselflow.llm.tokens import token_pieces
+from vesselflow.storage.working import stored, working_tables
 
 CAPACITY = 2048
 NEARLY_FULL = 0.99
@@ -56,6 +57,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, fan_in: int = FAN_IN) -> D
     return settled.select("piece.*", F.col("bin").alias("sequence_id"), "offset")
 
 
+def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+    """The ``token_pieces`` of all documents, each with its place in a sequence."""
+    with working_tables(docs.sparkSession) as store:
+        return pack(store(token_pieces(docs, tokenizer_file, capacity)), capacity)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``ids`` and the ``offsets`` at which pieces begin."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

@@ -53,13 +53,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed training sequences."""
-    return packing_plan(read_table(spark, data_dir, "documents"))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, with a checksum in place of a piece's ids."""
-    pieces = tokens.token_pieces(docs, tokens.default_tokenizer(), packing.CAPACITY)
+    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    pieces = tokens.token_pieces(read_table(spark, data_dir, "documents"), tokens.default_tokenizer(), packing.CAPACITY)
     return packing.pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
