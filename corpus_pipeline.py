@@ -8,8 +8,8 @@ whatever extra ones it has, and an empty table passes through empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vesselflow.llm import decontamination, quality, secret_scan, simhash
-from vesselflow.llm.queries import packing_plan, read_table
+from vesselflow.llm import decontamination, packing, quality, secret_scan, simhash, tokens
+from vesselflow.llm.queries import read_table
 from vesselflow.session import scratch_folder
 from vesselflow.storage.working import stored
 
@@ -37,8 +37,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its place in a sequence. A null or empty text is one token."""
-    return packing_plan(docs)
+    """Every row's pieces with their token ids and places in the sequences. A null or empty text is one token."""
+    return packing.pack_documents(docs, tokens.default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
