@@ -33,6 +33,9 @@ SVM_COST = 4.0
 # Each pass adds this many of the clean words that the machine finds most toxic.
 HARD_NEGATIVES = 1_500
 
+# Each insult is also learned in this many disguises, which count for much less.
+DISGUISES = 3
+
 # Word beginnings of these lengths are the cues that say which sentences earned a document its label.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 12)
 
@@ -206,10 +209,12 @@ def _fit_sentences(sentences: Bags, signs: np.ndarray, margins: np.ndarray) -> K
         negatives = np.union1d(negatives, hardest)
         by_use = positives[np.argsort(-n_toxic, kind="stable")]
         landmarks = list(dict.fromkeys([*by_use[: LANDMARKS // 2], *hardest]))[:LANDMARKS]
+        insults = sentences.spelled(positives)
+        costs = np.concatenate([4 * np.sqrt(n_toxic), *[np.sqrt(n_toxic) / 16] * DISGUISES])
         machine = fit_machine(
-            sentences.spelled(np.concatenate([positives, negatives])),
-            np.repeat([1, -1], [len(positives), len(negatives)]),
-            SVM_COST * np.concatenate([4 * np.sqrt(n_toxic), np.sqrt(n_clean[negatives])]),
+            [*insults, *_disguised(insults), *sentences.spelled(negatives)],
+            np.repeat([1, -1], [len(costs), len(negatives)]),
+            SVM_COST * np.concatenate([costs, np.sqrt(n_clean[negatives])]),
             sentences.spelled(landmarks),
         )
         if remaining:
@@ -217,6 +222,12 @@ def _fit_sentences(sentences: Bags, signs: np.ndarray, margins: np.ndarray) -> K
     return machine
 
 
+def _disguised(words: list[str]) -> list[str]:
+    """Copies of the words with a foreign character inserted, at evenly spaced places."""
+    cuts = ((word, len(word) * step // (DISGUISES + 1)) for step in range(1, DISGUISES + 1) for word in words)
+    return [f"{word[:cut]}_{word[cut:]}" for word, cut in cuts]
+
+
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method, with a ridge that keeps separable data finite."""
     curve, ridge = np.zeros(evidence.shape[1]), np.diag([0.01] + [0.3] * (evidence.shape[1] - 1))
