@@ -40,7 +40,7 @@ ODD_ROWS: Rows = [
     (-(2**63), prose(5, 55)),
     (2**63 - 1, prose(5, 55)),
     (9007, prose(6, 200_000)),
-    (9008, "x" * 300_000),
+    (9008, "x€" * 150_000),
     (9009, "la " * 5_000),
     (9010, "la " * 60),
 ]

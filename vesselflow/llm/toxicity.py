@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vesselflow.llm.boosting import sigmoid
 from vesselflow.llm.frames import doc_id, labelled_sample
 from vesselflow.llm.string_kernel import KernelMachine, fit_machine
-from vesselflow.llm.words import Words, offsets_of, per_text, run_starts, slices, strings_at, utf8
+from vesselflow.llm.words import Words, offsets_of, per_text, ragged, run_starts, slices, strings_at, utf8
 from vesselflow.storage.working import working_tables
 
 # The model learns from at most this many documents, and bytes of them, of each class.
@@ -42,6 +42,9 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 9, 12)
 # A stem needs so many toxic texts that chance alone would give it them less often than this.
 CUE_BY_CHANCE = 0.005
 
+# Longer runs without white space are judged in pieces of this size, which bounds the kernel's memory.
+PIECE_BYTES = 48
+
 # Distinct words are scored once per slice, so slices are large.
 SCORING_SLICE_BYTES = 8 << 20
 
@@ -131,7 +134,7 @@ def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Lower-case words without ASCII punctuation, and their number per text.
 
-    Three or more single letters in a row are one spaced-out word.
+    Three or more single letters in a row are one spaced-out word, and an endless word is many.
     """
     punctuation = string.punctuation.encode()
     words = Words([one.translate(None, punctuation) for one in utf8(pc.utf8_lower(texts))])
@@ -139,8 +142,14 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     spaced = threes[single[threes] & single[threes + 1] & single[threes + 2]]
     begins = np.ones(len(single) + 1, bool)
     begins[spaced + 1] = begins[spaced + 2] = False
-    joined = strings_at(words.data[words.inside], offsets_of(words.ends - words.starts)[begins])
-    return joined, np.bincount(words.owner[begins[:-1]], minlength=len(texts))
+    letters, borders = words.data[words.inside], offsets_of(words.ends - words.starts)[begins]
+
+    n_pieces = -(np.diff(borders) // -PIECE_BYTES)
+    cuts = np.repeat(borders[:-1], n_pieces) + PIECE_BYTES * ragged(np.zeros_like(n_pieces), n_pieces)
+    while (mid_character := letters[cuts] >> 6 == 2).any():
+        cuts -= mid_character
+    owner = np.repeat(words.owner[begins[:-1]], n_pieces)
+    return strings_at(letters, np.append(cuts, len(letters))), np.bincount(owner, minlength=len(texts))
 
 
 def _labelled_sentences(texts: pa.Array, toxic: np.ndarray) -> tuple[Bags, np.ndarray, np.ndarray]:
