@@ -1,5 +1,7 @@
 """Traffic and port presence on the H3 hexagon grid, with ids that map tools understand."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from vesselflow.functions.hexgrid import hex_text, with_hex_cell, with_hex_centr
 from vesselflow.operators.ports import daily_presence
 from vesselflow.operators.profile import single_day_visitors, visitors_per_cell
 from vesselflow.operators.ranking import top_rows
-from vesselflow.session import materialize
+from vesselflow.session import materialize, run_together
 
 # Cells of about 0.74 km² for traffic, and of about 5.2 km² around ports.
 TRAFFIC_RESOLUTION = 8
 PORT_RESOLUTION = 7
 
-# About a centimetre.
-CENTRE_DECIMALS = 7
+# Centres are rounded to this many steps per degree, about a centimetre each.
+CENTRE_STEPS = 1e7
 
 
 def with_traffic_cell(rows: DataFrame) -> DataFrame:
@@ -47,27 +49,18 @@ def hourly_traffic(positions: DataFrame, sites: DataFrame) -> DataFrame:
     As in ``presence``, each position's own coarse cell decides. A fine cell straddles at most two
     coarse ones, so the lowest and the highest among its positions are all there are.
     """
-    cells = with_hex_cell(with_traffic_cell(positions), "lat", "lon", PORT_RESOLUTION, "port_cell")
-    traffic = cells.groupBy("event_day", utc_hour().alias("event_hour"), "h3_cell").agg(
-        F.count("*").alias("n_positions"),
-        F.count_distinct("mmsi").alias("n_vessels"),
-        F.min("port_cell").alias("low"),
-        F.max("port_cell").alias("high"),
-        F.min("lat").alias("lat"),
-        F.min_by("lon", "lat").alias("lon"),
-    )
-    near = materialize(port_rings(sites).groupBy("port_cell").agg(F.collect_list("port").alias("ports")))
+    traffic, near = run_together(positions.sparkSession, partial(_cell_hours, positions), partial(_port_lists, sites))
     for side in ("low", "high"):
         traffic = traffic.join(near.toDF(side, f"{side}_ports"), side, "left")
-    both = F.flatten(F.array_compact(F.array("low_ports", "high_ports")))
-    return with_hex_centre(traffic, "lat", "lon", TRAFFIC_RESOLUTION).select(
+    low, high = (F.coalesce(f"{side}_ports", F.array()) for side in ("low", "high"))
+    return traffic.select(
         "event_day",
         "event_hour",
         hex_text("h3_cell"),
-        *(F.round(name, CENTRE_DECIMALS).alias(name) for name in ("centre_lat", "centre_lon")),
+        *((F.rint(F.col(name) * CENTRE_STEPS) / CENTRE_STEPS).alias(name) for name in ("centre_lat", "centre_lon")),
         "n_positions",
         "n_vessels",
-        F.sort_array(F.array_distinct(both)).alias("ports"),
+        F.when(F.col("low") == F.col("high"), low).otherwise(F.sort_array(F.array_union(low, high))).alias("ports"),
     )
 
 
@@ -86,5 +79,22 @@ def single_day_visitor_cells(messages: DataFrame) -> DataFrame:
     return counts.withColumn("h3_cell", hex_text("h3_cell"))
 
 
+def _cell_hours(positions: DataFrame) -> DataFrame:
+    cells = with_hex_cell(with_traffic_cell(positions), "lat", "lon", PORT_RESOLUTION, "port_cell")
+    traffic = cells.groupBy("event_day", utc_hour().alias("event_hour"), "h3_cell").agg(
+        F.count("*").alias("n_positions"),
+        F.count_distinct("mmsi").alias("n_vessels"),
+        F.min("port_cell").alias("low"),
+        F.max("port_cell").alias("high"),
+        F.min("lat").alias("lat"),
+        F.min_by("lon", "lat").alias("lon"),
+    )
+    return with_hex_centre(traffic, "lat", "lon", TRAFFIC_RESOLUTION)
+
+
+def _port_lists(sites: DataFrame) -> DataFrame:
+    return materialize(port_rings(sites).groupBy("port_cell").agg(F.sort_array(F.collect_list("port"))))
+
+
 def _located(messages: DataFrame) -> DataFrame:
     return with_traffic_cell(messages.where(rules.on_globe()))
