@@ -47,7 +47,8 @@ def write_shards(
     with working_tables(spark) as store:
         draws = store(records.groupBy("draw").agg(F.count("*").alias("n"), F.sum("size").alias("size")))
         n_records, n_bytes = (total or 0 for total in draws.agg(F.sum("n"), F.sum("size")).first())
-        bucket = F.pmod("draw", F.lit(max(1, math.ceil(n_bytes / bucket_bytes)))).alias("bucket")
+        n_buckets = max(1, math.ceil(n_bytes / bucket_bytes))
+        bucket = F.pmod("draw", F.lit(n_buckets)).cast("int").alias("bucket")
 
         repeated = store(draws.where(F.col("n") > 1))
         if not repeated.isEmpty():
@@ -66,8 +67,11 @@ def write_shards(
 
         starts = store(_bucket_starts(draws.groupBy(bucket).count()))
         schema = records.select("record").schema.add("slot", "long").add("shard", "integer")
-        scattered = records.select(bucket, "draw", "record").groupBy("bucket")
-        shuffled = scattered.cogroup(starts.groupBy("bucket")).applyInArrow(shuffle, schema)
+        scattered, placed = (
+            rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+            for rows in (records.select(bucket, "draw", "record"), starts)
+        )
+        shuffled = scattered.cogroup(placed).applyInArrow(shuffle, schema)
         shards = shuffled.select("record.*", "slot", "shard").sortWithinPartitions("shard", "slot")
         shards.write.parquet(path, partitionBy="shard", compression="zstd")
     return spark.read.schema(shards.schema).parquet(path)
