@@ -62,9 +62,11 @@ def drop_near_duplicates(
     """Exactly one row of ``docs`` for each group: that with the smallest id, nulls last."""
     members = _members(docs, shingle_words, max_distance)
     preference = F.struct(F.col("doc.doc_id").isNull(), "doc")
-    keepers = stored(members.groupBy("group").agg(F.min_by("doc", preference).alias("doc")).select("doc"))
-    rows = docs.select(doc_key(), F.struct("*").alias("row"))
-    return rows.join(keepers, "doc", "left_semi").dropDuplicates(["doc"]).select("row.*")
+    # With a plain key, unlike a struct, the join and the removal of repeated rows share one shuffle.
+    keepers = members.groupBy("group").agg(F.min_by("doc", preference).cast("string").alias("key"))
+    rows = docs.select(doc_key().cast("string").alias("key"), F.struct("*").alias("row"))
+    distinct = rows.groupBy("key").agg(F.any_value("row").alias("row"))
+    return distinct.join(stored(keepers.select("key")), "key").select("row.*")
 
 
 def close_pairs(
