@@ -152,8 +152,9 @@ def test_port_page_ranks_vessels_and_ports_per_day(spark, odd_dir, positions, po
             rank = ranking.index((name, country)) + 1
             label = f"{rank:02} · {name} · {country}" if name and country else None
             expected.append((day, list_rank, name, country, mmsi, -minus, vessels[name, country], rank, label))
-    page = hexagons.hex_port_dashboard(spark, odd_dir).drop("first_time", "last_time")
-    assert tuples(page, *page.columns) == sorted(expected)
+    page = hexagons.hex_port_dashboard(spark, odd_dir)
+    assert page.columns[5:8] == ["n_positions", "first_time", "last_time"]
+    assert tuples(page, *page.drop("first_time", "last_time").columns) == sorted(expected)
 
 
 def test_audit_shows_the_stale_days_until_they_are_republished(spark, odd_dir, positions, ports_of):

@@ -69,10 +69,13 @@ class Dashboard:
     def port_page(self) -> DataFrame:
         """``vessels_in_port``, each row with its port's vessels, rank and, for the top ports, label."""
         ports = self._ranked_ports(RANKED_PORTS).withColumnRenamed("n_vessels", "port_vessels")
-        vessels, port = self.vessels_in_port(), F.struct(*_PORT)
+        port = F.struct(*_PORT)
         by_port = broadcast_if_few(ports.withColumn("port", port).drop(*_PORT))
-        page = vessels.withColumn("port", port).join(by_port, ["event_day", "port"])
-        return self._displayed(page, "list_rank").select(*vessels.columns, "port_vessels", "port_rank", "display_label")
+        page = self.vessels_in_port().withColumn("port", port).join(by_port, ["event_day", "port"])
+        vessel = ["mmsi", "n_positions", "first_time", "last_time"]
+        return self._displayed(page, "list_rank").select(
+            "event_day", "list_rank", *_PORT, *vessel, "port_vessels", "port_rank", "display_label"
+        )
 
     def vessels_in_port(self) -> DataFrame:
         """All vessels seen near ports, those with the most positions first."""
