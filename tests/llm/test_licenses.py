@@ -1,14 +1,20 @@
 """Licence lookups survive restyling and nothing else. The copyright holders are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, recorded_rows
 from tests.support import tuples
 from vesselflow.llm import licenses, queries
-from vesselflow.llm.license_texts import FULL_TEXTS
+from vesselflow.llm.license_texts import FULL_TEXTS, LONG_TEXT_DIGESTS
 
 RESULT = ("doc_id", "whole_license", "licenses", "reserves_rights")
 
+# Where Debian and its relatives keep the published texts.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def restyled(text: str) -> str:
     british = text.lower().replace("license", "licence").replace("copyright holder", "copyright owner")
@@ -33,6 +39,27 @@ def test_restyled_texts_match_and_reworded_ones_do_not(spark):
     assert tuples(licenses.scan(frame(spark, rows)), *RESULT) == in_order(expected)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the system has no folder of licence texts")
+def test_long_licences_match_restyled_and_without_their_appendix(spark):
+    cases = []
+    for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-3.0", "LGPL-3.0", "MPL-1.1", "MPL-2.0"):
+        text = (PUBLISHED / (name.removesuffix(".0") if "GPL" in name else name)).read_text()
+        signed = text.replace("[yyyy] [name of copyright owner]", "2019 Ann Example")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(textwrap.indent(signed.upper(), "# "), name), (terms, name), (f"{text} Not for sale.", None)]
+    found = licenses.scan(frame(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]))
+    assert tuples(found, "doc_id", "whole_license") == [(doc_id, name) for doc_id, (_, name) in enumerate(cases)]
+    assert len({digest for _, digest in LONG_TEXT_DIGESTS}) == len(LONG_TEXT_DIGESTS)
+
+
+def test_catalogue_from_a_folder_of_texts(spark, tmp_path):
+    (tmp_path / "Own-1.0+.txt").write_text("Use it.\n\nKeep this notice.")
+    (tmp_path / "House rules").write_text("Ask first.")
+    docs = frame(spark, [(1, "use it; keep this notice"), (2, "ASK FIRST"), (3, "Use it.")])
+    found = licenses.scan(docs, licenses.read_catalogue(spark, str(tmp_path)))
+    assert tuples(found, "doc_id", "whole_license") == [(1, "Own-1.0+"), (2, "House rules"), (3, None)]
+
+
 def test_own_catalogue_with_ties_and_blank_entries(spark):
     entries = [("B", "Use it."), ("A", "USE IT"), ("A", "USE IT"), ("blank", "..."), ("none", None), (None, "x")]
     catalogue = spark.createDataFrame(entries, "license_id string, text string")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vesselflow.llm.frames import doc_key, text
-from vesselflow.llm.license_texts import known_texts
+from vesselflow.llm.license_texts import LONG_TEXT_DIGESTS, known_texts
 from vesselflow.operators.skew import broadcast_if_few
 from vesselflow.session import small_frame
 
@@ -53,21 +53,33 @@ def catalogue(spark: SparkSession) -> DataFrame:
     return small_frame(spark, rows, StructType().add("license_id", "string").add("text", "string"))
 
 
-def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
-    """Look up every document as a whole, and each of its entire paragraphs and lines.
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """The ``license_id`` and ``text`` pairs of a folder with one licence per file, such as ``MIT.txt``."""
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("license_id"), F.col("value").alias("text"))
 
-    ``licenses`` has ``license_id`` and ``text``, and defaults to ``catalogue``. Each row of ``docs``
-    gives ``doc_id``, the ``digest`` of its canonical text, the ``whole_license`` that it is a copy of
-    (the lowest id if several are; else null), all ``licenses`` found in it in sorted order, and
-    whether it ``reserves_rights``. A text that is null or canonically empty matches nothing.
-    """
-    licenses = catalogue(docs.sparkSession) if licenses is None else licenses
-    known = (
+
+def digests(licenses: DataFrame) -> DataFrame:
+    """The ``license_id`` and canonical ``digest`` of each catalogue entry that has an id and is not blank."""
+    return (
         licenses.select("license_id", F.replace(canonical_lines(text()), F.lit("\n")).alias("unit"))
         .where((F.col("unit") != "") & F.col("license_id").isNotNull())
-        .groupBy(_digest("unit").alias("digest"))
-        .agg(F.collect_set("license_id").alias("ids"))
+        .select("license_id", _digest("unit").alias("digest"))
     )
+
+
+def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
+    """Look up every document as a whole, and each of its entire paragraphs and lines.
+
+    ``licenses`` has ``license_id`` and ``text``; without it, ``catalogue`` and the digests of the
+    common long licences are used. Each row of ``docs`` gives ``doc_id``, the ``digest`` of its
+    canonical text, the ``whole_license`` that it is a copy of (the lowest id if several are; else
+    null), all ``licenses`` found in it in sorted order, and whether it ``reserves_rights``. A text
+    that is null or canonically empty matches nothing.
+    """
+    entries = _built_in_digests(docs.sparkSession) if licenses is None else digests(licenses)
+    known = entries.groupBy("digest").agg(F.collect_set("license_id").alias("ids"))
     reserves = text().rlike("(?:All|all|ALL) (?i:rights reserved)").alias("reserves_rights")
     lines = F.col("lines")
     paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
@@ -92,6 +104,12 @@ def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _built_in_digests(spark: SparkSession) -> DataFrame:
+    short = digests(catalogue(spark))
+    rows = ({"license_id": license_id, "digest": digest} for license_id, digest in LONG_TEXT_DIGESTS)
+    return short.unionByName(small_frame(spark, rows, short.schema))
+
+
 def _digest(unit: str) -> Column:
     """SHA-256 of a canonical text without line breaks, after its spellings are made uniform."""
     uniform = reduce(
