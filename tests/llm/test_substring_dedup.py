@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, frame, in_order, prose, recorded_rows, words_of
-from tests.support import recorded_data, records, tuples
-from vesselflow.llm import queries
+from tests.support import assert_same_rows, recorded_data, records, run_sql, tuples
+from vesselflow.llm import queries, queries_sql
 from vesselflow.llm.fm_index import FMIndex
 from vesselflow.llm.substring_dedup import remove_repeats
 
@@ -76,5 +76,9 @@ def test_query_digests(spark):
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in expected)
 
 
+def test_query_matches_its_sql(spark, data_dir):
+    assert_same_rows(queries.repeated_passages(spark, data_dir), run_sql(queries_sql.REPEATED_PASSAGES, data_dir))
+
+
 def test_empty_table(spark):
     assert remove_repeats(frame(spark, [])).count() == 0
