@@ -42,6 +42,22 @@ def test_order_is_mixed_and_depends_only_on_the_seed(spark, tmp_path, monkeypatc
     assert all(0.2 < (part < 0).mean() < 0.47 for part in np.split(first, 15))
 
 
+def test_tasks_of_several_buckets_write_the_same_order_in_fewer_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "TASKS_PER_CORE", 1)
+    n_buckets = 3 * spark.sparkContext.defaultParallelism + 1
+    docs = frame(spark, [(i, "") for i in range(50 * n_buckets)])
+
+    def written(per_task: int) -> tuple[list[tuple], int]:
+        monkeypatch.setattr(sharding, "BUCKETS_PER_TASK", per_task)
+        shards = sharding.write_shards(docs, str(tmp_path / str(per_task)), 2, bucket_bytes=50 * sharding.RECORD_BYTES)
+        return tuples(shards, "shard", "slot", "doc_id"), len(shards.inputFiles())
+
+    (order, n_files), (grouped_order, n_grouped_files) = written(1), written(3)
+    assert grouped_order == order
+    assert n_files >= n_buckets
+    assert n_grouped_files <= n_buckets // 3 + 2
+
+
 def test_query_lists_the_written_files(spark, data_dir):
     listed = queries.shuffled_shards(spark, data_dir).toArrow()
     expected = [(i, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for i, text in recorded_rows()]

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import doc_id, other_columns, text
@@ -18,6 +18,11 @@ from vesselflow.storage.working import working_tables
 
 BUCKET_BYTES = 16 << 20
 
+# Once every core has a few tasks, a task takes up to this many buckets, one after another. That
+# keeps the numbers of shuffle blocks and of files down without holding more in memory.
+BUCKETS_PER_TASK = 64
+TASKS_PER_CORE = 4
+
 # What a record takes in memory beside its text.
 RECORD_BYTES = 128
 
@@ -67,16 +72,23 @@ def write_shards(
 
         starts = store(_bucket_starts(draws.groupBy(bucket).count()))
         schema = records.select("record").schema.add("slot", "long").add("shard", "integer")
-        scattered, placed = (
-            rows.repartitionById(n_buckets, "bucket").groupBy("bucket")
-            for rows in (records.select(bucket, "draw", "record"), starts)
-        )
-        shuffled = scattered.cogroup(placed).applyInArrow(shuffle, schema)
+        scattered = _by_bucket(records.select(bucket, "draw", "record"), n_buckets)
+        shuffled = scattered.cogroup(_by_bucket(starts, n_buckets)).applyInArrow(shuffle, schema)
         shards = shuffled.select("record.*", "slot", "shard").sortWithinPartitions("shard", "slot")
         shards.write.parquet(path, partitionBy="shard", compression="zstd")
     return spark.read.schema(shards.schema).parquet(path)
 
 
+def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    """Group by ``bucket``, with neighbouring buckets in one task, so that it writes to few shards."""
+    wanted_tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    per_task = min(max(1, n_buckets // wanted_tasks), BUCKETS_PER_TASK)
+    n_tasks = math.ceil(n_buckets / per_task)
+    # Spark takes the id modulo the number of tasks, so the higher part tells a task's buckets apart.
+    route = F.col("bucket") % per_task * n_tasks + F.floor(F.col("bucket") / per_task)
+    return rows.withColumn("bucket", route.cast("int")).repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 def _one_draw_per_copy(counted: DataFrame) -> DataFrame:
     """Repeat each row ``n`` times with different draws, so that copies do not pile up in a bucket."""
     runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "n", F.lit(COPIES_PER_RUN))))
