@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from vesselflow.llm.frames import doc_key, lookup
 from vesselflow.llm.words import Words, per_text, ragged, utf8
 from vesselflow.operators.components import connected_components
+from vesselflow.operators.totals import stacked
 from vesselflow.storage.working import stored, working_tables
 
 SHINGLE_WORDS = 3
@@ -59,14 +60,22 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of ``docs`` for each group: that with the smallest id, nulls last."""
-    members = _members(docs, shingle_words, max_distance)
+    """Exactly one row of ``docs`` for each group: that with the smallest id, nulls last.
+
+    The choice is made on keys alone, and the texts meet it in one anti-join. Only the texts of
+    chosen rows that are repeated with the same id go through an aggregation.
+    """
+    copies = stored(_members(docs, shingle_words, max_distance).groupBy("group", "doc").count())
     preference = F.struct(F.col("doc.doc_id").isNull(), "doc")
-    # With a plain key, unlike a struct, the join and the removal of repeated rows share one shuffle.
-    keepers = members.groupBy("group").agg(F.min_by("doc", preference).cast("string").alias("key"))
-    rows = docs.select(doc_key().cast("string").alias("key"), F.struct("*").alias("row"))
-    distinct = rows.groupBy("key").agg(F.any_value("row").alias("row"))
-    return distinct.join(stored(keepers.select("key")), "key").select("row.*")
+    best = copies.groupBy("group").agg(F.min_by(F.struct("doc", "count"), preference).alias("best"))
+    chosen = stored(best.select("best.*"))
+    set_aside = stored(copies.select("doc").join(chosen.where("count = 1"), "doc", "left_anti"))
+    rows = docs.select(doc_key(), F.struct("*").alias("row"))
+    kept, repeated = rows.join(set_aside, "doc", "left_anti"), chosen.where("count > 1")
+    if not repeated.isEmpty():
+        one_each = rows.join(stored(repeated), "doc", "left_semi").groupBy("doc").agg(F.any_value("row").alias("row"))
+        kept = stacked(kept, one_each)
+    return kept.select("row.*")
 
 
 def close_pairs(
