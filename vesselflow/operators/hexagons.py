@@ -93,7 +93,7 @@ def _cell_hours(positions: DataFrame) -> DataFrame:
 
 
 def _port_lists(sites: DataFrame) -> DataFrame:
-    return materialize(port_rings(sites).groupBy("port_cell").agg(F.sort_array(F.collect_list("port"))))
+    return materialize(port_rings(sites).groupBy("port_cell").agg(F.sort_array(F.collect_set("port"))))
 
 
 def _located(messages: DataFrame) -> DataFrame:
