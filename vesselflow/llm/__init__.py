@@ -4,4 +4,5 @@ They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Un
 says otherwise, a null text counts as empty, every input row gets its own result row, an empty
 table gives an empty result, and other columns are ignored whatever their names. Where documents
 are passed through, they keep their other columns, and a result column replaces one of its name.
+Bytes that are not UTF-8 are read as U+FFFD, and stay as they are in texts that pass through unchanged.
 """

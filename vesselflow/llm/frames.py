@@ -9,18 +9,23 @@ from vesselflow.storage.working import stored
 SALTS = 1024
 
 
-def text() -> Column:
-    """The ``text`` column, empty where it is null."""
+def raw_text() -> Column:
+    """The ``text`` column byte for byte, empty where it is null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text() -> Column:
+    """As ``raw_text``, with U+FFFD for bytes that are not UTF-8, which Spark lets into a string."""
+    return F.make_valid_utf8(raw_text())
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
 def doc_key() -> Column:
     """A join key that is never null and tells documents apart even if their ids repeat."""
-    return F.struct(doc_id(), F.xxhash64(text()).alias("version")).alias("doc")
+    return F.struct(doc_id(), F.xxhash64(raw_text()).alias("version")).alias("doc")
 
 
 def other_columns(rows: DataFrame, *replaced: str) -> list[Column]:

@@ -20,7 +20,7 @@ from vesselflow.llm import (
     tokens,
     toxicity,
 )
-from vesselflow.llm.frames import text
+from vesselflow.llm.frames import raw_text
 from vesselflow.session import scratch_folder
 from vesselflow.storage.working import stored
 
@@ -91,8 +91,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = sharding.write_shards(read_table(spark, data_dir, "documents"), scratch_folder(spark), N_SHARDS)
     return shards.select(
         "doc_id",
-        (F.octet_length(text()).cast("long") + 1).alias("size"),
-        F.crc32(text()).alias("text_crc32"),
+        (F.octet_length(raw_text()).cast("long") + 1).alias("size"),
+        F.crc32(raw_text()).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import lookup, text
+from vesselflow.llm.frames import lookup, raw_text, text
 from vesselflow.storage.folders import Folder
 from vesselflow.storage.working import stored
 
@@ -137,19 +137,20 @@ class SecretLedger:
 def redact(docs: DataFrame, ledger: SecretLedger, rules: Sequence[Rule] = RULES) -> DataFrame:
     """All rows of ``docs``, with ``PLACEHOLDER`` in place of every secret in their ``text``.
 
-    Secrets that overlap or touch share one placeholder. Other texts, null ones too, are unchanged.
+    Secrets that overlap or touch share one placeholder, and bytes of such a text that are not UTF-8
+    become U+FFFD. Other texts, null ones too, are unchanged.
     """
     leaks = ledger.scan(docs, rules=rules).where(F.size("findings") > 0)
     leaks = leaks.select(F.struct("doc_id", "blob_id").alias("copy"), "findings").distinct()
     keyed = docs.select(F.struct("doc_id", _blob_id()).alias("copy"), F.struct("*").alias("row"))
-    original = F.col("row.text")
-    masked = F.when(F.col("findings").isNull(), original).otherwise(_masked(original, F.col("findings")))
+    original, findings = F.col("row.text"), F.col("findings")
+    masked = F.when(findings.isNull(), original).otherwise(_masked(F.make_valid_utf8(original), findings))
     joined = keyed.join(stored(leaks), "copy", "left")
     return joined.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
 def _blob_id() -> Column:
-    return F.unhex(F.sha2(text(), 256)).alias("blob_id")
+    return F.unhex(F.sha2(raw_text(), 256)).alias("blob_id")
 
 
 def _find(unread: DataFrame, rules: Sequence[Rule]) -> DataFrame:

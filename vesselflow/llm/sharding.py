@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from vesselflow.llm.frames import doc_id, other_columns, text
+from vesselflow.llm.frames import doc_id, other_columns, raw_text
 from vesselflow.operators.totals import stacked
 from vesselflow.storage.working import working_tables
 
@@ -45,8 +45,8 @@ def write_shards(
         raise ValueError("n_shards must be at least 1")
     spark = docs.sparkSession
     records = docs.select(
-        F.xxhash64(F.lit(seed), doc_id(), text()).alias("draw"),
-        (F.octet_length(text()) + RECORD_BYTES).alias("size"),
+        F.xxhash64(F.lit(seed), doc_id(), raw_text()).alias("draw"),
+        (F.octet_length(raw_text()) + RECORD_BYTES).alias("size"),
         F.struct(*other_columns(docs, "shard", "slot")).alias("record"),
     )
     with working_tables(spark) as store:
