@@ -85,6 +85,14 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, ledger):
     assert (found["a", 2], found["b", 1], n_pairs) == ([("hex", 4, 8)], [], 3 * 3 + 3)
 
 
+def test_a_run_over_known_blobs_adds_nothing_and_reports_only_its_own_rows(spark, ledger):
+    ledger.scan(frame(spark, [(1, HEX), (2, ACCESS), (3, "clean")]))
+    files = ledger.folder.names()
+    found = records(ledger.scan(frame(spark, [(7, ACCESS)])))
+    assert [(row["doc_id"], spans_of(row)) for row in found] == [(7, [("access", 0, 20)])]
+    assert ledger.folder.names() == files
+
+
 def test_redaction_masks_every_kind_and_nothing_else(spark, ledger):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     cases = {

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import lookup, raw_text, text
 from vesselflow.storage.folders import Folder
-from vesselflow.storage.working import stored
+from vesselflow.storage.working import stored, working_tables
 
 LEDGER_SCHEMA = """
     blob_id binary,
@@ -96,30 +96,36 @@ class SecretLedger:
         blobs = versions.select(F.struct(*keys).alias("place"), _blob_id(), text().alias("text"))
         blobs = blobs.withColumn("copy", F.xxhash64("place"))
         places = stored(blobs.drop("text"))
-        unread = blobs.join(stored(self._unseen(places, rules)), ["blob_id", "copy"])
-        _find(unread, rules).write.parquet(self.folder.path, mode="append", compression="zstd")
+        with working_tables(self.spark) as store:
+            present = store(places.groupBy("blob_id").agg(F.min("copy").alias("copy")))
+            unseen = store(self._unseen(present, rules))
+            if not unseen.isEmpty():
+                entries = _find(blobs.join(unseen, ["blob_id", "copy"]), rules)
+                entries.write.parquet(self.folder.path, mode="append", compression="zstd")
+            found = stored(self._findings(present, rules))
 
-        found = self._findings(rules)
         nothing = F.array().cast(found.schema["findings"].dataType)
         return lookup(places, found, "blob_id", spread_by="copy", how="left").select(
             "place.*", "blob_id", F.coalesce("findings", nothing).alias("findings")
         )
 
-    def _unseen(self, places: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """Blobs that some rule has not read, with those rule versions and the one copy to read."""
-        seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
+    def _unseen(self, present: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Blobs that some rule has not read, with those rule versions and the one copy to read.
+
+        The ledger is cut down to the ``present`` blobs first, so a small run shuffles none of its history.
+        """
+        known = self.entries().join(present, "blob_id", "left_semi")
+        seen = known.groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("seen"))
         wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
         due = F.coalesce(F.array_except(wanted, "seen"), wanted)
         return (
-            places.groupBy("blob_id")
-            .agg(F.min("copy").alias("copy"))
-            .join(seen, "blob_id", "left")
+            present.join(seen, "blob_id", "left")
             .select("blob_id", "copy", due.alias("rule_versions"))
             .where(F.size("rule_versions") > 0)
         )
 
-    def _findings(self, rules: Sequence[Rule]) -> DataFrame:
-        """The current rules' findings, for the blobs that have any."""
+    def _findings(self, present: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """The current rules' findings, for the ``present`` blobs that have any."""
         rank = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
         kind = F.get(F.lit([rule.kind for rule in rules]), F.col("rank").cast("int") - 1).alias("kind")
         finding = F.struct("start", "rank", kind, "end", "byte_start", "byte_end")
@@ -128,6 +134,7 @@ class SecretLedger:
             .select("blob_id", F.inline("findings"))
             .withColumn("rank", rank)
             .where(F.col("rank") > 0)
+            .join(present, "blob_id", "left_semi")
             .groupBy("blob_id")
             .agg(F.sort_array(F.collect_set(finding)).alias("findings"))
             .withColumn("findings", F.transform("findings", lambda one: one.dropFields("rank")))
@@ -154,11 +161,15 @@ def _blob_id() -> Column:
 
 
 def _find(unread: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Ledger rows for the blobs. SQL has no match offsets, so they are running sums of lengths."""
+    """Ledger rows for the blobs. SQL has no match offsets, so they are running sums of lengths.
+
+    A blob comes several times if its row is repeated with the same keys; each task passes on one.
+    """
     matches = (
-        unread.select("blob_id", "rule_versions", F.inline_outer(F.concat(*map(_matches, rules))))
-        .repartition("blob_id")
-        .distinct()
+        unread.select("blob_id", "rule_versions", F.concat(*map(_matches, rules)).alias("matches"))
+        .groupBy("blob_id")
+        .agg(*(F.any_value(name).alias(name) for name in ("rule_versions", "matches")))
+        .select("blob_id", "rule_versions", F.inline_outer("matches"))
     )
     so_far = Window.partitionBy("blob_id", "rule_version").orderBy("ordinal")
     placed = matches.withColumns(
