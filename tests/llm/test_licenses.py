@@ -1,5 +1,6 @@
 """Licence lookups survive restyling and nothing else. The copyright holders are made up for the tests."""
 
+import re
 import textwrap
 from pathlib import Path
 
@@ -52,6 +53,28 @@ def test_long_licences_match_restyled_and_without_their_appendix(spark):
     assert len({digest for _, digest in LONG_TEXT_DIGESTS}) == len(LONG_TEXT_DIGESTS)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the system has no folder of licence texts")
+def test_long_licences_match_however_their_paragraphs_are_wrapped(spark):
+    def wrapped(paragraph: str, width: int) -> str:
+        if re.search(r"(?m)^\s*Copyright [(\[]", paragraph):
+            return paragraph
+        return textwrap.fill(" ".join(paragraph.split()), width)
+
+    cases = []
+    for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-1.1", "MPL-2.0"):
+        paragraphs = (PUBLISHED / (name.removesuffix(".0") if "GPL" in name else name)).read_text().split("\n\n")
+        cases += [("\n\n".join(wrapped(one, width) for one in paragraphs), name) for width in (37, 60, 100, 10_000)]
+    found = licenses.scan(frame(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)]))
+    assert tuples(found, "doc_id", "whole_license") == [(doc_id, name) for doc_id, (_, name) in enumerate(cases)]
+
+
+def test_a_closing_version_number_counts_in_every_copy_of_a_row(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "COPIES_PER_RUN", 2)
+    rows = [(n, f"1. Licensed under the GNU General Public License, version {n}.\nMore") for n in (2, 3, 4)] * 5
+    expected = [(2, ["GPL-2.0"]), (3, ["GPL-3.0"]), (4, [])] * 5
+    assert tuples(licenses.scan(frame(spark, rows)), "doc_id", "licenses") == in_order(expected)
+
+
 def test_catalogue_from_a_folder_of_texts(spark, tmp_path):
     (tmp_path / "Own-1.0+.txt").write_text("Use it.\n\nKeep this notice.")
     (tmp_path / "House rules").write_text("Ask first.")

@@ -77,25 +77,25 @@ FULL_TEXTS = {
 # Canonical digests of long licences, as ``licenses.digests`` gives them for the published texts. A second
 # entry is the same text up to "END OF TERMS AND CONDITIONS", since copies often leave out the appendix.
 LONG_TEXT_DIGESTS = (
-    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
-    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("Apache-2.0", "0749610a78259d76009a76118733627086b1b11e7443e83d06f0a3fa9aca5d95"),
+    ("Apache-2.0", "a7c807bfdc58531154e513c1ee428b4831125fc73c75412a5256fe1b3b1e37d1"),
     ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
-    ("CC0-1.0", "6732d34039e50913eef13669b48f1056c8ed6b225729fe13c773598b482b55ea"),
-    ("GFDL-1.2", "addb910c36e51ff5cf47135e4af33f21e95f6538f8d458c6b53548c348146663"),
-    ("GFDL-1.3", "1c69351d70f093fb02eadb6f1093f8d31d33bca853fac3a726baccb111c2fc47"),
-    ("GPL-1.0", "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926"),
-    ("GPL-1.0", "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911"),
-    ("GPL-2.0", "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367"),
-    ("GPL-2.0", "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370"),
-    ("GPL-3.0", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
-    ("GPL-3.0", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
-    ("LGPL-2.0", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
-    ("LGPL-2.0", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
-    ("LGPL-2.1", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
-    ("LGPL-2.1", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
-    ("LGPL-3.0", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
-    ("MPL-1.1", "ce6de9b024925f113867a3819c79269b5f4bbe97949e356006f61cf092329132"),
-    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+    ("CC0-1.0", "aba1398113b53ba127892a07baa6b41f6cfe0439ee508dc0ced350d5e6e0f1fa"),
+    ("GFDL-1.2", "bb7062759ff930466c05e337db80133b493bf29c7b89e8ef218edae09db8ebef"),
+    ("GFDL-1.3", "a20d2b52f5491c175f0f9b0098e402f73f3bab155b04ee5157de5d7758767611"),
+    ("GPL-1.0", "b9137337ed5a8dfd98e79769ae02ed70a8204d663d26cdf8f27b98deacbea7d2"),
+    ("GPL-1.0", "43a2aede284c1490d2525de198f986a7a7048c28b67de3f56e8cad940e53a245"),
+    ("GPL-2.0", "8b138a773c38c52fde763521cd3a56b92ab109bb12bdeff577371d8becf4ca02"),
+    ("GPL-2.0", "d8cea4d4f2876529460ef4f8e5c5a0eec1882c02e89c8d3a55f479d427a08acc"),
+    ("GPL-3.0", "527828c5dc784fd6eee7c11259da97323b900e509a03eb153ce0b1c600b54a80"),
+    ("GPL-3.0", "77c8e668ab8b8e49b2b158e0ceb378360b47c895695321ec310503791f0418be"),
+    ("LGPL-2.0", "a8c68c146edace0ba39a1cfd62a515dec3b6e4463c506896efd50c0f2c513510"),
+    ("LGPL-2.0", "8c4c8e6b295f20556cc0d2ba4e2515eaeb128a58a932bcbe2a6ba36cbbdfcdb2"),
+    ("LGPL-2.1", "ee9b76cea32c902fd70e3018c492245e78f05227ed5745dc8adecb658d5e792f"),
+    ("LGPL-2.1", "b5b7f0e53b5d0cb31166db6eec298f0b28e1ec7da63eea32aec6d5e74df8b516"),
+    ("LGPL-3.0", "3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"),
+    ("MPL-1.1", "9c6cd3a9f79aee184bdae428d355d2a800e91cb7e32214036a79f6c38792c594"),
+    ("MPL-2.0", "52f2e9622ac8e81625bc9fcdb095f6651f7fddc2cf72a2e2ace7d1da5367f5e5"),
 )
 
 # What notices call a licence, beside its identifier.

@@ -1,7 +1,7 @@
 """Identify licences by the digest of their canonical text.
 
-The canonical form drops what does not change a licence: case, punctuation, spacing, list numbers,
-copyright lines and the choice among equivalent spellings. Digests of entire texts are then
+The canonical form drops what does not change a licence: case, punctuation, spacing, line breaks,
+list numbers, copyright lines and the choice among equivalent spellings. Digests of entire texts are then
 hash-joined to those of known licences. A licence that was reworded, or is only mentioned within a
 sentence, has another digest and is not reported. All of it runs in the JVM, in one scan.
 """
@@ -36,14 +36,22 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _LINE_START = r"(?md)^[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\d<\[{])|c\)\h*+\d{4}|©).*|all rights reserved"
-_LIST_NUMBER = r"(?:\d{1,2}[.)]|[a-z]\))\h"
+_COPYRIGHT_LINE = r"(?:copyright\h*+(?:\(c\)|[©\d<\[{])|c\)\h*+\d{4}|©).*"
+_LIST_NUMBER = r"(?<![a-z0-9.])(?:\d{1,2}(?=[.)]\s)|[a-z](?=\)\s))"
+
+# The result of a repeated row is made again this many copies at a time.
+COPIES_PER_RUN = 100_000
 
 
 def canonical_lines(source: Column) -> Column:
-    """The text with only the letters and digits that matter, and its line breaks."""
-    undated = F.regexp_replace(F.lower(source), f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "")
-    worded = F.replace(F.replace(undated, F.lit("&"), F.lit("and")), F.lit(" "))
+    """The text with only the lower-case letters and digits that matter, and its line breaks.
+
+    Whatever looks like a list number is put between the capitals L and R, also within a line,
+    because wrapping a text anew moves it. ``_digest`` decides whether it counts.
+    """
+    undated = F.regexp_replace(F.lower(source), _LINE_START + _COPYRIGHT_LINE, "")
+    marked = F.regexp_replace(undated, _LIST_NUMBER, "L$0R")
+    worded = F.replace(F.replace(marked, F.lit("&"), F.lit("and")), F.lit(" "))
     return F.regexp_replace(worded, r"[^a-z\n\p{L}\p{N}]+", "")
 
 
@@ -99,7 +107,8 @@ def scan(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
             F.min(F.when(is_whole, F.array_min("ids"))).alias("whole_license"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("licenses"),
         )
-        .withColumn("row_no", F.explode(F.sequence(F.lit(1), "n_rows")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), "n_rows", F.lit(COPIES_PER_RUN))))
+        .withColumn("row_no", F.explode(F.sequence("first", F.least(F.col("first") + COPIES_PER_RUN - 1, "n_rows"))))
         .select("doc.doc_id", "digest", "whole_license", "licenses", "reserves_rights")
     )
 
@@ -111,8 +120,12 @@ def _built_in_digests(spark: SparkSession) -> DataFrame:
 
 
 def _digest(unit: str) -> Column:
-    """SHA-256 of a canonical text without line breaks, after its spellings are made uniform."""
-    uniform = reduce(
-        lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), F.col(unit)
-    )
+    """SHA-256 of a canonical text without line breaks, in uniform spelling and without list numbers.
+
+    A number that ends the text, as in "version 3.", begins no list item and stays. "All rights
+    reserved" belongs to a copyright notice wherever it stands.
+    """
+    unlisted = F.regexp_replace(unit, "L[^R]*R(?!$)|[LR]", "")
+    plain = F.replace(F.when(F.col(unit).contains("L"), unlisted).otherwise(F.col(unit)), F.lit("allrightsreserved"))
+    uniform = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), plain)
     return F.sha2(uniform, 256)
