@@ -12,6 +12,7 @@ from vesselflow.llm.html_text import extract, main_text
 
 BLOCKS = ["A title", prose(1, 60), "Short.", prose(2, 45), "End."]
 PARAGRAPHS = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+OPENING, CLOSING = ("".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[1:3], BLOCKS[3:]))
 STORY = f"<h1>{BLOCKS[0]}</h1>{PARAGRAPHS}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{i}">{prose(i, 6)}</a>' for i in range(12)) + "</ul>"
 NOISE = prose(9, 25)
@@ -31,6 +32,21 @@ LAYOUTS = {
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1></header><div class='ad'>{NOISE}</div>"
     f"<script>a = '<p>x</p>'</script><!-- <p>y</p> --><p hidden>{NOISE}</p>{PARAGRAPHS}{LINKS}</article>",
     "teasers": f"<article><h2>Other</h2><p>{NOISE}</p></article><article>{STORY}<article>{NOISE}</article></article>",
+    "topic_classes": f'<article class="post category-social tag-ads"><h2>{BLOCKS[0]}</h2>{PARAGRAPHS}</article>',
+    "state_classes": f'<div class="with-sidebar"><h2>{BLOCKS[0]}</h2><div class="share-enabled">{PARAGRAPHS}</div>'
+    f"</div><div class=sidebar>{NOISE}</div>",
+    "comments_under_a_heading": f"<article>{STORY}<h3>5 Comments</h3>{COMMENTS}<h4>Ann</h4><p>{NOISE}</article>",
+    "teasers_before_the_headline": f"<article><h2>Related posts</h2><p>{NOISE}</p>{STORY}</article>",
+    "comments_by_attribute": f'<article>{STORY}<div itemprop="comment">{NOISE}</div><ol class=commentlist>'
+    f'<li>{NOISE}</ol><section aria-label="Reader comments">{NOISE}</section></article>',
+    "labelled_adverts": f"<div class=b><p>Advertisement</p><h1>{BLOCKS[0]}</h1>{OPENING}"
+    f"<div class=q><div>Sponsored</div><p>{NOISE}</p></div>{CLOSING}</div>",
+    "sections": f"<div><h1>{BLOCKS[0]}</h1><section class=a>{OPENING}</section><section class=b>{CLOSING}</section>"
+    f"</div><section><h3>More</h3><p>{NOISE}</p></section>",
+    "header_in_main": f"<header><h1>Site</h1></header><main><header><h1>{BLOCKS[0]}</h1></header>{PARAGRAPHS}</main>",
+    "flat": f"<div class=a>{NOISE}</div>{LINKS}{STORY}<hr><div class=b>{NOISE}</div>",
+    "unclosed_link": f"<a href=x>Home<a href=y>News</a><div>{STORY}</div>",
+    "empty_tags_and_comments": f'<svg><title/></svg><script src="a.js"/><!--><div>{STORY}</ div></div>',
 }
 
 
@@ -49,8 +65,9 @@ def test_only_the_article_is_kept(layout):
         ("</div>plain</b> text<p class='cut", "plain text"),
         (f"&#{'9' * 5000};", "�"),
         ("<div>" * 50_000 + "deep" + "<a " * 50_000, "deep"),
+        ("<p>one <svg><path/><text>icon</text></svg>line <select><option>choice</select>only", "one line only"),
     ],
-    ids=["references", "short_article", "no_article", "broken", "huge_reference", "deep"],
+    ids=["references", "short_article", "no_article", "broken", "huge_reference", "deep", "controls"],
 )
 def test_edge_cases(page, text):
     assert main_text(page) == text

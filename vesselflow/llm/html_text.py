@@ -94,26 +94,37 @@ def _laid_out(lines: list[Line], boxes: dict[Element, int], window: int) -> list
 def _boxes(elements: list[Element]) -> tuple[dict[Element, int], dict[Element, int]]:
     """Outside menus and the like, each element's kind of box and how strongly it is marked as content.
 
-    An article is one box. Elsewhere, sibling boxes with the same tag and classes are of one kind,
-    and a wrapper around a single line is no box. An element that holds the page's content is not
-    furniture, whatever it is called.
+    An article is one box. Elsewhere, sibling boxes with the same tag and classes are of one kind.
+    An element that holds the page's content, or that content's headline, is not furniture,
+    whatever it is called.
     """
     page = elements[0]
     boxes, hints, kinds = {page: 0}, {page: 0}, {page: 0}
     for element in elements[1:]:
-        holds_most = element.has_headline and 2 * element.n_chars > page.n_chars and element.tag != "header"
-        if element.parent not in boxes or (element.furniture and not (holds_most or element.has_content_mark)):
+        if element.parent not in boxes:
+            continue
+        is_central = hints[element.parent] if element.tag == "header" else 2 * element.n_chars > page.n_chars
+        if element.furniture and not (element.has_content_mark or (element.has_headline and is_central)):
             continue
         boxes[element], hints[element] = boxes[element.parent], hints[element.parent]
         if element.article is element:
             boxes[element] = kinds.setdefault(element, len(kinds))
             hints[element] = 3 if element.has_headline else 1
-        elif not element.article and element.tag in BOX_TAGS and (element.n_lines > 1 or element.tag == "main"):
+        elif not element.article and _is_box(element):
             boxes[element] = kinds.setdefault((boxes[element], element.tag, element.classes), len(kinds))
             hints[element] |= element.tag == "main"
     return boxes, hints
 
 
+def _is_box(element: Element) -> bool:
+    """Whether the element lays out the page, unlike a section below a headline or a single line's wrapper."""
+    at_top = element.parent.tag in ("#page", "body")
+    if element.tag == "section" and element.parent.has_headline and not (element.has_headline or at_top):
+        return False
+    is_part = element.n_lines > 1 or element.tag == "main" or (at_top and element.classes != "")
+    return element.tag in BOX_TAGS and is_part
+
+
 def _is_link_list(line: Line) -> bool:
     """Whether the line is mostly links; a headline, or a paragraph of an article, may be."""
     in_prose = line.block.article and (line.block.tag == "p" or line.block.tag in HEADING_TAGS)

@@ -6,11 +6,12 @@ from html import unescape
 
 # Elements by the part that they play in a page, after the HTML standard.
 INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup time tt u var wbr".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 UNSEEN_TAGS = frozenset("audio button canvas datalist dialog object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
 FURNITURE_ROLES = frozenset(
@@ -19,12 +20,27 @@ FURNITURE_ROLES = frozenset(
 
 # Words in a class or id that name something around the article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 
+# Classes that give an element's topic or state, like "tag-social" or "comments-open", and do not name it.
+_MODIFIER = re.compile(r"(?:category|has|no|tag|topic|with|without)[-_].*|.*[-_](?:closed|disabled|enabled|free|open)")
+
+# Headings that open what follows an article, and the lines that label an advert.
+_TRAILER_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?comments?(?: \(\d+\))?:?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
+ADVERT_LABELS = frozenset(["advertisement", "sponsored", "sponsored content"])
+
+# A box that begins with such a label is an advert if it has no more lines than this.
+ADVERT_LINES = 3
+
 # Start tags that close an open element of these kinds first. Every block closes a paragraph.
 IMPLIED_ENDS = {
     "li": ("p", "li"),
@@ -38,10 +54,10 @@ IMPLIED_ENDS = {
 # Like a browser, these patterns let an unfinished tag, comment or script run to the end of the page.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <({"|".join(RAW_TEXT_TAGS)})(?=[\s/>])(?![^>]*+(?<=/)).*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
-    | <[!?][^>]*+>?
+    | <[!?/][^>]*+>?
     | (.[^<]*+)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
@@ -59,7 +75,10 @@ class Element:
     parent: "Element | None" = None
     classes: str = ""
     unseen: bool = False
+    embedded: bool = False
     furniture: bool = False
+    trailer_heading: str = ""
+    opens_with_advert_label: bool = False
     block: "Element | None" = None
     article: "Element | None" = None
     n_lines: int = 0
@@ -115,10 +134,16 @@ class _Reader:
             self.lines.append(Line(text, n_plain, block))
             block.n_lines, block.n_chars = block.n_lines + 1, block.n_chars + n_plain
             block.has_headline |= block.tag == "h1"
+            if block.parent and block.n_lines == 1:
+                _heed_label(block, text)
         self.parts, self.linked = [], []
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
+        if tag in RAW_TEXT_TAGS:
+            return
+        if tag == self.current.tag == "a":
+            self.close(tag)
+        if not _is_inline(tag, self.current):
             self.end_line()
             while tag != "br" and self.current.block.tag in IMPLIED_ENDS.get(tag, ("p",)):
                 self.close_up_to(self.current.block.parent)
@@ -144,25 +169,55 @@ class _Reader:
         while (closed := self.current) is not ancestor:
             self.current = parent = closed.parent
             self.n_open[closed.tag] -= 1
+            closed.furniture |= closed.opens_with_advert_label and closed.n_lines <= ADVERT_LINES
             closed.has_content_mark |= closed.article is closed and closed.has_headline
             parent.n_lines, parent.n_chars = parent.n_lines + closed.n_lines, parent.n_chars + closed.n_chars
             parent.has_headline |= closed.has_headline
             parent.has_content_mark |= closed.has_content_mark
 
 
+def _is_inline(tag: str, parent: Element) -> bool:
+    """Whether the element leaves its line unbroken, as an icon or a control does with all its parts."""
+    return tag in INLINE_TAGS or tag in UNSEEN_TAGS or parent.embedded
+
+
+def _heed_label(block: Element, first_line: str) -> None:
+    """Recognise furniture by what it says of itself, for pages whose class names say nothing."""
+    if block.tag == "h1":
+        return
+    if block.tag in HEADING_TAGS and _TRAILER_HEADING.fullmatch(first_line):
+        block.furniture, block.parent.trailer_heading = True, block.tag
+    elif first_line.lower() in ADVERT_LABELS:
+        block.furniture = True
+        block.parent.opens_with_advert_label |= not block.parent.n_lines
+
+
+def _names(tag: str, values: dict[str, str]) -> set[str]:
+    """The words by which an element's attributes name it."""
+    labels = [*values.get("class", "").split(), values.get("itemprop", "")]
+    # A heading's id and a long label are mostly made from the text, and say nothing about the layout.
+    if tag not in HEADING_TAGS:
+        labels.append(values.get("id", ""))
+    if tag in ("div", "section") and len(spoken := values.get("aria-label", "").split()) <= 2:
+        labels += spoken
+    return {part.lower() for label in labels if not _MODIFIER.fullmatch(label) for part in _NAME_PART.findall(label)}
+
+
 def _describe(tag: str, attributes: str, parent: Element) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "").lower()
-    # A heading's id is mostly made from its words, and says nothing about the layout.
-    label = classes if tag in HEADING_TAGS else f"{classes} {values.get('id', '')}"
-    names = {part.lower() for part in _NAME_PART.findall(label)}
+    names = _names(tag, values) if values else set()
     signs = names & FURNITURE_NAMES | {tag} & FURNITURE_TAGS | {role} & FURNITURE_ROLES
     if parent.article or names & {"article", "entry", "post"}:
         signs.discard("header")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(attributes)
-    inline = tag in INLINE_TAGS or tag in UNSEEN_TAGS
-    element = Element(tag, parent, classes, furniture=bool(signs) and tag not in ("html", "body"))
-    element.unseen = bool(parent.unseen or tag in UNSEEN_TAGS or hidden or (inline and signs - {"comment"}))
+    # A trailer runs up to the next heading of its own or a higher rank.
+    if tag in HEADING_TAGS and tag <= parent.trailer_heading:
+        parent.trailer_heading = ""
+    inline = _is_inline(tag, parent)
+    element = Element(tag, parent, classes, embedded=parent.embedded or tag in UNSEEN_TAGS)
+    element.furniture = bool(signs or parent.trailer_heading) and tag not in ("html", "body")
+    element.unseen = bool(parent.unseen or element.embedded or hidden or (inline and signs - {"comment"}))
     element.block = parent.block if inline else element
     is_article = "article" in (tag, role) or (values.get("itemprop") == "articleBody" and not parent.article)
     element.article = element if is_article else parent.article
