@@ -79,7 +79,8 @@ def hex_parent(name: str, resolution: int) -> Column:
 
 def hex_text(name: str) -> Column:
     """A cell id as the lower-case hexadecimal text that map tools expect."""
-    return F.lower(F.hex(name)).alias(name)
+    # ``lower`` would first build its Unicode case tables, which takes a second in every JVM.
+    return F.when(F.col(name).isNotNull(), F.format_string("%x", name)).alias(name)
 
 
 def _point(lat: str, lon: str) -> dict[str, Column]:
