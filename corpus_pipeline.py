@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vesselflow.llm import decontamination, packing, quality, secret_scan, simhash, tokens
 from vesselflow.llm.queries import read_table
 from vesselflow.session import scratch_folder
+from vesselflow.storage.folders import Folder
 from vesselflow.storage.working import stored
 
 
@@ -51,8 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``; each result is written as Parquet and read again.
+
+    A stage's table is deleted once the next is complete, so at most two of them exist at a time.
+    """
+    docs, work, finished = read_table(spark, sf_dir, "documents"), Folder(spark, scratch_folder(spark)), None
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), (work / name).path)
+        if finished:
+            finished.discard()
+        finished = work / name
     return docs
