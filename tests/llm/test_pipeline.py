@@ -52,3 +52,11 @@ def test_run_packs_most_documents_and_no_junk(spark, data_dir):
     texts = [row["text"] for row in recorded("documents") if row["doc_id"] in packed]
     assert len(set(texts)) == len(texts) > 0.6 * len(recorded("documents"))
     assert not packed & {row["doc_id"] for row in recorded("labels") if not row["quality"]}
+
+
+def test_run_leaves_only_the_last_stage_table(spark, data_dir, tmp_path, monkeypatch):
+    stages = [(name, lambda spark, docs, folder: docs) for name in ("first", "second", "last")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    monkeypatch.setattr(corpus_pipeline, "scratch_folder", lambda spark: str(tmp_path))
+    assert corpus_pipeline.run(spark, data_dir).count() == len(recorded("documents"))
+    assert [path.name for path in tmp_path.iterdir()] == ["last"]
