@@ -49,6 +49,7 @@ def test_kernel_is_the_cosine_of_gap_weighted_subsequences():
 
 def test_gapped_and_padded_insults_are_recognised_anywhere_in_a_text(spark, model):
     disguised = ["NINCOMPOOP!", "b.l.o.c.k.h.e.a.d", "d i m w i t", "nincxompoop", "blockheaad", "dimwitt"]
+    disguised += ["«dimwit»…", "\u200b".join("blockhead"), "·".join("dimwit"), "you\xa0dimwit\u3000there"]
     toxic = [(i, f"{prose(i, 4)} {word} {prose(7, 4)}") for i, word in enumerate(disguised)]
     toxic.append((len(toxic), f"{prose(1, 100_000)} you blockhead, you dimwit"))
     scores = tuples(toxicity.score(frame(spark, toxic + ODD_ROWS), model), "doc_id", "score")

@@ -132,10 +132,13 @@ def _evidence(machine: KernelMachine, texts: pa.Array) -> np.ndarray:
 
 
 def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lower-case words without ASCII punctuation, and their number per text.
+    """Lower-case words without punctuation, symbols and invisible characters, and their number per text.
 
     Three or more single letters in a row are one spaced-out word, and an endless word is many.
     """
+    # Patterns take only what lies beyond ASCII; a byte table is much faster for the rest.
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pN\pM\pZ]", "")
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7f\PZ]", " ")
     punctuation = string.punctuation.encode()
     words = Words([one.translate(None, punctuation) for one in utf8(pc.utf8_lower(texts))])
     single, threes = words.ends - words.starts == 1, words.windows(3)
