@@ -96,6 +96,10 @@ def test_a_run_over_known_blobs_adds_nothing_and_reports_only_its_own_rows(spark
 def test_redaction_masks_every_kind_and_nothing_else(spark, ledger):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     cases = {
+        key.replace("\n", "\nProc-Type: 4,ENCRYPTED\n" + "bWFkZS11cA-" * 50_000, 1): "[REDACTED]",
+        key.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"): "[REDACTED]",
+        f"github_pat_{'Z' * 22}_{'Z' * 59}, glpat-{'Z' * 20}": "[REDACTED], [REDACTED]",
+        f"AIza{'Z' * 35} sk_live_{'Z' * 24} AIzaZZ": "[REDACTED] [REDACTED] AIzaZZ",
         f"é token='{HEX}.x' 😀 {ACCESS}": "é token='[REDACTED]' 😀 [REDACTED]",
         f"{HEX}{ACCESS}!": "[REDACTED]!",
         f"{key} ghp_{'Z' * 36} xoxb-{'Z' * 12}": "[REDACTED] [REDACTED] [REDACTED]",

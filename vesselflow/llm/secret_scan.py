@@ -57,10 +57,16 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
 # Published formats of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}(?:[^-]++|-(?!----))++-----END {_KEY_LABEL}"),
     Rule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("github_pat", r"github_pat_\w{82,}"),
+    Rule("gitlab_token", r"glpat-[\w-]{20,}"),
+    Rule("google_key", r"AIza[\w-]{35}"),
+    Rule("stripe_key", r"[rs]k_live_[A-Za-z0-9]{24,}"),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@\[\]]++)(?=@)", group=1),
