@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vesselflow.llm.frames import lookup, raw_text, text
 from vesselflow.storage.folders import Folder
-from vesselflow.storage.working import stored, working_tables
+from vesselflow.storage.working import stored
 
 LEDGER_SCHEMA = """
     blob_id binary,
@@ -102,14 +102,13 @@ class SecretLedger:
         blobs = versions.select(F.struct(*keys).alias("place"), _blob_id(), text().alias("text"))
         blobs = blobs.withColumn("copy", F.xxhash64("place"))
         places = stored(blobs.drop("text"))
-        with working_tables(self.spark) as store:
-            present = store(places.groupBy("blob_id").agg(F.min("copy").alias("copy")))
-            unseen = store(self._unseen(present, rules))
-            if not unseen.isEmpty():
-                entries = _find(blobs.join(unseen, ["blob_id", "copy"]), rules)
-                entries.write.parquet(self.folder.path, mode="append", compression="zstd")
-            found = stored(self._findings(present, rules))
+        present = places.groupBy("blob_id").agg(F.min("copy").alias("copy"))
+        unseen = stored(self._unseen(present, rules))
+        if not unseen.isEmpty():
+            entries = _find(blobs.join(unseen, ["blob_id", "copy"]), rules)
+            entries.write.parquet(self.folder.path, mode="append", compression="zstd")
 
+        found = self._findings(present, rules)
         nothing = F.array().cast(found.schema["findings"].dataType)
         return lookup(places, found, "blob_id", spread_by="copy", how="left").select(
             "place.*", "blob_id", F.coalesce("findings", nothing).alias("findings")
