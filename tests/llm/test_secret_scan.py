@@ -26,11 +26,11 @@ TRICKY = list(
 )
 
 
-def base_spans(text: str | None) -> list[tuple[str, int, int]]:
+def base_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -59,7 +59,7 @@ def test_query_counts_and_digests(spark):
     expected = []
     for doc_id, text in recorded_rows("sf0.01"):
         kinds = [kind for kind, _, _ in base_spans(text)]
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base_spans(text, whole_matches=True))
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     result = queries.secret_spans(spark, recorded_data("sf0.01"))
@@ -67,6 +67,19 @@ def test_query_counts_and_digests(spark):
     assert any(row[-1] for row in expected)
 
 
+def test_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    rows = [(1, f"é😀 Token = '{HEX}' PASSWORD:{ACCESS}"), (2, "secret=short ftp://me:made-up@host"), (3, None)]
+    frame(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:3:44,hex:12:44,assign:46:75,access:55:75"
+    digest, of_none = (hashlib.sha256(spans.encode()).hexdigest() for spans in (listed, ""))
+    result = queries.secret_spans(spark, str(tmp_path))
+    assert tuples(result, *result.columns) == [
+        (1, 2, 1, 1, digest, listed),
+        (2, 0, 0, 0, of_none, "url_password:22:29"),
+        (3, 0, 0, 0, of_none, ""),
+    ]
+
+
 def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, ledger):
     def scanned(history: list[tuple], rules: tuple[Rule, ...]) -> tuple[dict, int]:
         versions = spark.createDataFrame(history, "path string, revision int, text string")

@@ -33,15 +33,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the base rules' findings, and the spans of all rules."""
+    """Per document, the counts and a digest of the base rules' findings, and the spans of all rules.
+
+    The span of a base rule is its whole match, so that of an assignment begins at the name.
+    """
     ledger = secret_scan.SecretLedger(spark, scratch_folder(spark))
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda one: one["kind"].isin(*kinds))
 
+    def span(one: Column) -> Column:
+        start = F.when(one["kind"].isin(base_kinds), one["match_start"]).otherwise(one["start"])
+        rank = F.array_position(F.lit([rule.kind for rule in secret_scan.RULES]), one["kind"])
+        return F.struct(start.alias("start"), rank.alias("rank"), one["kind"].alias("kind"), one["end"].alias("end"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        ordered = F.sort_array(F.transform(findings, span))
+        spans = F.transform(ordered, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
         return F.array_join(spans, ",")
 
     return ledger.scan(read_table(spark, data_dir, "documents")).select(

@@ -20,9 +20,14 @@ from vesselflow.storage.working import stored
 LEDGER_SCHEMA = """
     blob_id binary,
     rule_versions array<string>,
-    findings array<struct<rule_version string, start long, end long, byte_start long, byte_end long>>
+    findings array<struct<
+        rule_version string, start long, end long, byte_start long, byte_end long, match_start long
+    >>
 """
 
+# Raised whenever findings gain a field that earlier entries lack.
+LEDGER_FORMAT = 2
+
 # No rule matches this text, so a redacted document scans clean.
 PLACEHOLDER = "[REDACTED]"
 
@@ -42,8 +47,9 @@ class Rule:
 
     @property
     def version(self) -> str:
-        """Changes with the rule, so that an edited rule reads every blob again."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        """Changes with the rule and with what the ledger records, so that either reads every blob again."""
+        recipe = repr((*astuple(self), LEDGER_FORMAT))
+        return f"{self.kind}@{hashlib.sha256(recipe.encode()).hexdigest()[:12]}"
 
 
 BASE_RULES = (
@@ -96,8 +102,9 @@ class SecretLedger:
         """The secrets in every row's ``text``; ``keys`` name the row, such as path and commit.
 
         Returns the keys, ``blob_id`` and ``findings``: each secret's ``kind`` and its half-open span
-        in code points and in bytes, by start and then in the order of ``rules``. Every input row is
-        returned, also repeated rows and those with null keys. A null text is the empty blob.
+        in code points and in bytes, by start and then in the order of ``rules``. ``match_start`` is the
+        code point at which the rule's whole match begins, such as the name in an assignment. Every input
+        row is returned, also repeated rows and those with null keys. A null text is the empty blob.
         """
         blobs = versions.select(F.struct(*keys).alias("place"), _blob_id(), text().alias("text"))
         blobs = blobs.withColumn("copy", F.xxhash64("place"))
@@ -133,7 +140,7 @@ class SecretLedger:
         """The current rules' findings, for the ``present`` blobs that have any."""
         rank = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule_version"))
         kind = F.get(F.lit([rule.kind for rule in rules]), F.col("rank").cast("int") - 1).alias("kind")
-        finding = F.struct("start", "rank", kind, "end", "byte_start", "byte_end")
+        finding = F.struct("start", "rank", kind, "end", "byte_start", "byte_end", "match_start")
         return (
             self.entries()
             .select("blob_id", F.inline("findings"))
@@ -186,6 +193,7 @@ def _find(unread: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "end",
         (F.col("byte_end") - F.col("byte_length")).alias("byte_start"),
         "byte_end",
+        (F.col("end") - F.col("match_length")).alias("match_start"),
     )
     findings = F.collect_list(F.when(F.col("is_secret"), finding))
     return placed.groupBy("blob_id", "rule_versions").agg(findings.alias("findings"))
@@ -196,6 +204,9 @@ def _matches(rule: Rule) -> Column:
     due = F.array_contains("rule_versions", rule.version) & F.col("text").rlike(rule.pattern)
     strides = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?)(?:{rule.pattern})"), 0)
     secrets = F.regexp_extract_all("text", F.lit(rule.pattern), rule.group)
+    parts = [strides.alias("stride"), secrets.alias("secret")]
+    if rule.group:
+        parts.append(F.regexp_extract_all("text", F.lit(rule.pattern), 0).alias("whole"))
 
     def measure(match: Column, ordinal: Column) -> Column:
         return F.struct(
@@ -205,10 +216,11 @@ def _matches(rule: Rule) -> Column:
             F.octet_length(match["stride"]).alias("byte_advance"),
             F.length(match["secret"]).alias("length"),
             F.octet_length(match["secret"]).alias("byte_length"),
+            F.length(match["whole" if rule.group else "secret"]).alias("match_length"),
             (F.length(match["secret"]) >= rule.min_length).alias("is_secret"),
         )
 
-    matches = F.transform(F.arrays_zip(strides.alias("stride"), secrets.alias("secret")), measure)
+    matches = F.transform(F.arrays_zip(*parts), measure)
     return F.when(due, matches).otherwise(F.array())
 
 
