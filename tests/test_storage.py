@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.feeds import june, odd_messages, port_index
+from tests.feeds import ALPHA, at, frame, june, message, odd_messages, port_index
 from tests.support import assert_same_rows, data_files, records, run_sql, stopped_before_writing, tuples
 from vesselflow.plans.setup import set_up
 from vesselflow.queries import storage
@@ -110,6 +110,27 @@ def test_all_layouts_hold_the_same_rows_and_answer_the_lookup_alike(spark, odd_d
         assert 1 <= row.files_hit <= row.n_files
 
 
+@pytest.mark.parametrize("instant", [at(1, 12), None], ids=["one_sector", "undated"])
+def test_no_layout_gathers_a_crowded_day_in_one_file(spark, lake, monkeypatch, instant):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 50)
+    messages = frame(spark, [{**message(ALPHA), "event_time": instant}] * 1_000).coalesce(1)
+    assert tuples(layout.compare_layouts(lake, messages), "n_rows") == [(1_000,)] * 3
+    for name, file_format in (("csv", "csv"), ("by_day", "parquet"), ("by_day_cell", "parquet")):
+        stored = spark.read.load(f"{lake.root}/layout_{name}", file_format, header=True)
+        sizes = [n_rows for _, n_rows in stored.groupBy("_metadata.file_path").count().collect()]
+        assert sum(sizes) == 1_000
+        assert max(sizes) <= 60
+
+
+def test_compaction_makes_more_files_for_more_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 10)
+    table, rows = lake[SPOTS], [(1, row) for row in range(200)]
+    table.append(spots(spark, *rows))
+    layout.compact(table)
+    assert content(table) == rows
+    assert tuples(layout.file_ranges(table), "n_files", "overlapping_files") == [(20, 0)]
+
+
 def test_dictionary_describes_and_counts_every_stored_column(spark, odd_dir):
     found, messages = storage.table_dictionary(spark, odd_dir).collect(), odd_messages()
     sources = [*RECEIVED_MESSAGE.names, "event_time"]
