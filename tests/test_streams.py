@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.feeds import (
@@ -12,6 +13,7 @@ from tests.feeds import (
     at,
     csv_file,
     csv_line,
+    frame,
     june,
     message,
     odd_messages,
@@ -22,7 +24,9 @@ from tests.support import assert_same_rows, data_files, run_sql, stopped_before_
 from vesselflow.operators import skew
 from vesselflow.queries import cleaning_sql, ingestion, live, live_sql
 from vesselflow.schemas import CSV_LINE
+from vesselflow.session import session_settings
 from vesselflow.sources.landing import batch_folder
+from vesselflow.sources.replay import land_messages, stamped
 from vesselflow.storage.catalog import Catalog
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, LANDED_FILES, METRICS, QUARANTINE, RAW
 from vesselflow.storage.lake import Lake
@@ -98,6 +102,35 @@ def test_the_raw_table_can_be_declared_after_the_stream_has_written_to_it(spark,
     assert all(column.description for column in spark.catalog.listColumns(catalog.table_name(RAW)))
 
 
+def test_gate_scans_only_the_new_raw_files_and_the_columns_it_needs(spark, tmp_path, monkeypatch, capsys):
+    lake, runs = Lake(spark, str(tmp_path / "the lake")), []
+    monkeypatch.setattr(QualityGate, "admit", lambda _, messages, run_no: runs.append(messages.select("mmsi")))
+    for batch_no, mmsi in enumerate((ALPHA, BRAVO)):
+        land_messages(frame(spark, [{**message(mmsi), "batch_no": batch_no}] * 2), lake.landing)
+        ingest(lake, "parquet")
+        QualityGate(lake).run()
+    assert [tuples(rows, "mmsi") for rows in runs] == [[(ALPHA,)] * 2, [(BRAVO,)] * 2]
+    runs[-1].explain()
+    assert "ReadSchema: struct<mmsi:string>" in capsys.readouterr().out
+
+
+def test_landed_instants_are_plain_numbers_whatever_the_session_prefers(spark, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    with session_settings(spark, {setting: "INT96"}):
+        land_messages(frame(spark, [message(ALPHA)]), str(tmp_path))
+        assert spark.conf.get(setting) == "INT96"
+    (path,) = tmp_path.rglob("part-*.parquet")
+    assert {column.name: column.physical_type for column in pq.ParquetFile(path).schema}["event_time"] == "INT64"
+
+
+def test_gate_counts_keys_of_any_batch_number_and_day(spark, lake):
+    instants = [at(1, 12), at(1, 12).replace(microsecond=1), at(1, 12).replace(year=1960)]
+    deliveries = [(-5, instants[1:]), (2**62, instants * 2)]
+    rows = [{**message(ALPHA, instant), "batch_no": no} for no, some in deliveries for instant in some]
+    QualityGate(lake).admit(stamped(frame(spark, rows)), run_no=0)
+    assert tuples(batch_balances(lake), "batch_no", "valid_keys", "keys_inserted") == [(-5, 2, 2), (2**62, 3, 1)]
+
+
 def test_gate_recovers_from_a_stop_before_each_of_its_writes(lake, inbox, odd_dir, monkeypatch):
     monkeypatch.setattr(skew, "FLOOD_ROWS", 30)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 150)

@@ -3,17 +3,17 @@
 from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from vesselflow.functions import rules
-from vesselflow.functions.clock import collect_with_day_numbers, utc_day
+from vesselflow.functions.clock import SECONDS_PER_DAY, collect_with_day_numbers, utc_day
 from vesselflow.functions.numbers import sum_if
 from vesselflow.operators.positions import COPY_ORDER, KEY, first_copies, rejected_messages, valid_messages
 from vesselflow.operators.skew import in_own_tasks, is_flood
 from vesselflow.operators.totals import stacked
 from vesselflow.schemas import RECEIVED_MESSAGE
-from vesselflow.session import run_together
+from vesselflow.session import bulk_writes, run_together
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, METRICS, QUARANTINE, RAW
 from vesselflow.storage.lake import Lake
 from vesselflow.storage.table import as_partitioned
@@ -28,6 +28,8 @@ LISTED_DAYS = 400
 _TIE_BREAKERS = tuple(name for name in RECEIVED_MESSAGE.names if name not in (*COPY_ORDER, *KEY))
 SURVIVOR_ORDER = (*COPY_ORDER, *_TIE_BREAKERS)
 
+_FILE = "_metadata.file_path"
+
 
 class QualityGate:
     """Writes to four tables without a transaction across them.
@@ -42,7 +44,11 @@ class QualityGate:
 
     def run(self, raw: DataFrame | None = None) -> None:
         """Admit what a stream of raw rows has gained since the last run; by default the lake's own."""
-        drain(self.lake, "quality_gate", self.lake[RAW].read_stream() if raw is None else raw, self.admit)
+        with bulk_writes(self.lake.spark):
+            if raw is None:
+                drain(self.lake, "quality_gate", self.lake[RAW].read_stream().select(_FILE), self._admit_files)
+            else:
+                drain(self.lake, "quality_gate", raw, self.admit)
 
     def admit(self, messages: DataFrame, run_no: int) -> None:
         """Validate and store raw rows that consist of whole ingestion batches."""
@@ -71,22 +77,30 @@ class QualityGate:
         self.lake[METRICS].write_run(balance.to(METRICS.schema), run_no)
         self.lake[GATE_LEDGER].write_run(ledger, run_no)
 
+    def _admit_files(self, files: DataFrame, run_no: int) -> None:
+        """Admit the raw table's files that a micro-batch names.
+
+        Every pass over a micro-batch decodes all its columns; a pass over the table only those it needs.
+        """
+        paths = [path for (path,) in files.distinct().collect()]
+        self.admit(self.lake[RAW].read().where(F.col(_FILE).isin(paths)), run_no)
+
     def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
         """Insert the new positions and return the ledger rows, one per batch and event day."""
         census = collect_with_day_numbers(_census(messages))
         keys = self._insert(messages, census, run_no) if any(row.valid_rows for row in census) else Counter()
 
         def key_counts(row: Row) -> dict:
-            inserted, repeated = (keys[f"{row.batch_no} {row.event_day} {new}"] for new in ("true", "false"))
+            inserted, repeated = (keys[row.batch_no, row.event_day, new] for new in (True, False))
             return {"valid_keys": inserted + repeated, "keys_inserted": inserted}
 
         return self.lake[GATE_LEDGER].entries(row.asDict() | key_counts(row) for row in census)
 
-    def _insert(self, messages: DataFrame, census: list[Row], run_no: int) -> Counter[str]:
+    def _insert(self, messages: DataFrame, census: list[Row], run_no: int) -> Counter[tuple[int, int, bool]]:
         """Store the keys that no earlier run has; only the days in ``messages`` are touched.
 
         One shuffle brings together a key's copies and its stored row, and forms the files. On the
-        way, each batch's keys are counted under the label "batch day is_new".
+        way, each batch's keys are counted under (batch, day, is_new).
         """
         accepted, sizes = self.lake[ACCEPTED], Counter()
         for row in census:
@@ -103,15 +117,33 @@ class QualityGate:
 
         # A stored key has no batch here, and so comes before all its copies.
         order = [F.asc_nulls_first("batch_no"), *map(F.asc_nulls_last, SURVIVOR_ORDER[1:])]
-        copies = Window.partitionBy("event_day", "mmsi", "event_time", "task").orderBy(*order)
+        copies = Window.partitionBy("sort_key", "event_day", "mmsi", "event_time", "task").orderBy(*order)
         marks = {"is_new": F.row_number().over(copies) == 1, "prior_batch": F.lag("batch_no").over(copies)}
-        first_of_batch = files.withColumns(marks).where("NOT batch_no <=> prior_batch")
+        marked = files.withColumn("sort_key", _sort_key()).withColumns(marks)
+        first_of_batch = marked.where("NOT batch_no <=> prior_batch")
 
         # The sketch has room for every label that can occur, so its counts are exact.
-        label, n_labels = "concat_ws(' ', batch_no, unix_date(event_day), is_new)", 2 * len(census)
-        counts, tally = Observation(), F.expr(f"approx_top_k({label}, {n_labels}, {2 * n_labels}) AS keys")
-        accepted.write_run(first_of_batch.observe(counts, tally).where("is_new"), run_no, as_partitioned)
-        return Counter(dict(counts.get["keys"]))
+        batches, n_labels = sorted({row.batch_no for row in census} - {None}), 2 * len(census)
+        batch = F.array_position(F.lit(batches).cast("array<long>"), F.col("batch_no")) - 1
+        label = (F.unix_date("event_day").cast("long") * len(batches) + batch) * 2 + F.col("is_new").cast("int")
+        counts, tally = Observation(), F.expr(f"approx_top_k(label, {n_labels}, {2 * n_labels}) AS keys")
+        counted = first_of_batch.withColumn("label", label).observe(counts, tally)
+        accepted.write_run(counted.where("is_new"), run_no, as_partitioned)
+
+        def meaning(label: int) -> tuple[int, int, bool]:
+            day, batch = divmod(label // 2, len(batches))
+            return batches[batch], day, bool(label % 2)
+
+        return Counter({meaning(label): n_keys for label, n_keys in counts.get["keys"]})
+
+
+def _sort_key() -> Column:
+    """Vessel and second of the day as one number.
+
+    A sort compares whole rows only where its first column ties, and within a day this one rarely does.
+    """
+    second = F.pmod(F.unix_seconds("event_time"), F.lit(SECONDS_PER_DAY))
+    return F.col("mmsi").try_cast("int").cast("long") * SECONDS_PER_DAY + second
 
 
 def _census(messages: DataFrame) -> DataFrame:
