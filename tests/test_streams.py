@@ -30,6 +30,7 @@ from vesselflow.sources.replay import land_messages, stamped
 from vesselflow.storage.catalog import Catalog
 from vesselflow.storage.definitions import ACCEPTED, GATE_LEDGER, LANDED_FILES, METRICS, QUARANTINE, RAW
 from vesselflow.storage.lake import Lake
+from vesselflow.storage.table import Table
 from vesselflow.streaming import latest, occupancy, sessions, timely
 from vesselflow.streaming.gate import QualityGate, batch_balances
 from vesselflow.streaming.ingest import ingest, run_metrics
@@ -231,3 +232,15 @@ def test_peak_state_follows_the_lateness_limit_not_the_length_of_the_feed(spark,
     held = [spark.read.format("statestore").option("batchId", no).load(checkpoint).count() for no in runs]
     assert len(runs) >= 6
     assert max(held) <= 7
+
+
+def test_state_stores_reserve_no_disk_ahead(spark, lake, inbox, monkeypatch):
+    setting, in_force = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+
+    def write_run(_, rows, run_no):
+        in_force.append((rows.count(), rows.sparkSession.conf.get(setting, None)))
+
+    monkeypatch.setattr(Table, "write_run", write_run)
+    timely.deduplicate(lake, inbox.deliver([message()]))
+    assert in_force == [(1, "false")]
+    assert spark.conf.get(setting, None) is None

Live views: reserve no disk ahead for the state stores

Symptom: stream_dedup_within_lateness and stream_hourly_traffic were stopped at 0.3 GB of disk on a feed of only 30,000 messages.
Evidence: The dedup view had taken 0.31 GB by its fifth run of eight. Every run opens a RocksDB store per partition, and RocksDB preallocates its files.
Fix: Turn preallocation off for this stream's state stores. Results are the same.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1892 -> 1741 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4920 -> 4812 s, shuffle 4.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 25.13 -> 13.55 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1949 -> 1726 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -59,6 +59,8 @@ _STATE_SETTINGS = {
     ),
     # Counting the keys would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every run opens a new store per partition, and each would reserve megabytes that it never fills.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # Expired keys are dropped along with the next data instead of in a run of their own.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
