@@ -1,9 +1,11 @@
 """The streaming jobs over several runs, with stops between their writes."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.feeds import (
     ALPHA,
@@ -47,6 +49,19 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path)
 
 
+@pytest.fixture
+def rows_streamed(monkeypatch):
+    """Tells how many rows each run of a stream has read, in the order of their starts."""
+    streams, start = [], DataStreamWriter.start
+
+    def recorded_start(writer):
+        streams.append(start(writer))
+        return streams[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", recorded_start)
+    return lambda: [sum(progress.numInputRows for progress in stream.recentProgress) for stream in streams]
+
+
 def assert_holds(rows, statement: str, folder: str) -> None:
     expected = run_sql(statement, folder)
     assert_same_rows(rows.select(*expected.column_names), expected)
@@ -244,3 +259,45 @@ def test_state_stores_reserve_no_disk_ahead(spark, lake, inbox, monkeypatch):
     timely.deduplicate(lake, inbox.deliver([message()]))
     assert in_force == [(1, "false")]
     assert spark.conf.get(setting, None) is None
+
+
+def test_a_backlog_is_read_once_for_admission_and_once_by_the_stream(spark, lake, rows_streamed):
+    feed = [message(mmsi, at(day), batch_no=day) for day in (1, 4, 7) for mmsi in (ALPHA, BRAVO)]
+    messages, n_read = frame(spark, feed).coalesce(1), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    timely.catch_up(lake, messages.mapInArrow(counted, messages.schema), timely.deduplicate)
+    assert (n_read.value, rows_streamed()) == (len(feed), [2, 2, 2])
+    assert tuples(lake[timely.TIMELY_POSITIONS].read(), "run_no") == [(0,), (0,), (1,), (1,), (2,), (2,)]
+
+
+def test_catching_up_resumes_after_a_stop_and_within_a_period(spark, lake):
+    first = message(ALPHA, at(1), landed_at=at(2))
+    newest = message(BRAVO, at(5), landed_at=at(5, 1))
+    unusable = [message(None), message(event_time=None), message(CHARLIE, landed_at=None), message(CHARLIE, lat=None)]
+    feed = [first, first, {**first, "lat": 1.0, "landed_at": at(4)}, newest, *unusable]
+    with stopped_before_writing(timely.TIMELY_POSITIONS):
+        timely.catch_up(lake, frame(spark, feed), timely.deduplicate)
+    timely.catch_up(lake, frame(spark, feed), timely.deduplicate)
+    just_after = newest["landed_at"] + timedelta(microseconds=1)
+    feed += [{**newest, "mmsi": mmsi, "landed_at": just_after} for mmsi in (BRAVO, CHARLIE)]
+    with stopped_before_writing(timely.TIMELY_POSITIONS):
+        timely.catch_up(lake, frame(spark, feed), timely.deduplicate)
+    timely.catch_up(lake, frame(spark, feed), timely.deduplicate)
+    assert tuples(lake[timely.TIMELY_POSITIONS].read(), "landed_at", "mmsi", "lat") == [
+        (at(2), ALPHA, 40.0),
+        (at(5, 1), BRAVO, 40.0),
+        (just_after, CHARLIE, 40.0),
+    ]
+    assert lake[timely.LIVE_INBOX].read().count() == len(feed) - len(unusable)
+    assert not list(Path(lake.root.removeprefix("file:")).glob("*staging*"))
+
+
+def test_catching_up_without_a_valid_message_starts_no_stream(spark, lake):
+    for messages in (lake[RAW].read(), frame(spark, [message(None)])):
+        timely.catch_up(lake, messages, lambda *_: pytest.fail("there is nothing to stream"))
+    assert lake[timely.LIVE_INBOX].read().isEmpty()

Live views: read a backlog once to admit it and once to stream it

Symptom: stream_dedup_within_lateness read 15.0 million rows for 3 million messages, and every further 72 hours of backlog added a scan of the source.
Evidence: Listing the periods read 3.0 million rows, and copying the eight periods one by one 4.75 million. The stream read 4.88 million, twice its input, because a union kept future clocks away from the watermark.
Fix: One pass splits the due messages into a folder per period, and the folders are moved into the inbox in turn. The watermark follows a clock column, so the union is gone. Runs, state and results are the same; admitted_until is now the period's end for all but the newest admission.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1892 -> 1741 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4920 -> 4812 s, shuffle 4.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 25.13 -> 13.55 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1949 -> 1726 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -41,6 +41,11 @@ class Folder:
         """Create an empty marker file."""
         self._fs.create((self / name)._location).close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, whose parent must exist on the same storage."""
+        if target.exists() or not self._fs.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def discard(self) -> None:
         """Delete the folder. Only for staging folders that the running job made itself."""
         self._fs.delete(self._location, True)

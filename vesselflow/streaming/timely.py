@@ -1,18 +1,19 @@
 """The live view of the feed: each position once, within a limit on lateness, and hourly traffic."""
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vesselflow.functions import grid
-from vesselflow.functions.clock import epoch_hour, hour_start, hours_between, utc_day
+from vesselflow.functions.clock import SECONDS_PER_HOUR, epoch_hour, hour_start, hours_between, utc_day
 from vesselflow.functions.grid import SQUARE
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.operators.traffic import traffic_by
 from vesselflow.schemas import EVENT_DAY, LANDED_AT, LONG, MESSAGE, RECEIVED_MESSAGE, column
-from vesselflow.session import session_settings
+from vesselflow.session import bulk_writes, session_settings
 from vesselflow.storage.definitions import (
     LAT_DEGREE,
     LON_DEGREE,
@@ -21,8 +22,9 @@ from vesselflow.storage.definitions import (
     RUN_NO,
     WINDOW_START,
 )
+from vesselflow.storage.folders import Folder
 from vesselflow.storage.lake import Lake
-from vesselflow.storage.table import DAY, RUN, TableSpec
+from vesselflow.storage.table import DAY, RUN, Table, TableSpec
 from vesselflow.streaming.runner import Handler, start, start_append
 
 LATENESS_HOURS = 72
@@ -30,10 +32,17 @@ LATENESS_HOURS = 72
 LIVE_INBOX = TableSpec(
     "live_inbox",
     "Valid messages as they were admitted to the live stream, in whole deliveries and in landing order.",
-    (*RECEIVED_MESSAGE, column("admitted_until", LONG, "Newest landing of the admission, in epoch microseconds.")),
+    (*RECEIVED_MESSAGE, column("admitted_until", LONG, "Last instant of the admission, in epoch microseconds.")),
     ("admitted_until",),
 )
 
+_STAGED_PERIODS = TableSpec(
+    "periods",
+    "Valid messages that wait for their admission to the live stream.",
+    (*RECEIVED_MESSAGE, column("period", LONG, "Number of the landing's 72-hour period, counted from 1970.")),
+    ("period",),
+)
+
 TIMELY_POSITIONS = TableSpec(
     "timely_positions",
     "The first copy of every position that landed within the limit on lateness.",
@@ -79,10 +88,12 @@ def first_arrivals(messages: DataFrame) -> DataFrame:
     timely = valid_messages(messages).where(~is_late()).withColumn("run_time", F.current_timestamp())
     # A clock set in the future must not move the watermark, or it would close hours still open.
     is_past = F.col("event_time") <= F.col("landed_at")
-    watermarked = timely.where(is_past).withWatermark("event_time", f"{LATENESS_HOURS} hours 1 minute")
+    clock = F.when(is_past, F.col("event_time")).otherwise(F.timestamp_seconds(F.lit(0)))
+    watermarked = timely.withColumn("clock", clock).withWatermark("clock", f"{LATENESS_HOURS} hours 1 minute")
+    # Spark expires keys by the column that has the watermark's metadata, which must be their own instant.
+    expiring = watermarked.withMetadata("event_time", watermarked.schema["clock"].metadata).drop("clock")
     return (
-        watermarked.unionByName(timely.where(~is_past))
-        .groupBy(*KEY)
+        expiring.groupBy(*KEY)
         .agg(
             F.min(F.struct("landed_at", "lat", "lon", "sog")).alias("first"),
             (F.min("run_time") == F.max("run_time")).alias("is_new"),
@@ -99,20 +110,44 @@ def catch_up(lake: Lake, messages: DataFrame, job: Callable[[Lake, DataFrame], N
     Limits on files or bytes would cut through deliveries. Each micro-batch therefore gets the
     landings of one 72-hour period, which bounds the state however long the backlog is.
     """
-    inbox, landed = lake[LIVE_INBOX], F.unix_micros("landed_at")
-    admitted = [int(name.partition("=")[2]) for name in inbox.folder.names("admitted_until=*")]
-    valid, since = valid_messages(messages), max(admitted, default=-(2**63))
-    periods = valid.where(landed > since).groupBy(F.floor(epoch_hour("landed_at") / LATENESS_HOURS))
-    due = sorted(periods.agg(F.min(landed), F.max(landed)).collect())
-    for _, first, last in due:
-        in_period = F.col("landed_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        inbox.upsert(valid.where(in_period).withColumn("admitted_until", F.lit(last)))
-        job(lake, inbox.read_stream())
+    inbox = lake[LIVE_INBOX]
+    admitted, landed = _partition_numbers(inbox), F.col("landed_at")
+    is_due = landed > F.timestamp_micros(F.lit(admitted[-1])) if admitted else landed.isNotNull()
+    staging = Folder(lake.spark, f"{inbox.path}.staging-{uuid.uuid4().hex}").create()
+    try:
+        due = _stage_periods(valid_messages(messages).where(is_due), staging)
+        for last, folder in due:
+            folder.move_to(inbox.folder.create() / f"admitted_until={last}")
+            job(lake, inbox.read_stream())
+    finally:
+        staging.discard()
     if admitted and not due:
         # The last call may have stopped between an admission and its run.
         job(lake, inbox.read_stream())
 
 
+def _stage_periods(messages: DataFrame, staging: Folder) -> list[tuple[int, Folder]]:
+    """Split ``messages`` by period in one pass; return each period's last instant and folder, in order.
+
+    The newest period ends with its newest landing, because more may land in it.
+    """
+    periods, newest = Table(staging.spark, staging.path, _STAGED_PERIODS), Observation()
+    rows = messages.observe(newest, F.max(F.unix_micros("landed_at")).alias("landing"))
+    with bulk_writes(staging.spark):
+        periods.upsert(rows.withColumn("period", F.floor(epoch_hour("landed_at") / LATENESS_HOURS)))
+    period_micros = LATENESS_HOURS * SECONDS_PER_HOUR * 1_000_000
+    return [
+        (min((period + 1) * period_micros - 1, newest.get["landing"]), periods.folder / f"period={period}")
+        for period in _partition_numbers(periods)
+    ]
+
+
+def _partition_numbers(table: Table) -> list[int]:
+    """The values of a table's only partition column, in order, from the folder names alone."""
+    (key,) = table.spec.partition_by
+    return sorted(int(name.partition("=")[2]) for name in table.folder.names(f"{key}=*"))
+
+
 def deduplicate(lake: Lake, messages: DataFrame) -> None:
     """Append the first timely copy of every new key in the stream to the timely positions."""
     _start_first_arrivals(lake, messages, lake[TIMELY_POSITIONS].write_run).awaitTermination()
