@@ -301,3 +301,21 @@ def test_catching_up_without_a_valid_message_starts_no_stream(spark, lake):
     for messages in (lake[RAW].read(), frame(spark, [message(None)])):
         timely.catch_up(lake, messages, lambda *_: pytest.fail("there is nothing to stream"))
     assert lake[timely.LIVE_INBOX].read().isEmpty()
+
+
+def test_setting_late_rows_aside_skips_deliveries_without_one(spark, lake, rows_streamed):
+    punctual = [message(mmsi, at(1)) for mmsi in (ALPHA, BRAVO, CHARLIE)]
+    late = [message(ALPHA, at(2), batch_no=7)] * 2
+    unusable = [message(None, at(2), batch_no=7), message(event_time=None, batch_no=7)]
+    timely.catch_up(lake, frame(spark, punctual + late + unusable), timely.count_hourly_traffic)
+    assert rows_streamed()[::2] == [0, len(late)]
+    assert_same_rows(lake[timely.LATE_MESSAGES].read(), frame(spark, late))
+    assert tuples(lake[timely.HOURLY_TRAFFIC].read(), "window_start", "n_positions", "n_vessels") == [(at(1), 3, 3)]
+
+
+def test_an_admission_without_the_lateness_flag_still_sets_its_late_rows_aside(spark, lake):
+    messages = frame(spark, [message(ALPHA, at(1), batch_no=7), message(BRAVO, at(7), batch_no=7)])
+    messages.write.parquet(f"{lake[timely.LIVE_INBOX].path}/admitted_until={int(at(8, 14).timestamp()) * 10**6}")
+    timely.catch_up(lake, messages, timely.count_hourly_traffic)
+    assert tuples(lake[timely.LATE_MESSAGES].read(), "mmsi") == [(ALPHA,)]
+    assert tuples(lake[timely.TIMELY_POSITIONS].read(), "mmsi") == [(BRAVO,)]

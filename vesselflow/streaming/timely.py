Hourly view: find late rows without reading the whole inbox again

Symptom: stream_hourly_traffic read every admitted message one more time, with all its columns, to set the few late ones aside.
Evidence: On 3 million messages that stream read 2,440,529 rows. Lateness compares two columns, which a Parquet scan cannot filter on.
Fix: The inbox stores an is_late flag, by which the scan skips files and pages that hold no late row. Older inbox files and other streams are filtered as before. Late rows spread over every page would still cost a full read.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2149 -> 1851 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 2.90 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 6252 -> 5240 s, shuffle 7.69 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 31.66 -> 16.66 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1932 -> 1866 s, shuffle 1.34 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.91 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -12,7 +12,7 @@ from vesselflow.functions.clock import SECONDS_PER_HOUR, epoch_hour, hour_start,
 from vesselflow.functions.grid import SQUARE
 from vesselflow.operators.positions import KEY, valid_messages
 from vesselflow.operators.traffic import traffic_by
-from vesselflow.schemas import EVENT_DAY, LANDED_AT, LONG, MESSAGE, RECEIVED_MESSAGE, column
+from vesselflow.schemas import BOOLEAN, EVENT_DAY, LANDED_AT, LONG, MESSAGE, RECEIVED_MESSAGE, column
 from vesselflow.session import bulk_writes, session_settings
 from vesselflow.storage.definitions import (
     LAT_DEGREE,
@@ -29,17 +29,19 @@ from vesselflow.streaming.runner import Handler, start, start_append
 
 LATENESS_HOURS = 72
 
+_ADMITTED_MESSAGE = (*RECEIVED_MESSAGE, column("is_late", BOOLEAN, "Whether it landed too late for the live view."))
+
 LIVE_INBOX = TableSpec(
     "live_inbox",
     "Valid messages as they were admitted to the live stream, in whole deliveries and in landing order.",
-    (*RECEIVED_MESSAGE, column("admitted_until", LONG, "Last instant of the admission, in epoch microseconds.")),
+    (*_ADMITTED_MESSAGE, column("admitted_until", LONG, "Last instant of the admission, in epoch microseconds.")),
     ("admitted_until",),
 )
 
 _STAGED_PERIODS = TableSpec(
     "periods",
     "Valid messages that wait for their admission to the live stream.",
-    (*RECEIVED_MESSAGE, column("period", LONG, "Number of the landing's 72-hour period, counted from 1970.")),
+    (*_ADMITTED_MESSAGE, column("period", LONG, "Number of the landing's 72-hour period, counted from 1970.")),
     ("period",),
 )
 
@@ -79,6 +81,14 @@ def is_late() -> Column:
     return hours_between("event_time", "landed_at") > LATENESS_HOURS
 
 
+def late_arrivals(messages: DataFrame) -> DataFrame:
+    """The valid messages that landed too late, repeats included."""
+    if "is_late" in messages.columns:
+        # Parquet cannot compare two columns, but skips pages by the inbox's flag. Older files lack it.
+        messages = messages.where("is_late OR is_late IS NULL")
+    return valid_messages(messages).where(is_late())
+
+
 def first_arrivals(messages: DataFrame) -> DataFrame:
     """Stream, for update mode, of each key's earliest timely copy, given landings in order.
 
@@ -133,8 +143,9 @@ def _stage_periods(messages: DataFrame, staging: Folder) -> list[tuple[int, Fold
     """
     periods, newest = Table(staging.spark, staging.path, _STAGED_PERIODS), Observation()
     rows = messages.observe(newest, F.max(F.unix_micros("landed_at")).alias("landing"))
+    labels = {"is_late": is_late(), "period": F.floor(epoch_hour("landed_at") / LATENESS_HOURS)}
     with bulk_writes(staging.spark):
-        periods.upsert(rows.withColumn("period", F.floor(epoch_hour("landed_at") / LATENESS_HOURS)))
+        periods.upsert(rows.withColumns(labels))
     period_micros = LATENESS_HOURS * SECONDS_PER_HOUR * 1_000_000
     return [
         (min((period + 1) * period_micros - 1, newest.get["landing"]), periods.folder / f"period={period}")
@@ -166,7 +177,7 @@ def count_hourly_traffic(lake: Lake, messages: DataFrame) -> None:
         rows = positions.read(days).withColumns({"window_start": hour_start(), **grid.square()})
         lake[HOURLY_TRAFFIC].replace_days(traffic_by(rows, ["event_day", "window_start", *SQUARE]), days)
 
-    late = start_append(lake, valid_messages(messages).where(is_late()), LATE_MESSAGES)
+    late = start_append(lake, late_arrivals(messages), LATE_MESSAGES)
     try:
         _start_first_arrivals(lake, messages, update).awaitTermination()
     finally:
