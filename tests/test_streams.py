@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.feeds import (
@@ -130,6 +131,52 @@ def test_gate_scans_only_the_new_raw_files_and_the_columns_it_needs(spark, tmp_p
     assert "ReadSchema: struct<mmsi:string>" in capsys.readouterr().out
 
 
+def test_ingestion_counts_the_raw_table_from_its_footers(spark, lake, monkeypatch, capsys):
+    def explaining(action, planned):
+        def explained(rows):
+            planned(rows).explain("formatted")
+            return action(rows)
+
+        return explained
+
+    land(lake, 1, {"a.csv": csv_file(csv_line(ALPHA))})
+    ingest(lake)
+    land(lake, 2, {"b.csv": csv_file(csv_line(BRAVO))})
+    monkeypatch.setattr(DataFrame, "count", explaining(DataFrame.count, lambda rows: rows.groupBy().count()))
+    monkeypatch.setattr(DataFrame, "collect", explaining(DataFrame.collect, lambda rows: rows))
+    ingest(lake)
+    plans = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if RAW.name in plan]
+    assert ["PushedAggregation: [COUNT(*)]" in plan for plan in plans] == [True, True]
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
+def test_sizes_and_balances_cover_empty_malformed_repeated_and_stray_files(lake):
+    def run_both() -> None:
+        ingest(lake)
+        QualityGate(lake).run()
+
+    run_both()
+    land(lake, 1, {"header.csv": csv_file()})
+    run_both()
+    # The malformed line is made up for this test.
+    land(lake, 2, {"a.csv": csv_file(csv_line(ALPHA), csv_line(ALPHA), csv_line(""), "no,message")})
+    run_both()
+    (Path(batch_folder(lake.landing, 1).removeprefix("file:")) / "stray.csv").write_bytes(csv_file(csv_line(BRAVO)))
+    land(lake, 2**40, {"b.csv": csv_file(csv_line(ALPHA))})
+    run_both()
+    assert tuples(run_metrics(lake), "batch_no", "rows_before", "rows_after") == [(1, 0, 0), (2, 0, 4), (2**40, 4, 6)]
+    balances = tuples(batch_balances(lake), "batch_no", "rows_in", "rows_quarantined", "keys_inserted")
+    assert balances == [(1, 1, 0, 1), (2, 4, 2, 1), (2**40, 1, 0, 0)]
+
+
+def test_gate_learns_the_names_of_new_files_without_reading_their_rows(lake, rows_streamed):
+    land(lake, 1, {"a.csv": csv_file(*map(csv_line, (ALPHA, BRAVO, CHARLIE)))})
+    ingest(lake)
+    QualityGate(lake).run()
+    assert rows_streamed()[-1] == len(data_files(lake[RAW])) == 1
+    assert lake[ACCEPTED].read().count() == 3
+
+
 def test_landed_instants_are_plain_numbers_whatever_the_session_prefers(spark, tmp_path):
     setting = "spark.sql.parquet.outputTimestampType"
     with session_settings(spark, {setting: "INT96"}):

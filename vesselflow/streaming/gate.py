@@ -46,7 +46,8 @@ class QualityGate:
         """Admit what a stream of raw rows has gained since the last run; by default the lake's own."""
         with bulk_writes(self.lake.spark):
             if raw is None:
-                drain(self.lake, "quality_gate", self.lake[RAW].read_stream().select(_FILE), self._admit_files)
+                files = self.lake[RAW].read_stream(as_files=True).select(_FILE)
+                drain(self.lake, "quality_gate", files, self._admit_files)
             else:
                 drain(self.lake, "quality_gate", raw, self.admit)
 
@@ -82,7 +83,7 @@ class QualityGate:
 
         Every pass over a micro-batch decodes all its columns; a pass over the table only those it needs.
         """
-        paths = [path for (path,) in files.distinct().collect()]
+        paths = [path for (path,) in files.collect()]
         self.admit(self.lake[RAW].read().where(F.col(_FILE).isin(paths)), run_no)
 
     def _accept(self, messages: DataFrame, run_no: int) -> DataFrame:
