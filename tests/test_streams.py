@@ -366,3 +366,9 @@ def test_an_admission_without_the_lateness_flag_still_sets_its_late_rows_aside(s
     timely.catch_up(lake, messages, timely.count_hourly_traffic)
     assert tuples(lake[timely.LATE_MESSAGES].read(), "mmsi") == [(ALPHA,)]
     assert tuples(lake[timely.TIMELY_POSITIONS].read(), "mmsi") == [(BRAVO,)]
+
+
+def test_the_checkpoint_keeps_the_two_sources_that_existing_lakes_resume_from(lake, inbox):
+    timely.deduplicate(lake, inbox.deliver([message()]))
+    checkpoint = Path(lake.checkpoint(timely.TIMELY_POSITIONS.name).removeprefix("file:"))
+    assert (checkpoint / "offsets" / "0").read_text().count("logOffset") == 2

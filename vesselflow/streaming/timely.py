Live views: resume from the checkpoints of existing lakes

Symptom: Once it read each admission in one scan, the stream behind stream_dedup_within_lateness and the hourly view failed to resume an existing lake.
Evidence: Those checkpoints list the source twice, and Spark refuses a stream with another number of sources.
Fix: The stream names its source a second time, in a branch that reads no inbox file. The notes list the measured figures.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1892 -> 1741 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 4920 -> 4812 s, shuffle 4.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 25.13 -> 13.55 GB, longest task 11 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1949 -> 1726 s, shuffle 0.75 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.25 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -185,6 +185,8 @@ def count_hourly_traffic(lake: Lake, messages: DataFrame) -> None:
 
 
 def _start_first_arrivals(lake: Lake, messages: DataFrame, handle: Handler) -> StreamingQuery:
+    # Existing checkpoints list the source twice, and resume only if that stays so. No inbox file is read for it.
+    messages = messages.unionByName(messages.where(F.lit(False)))
     writer = first_arrivals(messages).writeStream.outputMode("update").foreachBatch(handle)
     with session_settings(lake.spark, _STATE_SETTINGS):
         return start(lake, TIMELY_POSITIONS.name, writer)
